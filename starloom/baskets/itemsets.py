@@ -41,9 +41,9 @@ class Itemsets:
         return dict(sorted(self.sets.groupBy(F.size("items")).count().collect()))
 
 
-def basket_lines(sales: DataFrame, item: str = "product_id") -> DataFrame:
+def basket_lines(sales: DataFrame) -> DataFrame:
     """The `lines` of sales: an order is a basket, and returns and zero lines are not in it."""
-    return sales.where("quantity > 0").selectExpr("order_id AS basket", f"{item} AS item")
+    return sales.where("quantity > 0").selectExpr("order_id AS basket", "product_id AS item")
 
 
 def basket_sizes(lines: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from starloom.baskets.rules import (
 )
 from starloom.operators.merge import next_id
 from starloom.operators.ranking import number_rows
-from starloom.session import materialize, run_together
+from starloom.session import run_together
 from starloom.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -59,13 +59,12 @@ def publish_rules(
 
     An empty set usually means missing data, so by default it leaves the store as it is.
     """
-    rules = materialize(rules)
-    count = rules.count()
-    if count or retire_when_empty:
-        with warehouse.transaction() as tx:
-            stored = tx.read("association_rules")
+    with warehouse.transaction() as tx:
+        stored = tx.read("association_rules")
+        numbered = number_rows(rules, RULE_KEY, "rule_id", next_id(stored, "rule_id"))
+        count = numbered.count()
+        if count or retire_when_empty:
             stamp = F.lit(run_at.isoformat()).cast("timestamp_ntz") if run_at else tx.stamp
-            numbered = number_rows(rules, RULE_KEY, "rule_id", next_id(stored, "rule_id"))
             active = numbered.withColumns({"run_at": stamp, "active": F.lit(True)})
             retired = stored.withColumn("active", F.lit(False))
             tx.replace(association_rules=retired.unionByName(active, allowMissingColumns=True))

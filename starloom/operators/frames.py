@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Keys = str | Iterable[str]
 
@@ -24,6 +25,12 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, 1, 1)
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop the joins with it."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 def literals(spark: SparkSession, name: str, values: Iterable[object]) -> DataFrame:
     """A column holding a few constants, with each one's `place` counted from 0."""
     return one_row(spark).select(F.posexplode(F.lit(list(values))).alias("place", name))

@@ -74,4 +74,5 @@ def new_members(
 
 def next_id(stored: DataFrame, id_column: str) -> int:
     """The id after the highest stored one; 1 for an empty table."""
-    return (stored.agg(F.max(id_column)).first()[0] or 0) + 1
+    highest = stored.select(id_column).orderBy(F.desc(id_column)).first()
+    return highest[0] + 1 if highest else 1

@@ -1,6 +1,7 @@
 """Picking and numbering rows without ever sorting a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from starloom.operators.frames import Keys, key_list
 from starloom.operators.joins import lookup
 from starloom.session import materialize
 
+# Spark keeps a row's place within its partition in the lower 33 bits of this id.
+_PLACE_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
+
 
 def first_per_key(
     rows: DataFrame, keys: Keys, order: Sequence[ColumnOrName], count_as: str | None = None
@@ -57,14 +61,9 @@ def number_rows(
     ranged = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        .selectExpr("*", "spark_partition_id() AS _range", f"{_PLACE_IN_PARTITION} AS _place")
     )
-    counts = ranged.groupBy("_range").agg(F.min("_place"), F.count("*")).collect()
-    shifts = [0] * (max((index for index, _, _ in counts), default=0) + 1)
-    for index, first_place, count in sorted(counts):
-        shifts[index] = start - first_place
-        start += count
-    number = F.expr(f"_place + array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
+    number = _rows_before(ranged) + F.col("_place") + start
     return ranged.withColumn(name, number).drop("_range", "_place")
 
 
@@ -79,8 +78,21 @@ def number_within(
     return lookup(numbered, firsts, keys).withColumn(name, within).drop("_first")
 
 
+def _rows_before(ranged: DataFrame) -> Column:
+    """The number of rows in the ranges before a row's own. A single range needs no counting."""
+    if len(ranged.inputFiles()) <= 1:
+        return F.lit(0)
+    counts = dict(ranged.groupBy("_range").count().collect())
+    sizes = (counts.get(index, 0) for index in range(max(counts, default=0)))
+    return F.expr(f"array({', '.join(f'{rows}L' for rows in accumulate(sizes, initial=0))})[_range]")
+
+
 def _pick(
-    rows: DataFrame, keys: Keys, extreme, order: Sequence[ColumnOrName], count_as: str | None
+    rows: DataFrame,
+    keys: Keys,
+    extreme: Callable[[Column, Column], Column],
+    order: Sequence[ColumnOrName],
+    count_as: str | None,
 ) -> DataFrame:
     keys = key_list(keys)
     others = [name for name in rows.columns if name not in keys]

@@ -19,7 +19,7 @@ from starloom.session import run_together, scratch_scope
 from starloom.sources.landing import Landing
 from starloom.sources.staging import extract_store, has_data
 from starloom.storage.warehouse import Warehouse
-from starloom.targets.planning import BASE_YEAR, set_fixed_targets, warehouse_sales
+from starloom.targets.planning import set_fixed_targets, warehouse_sales
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ def _star(warehouse: Warehouse, landing: Landing) -> str:
 
 
 def _rules(warehouse: Warehouse, landing: Landing) -> str:
-    lines = basket_lines(warehouse.read("fact_sales"), item="product_number")
+    lines = basket_lines(warehouse_sales(warehouse))
     names = warehouse.read("dim_product").selectExpr("product_number AS product_id", "name")
     # A rebuild renumbers the products, so the previous rules cannot stay active.
     refresh_rules(warehouse, lines, names, retire_when_empty=True)
@@ -56,7 +56,7 @@ def _rules(warehouse: Warehouse, landing: Landing) -> str:
 
 
 def _targets(warehouse: Warehouse, landing: Landing) -> str:
-    set_fixed_targets(warehouse, warehouse_sales(warehouse, BASE_YEAR))
+    set_fixed_targets(warehouse, warehouse_sales(warehouse))
     return DONE
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import amount_text, date_text
-from starloom.operators.frames import one_row
+from starloom.operators.frames import empty_frame
 from starloom.session import configure
 from starloom.storage.files import Folder
 from starloom.storage.schemas import (
@@ -81,8 +81,7 @@ class Landing:
                 path = f"{self._files.path}/{name}.{form}"
                 rows = self.spark.read.schema(schema).load(path, form, mode="FAILFAST")
             else:
-                nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-                rows = one_row(self.spark).limit(0).select(*nulls)
+                rows = empty_frame(self.spark, schema)
             self._tables[name] = rows
         return self._tables[name]
 

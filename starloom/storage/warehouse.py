@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import ConflictError
-from starloom.operators.frames import one_row, union_all
+from starloom.operators.frames import empty_frame, union_all
 from starloom.session import configure, run_together, scratch_folder
 from starloom.storage.files import Folder
 from starloom.storage.schemas import TABLES
@@ -43,12 +43,7 @@ class Warehouse:
 
     def read(self, table: str, part: str | None = None) -> DataFrame:
         """A table, or one named part of it. A table that was never written is empty."""
-        declared, folders = TABLES[table], self.folders(table, part)
-        if not folders:
-            return _as_declared(one_row(self.spark).limit(0).select(), table, require=False)
-        reader = self.spark.read.format(declared.format).schema(declared.schema)
-        rows = reader.option("basePath", f"{self.root}/{table}").load(folders)
-        return rows.selectExpr(*declared.schema.names)
+        return self._scan(table, self.folders(table, part))
 
     def folders(self, table: str, part: str | None = None) -> list[str]:
         """The folders that currently make up a table, for readers outside Spark."""
@@ -74,6 +69,14 @@ class Warehouse:
             while not self._try_commit(changes):
                 continue
 
+    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+        declared = TABLES[table]
+        if not folders:
+            return empty_frame(self.spark, declared.schema)
+        reader = self.spark.read.format(declared.format).schema(declared.schema)
+        rows = reader.option("basePath", f"{self.root}/{table}").load(folders)
+        return rows.selectExpr(*declared.schema.names)
+
     def _try_commit(self, changes: "Transaction") -> bool:
         version, state = self._latest()
         changes.check_unaffected_by(state)
@@ -129,6 +132,13 @@ class Transaction(Warehouse):
         key = _key(table, part)
         self._changes.update(dict.fromkeys(self._entries(key)) | {key: []})
 
+    def compact(self, table: str) -> None:
+        """Rewrite what appends have added to a table into one folder. Named parts stay as they are."""
+        entries = self._entries(table)
+        if len(entries.get(table, ())) > 1:
+            rows = self._scan(table, [f"{self.root}/{folder}" for folder in entries[table]])
+            self._changes[table] = [self._write_table(table, rows.hint("rebalance"))]
+
     def set_mark(self, name: str, value: Mapping) -> None:
         """Record progress; see `mark`."""
         self._used.add(_key(MARKS, name))
@@ -168,10 +178,10 @@ class Transaction(Warehouse):
         return folder
 
 
-def _as_declared(rows: DataFrame, table: str, require: bool = True) -> DataFrame:
+def _as_declared(rows: DataFrame, table: str) -> DataFrame:
     given, columns = set(rows.columns), []
     for field in TABLES[table].schema:
-        if require and not field.nullable and field.name not in given:
+        if not field.nullable and field.name not in given:
             raise ValueError(f"{table} needs a column {field.name}")
         value = field.name if field.name in given else "NULL"
         columns.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}")

@@ -45,18 +45,15 @@ SAME_YEAR_FACTOR = Decimal("0.90")
 BASE_YEAR = FIRST_DAY.year
 
 
-def warehouse_sales(warehouse: Warehouse, year: int) -> DataFrame:
-    """One year of the stored facts as `sales`, dated by month; other months' files are not read."""
-    return (
-        warehouse.read("fact_sales")
-        .where(F.col("sale_month").between(f"{year}-01", f"{year}-12"))
-        .selectExpr(
-            "customer_key AS customer_id",
-            "product_number AS product_id",
-            "order_id",
-            "date(concat(sale_month, '-01')) AS sale_date",
-            "line_total_usd",
-        )
+def warehouse_sales(warehouse: Warehouse) -> DataFrame:
+    """The stored facts as `sales`, dated by their month, so that a filter on dates skips files."""
+    return warehouse.read("fact_sales").selectExpr(
+        "customer_key AS customer_id",
+        "product_number AS product_id",
+        "order_id",
+        "date(concat(sale_month, '-01')) AS sale_date",
+        "quantity",
+        "line_total_usd",
     )
 
 
