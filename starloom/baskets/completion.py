@@ -46,7 +46,7 @@ def train(warehouse: Warehouse, lines: DataFrame) -> None:
 
 
 def predict(warehouse: Warehouse, carts: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """The stored model's `recommended_ids` for distinct cart lines: best first, none in the cart."""
+    """The stored model's `recommended_ids` for distinct cart lines: best first and all new."""
     votes = lookup(carts, warehouse.read("completion_partners"), "item", "inner")
     votes = votes.selectExpr("basket", "partner AS item", "weight")
     return _best(carts, union_all([votes, _best_sellers(warehouse, carts, length)]), length)
@@ -58,9 +58,9 @@ def predict_popular(warehouse: Warehouse, carts: DataFrame, length: int = LIST_L
 
 
 def _best_sellers(warehouse: Warehouse, carts: DataFrame, length: int) -> DataFrame:
-    """For each cart, enough best sellers to fill a list even if all its own items are among them."""
-    ranks = carts.groupBy("basket").count()
-    ranks = ranks.selectExpr("basket", f"explode(sequence(1L, count + {length})) AS popularity_rank")
+    """For each cart, enough best sellers to fill a list even if its own items are among them."""
+    wanted = f"explode(sequence(1L, count + {length})) AS popularity_rank"
+    ranks = carts.groupBy("basket").count().selectExpr("basket", wanted)
     sellers = lookup(ranks, warehouse.read("completion_popularity"), "popularity_rank", "inner")
     return sellers.selectExpr("basket", "item", "popularity_rank", "0L AS weight")
 

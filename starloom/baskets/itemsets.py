@@ -22,6 +22,9 @@ READY_PRODUCTS = 10
 SAMPLING_RISK = 1e-9
 SAMPLING_SLOTS = 2**32
 
+# Items are pruned as if there were only this share of the estimated number of baskets.
+PRUNING_MARGIN = 0.9
+
 
 @dataclass(frozen=True)
 class Itemsets:
@@ -65,29 +68,30 @@ def basket_statistics(lines: DataFrame) -> DataFrame:
     return basket_sizes(lines).withColumn("product_count", products).withColumn("ready", ready)
 
 
-def frequent_itemsets(lines: DataFrame, min_support: float, baskets: int | None = None) -> Itemsets:
+def frequent_itemsets(
+    lines: DataFrame, min_support: float, expected: int | None = None
+) -> Itemsets:
     """All sets of any size that at least `min_support` of the baskets hold, compared exactly.
 
-    Items on too few lines are left out before baskets are assembled. At most (mean lines per basket
-    / `min_support`) items remain, so no basket is large, however many lines its order has. Pass
-    `baskets` if their number is known.
+    Items on too few lines are left out before baskets are assembled. About (mean lines per basket /
+    `min_support`) items remain at most, so no basket is large, however many lines its order has.
+    "Too few" follows from the `expected` number of baskets, by default a sketch's estimate, so the
+    lines are shuffled once. Should it prove too high, they are assembled again with the true one.
     """
-    if baskets is None:
-        baskets = lines.select("basket").distinct().count()
-    needed = max(math.ceil(Fraction(str(min_support)) * baskets), 1)
-    candidates = materialize(
-        lines.groupBy("item")
-        .count()
-        .where(F.col("count") >= needed)
-        .selectExpr("item", "item AS candidate")
-    )
-    reduced = lookup(lines, candidates, "item").groupBy("basket")
+    share = Fraction(str(min_support))
+    expected = _estimated_baskets(lines) if expected is None else expected
+    min_lines = math.floor(share * expected * PRUNING_MARGIN)
+    reduced = materialize(_baskets_of_common_items(lines, min_lines))
+    baskets = reduced.count()
+    needed = max(math.ceil(share * baskets), 1)
+    if needed < min_lines:
+        return frequent_itemsets(lines, min_support, baskets)
     miner = FPGrowth(
         # Half a basket less, so that floating point cannot lose a set exactly at the threshold.
         minSupport=(needed - 0.5) / max(baskets, needed),
-        numPartitions=int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        numPartitions=max(len(reduced.inputFiles()), 1),
     )
-    found = miner.fit(reduced.agg(F.collect_set("candidate").alias("items"))).freqItemsets
+    found = miner.fit(reduced).freqItemsets
     sets = found.selectExpr("sort_array(items) AS items", "freq AS basket_count")
     return Itemsets(materialize(sets), baskets)
 
@@ -98,9 +102,21 @@ def sampled_itemsets(lines: DataFrame, min_support: float, tolerance: float = 0.
     Hoeffding's bound fixes the sample's size (2.7 million baskets by default), so beyond one scan
     the cost does not grow with the data. Baskets are chosen by hash, the same on every run.
     """
-    wanted = math.log(2 / SAMPLING_RISK) / (2 * tolerance**2)
-    estimated = lines.agg(F.hll_sketch_estimate(F.hll_sketch_agg("basket"))).first()[0]
+    wanted = math.ceil(math.log(2 / SAMPLING_RISK) / (2 * tolerance**2))
+    estimated = _estimated_baskets(lines)
     if estimated > wanted:
         slot = F.pmod(F.xxhash64("basket"), SAMPLING_SLOTS)
         lines = materialize(lines.where(slot < math.ceil(SAMPLING_SLOTS * wanted / estimated)))
-    return frequent_itemsets(lines, min_support)
+    return frequent_itemsets(lines, min_support, min(estimated, wanted))
+
+
+def _estimated_baskets(lines: DataFrame) -> int:
+    return lines.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("basket")))).first()[0]
+
+
+def _baskets_of_common_items(lines: DataFrame, min_lines: int) -> DataFrame:
+    """One row per basket, even an emptied one, with its `items` that are on enough lines."""
+    counts = lines.groupBy("item").count().where(F.col("count") >= min_lines)
+    common = materialize(counts.selectExpr("item", "item AS common_item"))
+    baskets = lookup(lines, common, "item").groupBy("basket")
+    return baskets.agg(F.collect_set("common_item").alias("items")).select("items")

@@ -65,8 +65,8 @@ def pair_rules(
 
 def _eligible_items(lines: DataFrame, min_pairs: int, min_confidence: float) -> DataFrame:
     """The items in enough baskets to have a rule, and how many of them a partner `needed`."""
-    share = Fraction(str(min_confidence))
-    rounded_up = f"(item_count * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
+    part, whole = Fraction(str(min_confidence)).as_integer_ratio()
+    rounded_up = f"(item_count * {part} + {whole - 1}) div {whole}"
     return (
         lines.groupBy("item")
         .agg(F.count("*").alias("item_count"))

@@ -32,9 +32,9 @@ REFRESH_TIMES = (datetime(2024, 12, 29), datetime(2025, 6, 29), datetime(2026, 2
 
 def basket_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """How many baskets and products there are, how large baskets are, and whether to mine."""
-    return itemsets.basket_statistics(_lines(Landing(spark, folder))).select(
-        "basket_count", "product_count", "min_size", "max_size", "avg_size", "single_baskets", "ready"
-    )
+    figures = itemsets.basket_statistics(_lines(Landing(spark, folder)))
+    sizes = "min_size", "max_size", "avg_size", "single_baskets"
+    return figures.select("basket_count", "product_count", *sizes, "ready")
 
 
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,9 @@ def approx_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """The frequent product sets, estimated at a cost that does not grow with the data."""
     found = itemsets.sampled_itemsets(_lines(Landing(spark, folder)), DEFAULT_THRESHOLDS.support)
     return found.with_support().select(
-        joined_ids("items").alias("product_ids"), "set_size", F.col("support").alias("approx_support")
+        joined_ids("items").alias("product_ids"),
+        "set_size",
+        F.col("support").alias("approx_support"),
     )
 
 
@@ -82,7 +84,7 @@ def rule_version_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_source_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Rules over the facts of all five stores, in which an article is one SKU wherever it is sold."""
+    """Rules over the facts of all five stores, with one SKU per article wherever it is sold."""
     staging = LandedStaging(Landing(spark, folder))
     code_map = products.map_by_name(staging, products.unified_products(staging))
     judged = sales.judge(sales.conform(staging), code_map.select(*PRODUCT_KEY, "sku_oficial"))

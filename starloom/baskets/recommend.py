@@ -53,7 +53,7 @@ def for_product(
 
 
 def for_carts(carts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each cart's `top_n` rules by score that any of its products triggers and that add only new ones."""
+    """Each cart's `top_n` rules by score that one of its products triggers and that add to it."""
     return _ranked(carts, rules, whole_antecedent=False, order=best_first("score", "lift"))
 
 

@@ -83,7 +83,8 @@ CARTS = f"""(
         coalesce(list_distinct([
             try_cast(token AS bigint) FOR token IN string_split({prop("body", "productIds")}, ',')
             IF regexp_full_match({trimmed("token")}, '[0-9]{{1,18}}')]), []) AS cart,
-        if({integer_text(prop("body", "topN"))} > 0, {integer_text(prop("body", "topN"))}, 10) AS top_n
+        if({integer_text(prop("body", "topN"))} > 0, {integer_text(prop("body", "topN"))},
+            10) AS top_n
     FROM {requests("cart")}
 )"""
 
@@ -106,7 +107,8 @@ FROM {_itemsets(_lines())}
 
 PAIR_RULES = f"""
 WITH lines AS (
-    SELECT *, count(*) OVER (PARTITION BY item) AS holders, count(DISTINCT basket) OVER () AS baskets
+    SELECT *, count(*) OVER (PARTITION BY item) AS holders,
+        count(DISTINCT basket) OVER () AS baskets
     FROM {_lines()}
 )
 SELECT a.item AS antecedent_id, c.item AS consequent_id, count(*) AS pair_count,
@@ -180,7 +182,8 @@ QUALIFY rank_no <= top_n
 CART_RECOMMENDATIONS_CONTAINED = f"""
 SELECT request_id,
     CAST(row_number() OVER (
-        PARTITION BY request_id ORDER BY lift DESC, confidence DESC, {RULE_ORDER}) AS int) AS rank_no,
+        PARTITION BY request_id ORDER BY lift DESC, confidence DESC,
+            {RULE_ORDER}) AS int) AS rank_no,
     {RULE_ORDER}, support, confidence, lift, {SCORE} AS score
 FROM {CARTS} JOIN {rounded_rules()} ON list_has_all(cart, antecedent)
 QUALIFY rank_no <= top_n

@@ -34,8 +34,11 @@ def refresh_rules(
 
     `products` gives names by `product_id`; without it the rules are stored unnamed.
     """
-    sizes = basket_sizes(lines).first()
-    itemsets = frequent_itemsets(lines, thresholds.support, sizes.basket_count)
+    itemsets, sizes = run_together(
+        warehouse.spark,
+        lambda: frequent_itemsets(lines, thresholds.support),
+        basket_sizes(lines).first,
+    )
     rules = with_rounded_measures(rules_of(itemsets, thresholds))
     if products is not None:
         rules = with_names(rules, products)

@@ -214,7 +214,9 @@ def _load_mapping(call: Call) -> object:
 @command(
     "mine-rules",
     HISTORY,
-    *(option(f"--{name}", type=float, default=getattr(DEFAULT_THRESHOLDS, name)) for name in MEASURES),
+    option("--support", type=float, default=DEFAULT_THRESHOLDS.support),
+    option("--confidence", type=float, default=DEFAULT_THRESHOLDS.confidence),
+    option("--lift", type=float, default=DEFAULT_THRESHOLDS.lift),
 )
 def _mine_rules(call: Call) -> object:
     """Mine association rules and make them the active ones."""
@@ -281,19 +283,15 @@ def _scenario_targets(call: Call) -> object:
 @command("apply-requests", option("endpoint", choices=upserts.APPLY_REQUESTS))
 def _apply_requests(call: Call) -> object:
     """Apply an endpoint's requests to the stored graph, which starts as the landed one."""
-    with call.warehouse.transaction() as tx:
-        is_stored = tx.folders("graph_nodes")
-        graph = upserts.stored_graph(tx) if is_stored else Graph.from_landing(call.landing)
-        change = upserts.APPLY_REQUESTS[call.args.endpoint](graph, call.landing.table("api_requests"))
-        return {"rejected": upserts.commit_change(tx, change)}
+    landed, requests = Graph.from_landing(call.landing), call.landing.table("api_requests")
+    upserts.apply_requests(call.warehouse, landed, requests, call.args.endpoint)
+    return {"rejected": upserts.rejection_counts(call.warehouse, call.args.endpoint)}
 
 
 @command("export-graph")
 def _export_graph(call: Call) -> object:
     """Replace the stored graph with one made from the sales history."""
-    landing = call.landing
-    graph = export.sales_graph(landing.table("fact_history"), landing.customers(), landing.products())
-    export.export_graph(call.warehouse, graph)
+    export.export_history(call.warehouse, call.landing)
     return call.warehouse.row_counts("graph_nodes", "graph_edges")
 
 
@@ -349,7 +347,7 @@ def _stream(call: Call) -> None:
     job.start(call.warehouse, args.every).awaitTermination()
 
 
-@command("query", option("name", nargs="?"), option("--output", help="new folder for Parquet files"))
+@command("query", option("name", nargs="?"), option("--output", help="new folder for Parquet"))
 def _query(call: Call) -> object:
     """Run a ready-made query on the input folder; without a name, list them."""
     queries = all_queries()

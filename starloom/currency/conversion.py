@@ -6,20 +6,22 @@ from pyspark.sql import functions as F
 from starloom.currency.rates import with_day_rate, with_rate_in_force
 from starloom.errors import DataError
 from starloom.functions.money import CRC, MONEY, PRICE, USD, converted, converted_if, line_amount
-from starloom.functions.text import or_default
+from starloom.functions.text import ColumnOrName, as_column, or_default
 from starloom.session import materialize
 from starloom.storage.warehouse import Warehouse
 
 OK = "ok"
 
 
-def at_day_rate(lines: DataFrame, rates: DataFrame) -> DataFrame:
+def at_day_rate(
+    lines: DataFrame, rates: DataFrame, currency: ColumnOrName = "currency"
+) -> DataFrame:
     """Add `unit_price_usd` and `line_total_usd` at the rate of each line's own day.
 
     Only colones with a rate that day are converted. Any other non-dollar line keeps its amounts
     and has `fx_missing` set, so that it can be found and restated.
     """
-    currency = F.col("currency")
+    currency = as_column(currency)
     in_colones = currency == CRC
     in_dollars_now = (currency == USD) | (in_colones & F.col("rate").isNotNull())
     return with_day_rate(lines, rates).withColumns(
@@ -68,7 +70,7 @@ def convert_orders(
 
 
 def restated(orders: DataFrame, old_rates: DataFrame, new_rates: DataFrame) -> DataFrame:
-    """The colón orders whose `total` is worth something else, or something at last, at new rates."""
+    """The colón orders whose `total` has another dollar value, or its first, at new rates."""
     before = with_day_rate(orders, old_rates).withColumnRenamed("rate", "old_rate")
     both = with_day_rate(before, new_rates).withColumnRenamed("rate", "new_rate")
     return (

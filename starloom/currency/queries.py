@@ -33,7 +33,9 @@ def feed_outcomes(warehouse: Warehouse, before: DataFrame) -> DataFrame:
     """The staged rates, each marked as inserted, updated or kept by the feed since `before`."""
     known = before.select(*rates.RATE_KEY, F.lit(True).alias("known"))
     outcome = (
-        F.when(F.col("response_id").isNull(), KEPT).when(F.col("known"), UPDATED).otherwise(INSERTED)
+        F.when(F.col("response_id").isNull(), KEPT)
+        .when(F.col("known"), UPDATED)
+        .otherwise(INSERTED)
     )
     staged = warehouse.read("staging_rates").join(known, list(rates.RATE_KEY), "left")
     return staged.select(*rates.RATE_KEY, "rate", "origin", outcome.alias("outcome"))
@@ -67,7 +69,9 @@ def rate_coverage(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     return counts.selectExpr(
-        "*", "sale_count - with_rate AS without_rate", "100 * with_rate / sale_count AS with_rate_pct"
+        "*",
+        "sale_count - with_rate AS without_rate",
+        "100 * with_rate / sale_count AS with_rate_pct",
     )
 
 
@@ -96,7 +100,9 @@ def fx_asof_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines of any currency in dollars at the latest rate known on their day."""
     landing = Landing(spark, folder)
     lines = conversion.at_rate_in_force(_dated_lines(landing), landing.table("exchange_rates"))
-    return lines.select("detail_id", "currency", "order_date", "rate_date", "rate", "line_total_usd")
+    return lines.select(
+        "detail_id", "currency", "order_date", "rate_date", "rate", "line_total_usd"
+    )
 
 
 def fx_strict_conversion(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +115,7 @@ def fx_strict_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_revision_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    """The document orders whose dollar value the feed's history changes or gives for the first time."""
+    """The document orders whose dollar value the feed's history changes or first gives."""
     landing = Landing(spark, folder)
     before = landing.table("exchange_rates")
     elements = rate_feed.feed_elements(landing.table("rate_responses"), rate_feed.HISTORY)

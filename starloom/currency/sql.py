@@ -75,7 +75,8 @@ RATE_FETCH_WINDOWS = f"""
 WITH days AS (
     SELECT DATE '2023-01-01' + CAST(range AS int) AS day, range // 181 AS part FROM range(1096)
 )
-SELECT min(day) AS window_start, max(day) AS window_end, CAST(count(DISTINCT day) AS int) AS day_count,
+SELECT min(day) AS window_start, max(day) AS window_end,
+    CAST(count(DISTINCT day) AS int) AS day_count,
     CAST(count(DISTINCT day) FILTER (WHERE rate IS NULL) AS int) AS missing_days,
     count(order_id) FILTER (WHERE rate IS NULL) AS waiting_orders
 FROM days

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import ColumnOrName, or_default
@@ -28,6 +28,15 @@ def json_object(text: ColumnOrName) -> Column:
     return F.try_element_at(parsed, F.lit(-2))
 
 
+def with_props(rows: DataFrame, text: ColumnOrName = "props_json") -> DataFrame:
+    """Add the `json_object` of a text as the column `props`.
+
+    It comes out of a one-row generator, since Spark would otherwise copy the parsing into every
+    later filter on a property and parse each text several times.
+    """
+    return rows.withColumn("props", F.explode(F.array(json_object(text))))
+
+
 def nested_object(text: Column) -> Column:
     """An object found inside the result of `json_object`, as a map of the same kind."""
     return F.from_json(text, "map<string,string>")

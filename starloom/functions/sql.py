@@ -141,10 +141,11 @@ def requests(endpoint: str) -> str:
     return f"(SELECT DISTINCT * FROM api_requests WHERE endpoint = '{endpoint}')"
 
 
+_ORDER_IDS = prop("body", "orden.id"), prop("body", "orden.ordenId"), "'ord-' || request_id"
+
 ORDER_REQUESTS = f"""(
     SELECT request_id, received_at, body,
-        {first_filled(prop("body", "orden.id"), prop("body", "orden.ordenId"), "'ord-' || request_id")}
-            AS order_key,
+        {first_filled(*_ORDER_IDS)} AS order_key,
         {first_filled(prop("body", "orden.canal"), "'WEB'")} AS channel,
         {first_filled(prop("body", "orden.moneda"), "'CRC'")} AS currency
     FROM {requests("order")}

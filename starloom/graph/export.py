@@ -19,6 +19,7 @@ from starloom.sources.graph import (
     Graph,
     as_edges,
 )
+from starloom.sources.landing import Landing
 from starloom.storage.warehouse import Warehouse
 
 
@@ -28,8 +29,9 @@ def sales_graph(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     return Graph(_nodes(sales, customers, products), _edges(sales, customers, products))
 
 
-def export_graph(warehouse: Warehouse, graph: Graph) -> None:
-    """Replace the warehouse's node and edge tables together."""
+def export_history(warehouse: Warehouse, landing: Landing) -> None:
+    """Replace the warehouse's node and edge tables with the graph of the landed sales history."""
+    graph = sales_graph(landing.table("fact_history"), landing.customers(), landing.products())
     with warehouse.transaction() as tx:
         tx.replace(graph_nodes=graph.nodes, graph_edges=graph.edges)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import MONEY
-from starloom.functions.properties import json_object
 from starloom.graph import export, traversal, upserts
 from starloom.graph.upserts import CUSTOMER_PROPERTIES, ITEM_KEY, PRODUCT_PROPERTIES
 from starloom.operators.joins import lookup, present_in
@@ -71,7 +70,8 @@ def link_equivalent_products(spark: SparkSession, folder: str) -> DataFrame:
     before, after, _ = _applied(spark, folder, "link")
     ends = ("from_key", "to_key")
     old = before.links(EQUIVALENT_TO, ends=ends).withColumn("is_new", F.lit(False))
-    return after.links(EQUIVALENT_TO, ends=ends).join(old, list(ends), "left").fillna({"is_new": True})
+    links = after.links(EQUIVALENT_TO, ends=ends)
+    return links.join(old, list(ends), "left").fillna({"is_new": True})
 
 
 def graph_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,14 +87,10 @@ def graph_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def property_graph_export(spark: SparkSession, folder: str) -> DataFrame:
     """The edges of the sales history exported as a graph, with their amounts read back."""
     landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
-    graph = export.sales_graph(landing.table("fact_history"), landing.customers(), landing.products())
-    export.export_graph(warehouse, graph)
-    edges = warehouse.read("graph_edges").withColumn("props", json_object("props_json"))
-    amounts = {
-        "quantity": F.col("props")["quantity"].cast("bigint"),
-        "total_usd": F.col("props")["total_usd"].cast(MONEY),
-    }
-    return edges.withColumns(amounts).drop("props", "props_json")
+    export.export_history(warehouse, landing)
+    amounts = F.from_json("props_json", f"quantity bigint, total_usd {MONEY}")
+    edges = warehouse.read("graph_edges").withColumn("amounts", amounts)
+    return edges.select("edge_type", "from_label", "from_key", "to_label", "to_key", "amounts.*")
 
 
 def _graph(spark: SparkSession, folder: str) -> Graph:
@@ -105,8 +101,7 @@ def _applied(spark: SparkSession, folder: str, endpoint: str) -> tuple[Graph, Gr
     """The landed graph, the graph as stored after an endpoint's requests, and those accepted."""
     landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
     before = Graph.from_landing(landing)
-    change = upserts.APPLY_REQUESTS[endpoint](before, landing.table("api_requests"))
-    upserts.commit_change(warehouse, change)
+    change = upserts.apply_requests(warehouse, before, landing.table("api_requests"), endpoint)
     return before, upserts.stored_graph(warehouse), change.accepted
 
 

@@ -27,7 +27,8 @@ _PRODUCTS = f"""(
 )"""
 
 _LINKS = f"""(
-    SELECT DISTINCT unnest([from_key, to_key]) AS a, unnest([to_key, from_key]) AS b FROM graph_edges
+    SELECT DISTINCT unnest([from_key, to_key]) AS a, unnest([to_key, from_key]) AS b
+    FROM graph_edges
     WHERE edge_type = 'EQUIVALE_A' AND from_key IN {_PRODUCT_KEYS} AND to_key IN {_PRODUCT_KEYS}
 )"""
 
@@ -36,12 +37,14 @@ WITH items AS (
     SELECT from_key AS order_key, product_key, name, category,
         {integer_text(prop("props_json", "cantidad"))} AS quantity,
         {amount_text(prop("props_json", "precio_unit"))} AS unit_price
-    FROM {EDGES} JOIN {_PRODUCTS} ON product_key = to_key LEFT JOIN {_MEMBERSHIPS} USING (product_key)
+    FROM {EDGES} JOIN {_PRODUCTS} ON product_key = to_key
+    LEFT JOIN {_MEMBERSHIPS} USING (product_key)
     WHERE edge_type IN ('CONTIENE', 'CONTIENTE')
 ), nested AS (
     SELECT order_key,
         list(struct_pack(product_key, name, category, quantity, unit_price)
-            ORDER BY product_key, category NULLS FIRST, quantity NULLS FIRST, unit_price NULLS FIRST)
+            ORDER BY product_key, category NULLS FIRST, quantity NULLS FIRST,
+                unit_price NULLS FIRST)
             AS order_items
     FROM items GROUP BY order_key
 ), placed AS (
@@ -63,13 +66,15 @@ GRAPH_PRODUCTS_BY_CATEGORY = f"""
 SELECT product_key, category, name,
     row_number() OVER (ORDER BY name NULLS LAST, product_key, category) AS list_position,
     count(*) OVER (PARTITION BY category) AS category_size
-FROM {_MEMBERSHIPS} JOIN {_PRODUCTS} USING (product_key) JOIN {nodes("Categoria")} ON node_key = category
+FROM {_MEMBERSHIPS} JOIN {_PRODUCTS} USING (product_key)
+JOIN {nodes("Categoria")} ON node_key = category
 """
 
 EQUIVALENT_PRODUCTS = f"""
 WITH links AS {_LINKS}
 SELECT a AS product_key, b AS equivalent_key, min(hops) AS hops
-FROM (SELECT a, b, 1 AS hops FROM links UNION SELECT x.a, y.b, 2 FROM links x JOIN links y ON x.b = y.a)
+FROM (SELECT a, b, 1 AS hops FROM links UNION SELECT x.a, y.b, 2
+    FROM links x JOIN links y ON x.b = y.a)
 WHERE a <> b
 GROUP BY a, b
 """
@@ -153,18 +158,25 @@ FROM (
     SELECT from_key, to_key, false AS is_new FROM {EDGES} WHERE edge_type = 'EQUIVALE_A'
     UNION ALL
     SELECT unnest([a, b]), unnest([b, a]), true
-    FROM (SELECT {prop("body", "id")} AS a, {prop("body", "equivalenteId")} AS b FROM {requests("link")})
+    FROM (SELECT {prop("body", "id")} AS a, {prop("body", "equivalenteId")} AS b
+        FROM {requests("link")})
     WHERE a IN {_PRODUCT_KEYS} AND b IN {_PRODUCT_KEYS}
 )
 GROUP BY from_key, to_key
 """
 
 _MADE_UP_PRODUCT = "'prod-' || request_id || '-' || (place - 1)"
-_CUSTOMER_IDS = prop("body", "cliente.id"), prop("body", "cliente.clienteId"), "'cli-' || request_id"
+_CUSTOMER_IDS = (
+    prop("body", "cliente.id"),
+    prop("body", "cliente.clienteId"),
+    "'cli-' || request_id",
+)
+_PRODUCT_IDS = prop("item", "productoId"), prop("item", "id"), prop("item", "sku")
 
 GRAPH_ORDER_UPSERT = f"""
 WITH orders AS {ORDER_REQUESTS}, items AS (
-    SELECT request_id, order_key, unnest(elements) AS item, generate_subscripts(elements, 1) AS place
+    SELECT request_id, order_key, unnest(elements) AS item,
+        generate_subscripts(elements, 1) AS place
     FROM (SELECT *, json_extract(body, '$.items[*]') AS elements FROM orders)
 ), headers AS (
     SELECT DISTINCT ON (order_key) order_key, {first_filled(*_CUSTOMER_IDS)} AS customer_key,
@@ -172,7 +184,7 @@ WITH orders AS {ORDER_REQUESTS}, items AS (
     FROM orders ORDER BY {_NEWEST_FIRST}
 )
 SELECT DISTINCT order_key,
-    {first_filled(prop("item", "productoId"), prop("item", "id"), prop("item", "sku"), _MADE_UP_PRODUCT)}
+    {first_filled(*_PRODUCT_IDS, _MADE_UP_PRODUCT)}
         AS product_key,
     coalesce(nullif({integer_text(prop("item", "cantidad"))}, 0), 1) AS quantity,
     coalesce(nullif({amount_text(prop("item", "precio_unit"))}, 0),
@@ -188,7 +200,8 @@ SELECT 'CONTIENE' AS edge_type, 'Orden' AS from_label, CAST(order_id AS varchar)
     CAST(sum(quantity) AS bigint) AS quantity, {total("line_total_usd")} AS total_usd
 FROM fact_history JOIN store_products USING (product_id) GROUP BY order_id, product_id
 UNION
-SELECT 'REALIZO', 'Cliente', CAST(customer_id AS varchar), 'Orden', CAST(order_id AS varchar), NULL, NULL
+SELECT 'REALIZO', 'Cliente', CAST(customer_id AS varchar), 'Orden', CAST(order_id AS varchar),
+    NULL, NULL
 FROM fact_history JOIN store_customers USING (customer_id)
 UNION
 SELECT 'PERTENECE_A', 'Producto', CAST(product_id AS varchar), 'Categoria', {trimmed("category")},

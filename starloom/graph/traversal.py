@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.properties import json_object
+from starloom.functions.properties import with_props
 from starloom.functions.text import amount_text, date_text, integer_text
 from starloom.operators.components import connected_components
 from starloom.operators.joins import blocked_join, lookup
@@ -129,16 +129,11 @@ def _product_names(graph: Graph) -> DataFrame:
 
 def _nested_items(graph: Graph) -> DataFrame:
     props = F.col("props")
-    items = (
-        graph.typed(*ITEM_TYPES)
-        .distinct()
-        .withColumn("props", json_object("props_json"))
-        .select(
-            F.col("from_key").alias("order_key"),
-            F.col("to_key").alias("product_key"),
-            integer_text(props["cantidad"]).alias("quantity"),
-            amount_text(props["precio_unit"]).alias("unit_price"),
-        )
+    items = with_props(graph.typed(*ITEM_TYPES).distinct()).select(
+        F.col("from_key").alias("order_key"),
+        F.col("to_key").alias("product_key"),
+        integer_text(props["cantidad"]).alias("quantity"),
+        amount_text(props["precio_unit"]).alias("unit_price"),
     )
     memberships = graph.links(BELONGS_TO, ends=("product_key", "category"))
     products = lookup(_product_names(graph), memberships, "product_key")

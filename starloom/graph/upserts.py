@@ -1,6 +1,6 @@
 """Applying the shops' requests to the graph in bulk.
 
-Each function gives the graph that handling the requests one by one, in the order they were
+The outcome is the graph that handling the requests one by one, in the order they were
 received, would give. Requests are first reduced to one change per key by an aggregation, so a key
 with very many requests costs no more than any other, and replaying requests changes nothing.
 """
@@ -8,16 +8,17 @@ with very many requests costs no more than any other, and replaying requests cha
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.properties import json_object, patch_properties, to_properties
+from starloom.functions.properties import patch_properties, to_properties, with_props
 from starloom.functions.text import non_empty, or_default
 from starloom.operators.frames import union_all
 from starloom.operators.joins import absent_from, lookup
 from starloom.operators.ranking import last_per_key
-from starloom.session import materialize
+from starloom.session import materialize, run_together
 from starloom.sources import requests as reader
 from starloom.sources.graph import (
     BELONGS_TO,
@@ -47,23 +48,26 @@ NO_CATEGORY_KEY = "Sin categoria"
 
 @dataclass(frozen=True)
 class GraphChange:
-    """The graph after an endpoint's requests, what they asked for, and those turned away."""
+    """The requests that were accepted and rejected, and what they do to the graph.
+
+    `nodes` are all nodes afterwards and `new_edges` the edges to add; None stands for no change.
+    """
 
-    endpoint: str
-    graph: Graph
     accepted: DataFrame
     rejected: DataFrame
+    nodes: DataFrame | None = None
+    new_edges: DataFrame | None = None
 
 
-def apply_customer_requests(graph: Graph, requests: DataFrame) -> GraphChange:
+def customer_change(graph: Graph, requests: DataFrame) -> GraphChange:
     """Upsert customers. A property that a request leaves out keeps its value."""
     accepted, rejected = _keyed_requests(requests, "customer", CUSTOMER_PROPERTIES)
     latest = _last_values(accepted, "node_key", CUSTOMER_PROPERTIES, REQUEST_ORDER)
     nodes = _merge_nodes(graph.nodes, _node_changes(latest, CUSTOMER, CUSTOMER_PROPERTIES))
-    return GraphChange("customer", Graph(nodes, graph.edges), accepted, rejected)
+    return GraphChange(accepted, rejected, nodes)
 
 
-def apply_product_requests(graph: Graph, requests: DataFrame) -> GraphChange:
+def product_change(graph: Graph, requests: DataFrame) -> GraphChange:
     """Upsert products from their last request, even with nulls; every request adds its category."""
     accepted, rejected = _keyed_requests(requests, "product", PRODUCT_PROPERTIES)
     latest = last_per_key(accepted, "node_key", REQUEST_ORDER)
@@ -78,12 +82,11 @@ def apply_product_requests(graph: Graph, requests: DataFrame) -> GraphChange:
         F.lit(CATEGORY).alias("node_label"),
         to_properties(nombre="node_key").alias("props_json"),
     )
-    edges = graph.edges.unionByName(_new_edges(graph, memberships, BELONGS_TO, PRODUCT, CATEGORY))
-    merged = Graph(nodes.unionByName(new_categories), edges)
-    return GraphChange("product", merged, accepted, rejected)
+    edges = _new_edges(graph, memberships, BELONGS_TO, PRODUCT, CATEGORY)
+    return GraphChange(accepted, rejected, nodes.unionByName(new_categories), edges)
 
 
-def apply_link_requests(graph: Graph, requests: DataFrame) -> GraphChange:
+def link_change(graph: Graph, requests: DataFrame) -> GraphChange:
     """Link two existing products as equivalent, in each direction that is not there yet."""
     props = F.col("props")
     parsed = reader.endpoint_requests(requests, "link").withColumns(
@@ -99,13 +102,11 @@ def apply_link_requests(graph: Graph, requests: DataFrame) -> GraphChange:
         .distinct()
     )
     unknown = F.when(F.expr("has_a IS NULL OR has_b IS NULL"), "unknown_product")
-    edges = graph.edges.unionByName(_new_edges(graph, accepted, EQUIVALENT_TO, PRODUCT, PRODUCT))
-    return GraphChange(
-        "link", Graph(graph.nodes, edges), accepted, reader.rejected(parsed, unknown)
-    )
+    edges = _new_edges(graph, accepted, EQUIVALENT_TO, PRODUCT, PRODUCT)
+    return GraphChange(accepted, reader.rejected(parsed, unknown), new_edges=edges)
 
 
-def apply_order_requests(graph: Graph, requests: DataFrame) -> GraphChange:
+def order_change(graph: Graph, requests: DataFrame) -> GraphChange:
     """Merge orders with their customers, products and items. Edges are added and never removed.
 
     An order's header comes from its last request. Customers and products keep what requests omit.
@@ -134,7 +135,8 @@ def apply_order_requests(graph: Graph, requests: DataFrame) -> GraphChange:
     )
 
     placed = headers.selectExpr("customer_key AS from_key", "order_key AS to_key").distinct()
-    wanted = last_per_key(items.select(*ITEM_KEY, "currency", *REQUEST_ORDER), ITEM_KEY, REQUEST_ORDER)
+    priced = items.select(*ITEM_KEY, "currency", *REQUEST_ORDER)
+    wanted = last_per_key(priced, ITEM_KEY, REQUEST_ORDER)
     new_items = absent_from(wanted, item_edges(graph), ITEM_KEY).select(
         F.col("order_key").alias("from_key"),
         F.col("product_key").alias("to_key"),
@@ -142,30 +144,25 @@ def apply_order_requests(graph: Graph, requests: DataFrame) -> GraphChange:
             "props_json"
         ),
     )
-    edges = union_all(
-        [
-            graph.edges,
-            _new_edges(graph, placed, PLACED, CUSTOMER, ORDER),
-            as_edges(new_items, CONTAINS, ORDER, PRODUCT),
-        ]
+    edges = _new_edges(graph, placed, PLACED, CUSTOMER, ORDER).unionByName(
+        as_edges(new_items, CONTAINS, ORDER, PRODUCT)
     )
-    merged = Graph(_merge_nodes(graph.nodes, changes), edges)
-    return GraphChange("order", merged, items, reader.rejected(parsed))
+    return GraphChange(items, reader.rejected(parsed), _merge_nodes(graph.nodes, changes), edges)
 
 
-APPLY_REQUESTS = {
-    "customer": apply_customer_requests,
-    "product": apply_product_requests,
-    "link": apply_link_requests,
-    "order": apply_order_requests,
+ENDPOINTS = {
+    "customer": customer_change,
+    "product": product_change,
+    "link": link_change,
+    "order": order_change,
 }
 
 
 def item_edges(graph: Graph) -> DataFrame:
     """The item edges as what identifies them: order, product, quantity and price."""
-    parsed = graph.typed(*ITEM_TYPES).withColumn("props", json_object("props_json"))
     props = F.col("props")
-    return parsed.select("from_key", "to_key", item_quantity(props), item_price(props)).toDF(*ITEM_KEY)
+    identity = "from_key", "to_key", item_quantity(props), item_price(props)
+    return with_props(graph.typed(*ITEM_TYPES)).select(*identity).toDF(*ITEM_KEY)
 
 
 def stored_graph(warehouse: Warehouse) -> Graph:
@@ -173,20 +170,34 @@ def stored_graph(warehouse: Warehouse) -> Graph:
     return Graph(warehouse.read("graph_nodes"), warehouse.read("graph_edges"))
 
 
-def commit_change(warehouse: Warehouse, change: GraphChange) -> dict[str, int]:
-    """Store the changed graph and its endpoint's quarantine together; return rejects by reason."""
+def apply_requests(
+    warehouse: Warehouse, landed: Graph, requests: DataFrame, endpoint: str
+) -> GraphChange:
+    """Apply an endpoint's requests to the stored graph, which starts as the `landed` one.
+
+    Edges are appended, and nodes are rewritten only by the endpoints that change them. The graph
+    and the endpoint's part of the quarantine change in one commit.
+    """
     with warehouse.transaction() as tx:
-        others = tx.read("rejected_requests").where(F.col("endpoint") != change.endpoint)
-        tx.replace(
-            graph_nodes=change.graph.nodes,
-            graph_edges=change.graph.edges,
-            rejected_requests=others.unionByName(change.rejected),
-        )
-        own = tx.read("rejected_requests").where(F.col("endpoint") == change.endpoint)
-        reasons = dict(own.groupBy("reason").count().collect())
-    if reasons:
-        log.warning("rejected %s requests: %s", change.endpoint, reasons)
-    return reasons
+        is_first = not tx.folders("graph_nodes")
+        change = ENDPOINTS[endpoint](landed if is_first else stored_graph(tx), requests)
+        writes = [partial(tx.replace, endpoint, rejected_requests=change.rejected)]
+        nodes = landed.nodes if is_first and change.nodes is None else change.nodes
+        if nodes is not None:
+            writes.append(partial(tx.replace, graph_nodes=nodes))
+        edges = [landed.edges] if is_first else []
+        edges += [] if change.new_edges is None else [change.new_edges]
+        if edges:
+            writes.append(partial(tx.append, graph_edges=union_all(edges)))
+        run_together(tx.spark, *writes)
+    if reasons := rejection_counts(warehouse, endpoint):
+        log.warning("rejected %s requests: %s", endpoint, reasons)
+    return change
+
+
+def rejection_counts(warehouse: Warehouse, endpoint: str) -> dict[str, int]:
+    """How many of an endpoint's requests are in quarantine, by reason."""
+    return dict(warehouse.read("rejected_requests", endpoint).groupBy("reason").count().collect())
 
 
 def _keyed_requests(

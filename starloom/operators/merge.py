@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import ColumnOrName
 from starloom.operators.frames import Keys, key_list
-from starloom.operators.joins import absent_from
 from starloom.operators.ranking import number_rows
-from starloom.session import materialize
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -54,10 +52,9 @@ def upsert_members(
     stored: DataFrame, incoming: DataFrame, keys: Keys, id_column: str, overwrite: Sequence[str]
 ) -> DataFrame:
     """`upsert` for a dimension: known members keep their id and new ones get the next ids."""
-    merged = materialize(upsert(stored, incoming, keys, overwrite))
-    is_new = F.col("outcome") == INSERTED
-    added = number_rows(merged.where(is_new), key_list(keys), id_column, next_id(stored, id_column))
-    return merged.where(~is_new).unionByName(added)
+    keys = key_list(keys)
+    new_ids = new_members(stored, incoming.select(*keys), keys, id_column)
+    return upsert(stored, incoming.join(new_ids, keys, "left"), keys, overwrite)
 
 
 def new_members(
@@ -68,7 +65,7 @@ def new_members(
     order: Sequence[ColumnOrName] | None = None,
 ) -> DataFrame:
     """The candidates (one per key) that a dimension lacks, numbered on from its highest id."""
-    missing = absent_from(candidates, stored, keys)
+    missing = candidates.join(stored, key_list(keys), "left_anti")
     return number_rows(missing, order or key_list(keys), id_column, next_id(stored, id_column))
 
 

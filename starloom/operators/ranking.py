@@ -84,7 +84,8 @@ def _rows_before(ranged: DataFrame) -> Column:
         return F.lit(0)
     counts = dict(ranged.groupBy("_range").count().collect())
     sizes = (counts.get(index, 0) for index in range(max(counts, default=0)))
-    return F.expr(f"array({', '.join(f'{rows}L' for rows in accumulate(sizes, initial=0))})[_range]")
+    offsets = ", ".join(f"{rows}L" for rows in accumulate(sizes, initial=0))
+    return F.expr(f"array({offsets})[_range]")
 
 
 def _pick(

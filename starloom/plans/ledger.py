@@ -12,7 +12,7 @@ from starloom.functions.money import CRC, USD
 from starloom.functions.text import date_text, or_default
 from starloom.functions.vocabulary import LINE_KEY, REST, UNKNOWN
 from starloom.operators.frames import one_row, union_all
-from starloom.operators.joins import absent_from, lookup
+from starloom.operators.joins import lookup
 from starloom.session import materialize, run_together
 from starloom.sources.landing import Landing, typed_details
 from starloom.star import calendar, channels, customers, facts, orders, products
@@ -21,6 +21,7 @@ from starloom.storage.warehouse import Transaction, Warehouse
 log = logging.getLogger(__name__)
 
 RUN_MARK = "ledger"
+HEADER_COLUMNS = ("source_system", "customer_id", "channel", "currency", "order_date")
 
 
 def load_date_range(
@@ -32,7 +33,7 @@ def load_date_range(
     strict: bool = False,
     ledger_file: str | None = None,
 ) -> int:
-    """Load the orders of the days from `start` to `end` that the ledger lacks; return how many days.
+    """Load the orders of the days from `start` to `end` that the ledger lacks; count those days.
 
     Dimensions, facts and ledger change in one commit, so each day is loaded exactly once however
     often the job is stopped. Details that cannot be loaded are quarantined, or fail the run if
@@ -49,8 +50,7 @@ def load_date_range(
             log.info("every day from %s to %s is already loaded", start, end)
             return 0
         run_no = (tx.mark(RUN_MARK) or {"run_no": 0})["run_no"] + 1
-        headers = landing.orders("source_system", "customer_id", "channel", "currency", "order_date")
-        headers = materialize(_of_days(headers, "order_date", pending))
+        headers = materialize(_of_days(landing.orders(*HEADER_COLUMNS), "order_date", pending))
         judged = materialize(_judged_details(landing, headers, tx.read("dim_exchange_rate")))
         failed = judged.where("reason IS NOT NULL")
         example = failed.first() if strict else None
@@ -59,7 +59,7 @@ def load_date_range(
 
         months = F.col("sale_month").between(f"{start:%Y-%m}", f"{end:%Y-%m}")
         loaded = tx.read("fact_sales").where(months)
-        lines = absent_from(judged.where("reason IS NULL"), loaded, LINE_KEY)
+        lines = judged.where("reason IS NULL").join(loaded, list(LINE_KEY), "left_anti")
         accounts = _due(landing.customers(), "customer_id", "created_on", pending, headers)
         listings = _due(landing.products(), "product_id", "registered_on", pending, judged)
         customer_keys, product_numbers, *_ = run_together(
@@ -72,9 +72,11 @@ def load_date_range(
         )
         lines = lookup(lookup(lines, customer_keys, "customer_id"), product_numbers, "product_id")
         lines = orders.with_order_id(facts.with_channel_id(lines, tx), tx.read("order_tracking"))
-        lineage = {"store_customer_id": F.col("customer_id"), "store_product_id": F.col("product_id")}
+        lines = lines.withColumnsRenamed(
+            {"customer_id": "store_customer_id", "product_id": "store_product_id"}
+        )
         tx.append(
-            fact_sales=facts.fact_rows(lines, tx).withColumns({**lineage, "run_no": F.lit(run_no)}),
+            fact_sales=facts.fact_rows(lines, tx).withColumn("run_no", F.lit(run_no)),
             fact_rejects=failed,
             load_ledger=pending.selectExpr("string(day) AS entry", f"{run_no} AS run_no"),
         )
@@ -91,7 +93,8 @@ def pending_days(
     if ledger_file:
         entries = entries.union(spark.read.text(ledger_file))
     requested = one_row(spark).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
-    return requested.join(entries.select(date_text(F.trim("entry")).alias("day")), "day", "left_anti")
+    done = entries.select(date_text(F.trim("entry")).alias("day"))
+    return requested.join(done, "day", "left_anti")
 
 
 def dimension_arrivals(landing: Landing) -> DataFrame:
@@ -115,9 +118,12 @@ def dimension_arrivals(landing: Landing) -> DataFrame:
         .groupBy("entity", "entity_id")
         .agg(F.min("order_date").alias("first_used"))
     )
-    members = landing.customers().selectExpr(
-        "'customer' AS entity", "customer_id AS entity_id", "created_on AS registered_on", "source_system"
-    ).union(landing.products().selectExpr("'product'", "product_id", "registered_on", "source_system"))
+    accounts, listings = landing.customers(), landing.products()
+    members = (
+        accounts.selectExpr("'customer'", "customer_id", "created_on", "source_system")
+        .union(listings.selectExpr("'product'", "product_id", "registered_on", "source_system"))
+        .toDF("entity", "entity_id", "registered_on", "source_system")
+    )
     is_due = (F.col("source_system") == REST) & F.col("registered_on").isNotNull()
     reason = (
         F.when(F.col("source_system").isNull(), "missing")

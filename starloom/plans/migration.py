@@ -66,8 +66,8 @@ def migrate_history(warehouse: Warehouse, landing: Landing) -> dict[str, object]
 
 
 def _customers(accounts: DataFrame) -> DataFrame:
-    firsts = first_per_key(customers.addressable(accounts.where("active")), "email", ["customer_id"])
-    return firsts.withColumns(
+    active = customers.addressable(accounts.where("active"))
+    return first_per_key(active, "email", ["customer_id"]).withColumns(
         {"customer_key": F.col("customer_id"), "gender": gender_by_word("gender")}
     )
 

@@ -30,14 +30,15 @@ class OutgoingValuation(Valuation):
 
     def value(self, lines: DataFrame, rates: DataFrame) -> DataFrame:
         source = F.col("source_system")
-        as_read = lines.withColumn("currency", F.when(source == REST, USD).otherwise(F.col("currency")))
+        as_read = F.when(source == REST, USD).otherwise(F.col("currency"))
         is_known = source.isin(*SQL_STORES) & F.col("channel").isin(*KNOWN_CHANNELS)
         channel = F.when(is_known, F.col("channel")).otherwise(KNOWN_CHANNELS[0])
-        return at_day_rate(as_read, rates).withColumn("channel_id", channel_id(channel))
+        return at_day_rate(lines, rates, as_read).withColumn("channel_id", channel_id(channel))
 
     def write_orders(self, tx: Transaction, lines: DataFrame, staging: Staging) -> DataFrame:
         totals = materialize(order_totals(staging))
-        numbered = number_rows(totals.select("total_amount").distinct(), ["total_amount"], "order_id")
+        amounts = totals.select("total_amount").distinct()
+        numbered = number_rows(amounts, ["total_amount"], "order_id")
         tx.truncate("order_tracking")
         tx.replace(
             dim_order=numbered.selectExpr(
@@ -66,7 +67,8 @@ def compare_stars(current: Warehouse, outgoing: Warehouse) -> DataFrame:
             F.expr("count_if(channel_id <> old_channel_id) AS other_channel"),
         )
     )
-    sharing = per_order.groupBy("old_order_id").agg(F.expr("min(order_id) < max(order_id) AS merged"))
+    is_merged = F.min("order_id") < F.max("order_id")
+    sharing = per_order.groupBy("old_order_id").agg(is_merged.alias("merged"))
     return (
         lookup(per_order, sharing, "old_order_id")
         .groupBy("source_system", "sale_month")

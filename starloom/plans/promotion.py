@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.currency.conversion import at_day_rate
 from starloom.currency.rates import promote_rates
 from starloom.functions.vocabulary import LINE_KEY, NO_CATEGORY, NO_NAME, PRODUCT_KEY, is_address
-from starloom.operators.joins import absent_from, lookup
+from starloom.operators.joins import lookup
 from starloom.session import materialize, run_together
 from starloom.sources.staging import Staging
 from starloom.star import calendar, channels, code_map, customers, facts, orders, products, sales
@@ -38,40 +38,36 @@ def promote(
         run_date = run_date or tx.started_at.date()
         lines, *_ = run_together(
             tx.spark,
-            lambda: _new_lines(tx, staging, run_no, sales_before),
+            lambda: materialize(_new_lines(tx, staging, sales_before)),
+            lambda: promote_rates(tx),
             lambda: products.merge_products(tx, products.all_listings(staging), run_no),
             lambda: customers.merge_customers(tx, staging.accounts, run_date, run_no),
         )
-        _add_unlisted_products(tx, lines, run_no)
+        lines = at_day_rate(lines, tx.read("dim_exchange_rate"))
+        run_together(
+            tx.spark,
+            lambda: _add_unlisted_products(tx, lines, run_no),
+            lambda: channels.add_channels(tx, lines.select("channel")),
+            lambda: calendar.add_days(tx, lines.select("order_date")),
+            lambda: orders.add_to_orders(tx, lines, run_no),
+        )
         tx.append(fact_sales=_resolved(tx, lines).withColumn("run_no", F.lit(run_no)))
         tx.set_mark(RUN_MARK, {"run_no": run_no})
     log.info("promotion %d is committed", run_no)
 
 
-def _new_lines(tx: Transaction, staging: Staging, run_no: int, before: date | None) -> DataFrame:
-    """The lines to load, in dollars, after adding their rates, channels, days and orders."""
+def _new_lines(tx: Transaction, staging: Staging, before: date | None) -> DataFrame:
     lines = sales.conform(staging).where(is_address("email"))
     lines = lines.dropna(subset=["product_key", "order_date"]).fillna(0, ["quantity", "unit_price"])
     if before:
         lines = lines.where(F.col("order_date") < before)
-    lines, _ = run_together(
-        tx.spark,
-        lambda: materialize(absent_from(lines, tx.read("fact_sales"), LINE_KEY)),
-        lambda: promote_rates(tx),
-    )
-    lines = at_day_rate(lines, tx.read("dim_exchange_rate"))
-    run_together(
-        tx.spark,
-        lambda: orders.add_to_orders(tx, lines, run_no),
-        lambda: channels.add_channels(tx, lines.select("channel")),
-        lambda: calendar.add_days(tx, lines.select("order_date")),
-    )
-    return lines
+    return lines.join(tx.read("fact_sales"), list(LINE_KEY), "left_anti")
 
 
 def _add_unlisted_products(tx: Transaction, lines: DataFrame, run_no: int) -> None:
     """File the codes that no catalogue lists under their own name, so that no sale is lost."""
-    unlisted = absent_from(lines.select(*PRODUCT_KEY).distinct(), tx.read("product_map"), PRODUCT_KEY)
+    sold = lines.select(*PRODUCT_KEY).distinct()
+    unlisted = sold.join(tx.read("product_map"), list(PRODUCT_KEY), "left_anti")
     listings = materialize(
         unlisted.select(
             "product_key",

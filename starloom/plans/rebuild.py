@@ -10,7 +10,6 @@ from starloom.currency.rates import promote_rates
 from starloom.errors import NotReadyError
 from starloom.functions.money import total
 from starloom.functions.vocabulary import ORDER_KEY, PRODUCT_KEY, channel_id
-from starloom.operators.joins import lookup
 from starloom.operators.ranking import number_rows
 from starloom.session import materialize, run_together
 from starloom.sources.staging import Staging
@@ -43,25 +42,26 @@ def rebuild_star(
 
     `staging` defaults to the warehouse's own staging tables. Nothing is committed if staging has
     neither customers nor sales, or if the new star fails verification. Ids follow from the natural
-    keys alone, so the same staging always gives the same star.
+    keys alone, so the same staging always gives the same star. Dimensions come first, so that the
+    lines meet customers, products and orders in one join each.
     """
     valuation = valuation or Valuation()
     with warehouse.transaction() as tx:
         staging = staging or Staging(tx)
         if staging.accounts.isEmpty() and staging.sales.isEmpty():
             raise NotReadyError("staging has neither customers nor sales; extract a store first")
-        lines, product_numbers, _, _ = run_together(
+        accounts, product_numbers, *_ = run_together(
             tx.spark,
-            lambda: _sales(tx, staging, valuation),
+            lambda: _customers(tx, staging),
             lambda: _products(tx, staging),
-            lambda: tx.replace(dim_customer=customers.latest_customers(staging.accounts)),
+            lambda: promote_rates(tx),
             lambda: tx.replace(
                 dim_time=calendar.base_calendar(tx.spark),
                 dim_channel=channels.fixed_channels(tx.spark),
             ),
         )
-        resolved = facts.with_customer_key(lookup(lines, product_numbers, PRODUCT_KEY), tx)
-        tx.replace(fact_sales=facts.fact_rows(resolved.withColumn("mapped", F.lit(True)), tx))
+        lines = sales.judge(sales.conform(staging, accounts), product_numbers)
+        _sales(tx, lines, staging, valuation)
         report, _ = run_together(
             tx.spark, lambda: facts.star_report(tx, "fact_rejects"), lambda: facts.verify_star(tx)
         )
@@ -69,18 +69,22 @@ def rebuild_star(
     return report
 
 
-def _sales(tx: Transaction, staging: Staging, valuation: Valuation) -> DataFrame:
-    """Write rates, rejects and orders; return the accepted lines with amounts and order ids."""
-    judged, _ = run_together(
-        tx.spark, lambda: materialize(sales.judged_sales(staging)), lambda: promote_rates(tx)
-    )
-    lines = valuation.value(judged.where("reason IS NULL"), tx.read("dim_exchange_rate"))
+def _sales(tx: Transaction, judged: DataFrame, staging: Staging, valuation: Valuation) -> None:
+    """Write the judged lines as orders, facts and rejects."""
+    lines = materialize(valuation.value(judged, tx.read("dim_exchange_rate")))
+    accepted = lines.where("reason IS NULL").withColumn("mapped", F.lit(True))
     order_ids, _ = run_together(
         tx.spark,
-        lambda: valuation.write_orders(tx, lines, staging),
-        lambda: tx.replace(fact_rejects=judged.where("reason IS NOT NULL")),
+        lambda: valuation.write_orders(tx, accepted, staging),
+        lambda: tx.replace(fact_rejects=lines.where("reason IS NOT NULL")),
     )
-    return with_order_id(lines, order_ids)
+    tx.replace(fact_sales=facts.fact_rows(with_order_id(accepted, order_ids), tx))
+
+
+def _customers(tx: Transaction, staging: Staging) -> DataFrame:
+    """Write the customers; return each store account's e-mail and `customer_key`."""
+    tx.replace(dim_customer=customers.latest_customers(staging.accounts))
+    return materialize(facts.with_customer_key(sales.account_emails(staging), tx))
 
 
 def _products(tx: Transaction, staging: Staging) -> DataFrame:

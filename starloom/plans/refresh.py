@@ -121,7 +121,9 @@ def refresh_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _run_stage(warehouse: Warehouse, landing: Landing, run_id: str, name: str, stage: Stage) -> None:
+def _run_stage(
+    warehouse: Warehouse, landing: Landing, run_id: str, name: str, stage: Stage
+) -> None:
     mark = _mark_name(name)
     last = warehouse.mark(mark)
     if last and last["run_id"] == run_id and last["outcome"] != FAILED:

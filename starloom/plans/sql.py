@@ -34,7 +34,8 @@ WAREHOUSE_FULL_REBUILD = f"""
 SELECT *, sum(line_total_usd) OVER (PARTITION BY source_system, order_key) AS order_total_usd
 FROM (
     SELECT source_system, order_key, sku_oficial AS sku, email, order_date,
-        {channel_id("channel")} AS channel_id, quantity, {_DOLLARS}, rate, {FX_MISSING} AS fx_missing
+        {channel_id("channel")} AS channel_id, quantity, {_DOLLARS}, rate,
+            {FX_MISSING} AS fx_missing
     FROM {JUDGED_SALES} LEFT JOIN {DAY_RATES} ON rate_date = order_date
     WHERE reason IS NULL
 )
@@ -47,7 +48,8 @@ WITH totals AS ({DIM_ORDER_TOTALS}), lines AS (
         {dollars(LINE_AMOUNT)} AS usd,
         if(source_system = 'SUPABASE', {money(LINE_AMOUNT)}, usd) AS old_usd,
         {channel_id("channel")} AS channel_id,
-        if(source_system IN ('MSSQL_SRC', 'MySQL') AND channel_id <= 3, channel_id, 1) AS old_channel
+        if(source_system IN ('MSSQL_SRC', 'MySQL') AND channel_id <= 3, channel_id,
+            1) AS old_channel
     FROM {JUDGED_SALES}
     LEFT JOIN {DAY_RATES} ON rate_date = order_date
     LEFT JOIN totals USING (source_system, order_key)
@@ -120,7 +122,8 @@ WITH dated AS (
     SELECT 'customer' AS entity, customer_id AS entity_id, min(order_date) AS first_used
     FROM dated GROUP BY 2
     UNION ALL
-    SELECT 'product', product_id, min(order_date) FROM dated JOIN {DETAILS} USING (order_id) GROUP BY 2
+    SELECT 'product', product_id, min(order_date) FROM dated JOIN {DETAILS} USING (order_id)
+    GROUP BY 2
 ), members AS (
     SELECT 'customer' AS entity, customer_id AS entity_id, source_system,
         {date_text("created_at")} AS registered_on
@@ -138,7 +141,8 @@ WHERE entity_id IS NOT NULL
 
 END_TO_END_REFRESH = f"""
 WITH facts AS ({WAREHOUSE_FULL_REBUILD}), targets AS (
-    SELECT unnest([{money("sum(line_total_usd) * 1.15")}, {money("sum(line_total_usd) * 0.90")}]) AS usd
+    SELECT unnest([{money("sum(line_total_usd) * 1.15")},
+        {money("sum(line_total_usd) * 0.90")}]) AS usd
     FROM facts WHERE year(order_date) = 2024
     GROUP BY email, sku, month(order_date) HAVING sum(line_total_usd) > 0
 )

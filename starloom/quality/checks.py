@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import MONEY, line_amount, total
 from starloom.functions.vocabulary import CHANNELS
-from starloom.operators.constraints import Check, Constraint, ForeignKey, Unique, not_null, violations
+from starloom.operators.constraints import (
+    Check,
+    Constraint,
+    ForeignKey,
+    Unique,
+    not_null,
+    violations,
+)
 from starloom.session import materialize
 from starloom.sources.landing import Landing
 from starloom.storage.warehouse import Warehouse
@@ -91,7 +98,8 @@ def with_violations(documents: DataFrame) -> DataFrame:
     for name, broken in ITEM_RULES.items():
         counts[name] = f"array_size(filter(items, item -> {broken}))"
     entries = ", ".join(
-        f"struct('{name}' AS rule_name, {count} AS violation_count)" for name, count in counts.items()
+        f"struct('{name}' AS rule_name, {count} AS violation_count)"
+        for name, count in counts.items()
     )
     return documents.selectExpr(
         "*", f"filter(array({entries}), entry -> entry.violation_count > 0) AS violations"

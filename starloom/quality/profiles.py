@@ -26,11 +26,11 @@ ON_TIME_DAYS = 1
 
 
 def delivery_counts(landing: Landing) -> DataFrame:
-    """Customers, products and sales lines per store and for 'ALL', and whether a build may start."""
+    """Customers, products and sales per store and for 'ALL', and whether a build may start."""
     graph = Graph.from_landing(landing)
     item_edges = graph.edges.where(F.col("edge_type").isin(*ITEM_TYPES)).distinct()
     documents = landing.table("doc_orders").selectExpr("order_key", "array_size(items) AS items")
-    in_graph = f"'{GRAPH}' AS source_system"
+    in_graph, in_documents = (f"'{store}' AS source_system" for store in (GRAPH, DOCUMENTS))
     delivered = union_all(
         [
             literals(landing.spark, "source_system", STORES).drop("place"),
@@ -39,7 +39,7 @@ def delivery_counts(landing: Landing) -> DataFrame:
             landing.details("source_system")
             .where(~F.col("source_system").isin(DOCUMENTS, GRAPH))
             .selectExpr("source_system", "1 AS sales_count"),
-            documents.distinct().selectExpr(f"'{DOCUMENTS}' AS source_system", "items AS sales_count"),
+            documents.distinct().selectExpr(in_documents, "items AS sales_count"),
             graph.labelled(CUSTOMER).selectExpr(in_graph, "1 AS customer_count"),
             graph.labelled(PRODUCT).selectExpr(in_graph, "1 AS product_count"),
             item_edges.selectExpr(in_graph, "1 AS sales_count"),

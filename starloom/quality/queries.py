@@ -26,8 +26,8 @@ def staging_readiness_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness and date range of every column of the main tables."""
-    landing = Landing(spark, folder)
-    return union_all(profiles.profile_columns(landing.table(name), name) for name in PROFILED_TABLES)
+    read = Landing(spark, folder).table
+    return union_all(profiles.profile_columns(read(name), name) for name in PROFILED_TABLES)
 
 
 def load_lag_by_stamp(spark: SparkSession, folder: str) -> DataFrame:

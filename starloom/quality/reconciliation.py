@@ -37,8 +37,8 @@ def conversion_audit(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """
     is_fact = F.col("reason").isNull()
     was_converted = is_fact & (F.col("currency") == CRC)
-    valued = at_day_rate(lines, rates).withColumn("amount", line_amount())
-    valued = valued.withColumn("back", F.when(was_converted, cents_at_rate("line_total_usd", "rate")))
+    back = F.when(was_converted, cents_at_rate("line_total_usd", "rate"))
+    valued = at_day_rate(lines, rates).withColumns({"amount": line_amount(), "back": back})
     return valued.groupBy("source_system", "currency").agg(
         F.count("*").alias("staged_lines"),
         total("amount").alias("staged_amount"),

@@ -87,7 +87,8 @@ GROUP BY source_system
 
 LATEST_ROWS_PREVIEW = f"""
 SELECT d.source_system,
-    CAST(row_number() OVER (PARTITION BY d.source_system ORDER BY detail_id DESC) AS int) AS rank_no,
+    CAST(row_number() OVER (PARTITION BY d.source_system ORDER BY detail_id DESC) AS int)
+        AS rank_no,
     detail_id, order_id, ordered_at, name AS product_name, quantity, unit_price
 FROM (SELECT DISTINCT * FROM store_order_details) d
 LEFT JOIN {ORDERS} USING (order_id)
@@ -98,7 +99,8 @@ QUALIFY rank_no <= 100
 
 def _broken(table: str, row_id: str, **rules: str) -> str:
     names = ", ".join(f"if({broken}, '{name}', NULL)" for name, broken in rules.items())
-    return f"SELECT '{table}' AS table_name, {row_id} AS row_id, unnest([{names}]) AS rule_name FROM {table}"
+    columns = f"'{table}' AS table_name, {row_id} AS row_id, unnest([{names}]) AS rule_name"
+    return f"SELECT {columns} FROM {table}"
 
 
 def _repeats(value: str, scope: str = "source_system") -> str:
@@ -120,7 +122,10 @@ _VIOLATIONS = (
         email_unique=_repeats(lower_key("email")),
     ),
     _broken(
-        "store_products", "product_id", name_null="name IS NULL", sku_unique=_repeats(lower_key("sku"))
+        "store_products",
+        "product_id",
+        name_null="name IS NULL",
+        sku_unique=_repeats(lower_key("sku")),
     ),
     _broken(
         "store_orders",
@@ -213,7 +218,8 @@ SELECT source_system, currency, count(*) AS staged_lines, {total("amount")} AS s
     {total("usd", "is_fact")} AS fact_usd, count(rate) FILTER (WHERE is_fact) AS rated_lines,
     count(*) FILTER (WHERE is_fact AND {FX_MISSING}) AS unconverted_lines,
     {money("sum(usd * rate) FILTER (WHERE is_fact AND currency = 'CRC')")} AS back_converted,
-    {money("max(abs(usd * rate - amount)) FILTER (WHERE is_fact AND currency = 'CRC')")} AS worst_gap
+    {money("max(abs(usd * rate - amount)) FILTER (WHERE is_fact AND currency = 'CRC')")}
+        AS worst_gap
 FROM (
     SELECT *, reason IS NULL AS is_fact, {LINE_AMOUNT} AS amount, {dollars(LINE_AMOUNT)} AS usd
     FROM {JUDGED_SALES} LEFT JOIN {DAY_RATES} ON rate_date = order_date

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import PRICE, USD
-from starloom.functions.properties import json_object
+from starloom.functions.properties import with_props
 from starloom.functions.text import (
     amount_text,
     date_text,
@@ -50,11 +50,9 @@ class Graph:
 
     def labelled(self, label: str, key: str = "node_key", **properties: str) -> DataFrame:
         """The nodes of a label: their key, and each wanted property under the given name."""
-        nodes = self.nodes.where(F.col("node_label") == label).select(
-            F.col("node_key").alias(key), json_object("props_json").alias("props")
-        )
+        nodes = self.nodes.where(F.col("node_label") == label).withColumnRenamed("node_key", key)
         wanted = (F.col("props")[source].alias(name) for name, source in properties.items())
-        return nodes.select(key, *wanted)
+        return (with_props(nodes) if properties else nodes).select(key, *wanted)
 
     def typed(self, *edge_types: str) -> DataFrame:
         """The edges of the given types (of any type if none is given) that have both keys."""
@@ -89,41 +87,36 @@ def item_price(props: Column) -> Column:
 
 
 def order_items(graph: Graph) -> DataFrame:
-    """One row per path from a customer through an order to a product, read from edges alone."""
+    """One row per path from a customer through an order to a product; the nodes need not exist."""
     identity = F.md5(F.to_json(F.struct(*EDGE_FIELDS)))
     placed = graph.typed(PLACED).distinct().select(
         F.col("from_key").alias("customer_key"),
         F.col("to_key").alias("order_key"),
         identity.alias("placed_id"),
     )
+    orders = graph.labelled(ORDER, "order_key", fecha="fecha", channel="canal").select(
+        "order_key", "channel", date_text("fecha").alias("order_date")
+    )
     props = F.col("props")
-    items = (
-        graph.typed(*ITEM_TYPES)
-        .distinct()
-        .withColumn("props", json_object("props_json"))
-        .select(
-            F.col("from_key").alias("order_key"),
-            F.col("to_key").alias("product_key"),
-            item_quantity(props).alias("quantity"),
-            item_price(props).alias("unit_price"),
-            or_default(non_empty(props["moneda"]), USD).alias("currency"),
-            identity.alias("item_id"),
-        )
+    items = with_props(graph.typed(*ITEM_TYPES).distinct()).select(
+        F.col("from_key").alias("order_key"),
+        F.col("to_key").alias("product_key"),
+        item_quantity(props).alias("quantity"),
+        item_price(props).alias("unit_price"),
+        or_default(non_empty(props["moneda"]), USD).alias("currency"),
+        identity.alias("item_id"),
     )
-    paths = lookup(items, placed, "order_key", "inner")
+    paths = lookup(items, lookup(placed, orders, "order_key"), "order_key", "inner")
     return paths.withColumns(
         {"source_system": F.lit(GRAPH), "line_key": F.concat("placed_id", "item_id")}
     ).drop("placed_id", "item_id")
 
 
 def sales_lines(graph: Graph) -> DataFrame:
-    """Staging lines: order items with their order's date and channel and one category."""
-    orders = graph.labelled(ORDER, "order_key", fecha="fecha", channel="canal").select(
-        "order_key", "channel", date_text("fecha").alias("order_date")
-    )
+    """Staging lines: the order items, each with the first of its product's categories."""
     categories = (
         graph.typed(*CATEGORY_TYPES)
         .groupBy(F.col("from_key").alias("product_key"))
         .agg(F.min("to_key").alias("category_key"))
     )
-    return lookup(lookup(order_items(graph), orders, "order_key"), categories, "product_key")
+    return lookup(order_items(graph), categories, "product_key")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import CRC, PRICE
-from starloom.functions.properties import json_object, nested_array, nested_object
+from starloom.functions.properties import nested_array, nested_object, with_props
 from starloom.functions.text import (
     amount_text,
     first_filled,
@@ -25,7 +25,7 @@ DEFAULT_TOP_N = 10
 
 def endpoint_requests(requests: DataFrame, endpoint: str) -> DataFrame:
     """An endpoint's requests with their body parsed into `props`, which is null if malformed."""
-    return requests.where(F.col("endpoint") == endpoint).withColumn("props", json_object("body"))
+    return with_props(requests.where(F.col("endpoint") == endpoint), "body")
 
 
 def rejected(requests: DataFrame, reason: Column | None = None) -> DataFrame:

@@ -89,7 +89,7 @@ class LandedStaging(Staging):
             [
                 relational.sales_lines(details),
                 documents.sales_lines(self._landing),
-                graph.sales_lines(self.graph),
+                graph.order_items(self.graph),
             ]
         )
 

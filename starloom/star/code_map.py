@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import non_empty, or_default
 from starloom.functions.vocabulary import MYSQL, PRODUCT_KEY, SQL_STORES
-from starloom.operators.joins import absent_from
 from starloom.operators.ranking import last_per_key
 from starloom.sources.mapping_file import read_mapping_files
 from starloom.storage.warehouse import Warehouse
@@ -31,7 +30,7 @@ def seed_code_map(warehouse: Warehouse, products: DataFrame) -> None:
 def map_to_themselves(warehouse: Warehouse, listings: DataFrame, is_default: bool = True) -> None:
     """Add the listings that the map lacks with their own key as SKU, marked as a default."""
     with warehouse.transaction() as tx:
-        unmapped = absent_from(listings, tx.read("product_map"), PRODUCT_KEY)
+        unmapped = listings.join(tx.read("product_map"), list(PRODUCT_KEY), "left_anti")
         key = F.col("product_key")
         tx.append(
             product_map=_map_rows(
@@ -45,7 +44,9 @@ def load_mapping_file(warehouse: Warehouse, path: str, source: str = MYSQL) -> d
     return replace_mapping(warehouse, read_mapping_files(warehouse.spark, path), source)
 
 
-def replace_mapping(warehouse: Warehouse, entries: DataFrame, source: str = MYSQL) -> dict[str, int]:
+def replace_mapping(
+    warehouse: Warehouse, entries: DataFrame, source: str = MYSQL
+) -> dict[str, int]:
     """Replace one source's rows of the map; return the counts of valid and incomplete entries.
 
     The last entry of a code wins. Without any valid entry the map stays as it is.

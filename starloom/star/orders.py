@@ -10,9 +10,9 @@ from starloom.functions.text import ColumnOrName
 from starloom.functions.vocabulary import GRAPH, ORDER_KEY, SQL_STORES
 from starloom.operators.joins import lookup
 from starloom.operators.merge import new_members, upsert
-from starloom.session import materialize
+from starloom.session import materialize, run_together
 from starloom.sources.staging import Staging
-from starloom.storage.warehouse import Warehouse
+from starloom.storage.warehouse import Transaction, Warehouse
 
 
 def order_totals(staging: Staging) -> DataFrame:
@@ -35,13 +35,17 @@ def load_orders(
     """Upsert orders, one per store and `order_key`, with their `total_usd`.
 
     Orders seen for the first time get the next ids, in the given order. The tracking table keeps
-    them, so an order has the same id however often it is loaded.
+    them, so an order has the same id however often it is loaded. New orders are appended, and the
+    stored ones are rewritten only if one of their totals has changed.
     """
+    orders = orders.select(*ORDER_KEY, "total_usd")
     with warehouse.transaction() as tx:
-        added = new_members(tx.read("order_tracking"), orders, ORDER_KEY, "order_id", order)
-        tx.append(order_tracking=added.withColumn("first_run", F.lit(run_no)))
-        incoming = with_order_id(orders.select(*ORDER_KEY, "total_usd"), tx.read("order_tracking"))
-        tx.replace(dim_order=upsert(tx.read("dim_order"), incoming, "order_id", ["total_usd"]))
+        added, _ = run_together(
+            tx.spark,
+            lambda: new_members(tx.read("order_tracking"), orders, ORDER_KEY, "order_id", order),
+            lambda: _correct_totals(tx, orders),
+        )
+        tx.append(order_tracking=added.withColumn("first_run", F.lit(run_no)), dim_order=added)
 
 
 def add_to_orders(warehouse: Warehouse, lines: DataFrame, run_no: int) -> None:
@@ -86,3 +90,11 @@ def match_within_a_cent(orders: DataFrame) -> DataFrame:
     return matches.selectExpr(
         *orders.columns, "size(matches) AS match_count", "inline_outer(matches)"
     ).fillna({"sharing_orders": 0})
+
+
+def _correct_totals(tx: Transaction, orders: DataFrame) -> None:
+    stored = tx.read("dim_order")
+    before = stored.selectExpr(*ORDER_KEY, "total_usd AS stored_usd")
+    changed = orders.join(before, list(ORDER_KEY)).where("total_usd <> stored_usd")
+    if not changed.isEmpty():
+        tx.replace(dim_order=upsert(stored, changed, ORDER_KEY, ["total_usd"]))

@@ -106,24 +106,14 @@ def map_by_name(staging: Staging, unified: DataFrame) -> DataFrame:
 def merge_products(warehouse: Warehouse, listings: DataFrame, run_no: int) -> None:
     """Upsert products by official code, the leading store's name and category winning.
 
-    Listings that the stored code map lacks are first mapped to themselves.
+    Listings that the stored code map lacks are mapped to themselves.
     """
     with warehouse.transaction() as tx:
-        code_map.map_to_themselves(tx, listings)
-        codes = tx.read("product_map").selectExpr(*PRODUCT_KEY, "sku_oficial AS code")
-        best = first_per_key(
-            lookup(listings, codes, PRODUCT_KEY).drop("source_code"),
-            "code",
-            [store_priority(), F.col("product_id").isNull(), "product_id", "product_key"],
-        )
-        incoming = materialize(
-            best.select(
-                "code",
-                or_default("name", NO_NAME).alias("name"),
-                or_default("category", NO_CATEGORY).alias("category"),
-                "source_system",
-                F.lit(run_no).alias("first_run"),
-            )
+        leading = _leading_listings(listings, tx.read("product_map"))
+        incoming, _ = run_together(
+            tx.spark,
+            lambda: materialize(leading.withColumn("first_run", F.lit(run_no))),
+            lambda: code_map.map_to_themselves(tx, listings),
         )
         add_categories(tx, incoming)
         tx.replace(
@@ -145,7 +135,7 @@ def add_products(warehouse: Warehouse, products: DataFrame, run_no: int | None =
         added, _ = run_together(
             tx.spark,
             lambda: new_members(stored, described, "code", "product_number"),
-            lambda: add_categories(tx, absent_from(described, stored, "code")),
+            lambda: add_categories(tx, described.join(stored, "code", "left_anti")),
         )
         added = with_category_id(added, tx.read("dim_category"))
         tx.append(dim_product=added.withColumn("first_run", F.lit(run_no)))
@@ -171,7 +161,8 @@ def get_or_create_products(
         named = materialize(_match_by_name(products.where("code IS NULL").drop("code"), known))
         resolved = coded.unionByName(named)
         if code_all:
-            resolved = resolved.withColumn("code", F.expr("coalesce(code, concat('id:', product_id))"))
+            by_id = F.concat(F.lit("id:"), "product_id")
+            resolved = resolved.withColumn("code", F.coalesce("code", by_id))
         new = resolved.where("code IS NOT NULL AND outcome NOT IN ('by_sku', 'by_name')")
         add_products(tx, new, run_no)
     exhausted = named.where("outcome = 'exhausted'").count()
@@ -180,6 +171,19 @@ def get_or_create_products(
     return resolved
 
 
+def _leading_listings(listings: DataFrame, stored_map: DataFrame) -> DataFrame:
+    codes = stored_map.select(*PRODUCT_KEY, "sku_oficial")
+    coded = listings.join(codes, list(PRODUCT_KEY), "left").select(
+        F.coalesce("sku_oficial", "product_key").alias("code"),
+        or_default("name", NO_NAME).alias("name"),
+        or_default("category", NO_CATEGORY).alias("category"),
+        *PRODUCT_KEY,
+        "product_id",
+    )
+    order = [store_priority(), F.col("product_id").isNull(), "product_id", "product_key"]
+    return first_per_key(coded, "code", order).drop("product_id", "product_key")
+
+
 def _mappable(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("source_code").isNotNull() & non_blank("name").isNotNull())
 

@@ -104,7 +104,7 @@ def dim_product_priority_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_get_or_create(spark: SparkSession, folder: str) -> DataFrame:
-    """The code that each REST product finds or gets in a dimension of the leading store's products."""
+    """The code that each REST product finds or gets among the leading store's products."""
     catalogue, warehouse = Landing(spark, folder).products(), Warehouse.scratch(spark)
     leading = _of_stores(catalogue, MSSQL).withColumn("code", F.col("source_key"))
     products.add_products(warehouse, leading)
@@ -152,7 +152,8 @@ def order_key_tracking(spark: SparkSession, folder: str) -> DataFrame:
         .agg(total(line_amount()).alias("amount"))
     )
     headers = landing.orders("source_system", "currency", "order_date", "loaded_at")
-    rated = with_day_rate(headers.join(amounts, "order_id", "left"), landing.table("exchange_rates"))
+    summed = headers.join(amounts, "order_id", "left")
+    rated = with_day_rate(summed, landing.table("exchange_rates"))
     dollars = converted_if(upper_key("currency") == CRC, or_default("amount", 0), "rate")
     incoming = materialize(
         rated.select(

@@ -27,21 +27,29 @@ SALE_COLUMNS = (
 COLON_STORES = (MYSQL, DOCUMENTS)
 
 
-def conform(staging: Staging) -> DataFrame:
-    """Every staged line with its customer's e-mail and a standard currency and channel."""
-    emails = staging.accounts.select(
-        "source_system",
-        F.col("source_key").alias("customer_key"),
-        lower_key("email").alias("email"),
+def account_emails(staging: Staging) -> DataFrame:
+    """Each store's `account_key` with the account's trimmed, lower-cased `email`."""
+    return staging.accounts.select(
+        "source_system", F.col("source_key").alias("account_key"), lower_key("email").alias("email")
     )
+
+
+def conform(staging: Staging, accounts: DataFrame | None = None) -> DataFrame:
+    """Every staged line with its customer's e-mail and a standard currency and channel.
+
+    `accounts` may be `account_emails` with more columns, which the same join then adds.
+    """
+    accounts = account_emails(staging) if accounts is None else accounts
+    account_key = ["source_system", "account_key"]
+    more = [name for name in accounts.columns if name not in (*account_key, "email")]
     home_currency = F.when(F.col("source_system").isin(*COLON_STORES), CRC).otherwise(USD)
-    lines = lookup(staging.sales, emails, ["source_system", "customer_key"]).withColumns(
+    lines = staging.sales.withColumnRenamed("customer_key", "account_key").withColumns(
         {
             "currency": F.coalesce(upper_key("currency"), home_currency),
             "channel": channel_name("channel"),
         }
     )
-    return lines.select(*SALE_COLUMNS, "line_key")
+    return lookup(lines, accounts, account_key).select(*SALE_COLUMNS, "line_key", *more)
 
 
 def judge(sales: DataFrame, products: DataFrame) -> DataFrame:

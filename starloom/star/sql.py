@@ -32,7 +32,8 @@ _ACCOUNTS = f"""(
         {date_text("created_at")} AS created_on
     FROM store_customers
     UNION ALL
-    SELECT 'NEO4J', node_key, {prop("props_json", "nombre")}, {lower_key(prop("props_json", "email"))},
+    SELECT 'NEO4J', node_key, {prop("props_json", "nombre")},
+        {lower_key(prop("props_json", "email"))},
         {prop("props_json", "genero")}, {prop("props_json", "pais")}, NULL
     FROM {nodes("Cliente")}
 )"""
@@ -255,7 +256,8 @@ WHERE total_amount > 0
 
 ORDER_KEY_TRACKING = f"""
 SELECT order_id, source_system,
-    row_number() OVER (ORDER BY first_run, source_system, order_id) AS warehouse_order_id, first_run,
+    row_number() OVER (ORDER BY first_run, source_system, order_id) AS warehouse_order_id,
+        first_run,
     {dollars("coalesce(summed, 0)", upper_key("currency"))} AS total_usd
 FROM (SELECT *, if(loaded_at < '2025-01-01', 1, 2) AS first_run FROM {ORDERS})
 LEFT JOIN (SELECT order_id, sum({LINE_AMOUNT}) AS summed FROM {DETAILS} GROUP BY 1) USING (order_id)
@@ -297,7 +299,8 @@ QUALIFY row_number() OVER (
 PRODUCT_IDENTITY_CLUSTERS = f"""
 WITH RECURSIVE ties AS (
     SELECT 'product ' || product_id AS a,
-        'code ' || unnest([{upper_key("sku")}, {upper_key("codigo_alt")}, {upper_key("codigo_mongo")}])
+        'code ' || unnest([{upper_key("sku")}, {upper_key("codigo_alt")},
+            {upper_key("codigo_mongo")}])
             AS b
     FROM store_products
     UNION SELECT 'code ' || {upper_key("codigo_alt")}, 'code ' || {upper_key("sku")}

@@ -40,8 +40,8 @@ def cart_answers(api_requests: DataFrame, rules: DataFrame) -> StreamJob:
     def apply_batch(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
         carts = materialize(unseen(tx, "cart_answers", batch.distinct(), "request_id"))
         best = recommend.for_carts(carts, rules).select("request_id", *RULE_KEY, "score")
-        answers = carts.select("request_id", F.size("cart").alias("cart_size"))
-        tx.append(cart_answers=answers.join(best, "request_id", "left").withColumn("status", status))
+        answers = carts.withColumn("cart_size", F.size("cart")).join(best, "request_id", "left")
+        tx.append(cart_answers=answers.withColumn("status", status))
 
     carts = requests.carts(api_requests).withColumn("top_n", F.lit(1))
     return StreamJob("cart_answers", carts, apply_batch)

@@ -25,8 +25,8 @@ def customer_dimension(accounts: DataFrame) -> StreamJob:
     The account loaded first describes the customer, even if it is delivered later than others.
     A `customer_key` never changes once it is given.
     """
-    arriving = accounts.select(
-        "customer_id", "source_system", lower_key("email").alias("email"), "name", "country", "loaded_at"
+    arriving = accounts.withColumn("email", lower_key("email")).select(
+        "customer_id", "source_system", "email", "name", "country", "loaded_at"
     )
 
     def apply_batch(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
@@ -35,11 +35,12 @@ def customer_dimension(accounts: DataFrame) -> StreamJob:
         refused = unseen(tx, "rejected_accounts", batch.where(~is_address("email")), "customer_id")
         accepted = materialize(accepted)
         customers = _with_keys(tx, _merged(LIVE_CUSTOMERS.current(tx, accepted), accepted))
+        keys = customers.select("email", "customer_key")
         run_together(
             tx.spark,
             lambda: LIVE_CUSTOMERS.upsert(tx, customers, batch_id),
             lambda: tx.append(
-                customer_accounts=lookup(accepted, customers.select("email", "customer_key"), "email"),
+                customer_accounts=lookup(accepted, keys, "email"),
                 rejected_accounts=refused.withColumn("reason", F.lit("no_address")),
             ),
         )
@@ -53,7 +54,8 @@ def daily_rates(responses: DataFrame) -> StreamJob:
     def apply_batch(tx: Transaction, elements: DataFrame, batch_id: int) -> None:
         apply_observations(tx, rate_feed.daily_rates(elements))
 
-    return StreamJob("daily_rates", rate_feed.feed_elements(responses, rate_feed.DAILY), apply_batch)
+    arriving = rate_feed.feed_elements(responses, rate_feed.DAILY)
+    return StreamJob("daily_rates", arriving, apply_batch)
 
 
 def _merged(known: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ def stream_cart_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """One answer to every cart request, from the rules that were stored before the stream began."""
     landing, warehouse = _open(spark, folder)
     refresh_rules(warehouse, basket_lines(landing.table("fact_history")))
-    baskets.cart_answers(landing.stream("api_requests"), active_rules(warehouse)).catch_up(warehouse)
+    job = baskets.cart_answers(landing.stream("api_requests"), active_rules(warehouse))
+    job.catch_up(warehouse)
     return warehouse.read("cart_answers")
 
 

@@ -44,8 +44,9 @@ class StreamJob:
                     tx.set_mark(mark, {**position, "batch_id": batch_id})
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(handle)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{warehouse.root}/{position['checkpoint']}")
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        checkpoint = f"{warehouse.root}/{position['checkpoint']}"
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def catch_up(self, warehouse: Warehouse) -> None:
         """Process everything that has landed so far and return."""

@@ -67,14 +67,16 @@ def order_assembly(orders: DataFrame, details: DataFrame) -> StreamJob:
     headers = typed_orders(orders).selectExpr(
         "order_id", "true AS has_header", "order_date", "total_amount AS header_total"
     )
-    lines = typed_details(details).select("order_id", "detail_id", line_amount().alias("lines_total"))
+    lines = typed_details(details).select(
+        "order_id", "detail_id", line_amount().alias("lines_total")
+    )
     status = F.expr(
         "CASE WHEN max(has_header) IS NULL THEN 'no_header' "
         "WHEN sum(line_count) > 0 THEN 'matched' ELSE 'no_details' END"
     )
 
     def apply_batch(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where("detail_id IS NOT NULL").select("order_id", "detail_id", "lines_total")
+        arrived = batch.where("detail_id IS NOT NULL").select(*lines.columns)
         new_lines = materialize(unseen(tx, "assembled_details", arrived.distinct(), "detail_id"))
         so_far = ASSEMBLED_ORDERS.current(tx, batch).withColumn(
             "has_header", F.when(F.col("status") != "no_header", True)
@@ -129,4 +131,5 @@ def order_requests(api_requests: DataFrame) -> StreamJob:
         malformed = unseen(tx, "malformed_order_requests", requests.rejected(batch), "request_id")
         tx.append(malformed_order_requests=malformed)
 
-    return StreamJob("order_requests", requests.endpoint_requests(api_requests, "order"), apply_batch)
+    arriving = requests.endpoint_requests(api_requests, "order")
+    return StreamJob("order_requests", arriving, apply_batch)

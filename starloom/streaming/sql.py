@@ -21,7 +21,8 @@ from starloom.functions.sql import (
 )
 
 RATE_DAILY_UPDATE_STREAM = merged_rates(
-    f"(SELECT DISTINCT ON (response_id) * FROM {observations('daily')} ORDER BY rate_date DESC, place)"
+    f"(SELECT DISTINCT ON (response_id) * FROM {observations('daily')} "
+    "ORDER BY rate_date DESC, place)"
 )
 
 # With all accounts in one batch, the keys follow the e-mails.
@@ -52,7 +53,8 @@ WHERE quantity > 0 AND unit_price > 0 AND order_date IS NOT NULL
 
 STREAM_ORDER_DETAIL_MATCH = f"""
 SELECT order_id,
-    CASE WHEN count(o.source_system) = 0 THEN 'no_header' WHEN count(detail_id) = 0 THEN 'no_details'
+    CASE WHEN count(o.source_system) = 0 THEN 'no_header'
+        WHEN count(detail_id) = 0 THEN 'no_details'
         ELSE 'matched' END AS status,
     order_date, amount AS header_total, count(detail_id) AS line_count,
     {total(LINE_AMOUNT)} AS lines_total
@@ -75,7 +77,8 @@ SELECT DISTINCT ON (order_key) order_key, request_id,
     channel, currency, coalesce({amount_text(prop("body", "orden.total"))}, 0) AS total
 FROM (
     SELECT *, {prop("body", "orden.fecha")} AS fecha,
-        if(regexp_full_match(fecha, '[0-9]{{1,13}}'), CAST(epoch_ms(try_cast(fecha AS bigint)) AS date),
+        if(regexp_full_match(fecha, '[0-9]{{1,13}}'),
+            CAST(epoch_ms(try_cast(fecha AS bigint)) AS date),
             {date_text("replace(fecha, '/', '-')")}) AS stated
     FROM {ORDER_REQUESTS}
 )

@@ -63,7 +63,7 @@ def in_years(sales: DataFrame, first: int, last: int) -> DataFrame:
 
 
 def fixed_targets(sales: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
-    """Two targets for each positive monthly sum of the base year: next year's and a retrospective."""
+    """For each positive monthly sum of the base year, next year's and a retrospective target."""
     sold = _by_month(in_years(sales, base_year, base_year)).agg(_sold()).where("sold_usd > 0")
     both = F.array(
         *(

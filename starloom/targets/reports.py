@@ -58,11 +58,12 @@ def attainment(sales: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
         F.count("target").alias("targeted_products"),
         F.expr("count_if(actual >= target) AS products_met"),
     )
-    return months.withColumn("attainment", F.expr("try_divide(double(actual_usd), double(target_usd))"))
+    share = F.expr("try_divide(double(actual_usd), double(target_usd))")
+    return months.withColumn("attainment", share)
 
 
 def customer_statistics(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every customer's number of orders, spend and mean order value; 0 for those who never bought."""
+    """Every customer's number of orders, spend and mean order value; 0 without a purchase."""
     spend = sales.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("total_orders"), F.sum("line_total_usd").alias("spent")
     )
@@ -118,7 +119,7 @@ def estimated_volumes(sales: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(sales: DataFrame) -> DataFrame:
-    """Per channel, the number of orders, the largest value and estimated quantiles of the values."""
+    """Per channel, the number of orders, their largest value and estimated quantiles."""
     values = sales.groupBy(label("channel").alias("channel"), "order_id").agg(
         total("line_total_usd").alias("value")
     )

@@ -33,7 +33,8 @@ SELECT period, count(*) AS target_count, {total("target_usd")} AS total_usd,
     min(target_usd) AS min_usd, max(target_usd) AS max_usd
 FROM (
     SELECT target_usd, unnest(
-        [printf('%d-%02d', target_year, target_month), CAST(target_year AS varchar), 'all']) AS period
+        [printf('%d-%02d', target_year, target_month), CAST(target_year AS varchar),
+            'all']) AS period
     FROM ({FIXED_TARGETS})
 )
 GROUP BY period

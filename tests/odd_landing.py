@@ -16,9 +16,11 @@ DATES = (
     *("2024-07-16", "2025-09-01", "2023-12-31", "2026-01-01"),
     *("2024-02-30", "05/03/2024", " 2024-03-01", "2024-3-1", "0000-01-01", "", None),
 )
+REQUEST_DATES = ("2024/05/06", 1717200000000, "86399999", "ayer", "9" * 14, *DATES[:3])
 AMOUNTS = (
     *("10", "2500.00", "19.99", "733.335", " 7.5 ", "52000", "0.005", "12500000.50") * 3,
-    *("0", "-3.005", "999999999999.99", "1,250.00", "12.", ".5", "1e3", "5\n", "٣", "+4", "", None),
+    *("0", "-3.005", "999999999999.99"),
+    *("1,250.00", "12.", ".5", "1e3", "5\n", "٣", "+4", "", None),
 )
 CHANNELS = ("WEB", "APP", "TIENDA", "PARTNER", " app ", "Online", "TELÉFONO", "kiosco", " ", None)
 CURRENCIES = ("USD", "CRC") * 4 + ("crc", " usd", "EUR", "MXN", "", None)
@@ -238,7 +240,7 @@ class _Maker(random.Random):
                     self.properties(
                         id=("ped-1", "ped-2", "ped-70", "", None),
                         ordenId=("ped-3", None),
-                        fecha=("2024/05/06", 1717200000000, "86399999", "ayer", "9" * 14, *DATES[:3]),
+                        fecha=REQUEST_DATES,
                         canal=CHANNELS,
                         moneda=CURRENCIES,
                         total=(12.345, "7", "mucho"),
@@ -265,11 +267,12 @@ class _Maker(random.Random):
     def sale(self, key: int) -> dict:
         order_id, moment = self.randint(1, 260), self.moment()
         price, quantity = Decimal(self.randrange(5000)) / 100, self.choice((1, 1, 2, 3, 0, -1))
+        partners = [2 + order_id % 3 * 2, 3 + order_id % 3 * 2]
         return {
             "sale_id": key,
             "order_id": order_id,
             "customer_id": self.choice((1, 1, 1, 999, *range(1, CUSTOMER_COUNT + 1, 3))),
-            "product_id": self.choice((1, 1, 999, 10, 11, *[2 + order_id % 3 * 2, 3 + order_id % 3 * 2] * 3)),
+            "product_id": self.choice((1, 1, 999, 10, 11, *partners * 3)),
             "sale_date": moment.date() if moment else None,
             "channel": self.choice(CHANNELS),
             "quantity": quantity,
@@ -281,7 +284,8 @@ class _Maker(random.Random):
 
     def rates(self) -> list[dict]:
         quotes = [("CRC", day, Decimal(500) + Decimal(self.randrange(40))) for day in RATED_DAYS]
-        quotes += [("EUR", "2024-02-01", Decimal("0.9")), ("EUR", "2025-03-03", Decimal("0.923457"))]
+        quotes += [("EUR", "2024-02-01", Decimal("0.9"))]
+        quotes += [("EUR", "2025-03-03", Decimal("0.923457"))]
         return [
             {
                 "rate_date": date.fromisoformat(day),
