@@ -280,7 +280,7 @@ def _scenario_targets(call: Call) -> object:
     )
 
 
-@command("apply-requests", option("endpoint", choices=upserts.APPLY_REQUESTS))
+@command("apply-requests", option("endpoint", choices=upserts.ENDPOINTS))
 def _apply_requests(call: Call) -> object:
     """Apply an endpoint's requests to the stored graph, which starts as the landed one."""
     landed, requests = Graph.from_landing(call.landing), call.landing.table("api_requests")
