@@ -58,10 +58,19 @@ def predict_popular(warehouse: Warehouse, carts: DataFrame, length: int = LIST_L
 
 
 def _best_sellers(warehouse: Warehouse, carts: DataFrame, length: int) -> DataFrame:
-    """For each cart, enough best sellers to fill a list even if its own items are among them."""
-    wanted = f"explode(sequence(1L, count + {length})) AS popularity_rank"
-    ranks = carts.groupBy("basket").count().selectExpr("basket", wanted)
-    sellers = lookup(ranks, warehouse.read("completion_popularity"), "popularity_rank", "inner")
+    """For each cart, enough best sellers to fill a list even if its own items are among them.
+
+    The first ranks that a cart lacks come right after the start or after a rank that it holds. So
+    each line proposes its own few ranks, and the lines of a huge cart never have to meet.
+    """
+    popularity = warehouse.read("completion_popularity")
+    sizes = carts.groupBy("basket").count()
+    held = lookup(lookup(carts, popularity, "item", "inner"), sizes, "basket", "inner")
+    in_reach = held.where(f"popularity_rank < count + {length}").select("basket", "popularity_rank")
+    starts = in_reach.union(sizes.selectExpr("basket", "0L"))
+    following = f"sequence(popularity_rank + 1, popularity_rank + {length})"
+    ranks = starts.selectExpr("basket", f"explode({following}) AS popularity_rank")
+    sellers = lookup(ranks, popularity, "popularity_rank", "inner")
     return sellers.selectExpr("basket", "item", "popularity_rank", "0L AS weight")
 
 

@@ -106,6 +106,19 @@ def top_rules(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.select("ordered_by", "rank_no", *RULE_KEY, *NAMES, *MEASURES)
 
 
+def rule_threshold_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many candidate rules are kept, and how many fail on confidence or on lift."""
+    found = itemsets.frequent_itemsets(_lines(Landing(spark, folder)), DEFAULT_THRESHOLDS.support)
+    return rules.threshold_funnel(found)
+
+
+def products_with_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue products that trigger a rule, and so can show recommendations."""
+    landing = Landing(spark, folder)
+    triggers = materialize(shops.products_with_rules(rules.mine_rules(_lines(landing))))
+    return landing.products().select("product_id", "name").join(triggers, "product_id")
+
+
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best rules of every catalogue product that has any."""
     landing = Landing(spark, folder)

@@ -18,6 +18,9 @@ SIDES = ("antecedent", "consequent")
 
 NAMES_LENGTH = 1000
 
+# Below this confidence a split does not even count as a candidate rule.
+CANDIDATE_CONFIDENCE = 0.01
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -65,6 +68,26 @@ def rules_of(itemsets: Itemsets, thresholds: Thresholds = DEFAULT_THRESHOLDS) ->
     return kept.withColumns({f"{side}_ids": joined_ids(side) for side in SIDES})
 
 
+def threshold_funnel(itemsets: Itemsets, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """How many candidate rules each threshold removes, and how confident they are, for tuning."""
+    candidates = rules_of(itemsets, Thresholds(thresholds.support, CANDIDATE_CONFIDENCE, lift=0))
+    outcome = (
+        F.when(~is_strong(thresholds.confidence, lift=0), "low_confidence")
+        .when(~is_strong(confidence=0, lift=thresholds.lift), "low_lift")
+        .otherwise("kept")
+    )
+    return (
+        with_measures(candidates)
+        .groupBy(outcome.alias("outcome"))
+        .agg(
+            F.count("*").alias("rule_count"),
+            F.min("confidence").alias("min_confidence"),
+            F.avg("confidence").alias("avg_confidence"),
+            F.max("confidence").alias("max_confidence"),
+        )
+    )
+
+
 def is_strong(confidence: float, lift: float) -> Column:
     """Whether a rule's counts reach a confidence and a lift, in whole-number arithmetic."""
     ratios = _ratios()

@@ -46,8 +46,9 @@ def export_recommendations(
 
 
 def products_with_rules(rules: DataFrame) -> DataFrame:
-    """The distinct `product_id`s that stand in an antecedent."""
-    return rules.select(F.explode("antecedent").alias("product_id")).distinct()
+    """Each `product_id` that stands in an antecedent, and in how many rules it does."""
+    triggers = rules.select(F.explode("antecedent").alias("product_id"))
+    return triggers.groupBy("product_id").agg(F.count("*").alias("rule_count"))
 
 
 def rotate_skus(warehouse: Warehouse, products: DataFrame, rules: DataFrame) -> DataFrame:
@@ -57,9 +58,10 @@ def rotate_skus(warehouse: Warehouse, products: DataFrame, rules: DataFrame) ->
     Returns the shops' products with `old_sku` and `new_sku`.
     """
     in_shop = F.col("source_system").isin(*SHOPS)
+    offers = products_with_rules(rules).selectExpr("product_id AS offered")
     valid, turns = run_together(
         warehouse.spark,
-        lambda: number_rows(products_with_rules(rules).toDF("offered"), ["offered"], "slot", 0),
+        lambda: number_rows(offers, ["offered"], "slot", start=0),
         lambda: number_within(products.where(in_shop), "source_system", ["source_key"], "turn"),
     )
     is_document = F.col("source_system") == DOCUMENTS

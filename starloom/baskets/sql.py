@@ -35,7 +35,7 @@ def _itemsets(lines: str) -> str:
     )"""
 
 
-def _rules(lines: str) -> str:
+def _splits(lines: str) -> str:
     """Compare every frequent set with every smaller one that it holds."""
     return f"""(
         WITH sets AS MATERIALIZED {_itemsets(lines)}
@@ -46,11 +46,17 @@ def _rules(lines: str) -> str:
         FROM sets s
         JOIN sets a ON len(a.items) < len(s.items) AND list_has_all(s.items, a.items)
         JOIN sets c ON c.items = list_filter(s.items, lambda x: NOT list_contains(a.items, x))
-        WHERE s.basket_count * 10 >= a.basket_count * 3
-            AND s.basket_count * s.baskets >= a.basket_count * c.basket_count
     )"""
 
 
+_CONFIDENT = "basket_count * 10 >= triggers * 3"
+_LIFTED = "basket_count * baskets >= triggers * outcomes"
+
+
+def _rules(lines: str) -> str:
+    return f"(SELECT * FROM {_splits(lines)} WHERE {_CONFIDENT} AND {_LIFTED})"
+
+
 def rounded_rules(condition: str = "true") -> str:
     """The rules of the sales that meet a condition, with measures of six decimals."""
     return f"""(
@@ -239,3 +245,20 @@ FROM (
     GROUP BY 1, 2, 3
 )
 """
+
+RULE_THRESHOLD_FUNNEL = f"""
+SELECT CASE WHEN NOT ({_CONFIDENT}) THEN 'low_confidence' WHEN NOT ({_LIFTED}) THEN 'low_lift'
+        ELSE 'kept' END AS outcome,
+    count(*) AS rule_count, min(basket_count / triggers) AS min_confidence,
+    avg(basket_count / triggers) AS avg_confidence, max(basket_count / triggers) AS max_confidence
+FROM {_splits(_lines())}
+WHERE basket_count * 100 >= triggers
+GROUP BY outcome
+"""
+
+PRODUCTS_WITH_RULES = f"""
+SELECT product_id, name, count(*) AS rule_count
+FROM (SELECT unnest(antecedent) AS product_id FROM {_rules(_lines())})
+JOIN store_products USING (product_id)
+GROUP BY product_id, name
+"""

@@ -74,6 +74,14 @@ def publish_rules(
     return count
 
 
+def retire_rules(warehouse: Warehouse) -> None:
+    """Mark all stored rules inactive."""
+    with warehouse.transaction() as tx:
+        if tx.folders("association_rules"):
+            retired = tx.read("association_rules").withColumn("active", F.lit(False))
+            tx.replace(association_rules=retired)
+
+
 def active_rules(warehouse: Warehouse) -> DataFrame:
     """The rules of the newest version."""
     return warehouse.read("association_rules").where("active")

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from starloom.baskets import recommend, shops
 from starloom.baskets.itemsets import basket_lines
 from starloom.baskets.rules import DEFAULT_THRESHOLDS, MEASURES, RULE_KEY, Thresholds
-from starloom.baskets.store import active_rules, refresh_rules
+from starloom.baskets.store import active_rules, refresh_rules, store_statistics
 from starloom.catalog import all_queries
 from starloom.currency import conversion, rates
 from starloom.errors import JobError
+from starloom.functions.money import CRC, PRICE
 from starloom.functions.text import id_list
 from starloom.functions.vocabulary import STORES
 from starloom.graph import export, upserts
@@ -25,10 +26,12 @@ from starloom.operators.frames import one_row
 from starloom.plans import ledger, migration, parity, promotion, rebuild, refresh, reset
 from starloom.quality import checks, profiles
 from starloom.session import build_session, scratch_scope
+from starloom.sources.demo import land_demo_store
 from starloom.sources.graph import Graph
 from starloom.sources.landing import Landing
 from starloom.sources.staging import Staging, extract_store
 from starloom.star import code_map
+from starloom.star.products import product_names
 from starloom.storage.schemas import TABLES
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming import baskets as basket_streams
@@ -75,7 +78,7 @@ class Call:
         """The ids and names of the products that `sales` speaks of."""
         if self.args.history:
             return self.landing.products()
-        return self.warehouse.read("dim_product").selectExpr("product_number AS product_id", "name")
+        return product_names(self.warehouse)
 
 
 def option(*flags: str, **settings: object) -> Option:
@@ -107,6 +110,18 @@ def _init(call: Call) -> None:
     reset.create_tables(call.warehouse)
 
 
+@command(
+    "seed",
+    option("--customers", type=int, default=1000),
+    option("--products", type=int, default=200),
+    option("--orders", type=int, default=8000),
+)
+def _seed(call: Call) -> None:
+    """Land an invented store in a new input folder, to try the jobs on."""
+    args = call.args
+    land_demo_store(call.spark, call.required("input"), args.customers, args.products, args.orders)
+
+
 @command("reset", switch("--full", "empty the exchange rates too"))
 def _reset(call: Call) -> None:
     """Empty the warehouse, keeping the exchange rates."""
@@ -184,7 +199,7 @@ def _load_rates(call: Call) -> object:
 @command(
     "rates",
     option("--between", nargs=2, type=date.fromisoformat, metavar="DATE"),
-    option("--currency", default="CRC"),
+    option("--currency", default=CRC),
 )
 def _rates(call: Call) -> DataFrame:
     """Show a currency's latest rate to dollars, or its rates between two dates."""
@@ -194,6 +209,25 @@ def _rates(call: Call) -> DataFrame:
     return rates.latest_rate(stored, call.args.currency)
 
 
+@command(
+    "convert",
+    option("amount", type=Decimal),
+    option("--currency", default=CRC),
+    option("--on", type=date.fromisoformat, help="the day of the rate (default: today)"),
+)
+def _convert(call: Call) -> DataFrame:
+    """Show an amount in dollars at the rate in force on a day."""
+    args = call.args
+    line = one_row(call.spark).select(
+        F.lit(1).alias("quantity"),
+        F.lit(args.amount).cast(PRICE).alias("unit_price"),
+        F.lit(args.currency).alias("currency"),
+        F.lit(args.on or date.today()).alias("order_date"),
+    )
+    converted = conversion.at_rate_in_force(line, call.warehouse.read("dim_exchange_rate"))
+    return converted.selectExpr("rate_date", "rate", "line_total_usd AS usd")
+
+
 @command("convert-orders", switch("--strict", "fail if any order is rejected"))
 def _convert_orders(call: Call) -> object:
     """Convert order totals to dollars, setting aside those that would need a guess."""
@@ -224,11 +258,18 @@ def _mine_rules(call: Call) -> object:
     return refresh_rules(call.warehouse, basket_lines(call.sales()), call.products(), thresholds)
 
 
+@command("rule-stats")
+def _rule_stats(call: Call) -> DataFrame:
+    """Show how many rules are stored and active, and how strong the active ones are."""
+    return store_statistics(call.warehouse)
+
+
 @command(
     "recommend",
     HISTORY,
     option("--product", type=int),
     option("--cart", help="comma-separated product ids"),
+    switch("--contained", "only rules whose whole antecedent is in the cart"),
     option("--order-by", default=recommend.DEFAULT_RANKING, help="Lift, Confidence or Support"),
     option("--top", type=int, default=recommend.DEFAULT_LENGTH),
 )
@@ -239,7 +280,8 @@ def _recommend(call: Call) -> DataFrame:
         best = recommend.for_product(rules, call.products(), args.product, args.top)
     elif args.cart is not None:
         cart = one_row(call.spark).select("id", id_list(F.lit(args.cart)), F.lit(args.top))
-        best = recommend.for_carts(cart.toDF("request_id", "cart", "top_n"), rules)
+        answer = recommend.for_carts_containing if args.contained else recommend.for_carts
+        best = answer(cart.toDF("request_id", "cart", "top_n"), rules)
     else:
         best = recommend.top_rules(rules, args.order_by, args.top)
     return best.select("rank_no", *RULE_KEY, "consequent_names", *MEASURES).orderBy("rank_no")
@@ -378,6 +420,12 @@ def _compact(call: Call) -> None:
         tx.compact(call.args.table)
 
 
+@command("obsolete")
+def _obsolete(call: Call) -> object:
+    """List the folders that no table uses any more; remove them while no job is running."""
+    return call.warehouse.obsolete_folders()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     common = argparse.ArgumentParser(add_help=False)

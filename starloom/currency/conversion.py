@@ -22,12 +22,12 @@ def at_day_rate(
     and has `fx_missing` set, so that it can be found and restated.
     """
     currency = as_column(currency)
-    in_colones = currency == CRC
-    in_dollars_now = (currency == USD) | (in_colones & F.col("rate").isNotNull())
+    is_colones = currency == CRC
+    in_dollars_now = (currency == USD) | (is_colones & F.col("rate").isNotNull())
     return with_day_rate(lines, rates).withColumns(
         {
-            "unit_price_usd": converted_if(in_colones, "unit_price", "rate").cast(PRICE),
-            "line_total_usd": converted_if(in_colones, line_amount(), "rate"),
+            "unit_price_usd": converted_if(is_colones, "unit_price", "rate").cast(PRICE),
+            "line_total_usd": converted_if(is_colones, line_amount(), "rate"),
             "fx_missing": ~or_default(in_dollars_now, False),
         }
     )
@@ -69,6 +69,20 @@ def convert_orders(
         tx.replace(converted_orders=judged.where(F.col("status") == OK), unconverted_orders=rejects)
 
 
+def in_colones(sales: DataFrame, rates: DataFrame) -> DataFrame:
+    """The dollar sales that have a rate on their `sale_date`, with price and total in colones."""
+    return (
+        with_day_rate(sales, rates, "sale_date")
+        .where("rate IS NOT NULL")
+        .withColumns(
+            {
+                f"{amount}_crc": from_cents(cents_at_rate(f"{amount}_usd", "rate"))
+                for amount in ("unit_price", "line_total")
+            }
+        )
+    )
+
+
 def restated(orders: DataFrame, old_rates: DataFrame, new_rates: DataFrame) -> DataFrame:
     """The colón orders whose `total` has another dollar value, or its first, at new rates."""
     before = with_day_rate(orders, old_rates).withColumnRenamed("rate", "old_rate")

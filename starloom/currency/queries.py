@@ -12,6 +12,7 @@ from starloom.functions.vocabulary import month_label
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
 from starloom.operators.merge import INSERTED, KEPT, UPDATED, upsert
+from starloom.operators.ranking import top_rows
 from starloom.sources import rate_feed
 from starloom.sources.documents import order_currency
 from starloom.sources.landing import Landing
@@ -20,6 +21,8 @@ from starloom.storage.warehouse import Warehouse
 HISTORY_START = date(2023, 1, 1)
 HISTORY_END = date(2025, 12, 31)
 
+EXAMPLE_SALES = 10
+
 
 def rate_history_load(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rates after the feed's history is merged in, with what happened to each."""
@@ -81,6 +84,15 @@ def daily_sales_both_currencies(spark: SparkSession, folder: str) -> DataFrame:
     return days.withColumn("total_crc", from_cents(cents_at_rate("total_usd", "rate")))
 
 
+def latest_sales_both_currencies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten newest past sales that have a rate, in both currencies, to check one by hand."""
+    landing = Landing(spark, folder)
+    sales = conversion.in_colones(landing.table("fact_history"), landing.table("exchange_rates"))
+    amounts = "unit_price_usd", "line_total_usd", "rate", "unit_price_crc", "line_total_crc"
+    newest = top_rows(sales, [F.desc("sale_id")], EXAMPLE_SALES)
+    return newest.select("rank_no", "sale_id", "sale_date", "product_id", *amounts)
+
+
 def fx_exact_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines in dollars at their own day's rate, flagged where that was not possible."""
     landing = Landing(spark, folder)

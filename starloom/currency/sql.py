@@ -150,3 +150,12 @@ FROM (
 )
 WHERE new_usd IS NOT NULL AND new_usd IS DISTINCT FROM old_usd
 """
+
+LATEST_SALES_BOTH_CURRENCIES = f"""
+SELECT CAST(row_number() OVER (ORDER BY sale_id DESC) AS int) AS rank_no, sale_id, sale_date,
+    product_id, unit_price_usd, line_total_usd, rate,
+    {money(money("unit_price_usd") + " * rate")} AS unit_price_crc,
+    {money(money("line_total_usd") + " * rate")} AS line_total_crc
+FROM fact_history JOIN {DAY_RATES} ON rate_date = sale_date
+QUALIFY rank_no <= 10
+"""

@@ -13,15 +13,24 @@ PRICE = "decimal(18,2)"
 USD = "USD"
 CRC = "CRC"
 
+# Numbers below this bound fit a long when they are counted in millionths.
+MILLIONTHS = 10**6
+LONG_BOUND = 2**63 // MILLIONTHS
+
 
 def divide_rounded(amount: Column, divisor: Column, scale: int = 2) -> Column:
-    """Divide two decimals and round the exact quotient to `scale` places.
+    """Divide decimals of up to six places and round the exact quotient to `scale` places.
 
     Spark rounds a wide decimal quotient to six places on its own, and rounding that again can be
-    off by one unit. Taking the remainder off first leaves a division without any rounding.
+    off by one unit. So the quotient is cut off one place further and rounded once. All but huge
+    numbers are divided as longs, which is several times cheaper than dividing decimals.
     """
     shifted = amount * 10 ** (scale + 1)
-    truncated = ((shifted - shifted % divisor) / divisor).cast("decimal(30,0)")
+    as_longs = ((side * MILLIONTHS).cast("bigint") for side in (shifted, divisor))
+    truncated = F.when(
+        (F.abs(shifted) < LONG_BOUND) & (F.abs(divisor) < LONG_BOUND),
+        F.call_function("div", *as_longs),
+    ).otherwise(((shifted - shifted % divisor) / divisor).cast("decimal(30,0)"))
     return (truncated * Decimal(1).scaleb(-scale - 1)).cast(f"decimal(38,{scale})")
 
 

@@ -25,7 +25,8 @@ def json_object(text: ColumnOrName) -> Column:
     quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
     pair = F.concat(F.lit("["), quoted, F.lit(",{}]"))
     parsed = F.from_json(pair, "array<map<string,string>>", STRICT_JSON)
-    return F.try_element_at(parsed, F.lit(-2))
+    only_pair = F.get(F.filter(F.array(parsed), lambda values: F.size(values) == 2), 0)
+    return F.get(only_pair, 0)
 
 
 def with_props(rows: DataFrame, text: ColumnOrName = "props_json") -> DataFrame:

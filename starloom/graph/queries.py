@@ -8,7 +8,15 @@ from starloom.graph import export, traversal, upserts
 from starloom.graph.upserts import CUSTOMER_PROPERTIES, ITEM_KEY, PRODUCT_PROPERTIES
 from starloom.operators.joins import lookup, present_in
 from starloom.operators.merge import INSERTED, KEPT, UPDATED
-from starloom.sources.graph import BELONGS_TO, CUSTOMER, EQUIVALENT_TO, ORDER, PRODUCT, Graph
+from starloom.sources.graph import (
+    BELONGS_TO,
+    CONTAINS,
+    CUSTOMER,
+    EQUIVALENT_TO,
+    ORDER,
+    PRODUCT,
+    Graph,
+)
 from starloom.sources.landing import Landing
 from starloom.storage.warehouse import Warehouse
 
@@ -18,6 +26,11 @@ def graph_orders_nested(spark: SparkSession, folder: str) -> DataFrame:
     return traversal.customer_orders(_graph(spark, folder))
 
 
+def graph_customers_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The graph's customers in name order, each with their number of orders."""
+    return traversal.customers_by_name(_graph(spark, folder))
+
+
 def graph_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """The graph's products with their categories in name order, and each category's size."""
     return traversal.products_by_category(_graph(spark, folder))
@@ -88,7 +101,8 @@ def property_graph_export(spark: SparkSession, folder: str) -> DataFrame:
     """The edges of the sales history exported as a graph, with their amounts read back."""
     landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
     export.export_history(warehouse, landing)
-    amounts = F.from_json("props_json", f"quantity bigint, total_usd {MONEY}")
+    item_properties = F.when(F.col("edge_type") == CONTAINS, F.col("props_json"))
+    amounts = F.from_json(item_properties, f"quantity bigint, total_usd {MONEY}")
     edges = warehouse.read("graph_edges").withColumn("amounts", amounts)
     return edges.select("edge_type", "from_label", "from_key", "to_label", "to_key", "amounts.*")
 

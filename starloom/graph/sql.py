@@ -208,3 +208,14 @@ SELECT 'PERTENECE_A', 'Producto', CAST(product_id AS varchar), 'Categoria', {tri
     NULL, NULL
 FROM store_products WHERE {trimmed("category")} <> ''
 """
+
+GRAPH_CUSTOMERS_BY_NAME = f"""
+SELECT *, row_number() OVER (ORDER BY name NULLS LAST, customer_key) AS list_position
+FROM (
+    SELECT node_key AS customer_key, {prop("props_json", "nombre")} AS name,
+        {prop("props_json", "genero")} AS gender, {prop("props_json", "pais")} AS country,
+        (SELECT count(DISTINCT to_key) FROM graph_edges
+         WHERE edge_type = 'REALIZO' AND from_key = node_key) AS order_count
+    FROM {nodes("Cliente")}
+)
+"""

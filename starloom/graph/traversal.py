@@ -44,6 +44,17 @@ def customer_orders(graph: Graph) -> DataFrame:
     )
 
 
+def customers_by_name(graph: Graph) -> DataFrame:
+    """The customers, numbered in name order, each with the number of orders they placed."""
+    customers = graph.labelled(
+        CUSTOMER, "customer_key", name="nombre", gender="genero", country="pais"
+    )
+    placed = graph.links(PLACED, ends=("customer_key", "order_key"))
+    counts = placed.groupBy("customer_key").agg(F.count("*").alias("order_count"))
+    counted = customers.join(counts, "customer_key", "left").fillna({"order_count": 0})
+    return number_rows(counted, [F.asc_nulls_last("name"), "customer_key"], "list_position")
+
+
 def products_by_category(graph: Graph) -> DataFrame:
     """Products with their categories, numbered in name order, and the size of each category."""
     memberships = graph.links(BELONGS_TO, ends=("product_key", "category"))

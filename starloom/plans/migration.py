@@ -10,6 +10,7 @@ from starloom.functions.text import upper_key
 from starloom.functions.vocabulary import channel_id, gender_by_word
 from starloom.operators.joins import lookup
 from starloom.operators.ranking import first_per_key, number_rows
+from starloom.plans.reset import forget_old_star
 from starloom.session import run_together
 from starloom.sources.landing import Landing
 from starloom.star import calendar, categories, channels, customers, facts
@@ -21,7 +22,7 @@ log = logging.getLogger(__name__)
 HISTORY = "HISTORY"
 
 # Tables whose contents would not match the migrated ids.
-EMPTIED = ("dim_category", "dim_time", "fact_rejects", "product_map", "load_ledger")
+EMPTIED = ("dim_category", "dim_time", "fact_rejects", "product_map")
 
 
 def migrate_history(warehouse: Warehouse, landing: Landing) -> dict[str, object]:
@@ -32,6 +33,7 @@ def migrate_history(warehouse: Warehouse, landing: Landing) -> dict[str, object]
     """
     history = landing.table("fact_history")
     with warehouse.transaction() as tx:
+        forget_old_star(tx)
         for table in EMPTIED:
             tx.truncate(table)
         order_ids, *_ = run_together(

@@ -11,6 +11,7 @@ from starloom.errors import NotReadyError
 from starloom.functions.money import total
 from starloom.functions.vocabulary import ORDER_KEY, PRODUCT_KEY, channel_id
 from starloom.operators.ranking import number_rows
+from starloom.plans.reset import forget_old_star
 from starloom.session import materialize, run_together
 from starloom.sources.staging import Staging
 from starloom.star import calendar, categories, channels, customers, facts, products, sales
@@ -50,6 +51,7 @@ def rebuild_star(
         staging = staging or Staging(tx)
         if staging.accounts.isEmpty() and staging.sales.isEmpty():
             raise NotReadyError("staging has neither customers nor sales; extract a store first")
+        forget_old_star(tx)
         accounts, product_numbers, *_ = run_together(
             tx.spark,
             lambda: _customers(tx, staging),

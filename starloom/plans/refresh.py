@@ -18,6 +18,7 @@ from starloom.plans.rebuild import rebuild_star
 from starloom.session import run_together, scratch_scope
 from starloom.sources.landing import Landing
 from starloom.sources.staging import extract_store, has_data
+from starloom.star.products import product_names
 from starloom.storage.warehouse import Warehouse
 from starloom.targets.planning import set_fixed_targets, warehouse_sales
 
@@ -48,10 +49,7 @@ def _star(warehouse: Warehouse, landing: Landing) -> str:
 
 
 def _rules(warehouse: Warehouse, landing: Landing) -> str:
-    lines = basket_lines(warehouse_sales(warehouse))
-    names = warehouse.read("dim_product").selectExpr("product_number AS product_id", "name")
-    # A rebuild renumbers the products, so the previous rules cannot stay active.
-    refresh_rules(warehouse, lines, names, retire_when_empty=True)
+    refresh_rules(warehouse, basket_lines(warehouse_sales(warehouse)), product_names(warehouse))
     return DONE
 
 

@@ -1,5 +1,6 @@
 """Creating the warehouse's tables and emptying them again."""
 
+from starloom.baskets.store import retire_rules
 from starloom.storage.schemas import RATES, TABLES
 from starloom.storage.warehouse import Warehouse
 
@@ -22,6 +23,18 @@ def full_reset(warehouse: Warehouse) -> None:
     _empty(warehouse, list(TABLES))
 
 
+def forget_old_star(warehouse: Warehouse) -> None:
+    """Give up what only holds for a star that is being replaced.
+
+    Targets and rules name customers and products by ids that are about to change, and the ledger
+    would keep days from being loaded whose facts are gone.
+    """
+    with warehouse.transaction() as tx:
+        tx.truncate("sales_targets")
+        tx.truncate("load_ledger")
+        retire_rules(tx)
+
+
 def _empty(warehouse: Warehouse, tables: list[str]) -> None:
     """Empty facts before dimensions, in one commit, and make streams and refreshes start over."""
     with warehouse.transaction() as tx:

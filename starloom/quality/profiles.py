@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, TimestampNTZType, TimestampType
 
+from starloom.functions.money import line_amount, total
 from starloom.functions.text import non_blank
 from starloom.functions.vocabulary import DOCUMENTS, GRAPH, STORES
 from starloom.operators.frames import literals, union_all
@@ -55,6 +56,27 @@ def delivery_counts(landing: Landing) -> DataFrame:
     )
 
 
+def table_counts(landing: Landing) -> DataFrame:
+    """Per store and table in `PREVIEW_TABLES`, the rows delivered and how many are distinct."""
+    tables = ((name, landing.table(table)) for name, table in PREVIEW_TABLES.items())
+    ids = union_all(
+        rows.selectExpr("source_system", f"'{name}' AS table_name", f"{rows.columns[0]} AS id")
+        for name, rows in tables
+    )
+    return ids.groupBy("source_system", "table_name").agg(
+        F.count("*").alias("delivered_rows"), F.count_distinct("id").alias("distinct_rows")
+    )
+
+
+def currency_profile(lines: DataFrame) -> DataFrame:
+    """Per store and currency, exactly as staged, the lines, their orders and their amount."""
+    return lines.groupBy("source_system", "currency").agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("order_key").alias("order_count"),
+        total(line_amount()).alias("amount"),
+    )
+
+
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
     """One row per column with its nulls, blanks and range of dates, all from a single scan."""
     figures = ", ".join(map(_column_figures, rows.schema))

@@ -24,6 +24,16 @@ def staging_readiness_gate(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.delivery_counts(Landing(spark, folder))
 
 
+def store_table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's customers, products, orders and details, with and without repeated rows."""
+    return profiles.table_counts(Landing(spark, folder))
+
+
+def currency_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How each store spells its currencies, and how much is sold under each spelling."""
+    return profiles.currency_profile(LandedStaging(Landing(spark, folder)).sales)
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness and date range of every column of the main tables."""
     read = Landing(spark, folder).table

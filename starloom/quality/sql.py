@@ -14,6 +14,7 @@ from starloom.functions.sql import (
     total,
     trimmed,
 )
+from starloom.sources.sql import STAGED_SALES
 from starloom.star.sql import JUDGED_SALES
 
 STAGING_READINESS_GATE = f"""
@@ -226,3 +227,25 @@ FROM (
 )
 GROUP BY source_system, currency
 """
+
+
+def _row_counts(name: str, table: str) -> str:
+    return f"""
+    SELECT source_system, '{name}' AS table_name, count(*) AS delivered_rows,
+        count(DISTINCT {table}) AS distinct_rows
+    FROM {table} GROUP BY source_system
+    """
+
+
+STORE_TABLE_COUNTS = f"""
+{_row_counts("customers", "store_customers")} UNION ALL {_row_counts("products", "store_products")}
+UNION ALL {_row_counts("orders", "store_orders")}
+UNION ALL {_row_counts("details", "store_order_details")}
+"""
+
+CURRENCY_PROFILE = f"""
+SELECT source_system, currency, count(*) AS line_count, count(DISTINCT order_key) AS order_count,
+    {total(LINE_AMOUNT)} AS amount
+FROM {STAGED_SALES}
+GROUP BY source_system, currency
+"""

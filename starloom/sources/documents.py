@@ -44,7 +44,7 @@ def sales_lines(landing: Landing, keep_notes: bool = False) -> DataFrame:
 
     Notes can run to kilobytes, so they are only carried along if `keep_notes` is set.
     """
-    if not landing.table("doc_order_items").isEmpty():
+    if landing.has_rows("doc_order_items"):
         return _collection_lines(landing)
     lines = embedded_items(landing.table("doc_orders")).select(
         *_order_fields(),

@@ -1,5 +1,7 @@
 """The folder where the stores' exports land, read with declared schemas."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from starloom.storage.schemas import (
     Table,
 )
 
+log = logging.getLogger(__name__)
+
 FORMATS = ("parquet", "json")
 
 LANDED = {
@@ -73,6 +77,10 @@ class Landing:
         if not self._files.exists():
             raise FileNotFoundError(f"no landing folder at {folder}")
 
+    def has_rows(self, name: str) -> bool:
+        """Whether a table has been delivered with at least one row."""
+        return self._format(name) is not None and not self.table(name).isEmpty()
+
     def table(self, name: str) -> DataFrame:
         """A table as delivered. One that has not been delivered at all is empty."""
         if name not in self._tables:
@@ -81,6 +89,7 @@ class Landing:
                 path = f"{self._files.path}/{name}.{form}"
                 rows = self.spark.read.schema(schema).load(path, form, mode="FAILFAST")
             else:
+                log.warning("%s has no %s; reading it as empty", self._files.path, name)
                 rows = empty_frame(self.spark, schema)
             self._tables[name] = rows
         return self._tables[name]

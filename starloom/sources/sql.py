@@ -69,6 +69,11 @@ LEFT JOIN {nodes("Orden")} o ON o.node_key = placed.to_key
 WHERE placed.edge_type = 'REALIZO' AND i.edge_type IN ('CONTIENE', 'CONTIENTE')
 """
 
+STAGED_SALES = f"""(
+    ({EXTRACT_RELATIONAL_SOURCES}) UNION ALL BY NAME ({EXTRACT_REST_SOURCE})
+    UNION ALL BY NAME ({EXTRACT_DOCUMENT_SOURCE}) UNION ALL BY NAME ({EXTRACT_GRAPH_SOURCE})
+)"""
+
 DOCUMENT_ORDERS_POPULATED = f"""
 WITH nested AS (
     SELECT order_key,

@@ -122,8 +122,8 @@ def extract_store(warehouse: Warehouse, landing: Landing, store: str) -> None:
 def has_data(landing: Landing, store: str) -> bool:
     """Whether a store has delivered any row at all."""
     if store == GRAPH:
-        return not all(landing.table(name).isEmpty() for name in ("graph_nodes", "graph_edges"))
-    if store == DOCUMENTS and not landing.table("doc_orders").isEmpty():
+        return landing.has_rows("graph_nodes") or landing.has_rows("graph_edges")
+    if store == DOCUMENTS and landing.has_rows("doc_orders"):
         return True
     shared = ("store_customers", "store_products", "store_orders", "store_order_details")
     return not all(_rows_of(landing.table(name), store).isEmpty() for name in shared)

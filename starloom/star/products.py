@@ -103,6 +103,26 @@ def map_by_name(staging: Staging, unified: DataFrame) -> DataFrame:
     )
 
 
+def product_names(warehouse: Warehouse) -> DataFrame:
+    """The stored products' `name` by `product_id`, the number that the facts hold."""
+    return warehouse.read("dim_product").selectExpr("product_number AS product_id", "name")
+
+
+def unlisted_codes(staging: Staging) -> DataFrame:
+    """The product keys that a store's sales use and its catalogue lacks, and how much they sell."""
+    sold = (
+        staging.sales.dropna(subset="product_key")
+        .groupBy(*PRODUCT_KEY)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.min("order_date").alias("first_sold"),
+            F.max("order_date").alias("last_sold"),
+        )
+    )
+    listed = union_all([store_listings(staging.products), graph_listings(staging)])
+    return sold.join(listed, list(PRODUCT_KEY), "left_anti")
+
+
 def merge_products(warehouse: Warehouse, listings: DataFrame, run_no: int) -> None:
     """Upsert products by official code, the leading store's name and category winning.
 

@@ -112,6 +112,11 @@ def product_get_or_create(spark: SparkSession, folder: str) -> DataFrame:
     return resolved.select("product_id", "code", "outcome")
 
 
+def unlisted_product_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The product keys that are sold but in no catalogue, which a promotion has to make up."""
+    return products.unlisted_codes(_staging(spark, folder))
+
+
 def dim_time_extend(spark: SparkSession, folder: str) -> DataFrame:
     """The two-year calendar, followed by every other date on which something was sold."""
     landing, base = Landing(spark, folder), calendar.base_calendar(spark)

@@ -20,12 +20,7 @@ from starloom.functions.sql import (
     trimmed,
     upper_key,
 )
-from starloom.sources.sql import (
-    EXTRACT_DOCUMENT_SOURCE,
-    EXTRACT_GRAPH_SOURCE,
-    EXTRACT_RELATIONAL_SOURCES,
-    EXTRACT_REST_SOURCE,
-)
+from starloom.sources.sql import EXTRACT_GRAPH_SOURCE, EXTRACT_RELATIONAL_SOURCES, STAGED_SALES
 
 _ACCOUNTS = f"""(
     SELECT source_system, source_key, name, {lower_key("email")} AS email, gender, country,
@@ -57,10 +52,7 @@ SELECT s.source_system, order_key, product_key, email, {channel_name("channel")}
     coalesce({upper_key("currency")}, if(s.source_system IN ('MySQL', 'MongoDB'), 'CRC', 'USD'))
         AS currency,
     order_date
-FROM (
-    ({EXTRACT_RELATIONAL_SOURCES}) UNION ALL BY NAME ({EXTRACT_REST_SOURCE})
-    UNION ALL BY NAME ({EXTRACT_DOCUMENT_SOURCE}) UNION ALL BY NAME ({EXTRACT_GRAPH_SOURCE})
-) s
+FROM {STAGED_SALES} s
 LEFT JOIN {_ACCOUNTS} a ON a.source_system = s.source_system AND a.source_key = s.customer_key
 """
 
@@ -316,3 +308,15 @@ SELECT r.product_id, min(p.product_id) AS cluster_id, count(*) AS cluster_size,
 FROM reached r JOIN store_products p ON node = 'product ' || p.product_id
 GROUP BY r.product_id
 """
+
+UNLISTED_PRODUCT_CODES = f"""
+SELECT source_system, product_key, count(*) AS line_count, min(order_date) AS first_sold,
+    max(order_date) AS last_sold
+FROM ({CONFORM_SALES})
+ANTI JOIN (
+    SELECT source_system, source_key AS product_key FROM store_products
+    UNION ALL SELECT 'NEO4J', node_key FROM {nodes("Producto")}
+) USING (source_system, product_key)
+WHERE product_key IS NOT NULL
+GROUP BY source_system, product_key
+"""

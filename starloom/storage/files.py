@@ -23,6 +23,11 @@ class Folder:
         """The number of entries that match a glob pattern."""
         return len(self._files.globStatus(self._child(pattern)) or ())
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths of the entries that match a glob pattern."""
+        entries = self._files.globStatus(self._child(pattern)) or ()
+        return [entry.getPath().toString() for entry in entries]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

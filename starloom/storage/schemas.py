@@ -7,22 +7,39 @@ stored as null.
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, and how its files are laid out."""
+    """A table's columns, and how its files are laid out.
+
+    A table with a `change_key` is a change log: of the rows that share that key, only the one with
+    the highest `version` is current.
+    """
 
     columns: str
     partition_by: str | None = None
     format: str = "parquet"
+    change_key: tuple[str, ...] = ()
+    version: tuple[str, ...] = ("batch_id",)
 
     @cached_property
     def schema(self) -> StructType:
         """The columns as a Spark schema."""
         return StructType.fromDDL(self.columns)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows with exactly the declared columns and types."""
+        given, columns = set(rows.columns), []
+        for field in self.schema:
+            if not field.nullable and field.name not in given:
+                raise ValueError(f"the required column {field.name} is missing")
+            value = field.name if field.name in given else "NULL"
+            columns.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}")
+        return rows.selectExpr(*columns)
+
 
 NODE_COLUMNS = "node_key string NOT NULL, node_label string NOT NULL, props_json string"
 EDGE_COLUMNS = """
@@ -193,7 +210,6 @@ CHECKED = {
     "rejected_requests": Table(_REJECTED_REQUEST),
 }
 
-# Tables with a `batch_id` hold one row per change; see `starloom.streaming.changelog`.
 STREAMED = {
     "document_facts": Table(
         """order_key string NOT NULL, item_no int NOT NULL, customer_id bigint NOT NULL,
@@ -207,18 +223,21 @@ STREAMED = {
     "assembled_orders": Table(
         """order_id bigint NOT NULL, status string NOT NULL, order_date date,
         header_total decimal(18,2), line_count bigint NOT NULL, lines_total decimal(38,2) NOT NULL,
-        batch_id bigint NOT NULL"""
+        batch_id bigint NOT NULL""",
+        change_key=("order_id",),
     ),
     "assembled_details": Table("detail_id bigint NOT NULL, order_id bigint NOT NULL"),
     "daily_sales": Table(
         """sale_date date NOT NULL, channel string NOT NULL, sale_count bigint NOT NULL,
         units bigint NOT NULL, total_usd decimal(38,2) NOT NULL, total_crc decimal(38,2),
-        batch_id bigint NOT NULL"""
+        batch_id bigint NOT NULL""",
+        change_key=("sale_date", "channel"),
     ),
     "live_customers": Table(
         """email string NOT NULL, customer_key bigint NOT NULL, first_customer_id bigint NOT NULL,
         first_loaded_at timestamp_ntz, name string, country string, account_count bigint NOT NULL,
-        batch_id bigint NOT NULL"""
+        batch_id bigint NOT NULL""",
+        change_key=("email",),
     ),
     "customer_accounts": Table("customer_id bigint NOT NULL, customer_key bigint NOT NULL"),
     "rejected_accounts": Table(
@@ -228,7 +247,9 @@ STREAMED = {
         """order_key string NOT NULL, request_id bigint NOT NULL,
         received_at timestamp_ntz NOT NULL, order_date date NOT NULL,
         date_defaulted boolean NOT NULL, channel string NOT NULL, currency string NOT NULL,
-        total decimal(18,2) NOT NULL, batch_id bigint NOT NULL"""
+        total decimal(18,2) NOT NULL, batch_id bigint NOT NULL""",
+        change_key=("order_key",),
+        version=("received_at", "request_id"),
     ),
     "malformed_order_requests": Table(_REJECTED_REQUEST),
     "cart_answers": Table(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.errors import ConflictError
 from starloom.operators.frames import empty_frame, union_all
+from starloom.operators.ranking import last_per_key
 from starloom.session import configure, run_together, scratch_folder
 from starloom.storage.files import Folder
 from starloom.storage.schemas import TABLES
@@ -50,6 +51,17 @@ class Warehouse:
         entries = self._entries(_key(table, part))
         return [f"{self.root}/{folder}" for folders in entries.values() for folder in folders]
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced contents and failed jobs, which no table consists of.
+
+        They are safe to remove while no job is running; the library leaves that to its operator.
+        """
+        written = self._files.matching("*/write=*")
+        state = self._latest()[1]
+        tables = (folders for key, folders in state.items() if not key.startswith(MARKS))
+        in_use = {f"{self.root}/{folder}" for folders in tables for folder in folders}
+        return sorted(set(written) - in_use)
+
     def mark(self, name: str) -> dict | None:
         """A note of progress, such as a stream's last batch, committed with the tables."""
         key = _key(MARKS, name)
@@ -133,10 +145,15 @@ class Transaction(Warehouse):
         self._changes.update(dict.fromkeys(self._entries(key)) | {key: []})
 
     def compact(self, table: str) -> None:
-        """Rewrite what appends have added to a table into one folder. Named parts stay as they are."""
-        entries = self._entries(table)
-        if len(entries.get(table, ())) > 1:
-            rows = self._scan(table, [f"{self.root}/{folder}" for folder in entries[table]])
+        """Rewrite what appends have added to a table into one folder.
+
+        A change log keeps only its current rows. Named parts stay as they are.
+        """
+        declared, appended = TABLES[table], self._entries(table).get(table, [])
+        if len(appended) > 1:
+            rows = self._scan(table, [f"{self.root}/{folder}" for folder in appended])
+            if declared.change_key:
+                rows = last_per_key(rows, declared.change_key, declared.version)
             self._changes[table] = [self._write_table(table, rows.hint("rebalance"))]
 
     def set_mark(self, name: str, value: Mapping) -> None:
@@ -168,7 +185,7 @@ class Transaction(Warehouse):
 
     def _write_table(self, table: str, rows: DataFrame) -> str:
         declared, folder = TABLES[table], f"{table}/write=w{uuid.uuid4().hex}"
-        rows = _as_declared(rows, table)
+        rows = declared.conform(rows)
         if declared.partition_by:
             writer = rows.hint("rebalance", declared.partition_by).write
             writer = writer.partitionBy(declared.partition_by)
@@ -178,16 +195,6 @@ class Transaction(Warehouse):
         return folder
 
 
-def _as_declared(rows: DataFrame, table: str) -> DataFrame:
-    given, columns = set(rows.columns), []
-    for field in TABLES[table].schema:
-        if not field.nullable and field.name not in given:
-            raise ValueError(f"{table} needs a column {field.name}")
-        value = field.name if field.name in given else "NULL"
-        columns.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}")
-    return rows.selectExpr(*columns)
-
-
 def _key(table: str, part: str | None) -> str:
     return f"{table}/{part}" if part else table
 

@@ -4,14 +4,13 @@ Rows may arrive again, or late, after any length of time, so no watermark could
 What a batch needs to know is looked up in the stored tables, and what it changes is appended.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import Keys, key_list
 from starloom.operators.joins import absent_from, present_in
 from starloom.operators.ranking import last_per_key
+from starloom.storage.schemas import TABLES
 from starloom.storage.warehouse import Transaction, Warehouse
 
 # A change log is rewritten to one row per key once it has this many batches.
@@ -36,29 +35,21 @@ def unseen(warehouse: Warehouse, table: str, batch: DataFrame, keys: Keys) -> Da
     return absent_from(batch, stored_for(warehouse, table, batch, keys), keys)
 
 
-@dataclass(frozen=True)
-class ChangeLog:
-    """A keyed table that is upserted by appending, so a batch writes only the keys it changes.
-
-    The current row of a key is the one with the highest `version`.
-    """
-
-    table: str
-    keys: tuple[str, ...]
-    version: tuple[str, ...] = ("batch_id",)
-
-    def current(self, warehouse: Warehouse, batch: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or only of the keys in `batch`."""
-        if batch is None:
-            rows = warehouse.read(self.table)
-        else:
-            rows = stored_for(warehouse, self.table, batch, self.keys)
-        if len(warehouse.folders(self.table)) > 1:
-            rows = last_per_key(rows, self.keys, self.version)
-        return rows
-
-    def upsert(self, tx: Transaction, rows: DataFrame, batch_id: int) -> None:
-        """Record new rows, at most one per key."""
-        tx.append(**{self.table: rows.withColumn("batch_id", F.lit(batch_id))})
-        if len(tx.folders(self.table)) >= COMPACT_AFTER:
-            tx.replace(**{self.table: self.current(tx)})
+def current_rows(warehouse: Warehouse, table: str, batch: DataFrame | None = None) -> DataFrame:
+    """The current row of every key of a change log, or only of the keys in `batch`."""
+    declared = TABLES[table]
+    if batch is None:
+        rows = warehouse.read(table)
+    else:
+        rows = stored_for(warehouse, table, batch, declared.change_key)
+    # A folder, whether of one batch or compacted, holds each key once.
+    if len(warehouse.folders(table)) > 1:
+        rows = last_per_key(rows, declared.change_key, declared.version)
+    return rows
+
+
+def record_changes(tx: Transaction, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Upsert rows, at most one per key, by appending them, so that no other key is rewritten."""
+    tx.append(**{table: rows.withColumn("batch_id", F.lit(batch_id))})
+    if len(tx.folders(table)) >= COMPACT_AFTER:
+        tx.compact(table)

@@ -13,11 +13,9 @@ from starloom.operators.ranking import number_rows
 from starloom.session import materialize, run_together
 from starloom.sources import rate_feed
 from starloom.storage.warehouse import Transaction
-from starloom.streaming.changelog import ChangeLog, unseen
+from starloom.streaming.changelog import current_rows, record_changes, unseen
 from starloom.streaming.runner import StreamJob
 
-LIVE_CUSTOMERS = ChangeLog("live_customers", ("email",))
-
 
 def customer_dimension(accounts: DataFrame) -> StreamJob:
     """Get or create a customer per e-mail as accounts arrive.
@@ -34,11 +32,12 @@ def customer_dimension(accounts: DataFrame) -> StreamJob:
         accepted = unseen(tx, "customer_accounts", batch.where(is_address("email")), "customer_id")
         refused = unseen(tx, "rejected_accounts", batch.where(~is_address("email")), "customer_id")
         accepted = materialize(accepted)
-        customers = _with_keys(tx, _merged(LIVE_CUSTOMERS.current(tx, accepted), accepted))
+        known = current_rows(tx, "live_customers", accepted)
+        customers = _with_keys(tx, _merged(known, accepted))
         keys = customers.select("email", "customer_key")
         run_together(
             tx.spark,
-            lambda: LIVE_CUSTOMERS.upsert(tx, customers, batch_id),
+            lambda: record_changes(tx, "live_customers", customers, batch_id),
             lambda: tx.append(
                 customer_accounts=lookup(accepted, keys, "email"),
                 rejected_accounts=refused.withColumn("reason", F.lit("no_address")),
@@ -78,6 +77,6 @@ def _merged(known: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _with_keys(tx: Transaction, customers: DataFrame) -> DataFrame:
     customers, is_new = materialize(customers), F.col("customer_key").isNull()
-    start = next_id(tx.read(LIVE_CUSTOMERS.table), "customer_key")
+    start = next_id(tx.read("live_customers"), "customer_key")
     added = number_rows(customers.where(is_new), ["email"], "customer_key", start)
     return customers.where(~is_new).unionByName(added)

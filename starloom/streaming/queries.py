@@ -10,6 +10,7 @@ from starloom.currency.rates import store_rates
 from starloom.sources.landing import Landing
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming import baskets, dimensions, sales
+from starloom.streaming.changelog import current_rows
 
 
 def rate_daily_update_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +25,7 @@ def stream_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """One customer per e-mail, described by the account that was loaded first."""
     landing, warehouse = _open(spark, folder)
     dimensions.customer_dimension(landing.stream("store_customers")).catch_up(warehouse)
-    return dimensions.LIVE_CUSTOMERS.current(warehouse).drop("first_loaded_at", "batch_id")
+    return current_rows(warehouse, "live_customers").drop("first_loaded_at", "batch_id")
 
 
 def stream_document_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +45,7 @@ def stream_order_detail_match(spark: SparkSession, folder: str) -> DataFrame:
     landing, warehouse = _open(spark, folder)
     streams = landing.stream("store_orders"), landing.stream("store_order_details")
     sales.order_assembly(*streams).catch_up(warehouse)
-    return sales.ASSEMBLED_ORDERS.current(warehouse).drop("batch_id")
+    return current_rows(warehouse, "assembled_orders").drop("batch_id")
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,14 +53,14 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     landing, warehouse = _open(spark, folder)
     job = sales.daily_sales(landing.stream("fact_history"), landing.table("exchange_rates"))
     job.catch_up(warehouse)
-    return sales.DAILY_SALES.current(warehouse).drop("batch_id")
+    return current_rows(warehouse, "daily_sales").drop("batch_id")
 
 
 def stream_order_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Each requested order's header, from its newest request."""
     landing, warehouse = _open(spark, folder)
     sales.order_requests(landing.stream("api_requests")).catch_up(warehouse)
-    return sales.REQUESTED_ORDERS.current(warehouse).drop("received_at", "batch_id")
+    return current_rows(warehouse, "requested_orders").drop("received_at", "batch_id")
 
 
 def stream_cart_recommendations(spark: SparkSession, folder: str) -> DataFrame:

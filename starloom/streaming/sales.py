@@ -11,19 +11,15 @@ from starloom.functions.vocabulary import label
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
 from starloom.operators.ranking import last_per_key
-from starloom.session import materialize
+from starloom.session import materialize, run_together
 from starloom.sources import requests
 from starloom.sources.documents import embedded_items, order_currency, store_rows
 from starloom.sources.landing import typed_details, typed_orders
 from starloom.sources.requests import REQUEST_ORDER
 from starloom.storage.warehouse import Transaction
-from starloom.streaming.changelog import ChangeLog, unseen
+from starloom.streaming.changelog import current_rows, record_changes, unseen
 from starloom.streaming.runner import StreamJob
 
-ASSEMBLED_ORDERS = ChangeLog("assembled_orders", ("order_id",))
-DAILY_SALES = ChangeLog("daily_sales", ("sale_date", "channel"))
-REQUESTED_ORDERS = ChangeLog("requested_orders", ("order_key",), version=REQUEST_ORDER)
-
 
 def document_facts(
     documents: DataFrame, customers: DataFrame, products: DataFrame, rates: DataFrame
@@ -78,7 +74,7 @@ def order_assembly(orders: DataFrame, details: DataFrame) -> StreamJob:
     def apply_batch(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where("detail_id IS NOT NULL").select(*lines.columns)
         new_lines = materialize(unseen(tx, "assembled_details", arrived.distinct(), "detail_id"))
-        so_far = ASSEMBLED_ORDERS.current(tx, batch).withColumn(
+        so_far = current_rows(tx, "assembled_orders", batch).withColumn(
             "has_header", F.when(F.col("status") != "no_header", True)
         )
         parts = [so_far, batch.where("has_header"), new_lines.withColumn("line_count", F.lit(1))]
@@ -93,8 +89,11 @@ def order_assembly(orders: DataFrame, details: DataFrame) -> StreamJob:
                 total("lines_total").alias("lines_total"),
             )
         )
-        ASSEMBLED_ORDERS.upsert(tx, assembled, batch_id)
-        tx.append(assembled_details=new_lines)
+        run_together(
+            tx.spark,
+            lambda: record_changes(tx, "assembled_orders", assembled, batch_id),
+            lambda: tx.append(assembled_details=new_lines),
+        )
 
     return StreamJob("order_assembly", union_all([headers, lines]), apply_batch)
 
@@ -117,7 +116,7 @@ def daily_sales(sales: DataFrame, rates: DataFrame) -> StreamJob:
     def apply_batch(tx: Transaction, changed: DataFrame, batch_id: int) -> None:
         rated = with_day_rate(changed, rates, "sale_date")
         in_colones = from_cents(cents_at_rate("total_usd", "rate"))
-        DAILY_SALES.upsert(tx, rated.withColumn("total_crc", in_colones), batch_id)
+        record_changes(tx, "daily_sales", rated.withColumn("total_crc", in_colones), batch_id)
 
     return StreamJob("daily_sales", totals, apply_batch, output_mode="update")
 
@@ -127,7 +126,8 @@ def order_requests(api_requests: DataFrame) -> StreamJob:
 
     def apply_batch(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
         headers = requests.order_headers(batch).drop("items")
-        REQUESTED_ORDERS.upsert(tx, last_per_key(headers, "order_key", REQUEST_ORDER), batch_id)
+        newest = last_per_key(headers, "order_key", REQUEST_ORDER)
+        record_changes(tx, "requested_orders", newest, batch_id)
         malformed = unseen(tx, "malformed_order_requests", requests.rejected(batch), "request_id")
         tx.append(malformed_order_requests=malformed)
 
