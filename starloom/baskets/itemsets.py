@@ -82,18 +82,15 @@ def frequent_itemsets(
     expected = _estimated_baskets(lines) if expected is None else expected
     min_lines = math.floor(share * expected * PRUNING_MARGIN)
     reduced = materialize(_baskets_of_common_items(lines, min_lines))
-    baskets = reduced.count()
+    baskets, mixed = reduced.selectExpr("count(*)", "count_if(size(items) > 1)").first()
     needed = max(math.ceil(share * baskets), 1)
     if needed < min_lines:
         return frequent_itemsets(lines, min_support, baskets)
-    miner = FPGrowth(
-        # Half a basket less, so that floating point cannot lose a set exactly at the threshold.
-        minSupport=(needed - 0.5) / max(baskets, needed),
-        numPartitions=max(len(reduced.inputFiles()), 1),
-    )
-    found = miner.fit(reduced).freqItemsets
-    sets = found.selectExpr("sort_array(items) AS items", "freq AS basket_count")
-    return Itemsets(materialize(sets), baskets)
+    sets = reduced.selectExpr("explode(items) AS item").groupBy(F.array("item")).count()
+    if mixed >= needed:
+        sets = sets.union(_larger_sets(reduced, mixed, needed))
+    frequent = sets.toDF("items", "basket_count").where(F.col("basket_count") >= needed)
+    return Itemsets(materialize(frequent), baskets)
 
 
 def sampled_itemsets(lines: DataFrame, min_support: float, tolerance: float = 0.002) -> Itemsets:
@@ -120,3 +117,14 @@ def _baskets_of_common_items(lines: DataFrame, min_lines: int) -> DataFrame:
     common = materialize(counts.selectExpr("item", "item AS common_item"))
     baskets = lookup(lines, common, "item").groupBy("basket")
     return baskets.agg(F.collect_set("common_item").alias("items")).select("items")
+
+
+def _larger_sets(baskets: DataFrame, mixed: int, needed: int) -> DataFrame:
+    """The frequent sets of two or more items. Only the `mixed` baskets, of that size, are mined."""
+    miner = FPGrowth(
+        # Half a basket less, so that floating point cannot lose a set exactly at the threshold.
+        minSupport=(needed - 0.5) / mixed,
+        numPartitions=len(baskets.inputFiles()),
+    )
+    found = miner.fit(baskets.where("size(items) > 1")).freqItemsets
+    return found.where("size(items) > 1").select(F.sort_array("items"), "freq")

@@ -79,7 +79,7 @@ def rule_version_statistics(spark: SparkSession, folder: str) -> DataFrame:
     seen = [history.where(F.col("sale_date") < time.date()) for time in REFRESH_TIMES[:-1]]
     mining = (partial(rules.mine_rules, itemsets.basket_lines(rows)) for rows in (*seen, history))
     for time, found in zip(REFRESH_TIMES, run_together(spark, *mining), strict=True):
-        store.publish_rules(warehouse, rules.with_rounded_measures(found), time)
+        store.publish_rules(warehouse, found, time)
     return store.store_statistics(warehouse)
 
 

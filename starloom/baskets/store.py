@@ -28,7 +28,6 @@ def refresh_rules(
     lines: DataFrame,
     products: DataFrame | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    retire_when_empty: bool = False,
 ) -> dict[str, object]:
     """Mine all baskets and publish the rules; return basket sizes and counts of sets and rules.
 
@@ -39,13 +38,11 @@ def refresh_rules(
         lambda: frequent_itemsets(lines, thresholds.support),
         basket_sizes(lines).first,
     )
-    rules = with_rounded_measures(rules_of(itemsets, thresholds))
+    rules = rules_of(itemsets, thresholds)
     if products is not None:
         rules = with_names(rules, products)
     published, by_size = run_together(
-        warehouse.spark,
-        lambda: publish_rules(warehouse, rules, retire_when_empty=retire_when_empty),
-        itemsets.count_by_size,
+        warehouse.spark, lambda: publish_rules(warehouse, rules), itemsets.count_by_size
     )
     report = {**sizes.asDict(), "itemsets_by_size": by_size, "rules": published}
     log.info("rule refresh: %s", report)
@@ -58,13 +55,14 @@ def publish_rules(
     run_at: datetime | None = None,
     retire_when_empty: bool = False,
 ) -> int:
-    """Retire the stored rules and add these as the active ones, in one commit; return their count.
+    """Retire the stored rules and add mined ones as active, in one commit; return their count.
 
     An empty set usually means missing data, so by default it leaves the store as it is.
     """
     with warehouse.transaction() as tx:
         stored = tx.read("association_rules")
-        numbered = number_rows(rules, RULE_KEY, "rule_id", next_id(stored, "rule_id"))
+        first_id = next_id(stored, "rule_id")
+        numbered = with_rounded_measures(number_rows(rules, RULE_KEY, "rule_id", first_id))
         count = numbered.count()
         if count or retire_when_empty:
             stamp = F.lit(run_at.isoformat()).cast("timestamp_ntz") if run_at else tx.stamp

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +28,8 @@ from starloom.quality import checks, profiles
 from starloom.session import build_session, scratch_scope
 from starloom.sources.demo import land_demo_store
 from starloom.sources.graph import Graph
-from starloom.sources.landing import Landing
-from starloom.sources.staging import Staging, extract_store
+from starloom.sources.landing import BRIEF_DOCUMENTS, Landing
+from starloom.sources.staging import Staging, extract_stores
 from starloom.star import code_map
 from starloom.star.products import product_names
 from starloom.storage.schemas import TABLES
@@ -139,10 +139,10 @@ def _refresh(call: Call) -> object:
     return refresh.refresh(call.warehouse, call.landing, run_id, call.args.stages)
 
 
-@command("extract", option("store", choices=STORES))
+@command("extract", option("stores", nargs="+", choices=STORES))
 def _extract(call: Call) -> None:
-    """Replace one store's staging tables."""
-    extract_store(call.warehouse, call.landing, call.args.store)
+    """Replace the staging tables of one store or several."""
+    extract_stores(call.warehouse, call.landing, *call.args.stores)
 
 
 @command("rebuild")
@@ -353,11 +353,11 @@ def _preview(call: Call) -> DataFrame:
     return newest.orderBy("rank_no", "source_system")
 
 
-STREAMS: dict[str, Callable[[Call, Callable[[str], DataFrame]], StreamJob]] = {
+STREAMS: dict[str, Callable[[Call, Callable[..., DataFrame]], StreamJob]] = {
     "rates": lambda call, read: dimension_streams.daily_rates(read("rate_responses")),
     "customers": lambda call, read: dimension_streams.customer_dimension(read("store_customers")),
     "documents": lambda call, read: sales_streams.document_facts(
-        read("doc_orders"),
+        read("doc_orders", declared=BRIEF_DOCUMENTS),
         call.landing.customers(),
         call.landing.products(),
         call.landing.table("exchange_rates"),
@@ -385,8 +385,8 @@ STREAMS: dict[str, Callable[[Call, Callable[[str], DataFrame]], StreamJob]] = {
 def _stream(call: Call) -> None:
     """Start or resume a stream; without --every, stop when all landed files are done."""
     args = call.args
-    job = STREAMS[args.name](call, lambda table: call.landing.stream(table, args.files_per_batch))
-    job.start(call.warehouse, args.every).awaitTermination()
+    read = partial(call.landing.stream, files_per_batch=args.files_per_batch)
+    STREAMS[args.name](call, read).start(call.warehouse, args.every).awaitTermination()
 
 
 @command("query", option("name", nargs="?"), option("--output", help="new folder for Parquet"))

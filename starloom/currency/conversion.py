@@ -5,7 +5,17 @@ from pyspark.sql import functions as F
 
 from starloom.currency.rates import with_day_rate, with_rate_in_force
 from starloom.errors import DataError
-from starloom.functions.money import CRC, MONEY, PRICE, USD, converted, converted_if, line_amount
+from starloom.functions.money import (
+    CRC,
+    MONEY,
+    PRICE,
+    USD,
+    cents_at_rate,
+    converted,
+    converted_if,
+    from_cents,
+    line_amount,
+)
 from starloom.functions.text import ColumnOrName, as_column, or_default
 from starloom.session import materialize
 from starloom.storage.warehouse import Warehouse

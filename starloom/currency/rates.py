@@ -123,12 +123,13 @@ def fetch_windows(rates: DataFrame, orders: DataFrame, first: date, last: date)
 
 
 def store_rates(warehouse: Warehouse, rates: DataFrame) -> None:
-    """Add rates entered outside the feed to the staging table, replacing those of the same day."""
+    """Upsert rates entered outside the feed into staging, except where the feed has given one."""
     with warehouse.transaction() as tx:
-        entered = rates.select(*RATE_KEY, "rate", "origin")
-        tx.replace(
-            staging_rates=upsert(tx.read("staging_rates"), entered, RATE_KEY, ["rate", "origin"])
+        stored = tx.read("staging_rates")
+        entered = rates.select(*RATE_KEY, "rate", "origin").join(
+            stored.where("response_id IS NOT NULL"), list(RATE_KEY), "left_anti"
         )
+        tx.replace(staging_rates=upsert(stored, entered, RATE_KEY, ["rate", "origin"]))
 
 
 def load_history(warehouse: Warehouse, responses: DataFrame) -> dict[str, int]:

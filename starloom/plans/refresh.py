@@ -17,7 +17,7 @@ from starloom.operators.frames import union_all
 from starloom.plans.rebuild import rebuild_star
 from starloom.session import run_together, scratch_scope
 from starloom.sources.landing import Landing
-from starloom.sources.staging import extract_store, has_data
+from starloom.sources.staging import extract_stores, has_data
 from starloom.star.products import product_names
 from starloom.storage.warehouse import Warehouse
 from starloom.targets.planning import set_fixed_targets, warehouse_sales
@@ -34,7 +34,7 @@ Stage = Callable[[Warehouse, Landing], str]
 def _extract(store: str, warehouse: Warehouse, landing: Landing) -> str:
     if not has_data(landing, store):
         return SKIPPED
-    extract_store(warehouse, landing, store)
+    extract_stores(warehouse, landing, store)
     return DONE
 
 

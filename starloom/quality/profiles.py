@@ -30,7 +30,7 @@ def delivery_counts(landing: Landing) -> DataFrame:
     """Customers, products and sales per store and for 'ALL', and whether a build may start."""
     graph = Graph.from_landing(landing)
     item_edges = graph.edges.where(F.col("edge_type").isin(*ITEM_TYPES)).distinct()
-    documents = landing.table("doc_orders").selectExpr("order_key", "array_size(items) AS items")
+    documents = landing.brief_documents().selectExpr("order_key", "array_size(items) AS items")
     in_graph, in_documents = (f"'{store}' AS source_system" for store in (GRAPH, DOCUMENTS))
     delivered = union_all(
         [

@@ -42,11 +42,12 @@ def order_headers(landing: Landing) -> DataFrame:
 def sales_lines(landing: Landing, keep_notes: bool = False) -> DataFrame:
     """Staging lines from the separate item collection if it has rows, else from embedded items.
 
-    Notes can run to kilobytes, so they are only carried along if `keep_notes` is set.
+    Notes can run to kilobytes, so they are only read if `keep_notes` is set.
     """
     if landing.has_rows("doc_order_items"):
         return _collection_lines(landing)
-    lines = embedded_items(landing.table("doc_orders")).select(
+    documents = landing.table("doc_orders") if keep_notes else landing.brief_documents()
+    lines = embedded_items(documents).select(
         *_order_fields(),
         F.concat_ws("-", "order_key", "item_no").alias("source_key"),
         item_identifier().alias("product_key"),

@@ -4,12 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions.text import amount_text, date_text
 from starloom.operators.frames import empty_frame
 from starloom.session import configure
 from starloom.storage.files import Folder
 from starloom.storage.schemas import (
+    BRIEF_DOCUMENT_COLUMNS,
     CATALOGUE_COLUMNS,
     DOCUMENT_COLUMNS,
     EDGE_COLUMNS,
@@ -61,6 +63,10 @@ LANDED = {
     ),
 }
 
+# Order documents without their items' notes, which run to kilobytes. Spark does not prune the
+# fields of an exploded array by itself, so jobs that need no notes read with this schema.
+BRIEF_DOCUMENTS = Table(BRIEF_DOCUMENT_COLUMNS)
+
 
 class Landing:
     """Landed tables, each a file or folder named `<table>.parquet` or `<table>.json`.
@@ -73,7 +79,7 @@ class Landing:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self._files = Folder(spark, folder)
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[tuple[str, Table], DataFrame] = {}
         if not self._files.exists():
             raise FileNotFoundError(f"no landing folder at {folder}")
 
@@ -81,23 +87,19 @@ class Landing:
         """Whether a table has been delivered with at least one row."""
         return self._format(name) is not None and not self.table(name).isEmpty()
 
-    def table(self, name: str) -> DataFrame:
-        """A table as delivered. One that has not been delivered at all is empty."""
-        if name not in self._tables:
-            schema, form = LANDED[name].schema, self._format(name)
-            if form:
-                path = f"{self._files.path}/{name}.{form}"
-                rows = self.spark.read.schema(schema).load(path, form, mode="FAILFAST")
-            else:
-                log.warning("%s has no %s; reading it as empty", self._files.path, name)
-                rows = empty_frame(self.spark, schema)
-            self._tables[name] = rows
-        return self._tables[name]
-
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def table(self, name: str, declared: Table | None = None) -> DataFrame:
+        """A table as delivered, or its `declared` fields. One that is not there is empty."""
+        declared = declared or LANDED[name]
+        if (name, declared) not in self._tables:
+            self._tables[name, declared] = self._read(name, declared.schema)
+        return self._tables[name, declared]
+
+    def stream(
+        self, name: str, files_per_batch: int | None = None, declared: Table | None = None
+    ) -> DataFrame:
         """A table as a stream of the files that have landed and those that will."""
-        form = self._format(name) or FORMATS[0]
-        reader = self.spark.readStream.schema(LANDED[name].schema).option("mode", "FAILFAST")
+        form, declared = self._format(name) or FORMATS[0], declared or LANDED[name]
+        reader = self.spark.readStream.schema(declared.schema).option("mode", "FAILFAST")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The braces make the path a pattern, which a stream accepts for a file or a folder.
@@ -125,6 +127,18 @@ class Landing:
         documents = self.table("doc_orders")
         return (documents.select("order_key", *columns) if columns else documents).distinct()
 
+    def brief_documents(self) -> DataFrame:
+        """The order documents as delivered, without their items' notes."""
+        return self.table("doc_orders", BRIEF_DOCUMENTS)
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        form = self._format(name)
+        if not form:
+            log.warning("%s has no %s; reading it as empty", self._files.path, name)
+            return empty_frame(self.spark, schema)
+        path = f"{self._files.path}/{name}.{form}"
+        return self.spark.read.schema(schema).load(path, form, mode="FAILFAST")
+
     def _format(self, name: str) -> str | None:
         return next((form for form in FORMATS if self._files.exists(f"{name}.{form}")), None)
 

@@ -1,14 +1,11 @@
 """Queries on single stores. An extract stages its store in scratch space and reads it back."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.vocabulary import DOCUMENTS, GRAPH, REST, SQL_STORES
-from starloom.session import run_together
 from starloom.sources.documents import populated_orders
 from starloom.sources.landing import Landing
-from starloom.sources.staging import extract_store
+from starloom.sources.staging import extract_stores
 from starloom.storage.warehouse import Warehouse
 
 LINE_COLUMNS = (
@@ -48,10 +45,10 @@ def extract_graph_source(spark: SparkSession, folder: str) -> DataFrame:
 def document_orders_populated(spark: SparkSession, folder: str) -> DataFrame:
     """The order documents with their customer and their items' products filled in."""
     landing = Landing(spark, folder)
-    return populated_orders(landing.table("doc_orders"), landing.customers(), landing.products())
+    return populated_orders(landing.brief_documents(), landing.customers(), landing.products())
 
 
 def _staged(spark: SparkSession, folder: str, *stores: str) -> DataFrame:
-    warehouse, landing = Warehouse.scratch(spark), Landing(spark, folder)
-    run_together(spark, *(partial(extract_store, warehouse, landing, store) for store in stores))
+    warehouse = Warehouse.scratch(spark)
+    extract_stores(warehouse, Landing(spark, folder), *stores)
     return warehouse.read("staging_sales")

@@ -1,18 +1,18 @@
 """What the five stores have delivered, in the one shape that the star is built from."""
 
 import logging
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.vocabulary import DOCUMENTS, GRAPH, RELATIONAL_STORES, REST, STORES
 from starloom.operators.frames import union_all
-from starloom.session import materialize
+from starloom.session import materialize, run_together
 from starloom.sources import documents, graph, relational
 from starloom.sources.graph import Graph
 from starloom.sources.landing import Landing
-from starloom.storage.warehouse import Warehouse
+from starloom.storage.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -104,19 +104,19 @@ class LandedStaging(Staging):
         return staging
 
 
-def extract_store(warehouse: Warehouse, landing: Landing, store: str) -> None:
-    """Replace one store's part of the staging tables with what it has delivered.
+def extract_stores(warehouse: Warehouse, landing: Landing, *stores: str) -> None:
+    """Replace the stores' parts of the staging tables with what they have delivered.
 
-    The other stores' parts are not touched, so extracts can run side by side.
+    Other stores' parts are not touched, so extracts can run side by side. Relational stores that
+    are extracted together share one pass over the details, orders and catalogues.
     """
-    if store not in STORES:
-        raise ValueError(f"unknown store {store!r}; choose from {', '.join(STORES)}")
+    if unknown := set(stores) - set(STORES):
+        raise ValueError(f"unknown stores {sorted(unknown)}; choose from {', '.join(STORES)}")
+    details = None
+    if with_details := [store for store in stores if store in RELATIONAL_STORES]:
+        details = materialize(relational.flatten_details(landing, with_details, keep_text=True))
     with warehouse.transaction() as tx:
-        tables = _staging_tables(landing, store)
-        tx.replace(
-            store, **{name: rows.withColumn("staged_at", tx.stamp) for name, rows in tables.items()}
-        )
-    log.info("staged %s into %s", store, ", ".join(tables))
+        run_together(tx.spark, *(partial(_stage, tx, landing, store, details) for store in stores))
 
 
 def has_data(landing: Landing, store: str) -> bool:
@@ -129,7 +129,16 @@ def has_data(landing: Landing, store: str) -> bool:
     return not all(_rows_of(landing.table(name), store).isEmpty() for name in shared)
 
 
-def _staging_tables(landing: Landing, store: str) -> dict[str, DataFrame]:
+def _stage(tx: Transaction, landing: Landing, store: str, details: DataFrame | None) -> None:
+    tables = _staging_tables(landing, store, details)
+    stamped = {name: rows.withColumn("staged_at", tx.stamp) for name, rows in tables.items()}
+    tx.replace(store, **stamped)
+    log.info("staged %s into %s", store, ", ".join(tables))
+
+
+def _staging_tables(
+    landing: Landing, store: str, details: DataFrame | None
+) -> dict[str, DataFrame]:
     if store == GRAPH:
         landed = Graph.from_landing(landing)
         return {
@@ -145,7 +154,7 @@ def _staging_tables(landing: Landing, store: str) -> dict[str, DataFrame]:
         tables["staging_orders"] = documents.order_headers(landing)
         tables["staging_sales"] = documents.sales_lines(landing, keep_notes=True)
         return tables
-    details = materialize(relational.flatten_details(landing, [store], keep_text=True))
+    details = _rows_of(details, store)
     tables["staging_sales"] = relational.sales_lines(details)
     tables["staging_quarantine"] = relational.quarantined_details(details)
     if store == REST:

@@ -10,7 +10,6 @@ from starloom.functions.money import CRC, converted_if, line_amount, total
 from starloom.functions.text import or_default, upper_key
 from starloom.functions.vocabulary import MSSQL, MYSQL, REST, SQL_STORES, channel_name
 from starloom.operators.frames import union_all
-from starloom.operators.joins import lookup
 from starloom.operators.merge import INSERTED, UPDATED
 from starloom.session import materialize
 from starloom.sources.landing import Landing, typed_orders
@@ -201,9 +200,8 @@ def order_total_band_match(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_product_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Each document item with the product that its id or code names."""
     landing = Landing(spark, folder)
-    documents = landing.table("doc_orders")
-    resolved = materialize(identity.resolve_items(documents, landing.products()))
-    identity.reject_unresolved(Warehouse.scratch(spark), documents, resolved)
+    resolved = materialize(identity.resolve_items(landing.brief_documents(), landing.products()))
+    identity.reject_unresolved(Warehouse.scratch(spark), landing.table("doc_orders"), resolved)
     return resolved
 
 

@@ -159,7 +159,8 @@ FROM {_MAPPING}
 DIM_PRODUCT_PRIORITY_MERGE = f"""
 WITH candidates AS (
     SELECT p.*, coalesce(m.sku, source_key) AS code
-    FROM store_products p LEFT JOIN {_MAPPING} m ON source_system = 'MySQL' AND m.codigo_alt = source_key
+    FROM store_products p
+    LEFT JOIN {_MAPPING} m ON source_system = 'MySQL' AND m.codigo_alt = source_key
     WHERE source_system IN ('MSSQL_SRC', 'MySQL')
 ), winners AS (
     SELECT *, bool_or(source_system = 'MySQL') OVER (PARTITION BY code) AS stored_first

@@ -45,13 +45,15 @@ NODE_COLUMNS = "node_key string NOT NULL, node_label string NOT NULL, props_json
 EDGE_COLUMNS = """
     edge_type string NOT NULL, from_label string, from_key string, to_label string, to_key string,
     props_json string"""
-DOCUMENT_COLUMNS = """
+_DOCUMENT = """
     order_key string NOT NULL, client_id string, fecha timestamp_ntz, canal string, moneda string,
     total decimal(18,2),
     items array<struct<
         producto_id: string, equivalencias: struct<sku: string, alt: string>, sku: string,
-        descripcion: string, cantidad: int, precio_unit: decimal(18,2)>>,
+        {note} cantidad: int, precio_unit: decimal(18,2)>>,
     metadatos struct<cupon: string>, loaded_at timestamp_ntz"""
+DOCUMENT_COLUMNS = _DOCUMENT.format(note="descripcion: string,")
+BRIEF_DOCUMENT_COLUMNS = _DOCUMENT.format(note="")
 CATALOGUE_COLUMNS = """
     product_id bigint NOT NULL, source_system string NOT NULL, source_key string NOT NULL,
     sku string, codigo_alt string, codigo_mongo string, name string, category string,

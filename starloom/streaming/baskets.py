@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starloom.baskets import recommend
 from starloom.baskets.itemsets import basket_lines
-from starloom.baskets.rules import DEFAULT_THRESHOLDS, RULE_KEY, Thresholds
-from starloom.baskets.store import refresh_rules
+from starloom.baskets.rules import DEFAULT_THRESHOLDS, RULE_KEY, Thresholds, mine_rules
+from starloom.baskets.store import publish_rules
 from starloom.session import materialize
 from starloom.sources import requests
 from starloom.storage.warehouse import Transaction
@@ -24,7 +24,8 @@ def rule_refresh(sales: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
         new = materialize(unseen(tx, "basket_lines", batch.distinct(), ("basket", "item")))
         if not new.isEmpty():
             tx.append(basket_lines=new)
-            refresh_rules(tx, tx.read("basket_lines"), None, thresholds, retire_when_empty=True)
+            rules = mine_rules(tx.read("basket_lines"), thresholds)
+            publish_rules(tx, rules, retire_when_empty=True)
 
     return StreamJob("rule_refresh", basket_lines(sales), apply_batch)
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.baskets.itemsets import basket_lines
-from starloom.baskets.rules import MEASURES, RULE_KEY
-from starloom.baskets.store import active_rules, refresh_rules
+from starloom.baskets.rules import MEASURES, RULE_KEY, mine_rules
+from starloom.baskets.store import active_rules, publish_rules
 from starloom.currency.queries import feed_outcomes
 from starloom.currency.rates import store_rates
-from starloom.sources.landing import Landing
+from starloom.sources.landing import BRIEF_DOCUMENTS, Landing
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming import baskets, dimensions, sales
 from starloom.streaming.changelog import current_rows
@@ -32,7 +32,7 @@ def stream_document_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The dollar facts of the order documents, each item once."""
     landing, warehouse = _open(spark, folder)
     sales.document_facts(
-        landing.stream("doc_orders"),
+        landing.stream("doc_orders", declared=BRIEF_DOCUMENTS),
         landing.customers(),
         landing.products(),
         landing.table("exchange_rates"),
@@ -66,7 +66,7 @@ def stream_order_requests(spark: SparkSession, folder: str) -> DataFrame:
 def stream_cart_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """One answer to every cart request, from the rules that were stored before the stream began."""
     landing, warehouse = _open(spark, folder)
-    refresh_rules(warehouse, basket_lines(landing.table("fact_history")))
+    publish_rules(warehouse, mine_rules(basket_lines(landing.table("fact_history"))))
     job = baskets.cart_answers(landing.stream("api_requests"), active_rules(warehouse))
     job.catch_up(warehouse)
     return warehouse.read("cart_answers")

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from starloom import Landing, Warehouse, build_session
 from tests.odd_landing import odd_tables
-from tests.support import deliver
+from tests.support import deliver, standing_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +28,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def scratch_can_stand() -> Iterator[None]:
+    """Make `Warehouse.scratch` heed `support.one_warehouse`."""
+    new = Warehouse.scratch
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "scratch", lambda spark: standing_warehouse.get() or new(spark))
+        yield
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change Spark settings for one test."""

@@ -1,18 +1,54 @@
 """Helpers for building small inputs and comparing results."""
 
+import importlib
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starloom import Warehouse
+from starloom.catalog import all_queries
 from starloom.sources.landing import LANDED
 
+QUERIES = all_queries()
+
+# If set, the warehouse that queries get in place of a new one.
+standing_warehouse: ContextVar[Warehouse | None] = ContextVar("standing_warehouse", default=None)
+
+
+@contextmanager
+def one_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """Let all queries in the block work on the same warehouse, as the runs of a real job do."""
+    warehouse = Warehouse.scratch(spark)
+    token = standing_warehouse.set(warehouse)
+    try:
+        yield warehouse
+    finally:
+        standing_warehouse.reset(token)
+
+
+def run_ahead(
+    request: pytest.FixtureRequest, check: Callable[..., None]
+) -> Iterator[dict[str, Future]]:
+    """Start `check` for the parameters of every selected test that uses the requesting fixture.
+
+    A few run at a time, as one small job alone leaves most cores idle. The futures are by test id.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {test.nodeid: pool.submit(check, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame from tuples, without starting Python workers."""
@@ -45,15 +81,28 @@ def run_sql(folder: Path | str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def expected_rows(folder: Path | str, query: str) -> pa.Table:
+    """What the SQL beside a query returns for a landing folder."""
+    module = importlib.import_module(QUERIES[query].__module__.replace(".queries", ".sql"))
+    return run_sql(folder, getattr(module, query.upper()))
+
+
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Compare columns in order and rows as bags; doubles may differ in their last digits."""
     assert actual.columns == expected.column_names
-    ours, theirs = tuples(actual), _sorted(expected.to_pylist())
+    found = actual.toArrow()
+    if _written_rows(found) == _written_rows(expected):
+        return
+    ours, theirs = _sorted(found.to_pylist()), _sorted(expected.to_pylist())
     for our_row, their_row in zip(ours, theirs):
         assert all(map(_same, our_row, their_row)), f"{our_row} is not {their_row}"
     assert len(ours) == len(theirs), f"{len(ours)} rows, not {len(theirs)}"
 
 
+def _written_rows(table: pa.Table) -> list[str]:
+    return sorted(map(repr, zip(*table.to_pydict().values())))
+
+
 def _same(ours: object, theirs: object) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-12)

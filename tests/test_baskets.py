@@ -126,7 +126,8 @@ def test_the_completion_model_beats_the_best_sellers_on_held_out_baskets(spark,
     held = Counter(item for items in training for item in set(items))
     best_sellers = sorted(held, key=lambda item: (-held[item], item))
     folder = land_baskets(tmp_path, training + testing, len(training))
-    results = {row.order_id: row for row in queries.basket_completion_model(spark, folder).collect()}
+    predicted = queries.basket_completion_model(spark, folder).collect()
+    results = {row.order_id: row for row in predicted}
     asked = {n: items for n, items in enumerate(testing, len(training)) if len(set(items)) > 1}
     assert results.keys() == asked.keys()
     baseline, answers = 0, {}

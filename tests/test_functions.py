@@ -94,7 +94,8 @@ def test_division_rounds_the_exact_quotient_at_every_magnitude(spark, scale):
     # Just under half a cent, which rounds up if it is first rounded to six places.
     pairs.append((Decimal("1.00"), Decimal("200.000001")))
     rows = frame(spark, "amount decimal(38,2), rate decimal(18,6)", pairs)
-    for amount, rate, result in rows.select("*", money.converted("amount", "rate", scale)).collect():
+    quotient = money.converted("amount", "rate", scale)
+    for amount, rate, result in rows.select("*", quotient).collect():
         assert result == rounded(Fraction(amount) / Fraction(rate), scale)
 
 

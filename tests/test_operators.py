@@ -43,7 +43,8 @@ def test_a_hot_key_is_numbered_over_several_ranges(spark):
 
 def test_first_and_last_rows_treat_null_as_lowest(spark):
     rows = frame(spark, "key int, place int", [(1, 2), (1, None), (1, 5), (None, 3)])
-    assert tuples(ranking.first_per_key(rows, "key", ["place"], "n")) == [(None, 3, 1), (1, None, 3)]
+    firsts = ranking.first_per_key(rows, "key", ["place"], count_as="competed")
+    assert tuples(firsts) == [(None, 3, 1), (1, None, 3)]
     assert tuples(ranking.last_per_key(rows, "key", ["place"])) == [(None, 3), (1, 5)]
 
 

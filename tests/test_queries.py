@@ -1,15 +1,8 @@
 """Every query that SQL can state must return what its SQL returns, on sample and on odd rows."""
 
-import importlib
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
-from starloom.catalog import all_queries
-from tests.support import assert_same_rows, run_sql
-
-QUERIES = all_queries()
+from tests.support import QUERIES, assert_same_rows, expected_rows, one_warehouse, run_ahead
 
 # Estimates, random variation and a trained model; their own tests bound them.
 WITHOUT_SQL = {
@@ -19,40 +12,47 @@ WITHOUT_SQL = {
     "basket_completion_model",
     "scenario_targets",
 }
-
-
-def sql_of(name: str) -> str:
-    module = importlib.import_module(QUERIES[name].__module__.replace(".queries", ".sql"))
-    return getattr(module, name.upper())
+WITH_SQL = sorted(set(QUERIES) - WITHOUT_SQL)
+
+# Jobs that must leave the same tables when they are run again on the warehouse that they wrote.
+REPEATABLE = {
+    "dim_customer_priority_merge",
+    "dim_product_priority_merge",
+    "extract_document_source",
+    "extract_graph_source",
+    "extract_relational_sources",
+    "extract_rest_source",
+    "legacy_star_migration",
+    "order_key_tracking",
+    "rate_history_load",
+    "warehouse_full_rebuild",
+}
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_folder, sample_folder) -> Iterator[dict[tuple, Future]]:
-    """Start the selected comparisons a few at a time, as one alone leaves most cores idle."""
-    folders = {"odd": odd_folder, "sample": sample_folder}
-
+def comparisons(request, spark, odd_folder, sample_folder):
     def compare(data: str, name: str) -> None:
-        assert_same_rows(QUERIES[name](spark, folders[data]), run_sql(folders[data], sql_of(name)))
+        folder = {"odd": odd_folder, "sample": sample_folder}[data]
+        query, expected = QUERIES[name], expected_rows(folder, name)
+        if data == "odd" and name in REPEATABLE:
+            with one_warehouse(spark):
+                assert_same_rows(query(spark, folder), expected)
+                assert_same_rows(query(spark, folder), expected)
+        else:
+            assert_same_rows(query(spark, folder), expected)
 
-    selected = [
-        (item.callspec.params["data"], item.callspec.params["name"])
-        for item in request.session.items
-        if item.originalname == test_query_returns_what_its_sql_states.__name__
-    ]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, compare)
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - WITHOUT_SQL))
+@pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("data", ["odd", "sample"])
-def test_query_returns_what_its_sql_states(comparisons, data, name):
-    comparisons[data, name].result()
+def test_query_returns_what_its_sql_states(request, comparisons, data, name):
+    comparisons[request.node.nodeid].result()
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - WITHOUT_SQL))
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_odd_rows_give_the_query_something_to_return(odd_folder, name):
-    assert run_sql(odd_folder, sql_of(name)).num_rows > 0
+    assert expected_rows(odd_folder, name).num_rows > 0
 
 
 def test_every_query_says_what_it_returns():
