@@ -17,7 +17,7 @@ from starloom.baskets.rules import DEFAULT_THRESHOLDS, MEASURES, RULE_KEY, Thres
 from starloom.baskets.store import active_rules, refresh_rules, store_statistics
 from starloom.catalog import all_queries
 from starloom.currency import conversion, rates
-from starloom.errors import JobError
+from starloom.errors import JobError, NotReadyError
 from starloom.functions.money import CRC, PRICE
 from starloom.functions.text import id_list
 from starloom.functions.vocabulary import STORES
@@ -29,7 +29,7 @@ from starloom.session import build_session, scratch_scope
 from starloom.sources.demo import land_demo_store
 from starloom.sources.graph import Graph
 from starloom.sources.landing import BRIEF_DOCUMENTS, Landing
-from starloom.sources.staging import Staging, extract_stores
+from starloom.sources.staging import Staging, extract_stores, has_data
 from starloom.star import code_map
 from starloom.star.products import product_names
 from starloom.storage.schemas import TABLES
@@ -142,6 +142,9 @@ def _refresh(call: Call) -> object:
 @command("extract", option("stores", nargs="+", choices=STORES))
 def _extract(call: Call) -> None:
     """Replace the staging tables of one store or several."""
+    for store in call.args.stores:
+        if not has_data(call.landing, store):
+            raise NotReadyError(f"{store} has delivered nothing; its staging stays as it is")
     extract_stores(call.warehouse, call.landing, *call.args.stores)
 
 

@@ -90,7 +90,7 @@ def link_equivalent_products(spark: SparkSession, folder: str) -> DataFrame:
 def graph_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The requested order items as the merged graph holds them, with their order's header."""
     _, after, requested = _applied(spark, folder, "order")
-    items = present_in(upserts.item_edges(after), requested, ITEM_KEY).distinct()
+    items = present_in(upserts.item_edges(after, requested), requested, ITEM_KEY).distinct()
     headers = after.labelled(
         ORDER, "order_key", customer_key="cliente_id", channel="canal", currency="moneda"
     )

@@ -6,7 +6,7 @@ with very many requests costs no more than any other, and replaying requests cha
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions.properties import patch_properties, to_properties, with_props
 from starloom.functions.text import non_empty, or_default
 from starloom.operators.frames import union_all
-from starloom.operators.joins import absent_from, lookup
+from starloom.operators.joins import absent_from, lookup, present_in
 from starloom.operators.ranking import last_per_key
 from starloom.session import materialize, run_together
 from starloom.sources import requests as reader
@@ -63,17 +63,15 @@ def customer_change(graph: Graph, requests: DataFrame) -> GraphChange:
     """Upsert customers. A property that a request leaves out keeps its value."""
     accepted, rejected = _keyed_requests(requests, "customer", CUSTOMER_PROPERTIES)
     latest = _last_values(accepted, "node_key", CUSTOMER_PROPERTIES, REQUEST_ORDER)
-    nodes = _merge_nodes(graph.nodes, _node_changes(latest, CUSTOMER, CUSTOMER_PROPERTIES))
+    nodes = _merge_nodes(graph.nodes, {CUSTOMER: latest})
     return GraphChange(accepted, rejected, nodes)
 
 
 def product_change(graph: Graph, requests: DataFrame) -> GraphChange:
     """Upsert products from their last request, even with nulls; every request adds its category."""
     accepted, rejected = _keyed_requests(requests, "product", PRODUCT_PROPERTIES)
-    latest = last_per_key(accepted, "node_key", REQUEST_ORDER)
-    nodes = _merge_nodes(
-        graph.nodes, _node_changes(latest, PRODUCT, PRODUCT_PROPERTIES), erase=PRODUCT_PROPERTIES
-    )
+    latest = last_per_key(accepted, "node_key", REQUEST_ORDER).drop(*REQUEST_ORDER)
+    nodes = _merge_nodes(graph.nodes, {PRODUCT: latest}, erase=PRODUCT_PROPERTIES)
     memberships = accepted.select("node_key", or_default("categoria", NO_CATEGORY_KEY))
     memberships = memberships.toDF("from_key", "to_key").distinct()
     categories = memberships.selectExpr("to_key AS node_key").distinct()
@@ -126,18 +124,12 @@ def order_change(graph: Graph, requests: DataFrame) -> GraphChange:
         "total",
         "customer_key AS cliente_id",
     )
-    changes = union_all(
-        [
-            _node_changes(customers, CUSTOMER, CUSTOMER_PROPERTIES),
-            _node_changes(products, PRODUCT, described),
-            _node_changes(orders, ORDER, orders.columns[1:]),
-        ]
-    )
+    nodes = _merge_nodes(graph.nodes, {CUSTOMER: customers, PRODUCT: products, ORDER: orders})
 
     placed = headers.selectExpr("customer_key AS from_key", "order_key AS to_key").distinct()
     priced = items.select(*ITEM_KEY, "currency", *REQUEST_ORDER)
     wanted = last_per_key(priced, ITEM_KEY, REQUEST_ORDER)
-    new_items = absent_from(wanted, item_edges(graph), ITEM_KEY).select(
+    new_items = absent_from(wanted, item_edges(graph, items), ITEM_KEY).select(
         F.col("order_key").alias("from_key"),
         F.col("product_key").alias("to_key"),
         to_properties(cantidad="quantity", precio_unit="unit_price", moneda="currency").alias(
@@ -147,7 +139,7 @@ def order_change(graph: Graph, requests: DataFrame) -> GraphChange:
     edges = _new_edges(graph, placed, PLACED, CUSTOMER, ORDER).unionByName(
         as_edges(new_items, CONTAINS, ORDER, PRODUCT)
     )
-    return GraphChange(items, reader.rejected(parsed), _merge_nodes(graph.nodes, changes), edges)
+    return GraphChange(items, reader.rejected(parsed), nodes, edges)
 
 
 ENDPOINTS = {
@@ -158,11 +150,15 @@ ENDPOINTS = {
 }
 
 
-def item_edges(graph: Graph) -> DataFrame:
-    """The item edges as what identifies them: order, product, quantity and price."""
+def item_edges(graph: Graph, items: DataFrame) -> DataFrame:
+    """The edges from these items' orders to their products, each with its quantity and price.
+
+    Requests touch a small part of the graph, so edges are picked by their ends before being parsed.
+    """
     props = F.col("props")
-    identity = "from_key", "to_key", item_quantity(props), item_price(props)
-    return with_props(graph.typed(*ITEM_TYPES)).select(*identity).toDF(*ITEM_KEY)
+    ends = items.selectExpr("order_key AS from_key", "product_key AS to_key")
+    edges = with_props(present_in(graph.typed(*ITEM_TYPES), ends, ends.columns))
+    return edges.select(*ends.columns, item_quantity(props), item_price(props)).toDF(*ITEM_KEY)
 
 
 def stored_graph(warehouse: Warehouse) -> Graph:
@@ -225,18 +221,26 @@ def _last_values(
     return rows.groupBy(F.col(key).alias("node_key")).agg(*map(last, properties))
 
 
-def _node_changes(rows: DataFrame, label: str, properties: Sequence[str]) -> DataFrame:
-    changes = to_properties(id="node_key", **{name: name for name in properties})
+def _node_changes(label: str, rows: DataFrame) -> DataFrame:
+    properties = {name: name for name in rows.columns if name != "node_key"}
+    changes = to_properties(id="node_key", **properties)
     return rows.select("node_key", F.lit(label).alias("node_label"), changes.alias("changes"))
 
 
-def _merge_nodes(nodes: DataFrame, changes: DataFrame, erase: Sequence[str] = ()) -> DataFrame:
-    """Patch or create the changed nodes; all others keep their text to the letter."""
+def _merge_nodes(
+    nodes: DataFrame, by_label: Mapping[str, DataFrame], erase: Sequence[str] = ()
+) -> DataFrame:
+    """Patch or create nodes from rows of a `node_key` and property columns, given per label.
+
+    All other nodes keep their text to the letter, and those of other labels are not even shuffled.
+    """
+    changes = union_all(_node_changes(label, rows) for label, rows in by_label.items())
     stored, change = F.col("props_json"), F.col("changes")
     patched = F.when(change.isNull(), stored).otherwise(patch_properties(stored, change, erase))
-    return nodes.join(changes, ["node_key", "node_label"], "full").select(
-        "node_key", "node_label", patched.alias("props_json")
-    )
+    may_change = F.col("node_label").isin(*by_label)
+    merged = nodes.where(may_change).join(changes, ["node_key", "node_label"], "full")
+    merged = merged.withColumn("props_json", patched).drop("changes")
+    return merged.unionByName(nodes.where(~may_change))
 
 
 def _new_edges(

@@ -52,9 +52,10 @@ def upsert_members(
     stored: DataFrame, incoming: DataFrame, keys: Keys, id_column: str, overwrite: Sequence[str]
 ) -> DataFrame:
     """`upsert` for a dimension: known members keep their id and new ones get the next ids."""
-    keys = key_list(keys)
-    new_ids = new_members(stored, incoming.select(*keys), keys, id_column)
-    return upsert(stored, incoming.join(new_ids, keys, "left"), keys, overwrite)
+    merged = upsert(stored, incoming, keys, overwrite)
+    new_first = [F.col(id_column).isNotNull(), *key_list(keys)]
+    numbered = number_rows(merged, new_first, "_next_id", next_id(stored, id_column))
+    return numbered.withColumn(id_column, F.coalesce(id_column, "_next_id")).drop("_next_id")
 
 
 def new_members(

@@ -15,7 +15,6 @@ from starloom.operators.constraints import (
     not_null,
     violations,
 )
-from starloom.session import materialize
 from starloom.sources.landing import Landing
 from starloom.storage.warehouse import Warehouse
 
@@ -108,7 +107,7 @@ def with_violations(documents: DataFrame) -> DataFrame:
 
 def validate_documents(warehouse: Warehouse, documents: DataFrame) -> None:
     """Write the valid and the invalid order documents to separate tables."""
-    checked = materialize(with_violations(documents))
+    checked = with_violations(documents)
     with warehouse.transaction() as tx:
         tx.replace(
             valid_documents=checked.where("size(violations) = 0"),

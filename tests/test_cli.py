@@ -23,6 +23,7 @@ def run(spark, tmp_path, capsys):
 
 def test_from_a_demo_store_to_recommendations(run):
     assert run("seed --customers 30 --products 60 --orders 400") == ""
+    assert run("extract NEO4J") is None
     assert run("rebuild") is None
     stages = json.loads(run("refresh"))
     assert (stages["star"]["outcome"], stages["extract-graph"]["outcome"]) == ("done", "skipped")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starloom import Landing
 from starloom.errors import DataError
 from starloom.targets import planning, queries
-from tests.support import deliver, tuples
+from starloom.targets.sql import SCENARIO_TARGET_BOUNDS
+from tests.support import assert_same_rows, deliver, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +65,11 @@ def test_scenario_targets_follow_the_formula(spark, sales, folder):
     assert all(count == pytest.approx(len(targets) / 4, rel=0.1) for count in quarters.values())
 
 
+def test_scenario_bounds_are_what_their_sql_states(spark, odd_folder):
+    bounds = queries.scenario_targets(spark, odd_folder).drop("noise", "target_usd")
+    assert_same_rows(bounds, run_sql(odd_folder, SCENARIO_TARGET_BOUNDS))
+
+
 def test_noise_depends_on_seed_and_key_alone(landing):
     history = landing.table("fact_history")
     doubled = history.withColumn("line_total_usd", F.col("line_total_usd") * 2).repartition(3)
