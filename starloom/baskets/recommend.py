@@ -9,6 +9,7 @@ from starloom.baskets.rules import RULE_KEY, SIDES
 from starloom.errors import DataError
 from starloom.operators.joins import lookup, present_in
 from starloom.operators.ranking import top_per_key, top_rows
+from starloom.session import materialize
 
 DEFAULT_LENGTH = 10
 DEFAULT_TOP_RULES = 20
@@ -92,7 +93,7 @@ def _ranked(
     carts: DataFrame, rules: DataFrame, whole_antecedent: bool, order: Sequence[Column]
 ) -> DataFrame:
     lines = carts.select("request_id", "top_n", F.explode("cart").alias("item"))
-    requests = rule_shapes(lines, ["request_id", "top_n"], rules)
+    requests = materialize(rule_shapes(lines, ["request_id", "top_n"], rules))
     shapes = requests.groupBy("shape").agg(F.max("top_n").alias("longest_list"))
     scored = rules.withColumn("score", F.col("lift") * F.col("confidence"))
     fitting = triggered(shapes, scored, whole_antecedent)
