@@ -1,5 +1,7 @@
 """Session settings, shared scratch space and running Spark jobs side by side."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -49,7 +51,7 @@ def build_session(
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime defaults, leaving alone whatever the session's owner has set."""
     defaults = dict(RUNTIME_DEFAULTS)
-    if _is_local(spark):
+    if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
@@ -58,13 +60,18 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder under `spark.checkpoint.dir`, which every executor can reach."""
+    """Name a new folder under `spark.checkpoint.dir`, which every executor can reach.
+
+    A local session without that setting gets a temporary folder that is removed when Python ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
-        if not _is_local(spark):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+        own = tempfile.mkdtemp(prefix="starloom-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
@@ -102,6 +109,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, then free the intermediate results it wrote on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, build())
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once so that none leaves the cluster idle; return their results.
 
@@ -115,6 +129,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
