@@ -60,3 +60,9 @@ def gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
             yield whole
     if count:
         yield np.concatenate(waiting)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for many integers this is much quicker than `np.unique`."""
+    values = np.sort(values)
+    return values[run_offsets(values)[:-1]]

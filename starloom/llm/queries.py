@@ -11,17 +11,30 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.class_lm import score_texts, train_class_model
 from starloom.llm.decontamination import find_contamination
+from starloom.llm.embedding_dedup import embedding_groups
 from starloom.llm.jaccard_join import jaccard_groups
+from starloom.llm.quality import score_quality
 from starloom.llm.sentence_pieces import decode_pieces, encode_pieces
 from starloom.llm.substring_dedup import remove_repeats
 from starloom.llm.tasks import prepare
 from starloom.llm.token_counts import count_tokens
+from starloom.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_url_rules, url_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 
+# The sites and sections whose verdict is fixed by hand.
+SITE_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -33,6 +46,17 @@ def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
     return str(Path(tokenizers or os.environ["TOKENIZER_DIR"]) / name)
 
 
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its group and links among those of its label at a cosine of 0.93."""
+    return embedding_groups(read_table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its quality and toxicity, with its source as host and its language as path."""
+    docs, labels = (read_table(spark, folder, table) for table in ("documents", "labels"))
+    return score_quality(docs, labels, host="source", path="lang")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words inside ten-word windows of benchmark items, and those items."""
     docs, benchmark = (read_table(spark, folder, table) for table in ("documents", "benchmark"))
@@ -81,3 +105,30 @@ def piece_encodings(spark: SparkSession, folder: str, tokenizers: str | None = N
         F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
         F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log probability under a class model trained on four fifths of them."""
+    held_out = F.expr("crc32(CAST(doc_id AS string)) % 5 <=> 1").alias("held_out")
+    docs = read_table(spark, folder, "documents").select("doc_id", held_out, "text")
+    model = train_class_model(docs.where("NOT held_out"))
+    return score_texts(docs, model).select(
+        *("doc_id", "held_out", "n_tokens", "n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score", "perplexity"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, whether `SITE_RULES`, or else the rules mined from labelled pages, allow its URL.
+
+    A page has the label of the document whose id ends its path; junk and toxic ones are to block.
+    """
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    shown = F.regexp_extract(url_path(F.col("url")), r"/([0-9]+)(?:/|\.html)?$", 1)
+    examples = (
+        pages.withColumn("doc_id", shown.try_cast("long"))
+        .join(read_table(spark, folder, "labels").select("doc_id", "quality", "toxic"), "doc_id")
+        .selectExpr("url", "quality = 0 OR toxic = 1 AS blocked")
+    )
+    return filter_urls(pages, mine_url_rules(examples), SITE_RULES).drop("url")
