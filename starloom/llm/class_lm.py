@@ -7,9 +7,9 @@ token. Both factors are smoothed by adding a half to every count.
 
 Every word is counted exactly, and the vocabulary stays a distributed table. Classes come from
 exchange clustering in two steps. First the commonest words are exchanged together with pools of all
-other words by spelling, which is a matrix of fixed size. Then each further frequent word is moved on
-the cluster, by its own neighbours; rare words stay with their pool. Frequent words are broadcast,
-and at most `frequent_words` can be frequent. The counts of all others are joined in.
+other words by spelling, which is a matrix of fixed size. Then each further frequent word is moved
+on the cluster, by its own neighbours; rare words stay with their pool. Frequent words are
+broadcast, and at most `frequent_words` can be frequent. The counts of all others are joined in.
 """
 
 from collections.abc import Callable, Iterator
@@ -55,11 +55,12 @@ class _Lexicon:
 
     def entries(self, tokens: Texts) -> np.ndarray:
         """Each token's place among the words, or else that of its pool."""
-        entries = pc.index_in(tokens.to_arrow(), self.words).fill_null(-1).to_numpy().astype(np.int64)
+        listed = pc.index_in(tokens.to_arrow(), self.words)
+        entries = listed.fill_null(-1).to_numpy().astype(np.int64)
         rare = np.flatnonzero(entries < 0)
         start, end = tokens.offsets[rare], tokens.offsets[rare + 1]
-        letters = (tokens.data[at].astype(np.int64) for at in (start, np.maximum(end - 2, start), end - 1))
-        spelling = sum(letter << 8 * place for place, letter in enumerate(letters))
+        first_and_last_two = np.column_stack([start, np.maximum(end - 2, start), end - 1])
+        spelling = tokens.data[first_and_last_two] @ np.array([1, 2**8, 2**16])
         entries[rare] = len(self.words) + mix(spelling) % self.pools
         return entries
 
@@ -79,10 +80,10 @@ class ClassModel:
 def train_class_model(
     docs: DataFrame, classes: int = 64, core_words: int = 1024, frequent_words: int = 2**21
 ) -> ClassModel:
-    """Learn from every whole `text`; a null is empty, and repeated rows count as often as they occur.
+    """Learn from every whole `text`; a null is empty, and a repeated row counts each time.
 
-    The end token has one of the `classes` to itself. The first exchange takes `core_words` words and
-    half as many pools. A word is frequent if it makes up one token in `frequent_words` or more.
+    The end token has one of the `classes` to itself. The first exchange takes `core_words` words
+    and half as many pools. A word is frequent if it makes up one token in `frequent_words` or more.
     """
     if not 2 <= classes <= 1024 or not 2 <= core_words <= 8192:
         raise ValueError("use from 2 to 1,024 classes and from 2 to 8,192 core words")
@@ -106,7 +107,8 @@ def train_class_model(
         vocabulary, partial(_classify, shared), ["word"], "word_class int"
     )
     tokens, distinct = np.zeros((2, classes), np.int64)
-    for number, *sizes in vocabulary.groupBy("word_class").agg(F.sum("count"), F.count("*")).collect():
+    by_class = vocabulary.groupBy("word_class").agg(F.sum("count"), F.count("*"))
+    for number, *sizes in by_class.collect():
         tokens[number], distinct[number] = sizes
     return ClassModel(
         vocabulary=vocabulary,
@@ -121,12 +123,15 @@ def train_class_model(
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Replace each row's whole `text` by its scores. A null text is the end token alone.
 
-    The new columns are `n_tokens`; `n_known`, those seen in training; `score`, the log10 probability
-    of the text; its `perplexity` per token; and `base_score`, the same under a unigram model, to
-    tell what word order adds. Every row is scored by itself, whatever its other columns hold.
+    The new columns are `n_tokens`; `n_known`, those seen in training; `score`, the log10
+    probability of the text; its `perplexity` per token; and `base_score`, the same under a unigram
+    model, to tell what word order adds. Every row is scored by itself, whatever its other columns
+    hold.
     """
     others = [name for name in docs.columns if name.lower() != "text"]
-    rows = docs.select(F.struct(*(docs[f"`{name}`"] for name in others), F.lit(0)).alias("own"), "text")
+    rows = docs.select(
+        F.struct(*(docs[f"`{name}`"] for name in others), F.lit(0)).alias("own"), "text"
+    )
     score = partial(_score, model.lexicon, model.log_transitions - model.log_class_sizes)
     schema = "n_tokens long, n_known long, by_counts double, by_classes double, rare array<string>"
     log_tokens = log10(model.tokens + SMOOTHING * (model.distinct_tokens + 1))
@@ -180,7 +185,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _frequent_words(vocabulary: DataFrame, most: int) -> tuple[pa.Array, np.ndarray]:
-    """`END` and the short words with one token in `most` or more, of which there are at most that."""
+    """`END` and the short words with one token in `most` or more: at most so many words."""
     ends = F.when(F.col("word") == END, F.col("count"))
     tokens, texts = vocabulary.agg(F.sum("count"), F.sum(ends)).first()
     frequent = vocabulary.where(
@@ -200,12 +205,15 @@ def _transition_counts(texts: DataFrame, lexicon: Broadcast, classes: int) -> np
         return np.roll(sequence, 1) * classes + sequence
 
     def whole_rows(rows: np.ndarray, counts: np.ndarray) -> Columns:
-        return {"row": rows, "counts": list_array(np.arange(len(rows) + 1) * classes, counts.ravel())}
+        return {
+            "row": rows, "counts": list_array(np.arange(len(rows) + 1) * classes, counts.ravel())
+        }
 
     schema = "row int, counts array<long>"
     found = _count_matrix(texts, steps, (classes, classes), whole_rows, schema).toArrow()
     matrix = np.zeros((classes, classes))
-    matrix[found["row"].to_numpy()] = pc.list_flatten(found["counts"]).to_numpy().reshape(-1, classes)
+    cells = pc.list_flatten(found["counts"]).to_numpy()
+    matrix[found["row"].to_numpy()] = cells.reshape(-1, classes)
     return matrix
 
 
@@ -262,7 +270,9 @@ def _count_matrix(
             yield finish(used * stripes + stripe, counts[used])
 
     sent = tasks.map_batches(texts, send, tasks.PACKETS)
-    return tasks.map_batches(sent.repartition("bucket").sortWithinPartitions("bucket"), add_up, schema)
+    return tasks.map_batches(
+        sent.repartition("bucket").sortWithinPartitions("bucket"), add_up, schema
+    )
 
 
 def _classify(lexicon: Broadcast, words: pa.Array) -> Columns:

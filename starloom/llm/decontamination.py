@@ -60,7 +60,7 @@ def find_contamination(
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, max_hit_share: float = 0.0
 ) -> DataFrame:
-    """Drop the documents with over `max_hit_share` of their words hit; cut the hits out of the rest.
+    """Drop documents with over `max_hit_share` of their words hit; cut the hits out of others.
 
     A share of 0 removes only whole documents, and 1 only spans. The columns stay those of `docs`.
     """

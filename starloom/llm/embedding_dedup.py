@@ -51,8 +51,8 @@ def embedding_groups(
     `vectors` has `vec_id`, `embedding` and `label`. The result has a row per vector: `vec_id`,
     `n_links` (vectors linked directly), `component_id` (the smallest id that links lead to) and
     `kept` (whether that is its own). No link is false. The index is fitted on at most `sample_rows`
-    vectors and probed so as to find `target_recall` of the pairs just at the threshold; closer pairs
-    are found more surely, and equal vectors always. `measure_recall` tells what was reached.
+    vectors and probed so as to find `target_recall` of the pairs just at the threshold; closer
+    pairs are found more surely, and equal vectors always. `measure_recall` tells what was reached.
 
     A vector links with nothing if its label is null, or it is null, empty or zero, or has a null or
     non-finite component. Only vectors of one length are compared; those of any but the commonest
@@ -95,7 +95,7 @@ def embedding_groups(
 def measure_recall(
     vectors: DataFrame, groups: DataFrame, threshold: float = 0.93, every: int = 20
 ) -> float:
-    """The share of their true links that `groups` has for the vectors with an id divisible by `every`.
+    """The share of true links that `groups` has for vectors with an id divisible by `every`.
 
     Those are compared with all vectors of their label, in blocks. Without true links it is 1.
     """
@@ -112,7 +112,9 @@ def measure_recall(
     def count(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
         yield {"links": [sum(map(len, _close_pairs(threshold, batch, offsets)))]}
 
-    counts = tasks.map_groups(_tiles(one_cell, BLOCK_VECTORS), _TILE, ["resident"], count, "links long")
+    counts = tasks.map_groups(
+        _tiles(one_cell, BLOCK_VECTORS), _TILE, ["resident"], count, "links long"
+    )
     true_links = counts.agg(F.sum("links")).first()[0]
     return groups.where(asked).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
 
@@ -133,7 +135,9 @@ def _rows(vectors: DataFrame) -> DataFrame:
 def _fit(nodes: DataFrame, threshold: float, recall: float, sample_rows: int) -> MultiIndex | None:
     """An index for the commonest length, with cells of a few vectors for the largest label."""
     spaces = nodes.groupBy("space", F.size("embedding").alias("length")).count()
-    lengths = spaces.groupBy("length").agg(F.sum("count").alias("all"), F.max("count").alias("most"))
+    lengths = spaces.groupBy("length").agg(
+        F.sum("count").alias("all"), F.max("count").alias("most")
+    )
     usual = lengths.orderBy(F.desc("all"), "length").first()
     if usual is None:
         return None
@@ -188,7 +192,9 @@ def _tiles(nodes: DataFrame, block_vectors: int) -> DataFrame:
     )
 
 
-def _close_pairs(threshold: float, batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[np.ndarray]:
+def _close_pairs(
+    threshold: float, batch: pa.RecordBatch, offsets: np.ndarray
+) -> Iterator[np.ndarray]:
     """Tile by tile, the rows of each visitor and other resident that are close enough."""
     resident, nodes = batch["resident"].to_numpy(zero_copy_only=False), batch["node"].to_numpy()
     for start, stop in pairwise(offsets):

@@ -1,9 +1,9 @@
 """Byte-pair merging with dropout, on the characters of many texts at once.
 
 See Provilkov et al., "BPE-Dropout: Simple and Effective Subword Regularization" (2020). The agenda
-of a run of characters holds its adjacent pairs that form a piece. The best one is taken off, leftmost
-first, and is either merged or, if its keyed hash says so, skipped. A run ends wherever no piece
-holds the two characters on either side, so runs are independent and can advance side by side.
+of a run of characters holds its adjacent pairs that form a piece. The best one is taken off,
+leftmost first, and is either merged or, if its keyed hash says so, skipped. A run ends wherever no
+piece holds the two characters on either side, so runs are independent and can advance side by side.
 """
 
 from heapq import heapify, heappop, heappush
@@ -28,7 +28,9 @@ _SHORT_RUNS = (1, 4, 8, 12, 16, 32, 2**_PLACE_BITS)
 class PairTable:
     """An open-addressing hash table from two adjacent symbols to their merge candidate."""
 
-    def __init__(self, merges: dict[tuple[int, int], tuple[int, int]], inside: set[tuple[int, int]]):
+    def __init__(
+        self, merges: dict[tuple[int, int], tuple[int, int]], inside: set[tuple[int, int]]
+    ):
         """`merges` gives rank and id by pair; `inside` has all neighbours within pieces."""
         entries = dict.fromkeys(inside, _INSIDE)
         entries |= {pair: rank << _RANK_SHIFT | piece for pair, (rank, piece) in merges.items()}
@@ -93,12 +95,13 @@ class _Merger:
     def __init__(
         self, table: PairTable, symbols: np.ndarray, first: np.ndarray, dice: np.ndarray, skip: int
     ):
-        self.table, self.symbols, self.first, self.dice, self.skip = table, symbols, first, dice, skip
+        self.table, self.symbols, self.first = table, symbols, first
+        self.dice, self.skip = dice, skip
         self.after = np.arange(1, len(symbols) + 1)
         self.before = self.after - 2
 
     def side_by_side(self, starts: np.ndarray, sizes: np.ndarray, width: int) -> None:
-        """Short runs: each agenda is a column of a matrix, and a step takes the best of them all."""
+        """Short runs: each agenda is a column of a matrix, and a step takes the best of each."""
         symbols, after, before, runs = self.symbols, self.after, self.before, len(starts)
         agenda = np.full(width * runs, _APART)
         run, place = spread(sizes - 1)

@@ -1,9 +1,9 @@
 """Judging documents by their own text and by the company they keep: hierarchical empirical Bayes.
 
-A classifier gives each document's evidence for being junk, and for being toxic. Its prior comes from
-its site: the corpus has a rate, a host's rate is shrunk towards that, and the rate of a path on the
-host towards the host's. How hard to shrink is estimated from how much hosts and paths really differ.
-So a borderline page follows its site, and a site with few pages follows the corpus.
+A classifier gives each document's evidence for being junk, and for being toxic. Its prior comes
+from its site: the corpus has a rate, a host's rate is shrunk towards that, and the rate of a path
+on the host towards the host's. How hard to shrink is estimated from how much hosts and paths really
+differ. So a borderline page follows its site, and a site with few pages follows the corpus.
 
 The text is never shuffled. Site rates are grouped sums over all documents, which combine before the
 shuffle however large a host is.
@@ -40,18 +40,19 @@ def score_quality(
     """Score every document, and keep those that are probably neither junk nor toxic.
 
     `labels` gives `quality` and `toxic`, 0 or 1, for some `doc_id`s. `host` and `path` name a
-    document's site and the section within it. The classifiers are fitted on a hash-ordered sample of
-    at most `sample_rows` labelled documents with `sample_words` distinct words in all; everything
-    else covers all documents. Site rates count a label where there is one and else the classifier's
-    probability, and leave out the document that is being judged.
+    document's site and the section within it. The classifiers are fitted on a hash-ordered sample
+    of at most `sample_rows` labelled documents with `sample_words` distinct words in all;
+    everything else covers all documents. Site rates count a label where there is one and else the
+    classifier's probability, and leave out the document that is being judged.
 
     The result has a row per input row: `doc_id`; the probability of good quality by the
     `text_score` alone, by the `host_prior`, by the `path_prior`, and as the final `quality_score`;
-    the final `toxic_score`; and `kept`, which is true if both faults are less likely than `threshold`.
+    the final `toxic_score`; and `kept`, which is true if both faults are less likely than
+    `threshold`.
 
-    A null or wordless text is no evidence and is not kept. A null host or path is a site of its own.
-    Null labels are unknown, and of conflicting ones the worse holds. Without labels, all documents
-    with words are kept.
+    A null or wordless text is no evidence and is not kept. A null host or path is a site of its
+    own. Null labels are unknown, and of conflicting ones the worse holds. Without labels, all
+    documents with words are kept.
     """
     spark = prepare(docs.sparkSession)
     site = F.xxhash64(host)
@@ -122,7 +123,9 @@ def _hyperparameters(sites: DataFrame, measure: str) -> tuple[float, dict[str, f
         "host_sizes": "path_rows * host_rows",
         "path_sizes": "path_rows * path_rows / host_rows",
     }
-    of = sites.selectExpr(*(f"coalesce(sum({x}), 0) AS {name}" for name, x in terms.items())).first()
+    of = sites.selectExpr(
+        *(f"coalesce(sum({x}), 0) AS {name}" for name, x in terms.items())
+    ).first()
     rate, rows = (of.total + 0.5) / (of.rows + 2), max(of.rows, 1)
     noise = rate * (1 - rate)
 
@@ -135,7 +138,9 @@ def _hyperparameters(sites: DataFrame, measure: str) -> tuple[float, dict[str, f
     between_hosts = of.host_squares - of.total**2 / rows
     return rate, {
         "host": strength(between_hosts, of.hosts - 1, rows - of.host_sizes / rows),
-        "path": strength(of.path_squares - of.host_squares, of.paths - of.hosts, rows - of.path_sizes),
+        "path": strength(
+            of.path_squares - of.host_squares, of.paths - of.hosts, rows - of.path_sizes
+        ),
     }
 
 

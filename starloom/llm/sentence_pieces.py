@@ -51,8 +51,8 @@ def encode_pieces(
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     """Add `decoded`, the text that each row's `ids` spell.
 
-    Null ids give null. Control pieces spell nothing. Unknown or null elements, and bytes that are no
-    UTF-8, become U+FFFD.
+    Null ids give null. Control pieces spell nothing. Unknown or null elements, and bytes that are
+    no UTF-8, become U+FFFD.
     """
     model = rows.sparkSession.sparkContext.broadcast(PieceModel(model_file))
     return with_computed(rows, partial(_decode, model), ["ids"], "decoded string", _BYTES_AT_ONCE)
@@ -133,7 +133,9 @@ def _require_lossless(model: ModelProto) -> None:
         or normalising.remove_extra_whitespaces
         or any(entry.type in (_KIND.USER_DEFINED, _KIND.UNUSED) for entry in model.pieces)
     ):
-        raise ValueError("only plain BPE models with byte fallback and no normalisation are supported")
+        raise ValueError(
+            "only plain BPE models with byte fallback and no normalisation are supported"
+        )
 
 
 def _encode(model: Broadcast, dropout: float, texts: pa.Array, keys: pa.Array) -> Columns:

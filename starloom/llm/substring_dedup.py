@@ -134,7 +134,9 @@ def _repeated_ranges(docs: DataFrame, windows: _Windows, bucket_suffixes: int) -
     hot_slots = shared.where("hot_weight > 0").select("hot_slot").distinct().toArrow()
     hot = spark.sparkContext.broadcast(hot_slots["hot_slot"].to_numpy())
     suffixes = shared.agg(F.sum(1 + F.col("hot_weight") * windows.reach)).first()[0] or 0
-    send = partial(_send_suffixes, windows, hot, buckets(suffixes, bucket_suffixes), bucket_suffixes)
+    send = partial(
+        _send_suffixes, windows, hot, buckets(suffixes, bucket_suffixes), bucket_suffixes
+    )
     places = shared.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     # A left join like the one that brings the ranges back, so Spark shuffles the texts only once.
     return tasks.reduce_packets(

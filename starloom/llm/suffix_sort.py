@@ -2,8 +2,8 @@
 
 See Manzini and Ferragina, "Engineering a Lightweight Suffix Array Construction Algorithm" (2004).
 Multikey quicksort is quick while suffixes differ early and wasteful once they share long prefixes,
-so it stops at a shallow depth. Each group that is still tied is ordered by a blind trie, whose nodes
-hold only the depth at which their suffixes part and skip all the bytes between.
+so it stops at a shallow depth. Each group that is still tied is ordered by a blind trie, whose
+nodes hold only the depth at which their suffixes part and skip all the bytes between.
 
 Both phases advance all of their open groups together, one array operation at a time.
 """

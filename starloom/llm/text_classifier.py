@@ -35,7 +35,8 @@ _KINDS = (
     b"\r\n",
 )
 _KIND_OF = np.array(
-    [next((k for k, kind in enumerate(_KINDS) if b in kind), len(_KINDS)) for b in range(256)], np.int32
+    [next((k for k, kind in enumerate(_KINDS) if b in kind), len(_KINDS)) for b in range(256)],
+    np.int32,
 )
 
 
@@ -98,7 +99,9 @@ class TextClassifier:
         inputs = []
         for fold in range(_FOLDS):
             own_shape, own_slots = shape.filter(folds == fold), slots.filter(folds == fold)
-            scores = _word_scores(totals - _word_counts(own_slots, labels[folds == fold]), base_rate)
+            scores = _word_scores(
+                totals - _word_counts(own_slots, labels[folds == fold]), base_rate
+            )
             inputs += [_inputs(own_shape[p], own_slots[p], scores) for p in slices(own_slots)]
         weights, bias = _regress(np.vstack(inputs), labels[np.argsort(folds, kind="stable")])
         return cls(base_rate, _word_scores(totals, base_rate), weights, bias - _logit(base_rate))
@@ -150,6 +153,6 @@ def _regress(inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]
     for _ in range(_NEWTON_STEPS):
         predicted = (1 + np.tanh(design @ weights / 2)) / 2
         slope = design.T @ (predicted - labels) + _RIDGE * weights
-        curvature = design.T * (predicted * (1 - predicted)) @ design + _RIDGE * np.eye(len(weights))
-        weights -= np.linalg.solve(curvature, slope)
+        curvature = design.T * (predicted * (1 - predicted)) @ design
+        weights -= np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
     return weights[:-1] / scale, float(weights[-1] - weights[:-1] @ (centre / scale))

@@ -116,7 +116,9 @@ class Spans:
     def to_arrow(self) -> pa.Array:
         """A column of type `SPANS`."""
         base = self.texts.offsets[self.texts.owners(self.starts)]
-        ranges = pa.StructArray.from_arrays([self.starts - base, self.ends - base], ["start", "end"])
+        ranges = pa.StructArray.from_arrays(
+            [self.starts - base, self.ends - base], ["start", "end"]
+        )
         return list_array(np.searchsorted(self.starts, self.texts.offsets), ranges)
 
     def whole_characters(self) -> Self:

@@ -1,8 +1,9 @@
 """Counting byte-pair tokens without producing them.
 
 A word starts as one symbol per byte, in a linked list. A heap holds the adjacent pairs that can be
-merged; the one with the lowest rank is popped and merged until none is left. The count is the number
-of symbols at the start less the number of merges, and a word of `n` bytes takes `n log n` steps.
+merged; the one with the lowest rank is popped and merged until none is left. The count is the
+number of symbols at the start less the number of merges, and a word of `n` bytes takes `n log n`
+steps.
 
 The corpus is not shuffled. A task counts each distinct word of a batch once and remembers a bounded
 number of short words. The `tokenizers` package only normalises and splits text; it merges nothing.
@@ -35,8 +36,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add `n_bytes` (UTF-8) and `n_tokens` of each whole `text`, with no begin or end token.
 
     `tokenizer_file` is a byte-level BPE tokenizer in the JSON format of `tokenizers` that splits
-    words at spaces. The string of a special token in a text counts as that one token. A null text is
-    empty, and every row is counted by itself, repeated or not.
+    words at spaces. The string of a special token in a text counts as that one token. A null text
+    is empty, and every row is counted by itself, repeated or not.
     """
     counter = TokenCounter(Path(tokenizer_file).read_text(encoding="utf-8"))
     shared = docs.sparkSession.sparkContext.broadcast(counter)

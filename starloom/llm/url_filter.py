@@ -2,8 +2,8 @@
 
 FP-growth finds the combinations of URL tokens that are frequent together with a verdict. Those with
 enough support and confidence, and that say more than their own parts, become rules. An inverted
-index lists each rule under its rarest token, so a URL meets only the rules it has a chance to match,
-and URLs with equal tokens are matched once.
+index lists each rule under its rarest token, so a URL meets only the rules it has a chance to
+match, and URLs with equal tokens are matched once.
 """
 
 from collections.abc import Mapping
@@ -54,8 +54,9 @@ def mine_url_rules(
     """Mine rules from all rows of `url` and boolean `blocked`; a null `blocked` is no example.
 
     A rule has `tokens`, a `verdict`, its `support` and `confidence` among the examples, and the
-    `index_token` to find it by. It must be right on `min_support` of the examples and on `min_count`
-    of them, reach `min_confidence`, and beat each rule with one token less by `min_gain`.
+    `index_token` to find it by. It must be right on `min_support` of the examples and on
+    `min_count` of them, reach `min_confidence`, and beat each rule with one token less by
+    `min_gain`.
 
     The combinations in a basket double with each token, so a URL proposes only those of its
     `basket_tokens` most telling ones. Support and confidence are then counted on whole URLs.
@@ -71,11 +72,15 @@ def mine_url_rules(
             )
             .agg(F.count("*").alias("weight"))
         )
-        total, blocked = (n or 0 for n in cases.agg(F.sum("weight"), _weight_of(F.lit(BLOCK))).first())
+        total, blocked = (
+            n or 0 for n in cases.agg(F.sum("weight"), _weight_of(F.lit(BLOCK))).first()
+        )
         least = max(min_count, min_support * total, 1)
         tokens = materialize(_frequent_tokens(cases, least, blocked / max(total, 1)))
         miner = FPGrowth(
-            minSupport=min((least - 0.5) / max(total, 1), 1), numPartitions=shuffle_partitions(spark)
+            minSupport=min(
+                (least - 0.5) / max(total, 1), 1
+            ), numPartitions=shuffle_partitions(spark)
         )
         itemsets = miner.fit(materialize(_baskets(cases, tokens, basket_tokens))).freqItemsets
         proposed = materialize(_indexed(_telling_rules(itemsets, min_confidence, min_gain), tokens))
@@ -96,11 +101,13 @@ def filter_urls(pages: DataFrame, mined: DataFrame, site_rules: Mapping[str, str
 
     `site_rules` gives verdicts for strings such as `example.org/es/`. One fits its host and all
     subdomains, if the path starts with its path; the longest that fits is the `rule` and decides.
-    Otherwise the most confident of the `mined` rules decides, ties going to more support and then to
-    blocking. A URL that nothing matches is allowed, as is a null or one without `://`, whose host
-    and path are empty. Every row is judged by itself, repeated or not.
+    Otherwise the most confident of the `mined` rules decides, ties going to more support and then
+    to blocking. A URL that nothing matches is allowed, as is a null or one without `://`, whose
+    host and path are empty. Every row is judged by itself, repeated or not.
     """
-    if any("/" not in rule or verdict not in (ALLOW, BLOCK) for rule, verdict in site_rules.items()):
+    if any(
+        "/" not in rule or verdict not in (ALLOW, BLOCK) for rule, verdict in site_rules.items()
+    ):
         raise ValueError("a site rule is a host and a path, with the verdict allow or block")
     configure(pages.sparkSession)
     key, best = unused_name(pages, "url_tokens"), unused_name(pages, "best")
@@ -113,7 +120,9 @@ def filter_urls(pages: DataFrame, mined: DataFrame, site_rules: Mapping[str, str
     fitting = [(rule, _fits(rule)) for rule in sorted(site_rules, key=lambda r: (-len(r), r))]
     stated = [F.when(fits, site_rules[rule]) for rule, fits in fitting]
     judgement = {
-        "rule": F.coalesce(*(F.when(fits, rule) for rule, fits in fitting), F.lit(None).cast("string")),
+        "rule": F.coalesce(
+            *(F.when(fits, rule) for rule, fits in fitting), F.lit(None).cast("string")
+        ),
         "verdict": F.coalesce(*stated, F.col(best)["verdict"], F.lit(ALLOW)),
         "mined_rule": F.array_join(F.col(best)["tokens"], " "),
         "confidence": F.col(best)["confidence"],
@@ -206,4 +215,6 @@ def _indexed(rules: DataFrame, tokens: DataFrame) -> DataFrame:
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with `url_tokens`, once for every rule whose tokens are all among them."""
     probes = urls.withColumn("index_token", F.explode("url_tokens"))
-    return probes.join(rules, "index_token").where(F.size(F.array_except("tokens", "url_tokens")) == 0)
+    return probes.join(rules, "index_token").where(
+        F.size(F.array_except("tokens", "url_tokens")) == 0
+    )

@@ -1,8 +1,8 @@
 """Exchange clustering of words into the classes of a class bigram model.
 
 See Brown et al., "Class-Based n-gram Models of Natural Language" (1992), and Martin, Liermann and
-Ney, "Algorithms for Bigram and Trigram Word Clustering" (1998). Each word in turn moves to the class
-that most raises the likelihood of the corpus. Word 0 is the end of a text, alone in class 0.
+Ney, "Algorithms for Bigram and Trigram Word Clustering" (1998). Each word in turn moves to the
+class that most raises the likelihood of the corpus. Word 0 is the end of a text, alone in class 0.
 """
 
 import numpy as np
@@ -39,7 +39,8 @@ def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np
 def best_classes(table: np.ndarray, ahead: np.ndarray, behind: np.ndarray) -> np.ndarray:
     """One exchange step for many words at once, given the classes seen after and before each.
 
-    It suits words too rare to change the class counts in `table` much, which can move independently.
+    It suits words too rare to change the class counts in `table` much, which can move
+    independently.
     """
     joint = (table + 0.5) / (table + 0.5).sum()
     affinity = np.log(joint / np.outer(joint.sum(axis=1), joint.sum(axis=0)))

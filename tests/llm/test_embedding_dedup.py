@@ -21,7 +21,9 @@ def turned(vectors: np.ndarray, cosines: np.ndarray, rng: np.random.Generator) -
 def table_and_truth(spark, vectors: np.ndarray, labels: np.ndarray):
     close = (vectors @ vectors.T >= 0.93) & (labels[:, None] == labels)
     rows = zip(range(len(vectors)), (3 * vectors).tolist(), labels.tolist())
-    return frame(spark, COLUMNS, rows), groups_of(len(vectors), np.argwhere(np.triu(close, 1)).tolist())
+    return frame(spark, COLUMNS, rows), groups_of(
+        len(vectors), np.argwhere(np.triu(close, 1)).tolist()
+    )
 
 
 def test_cells_are_visited_nearest_first_and_once():

@@ -46,7 +46,9 @@ def test_a_tree_loses_no_similar_pair_and_prunes_the_rest():
     assert len(set(found)) == len(found) <= 150
 
 
-@pytest.mark.parametrize(("width", "threshold", "block"), [(4, 0.85, 512), (5, 0.8, 16), (1, 0.4, 40)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "block"), [(4, 0.85, 512), (5, 0.8, 16), (1, 0.4, 40)]
+)
 def test_groups_are_those_of_brute_force(spark, width, threshold, block):
     rng = random.Random(4)
     crowd, boilerplate, long = prose(rng, 132), prose(rng, 40), prose(rng, 30_000)

@@ -40,7 +40,9 @@ def test_the_site_decides_where_the_text_cannot(spark):
     bad = {("bad", "a"), ("mixed", "spam")}
     docs = [(n, prose(rng, 40), *sites[n % 5]) for n in range(500)]
     labels = [(n, int(sites[n % 5] not in bad), 0) for n in range(100, 500)]
-    scores = score_quality(frame(spark, DOCS, docs), frame(spark, LABELS, labels), sample_words=9000)
+    scores = score_quality(
+        frame(spark, DOCS, docs), frame(spark, LABELS, labels), sample_words=9000
+    )
     assert column(scores, "kept")[:100] == [sites[n % 5] not in bad for n in range(100)]
 
 
@@ -48,11 +50,15 @@ def test_odd_rows(spark):
     rng = random.Random(12)
     # The junk is made up for the test.
     docs = [(n, prose(rng, 30) if n % 3 else "BUY!! $$$ " * (n + 5), None, None) for n in range(60)]
-    labels = [(n, int(n % 3 > 0), None) for n in range(60)] + [(0, 1, 0), (None, 0, 1), (99, None, 0)]
+    labels = [
+        (n, int(n % 3 > 0), None) for n in range(60)
+    ] + [(0, 1, 0), (None, 0, 1), (99, None, 0)]
     odd = [(None, prose(rng, 30)), (70, None), (71, ""), (72, "NOW!! $$$ " * 200_000)]
     odd += [(73, prose(rng, 30))] * 2
     table = frame(spark, DOCS, docs + [(*row, "h", None) for row in odd])
-    scores = score_quality(table.selectExpr("*", "1 AS junk", "2 AS kept"), frame(spark, LABELS, labels))
+    scores = score_quality(
+        table.selectExpr("*", "1 AS junk", "2 AS kept"), frame(spark, LABELS, labels)
+    )
     assert tuples(scores, "doc_id", "kept") == [
         (None, True),
         *((n, n % 3 > 0) for n in range(60)),

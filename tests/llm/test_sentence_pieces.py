@@ -12,7 +12,8 @@ from starloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_piece
 from tests.llm.corpus import column, documents, prose, stored_texts
 from tests.support import frame, tuples
 
-FRAGMENTS = [*" \n\t\xa0\x00.1É日😀🦜\u0301\ufffd", " ", "    ", "the", "inter", "nation", "<s>", "<0x41>"]
+FRAGMENTS = [*" \n\t\xa0\x00.1É日😀🦜\u0301\ufffd", " ", "    "]
+FRAGMENTS += ["the", "inter", "nation", "<s>", "<0x41>"]
 
 
 @pytest.fixture(scope="module")

@@ -12,7 +12,8 @@ from starloom.llm.token_counts import TokenCounter, count_merged, count_tokens
 from tests.llm.corpus import column, documents, stored_texts
 from tests.support import frame, tuples
 
-FRAGMENTS = [*" \n\t\r\xa0\u3000\x1c\x85\x00'.,-!<|>1É日😀Σİßǅ\u0301", " ", " ", "'s", "'LL", "the", "A"]
+FRAGMENTS = [*" \n\t\r\xa0\u3000\x1c\x85\x00'.,-!<|>1É日😀Σİßǅ\u0301", " ", " "]
+FRAGMENTS += ["'s", "'LL", "the", "A"]
 FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "ing", "ΟΔΟΣ", "2024"]
 
 

@@ -80,5 +80,7 @@ def test_empty_tables(spark):
 
 def test_the_query_judges_every_page(spark, sample_folder):
     judged = tuples(url_verdicts(spark, sample_folder), "page_id", "rule", "verdict")
-    assert [row[:1] for row in judged] == tuples(read_table(spark, sample_folder, "pages"), "page_id")
+    assert [row[:1] for row in judged] == tuples(
+        read_table(spark, sample_folder, "pages"), "page_id"
+    )
     assert all(verdict == SITE_RULES[rule] for _, rule, verdict in judged if rule)
