@@ -4,6 +4,7 @@ Each stage takes a session, the documents that the stage before kept, and the co
 holds `labels` and `benchmark`. All stages but the last return the columns they were given.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,14 @@ from starloom.llm.quality import score_quality
 from starloom.llm.queries import PIECE_MODEL, read_table, tokenizer_file
 from starloom.llm.sentence_pieces import encode_pieces
 from starloom.llm.substring_dedup import remove_repeats
-from starloom.session import materialize_result
+from starloom.session import build_session, materialize_result, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk, toxic and wordless documents, with source and language as host and path.
 
-    Rows without an id go too, and of rows that share an id the one with the greatest text is judged.
+    Rows without an id go too, and of rows that share an id the one with the greatest text is
+    judged.
     """
     docs = one_row_per_id(docs, "doc_id", "text")
     scores = score_quality(docs, read_table(spark, sf_dir, "labels"), host="source", path="lang")
@@ -77,3 +79,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a corpus folder and write its result."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for Parquet")
+    args = parser.parse_args()
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
