@@ -26,11 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import tasks
-from starloom.llm.arrays import gathered, mix, records_of, run_offsets, spread
+from starloom.llm.arrays import distinct, gathered, mix, records_of, run_offsets, spread
 from starloom.llm.links import LINK_SUMMARY, one_row_per_id, summarise_links, with_components
 from starloom.llm.signature_tree import SignatureForest, folded, signature
 from starloom.llm.tasks import Columns
-from starloom.llm.texts import WHITE_SPACE, Texts, Words, window_hashes
+from starloom.llm.texts import WHITE_SPACE, Texts, Words, list_sizes, window_hashes
 from starloom.operators.joins import lookup
 from starloom.session import materialize, materialize_result
 
@@ -39,6 +39,7 @@ BLOCK_DOCUMENTS = 512
 _BLOCK_SHINGLES = 2**19
 _BUCKET_ENTRIES = 500_000
 _MATRIX_CELLS = 2**22
+_LARGEST_FEW = 4
 
 # Shingle frequencies are kept as logarithms in a table of fixed size, which bounds the broadcast.
 _SLOT_BITS = 22
@@ -258,10 +259,11 @@ def _candidates(
     memberships = (
         lookup(members, crowds, "neighbourhood", "inner")
         .groupBy("node")
-        .agg(F.collect_list(crowd).alias("crowds"))
+        .agg(F.sort_array(F.collect_list(crowd), asc=False).alias("crowds"))
         .join(nodes.select("node", "copies", "size", "signature"), "node")
-        .withColumn("largest", F.array_max("crowds"))
-        .select("node", "copies", "size", "signature", "largest", F.inline("crowds"))
+        .withColumn("largest", F.slice("crowds", 1, _LARGEST_FEW))
+        .select("*", F.posexplode("crowds").alias("rank", "crowd"))
+        .select("node", "copies", "size", "signature", "largest", "rank", "crowd.*")
     )
     tiles = memberships.select(
         "*",
@@ -271,14 +273,13 @@ def _candidates(
         *_tile("block", "other"),
         scale.alias("scale"),
         *("neighbourhood", "node", "copies", "size", "signature"),
-        F.expr("xxhash64(largest.neighbourhood, pmod(xxhash64(node), largest.blocks)) AS home"),
-        # Two nodes whose largest neighbourhood is the same are compared there and nowhere else.
-        F.expr("IF(largest.neighbourhood = neighbourhood, 0, largest.neighbourhood) AS tag"),
+        F.expr("xxhash64(largest[0], pmod(xxhash64(node), largest[0].blocks)) AS home"),
+        F.expr("slice(largest.neighbourhood, 1, rank) AS larger"),
     )
     return tasks.map_groups(
         tiles,
         ["scale", "neighbourhood", "low", "high"],
-        ["side", "size", "tag"],
+        ["side", "size", "larger"],
         partial(_walk_trees, measure),
         "node long, copies long, home long, other long",
     )
@@ -304,7 +305,7 @@ def _walk_trees(measure: _Measure, tiles: pa.RecordBatch, offsets: np.ndarray) -
         forest = SignatureForest(
             folded(signatures.data.view(np.uint64), signatures.sizes // 8, bits),
             batch["size"].to_numpy(),
-            batch["tag"].to_numpy(),
+            _tags(tile, batch["larger"]),
             np.diff(trees),
         )
         single = np.flatnonzero((batch["low"].to_numpy() == batch["high"].to_numpy())[trees[:-1]])
@@ -316,11 +317,26 @@ def _walk_trees(measure: _Measure, tiles: pa.RecordBatch, offsets: np.ndarray) -
             for left, right in forest.candidates(*roots, measure.threshold)
         )
         for found in gathered(meetings, _BUCKET_ENTRIES):
-            row, other = np.divmod(np.unique(found), len(homes))
+            row, other = np.divmod(distinct(found), len(homes))
             own = {name: batch[name].take(row) for name in ("node", "copies", "home")}
             yield own | {"other": homes[other]}
 
 
+def _tags(tile: np.ndarray, larger: pa.Array) -> np.ndarray:
+    """Bits for the larger neighbourhoods that a node is in, the commonest 64 of its tile.
+
+    Near copies share many neighbourhoods, and need only be compared in the largest of them.
+    """
+    row, _ = spread(list_sizes(larger))
+    _, code = np.unique(larger.flatten().to_numpy(), return_inverse=True)
+    kinds, kind, count = np.unique(tile[row] << 32 | code, return_inverse=True, return_counts=True)
+    bit = np.empty(len(kinds), np.int64)
+    bit[np.lexsort((-count, kinds >> 32))] = spread(np.diff(run_offsets(kinds >> 32)))[1]
+    tags = np.zeros(len(tile), np.int64)
+    np.bitwise_or.at(tags, row, np.where(bit < 64, 1 << bit % 64, 0)[kind])
+    return tags
+
+
 def _verified(candidates: DataFrame, docs: DataFrame, measure: _Measure) -> DataFrame:
     """Link summaries from the true overlaps of the candidates of each pair of homes."""
     tiles = (

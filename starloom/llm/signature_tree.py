@@ -50,13 +50,12 @@ class _Level:
     def parents(self, starts: np.ndarray) -> Self:
         """The level above, whose nodes have the children from each of `starts` to the next."""
         children = np.append(starts, len(self.tags))
-        lowest, highest = (pick.reduceat(self.tags, starts) for pick in (np.minimum, np.maximum))
         return _Level(
             bitmaps=np.bitwise_or.reduceat(self.bitmaps, starts),
             smallest=np.minimum.reduceat(self.smallest, starts),
             largest=np.maximum.reduceat(self.largest, starts),
             hidden=np.maximum.reduceat(self.hidden, starts),
-            tags=np.where(lowest == highest, lowest, 0),
+            tags=np.bitwise_and.reduceat(self.tags, starts),
             leaves=self.leaves[children],
             children=children,
         )
@@ -71,7 +70,7 @@ class _Level:
 class SignatureForest:
     """Trees over consecutive runs of sets, which prune best if each run is sorted by size.
 
-    Two sets with the same tag other than 0 are never paired; the caller compares them elsewhere.
+    Two sets whose tags have a bit in common are never paired; the caller compares them elsewhere.
     """
 
     def __init__(
@@ -124,7 +123,7 @@ def _promising(
 
     keep = enough(np.minimum(ours.largest[left], theirs.largest[right]))
     keep &= ours.leaves[left] < theirs.leaves[right + 1] - 1
-    keep &= (ours.tags[left] != theirs.tags[right]) | (ours.tags[left] == 0)
+    keep &= (ours.tags[left] & theirs.tags[right]) == 0
     left, right = left[keep], right[keep]
     common = _bits_set(ours.bitmaps[left] & theirs.bitmaps[right])
     keep = enough(common + np.minimum(ours.hidden[left], theirs.hidden[right]))
