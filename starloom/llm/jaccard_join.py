@@ -9,7 +9,8 @@
 
 A node's home is its block in its largest neighbourhood. Candidates are reported as "this node and
 that home", never as pairs, and each pair of homes is verified once. So a crowd of near copies is
-spread over many tasks, and no link is lost or counted twice. Shingles are compared by 64-bit hashes.
+spread over many tasks, and no link is lost or counted twice. Shingles are compared by 64-bit
+hashes.
 """
 
 from collections.abc import Iterator
@@ -65,9 +66,10 @@ def jaccard_groups(
     shingle is one shingle. The result has a row per document: `doc_id`, `n_shingles`,
     `component_id` (the smallest id that links lead to) and `n_links` (documents linked directly).
 
-    A null or wordless text links with nothing. Rows that share an id are one document, that with the
-    greatest text. A row without an id links with nothing and has no component. `block_documents`
-    sets how many documents a task compares at once and does not affect the result.
+    A null or wordless text links with nothing. Rows that share an id are one document, that with
+    the greatest text. A row without an id links with nothing and has no component.
+    `block_documents` sets how many documents a task compares at once and does not affect the
+    result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word or more, and the threshold must be in (0, 1]")
@@ -147,7 +149,7 @@ class _Measure:
 
 
 def _frequency_levels(docs: DataFrame, measure: _Measure) -> Broadcast:
-    """By hash slot, the logarithm of how often shingles recur among the documents a task has in hand.
+    """By hash slot, the logarithm of how often shingles recur within batches of documents.
 
     Any order of shingles gives the same links; this one keeps boilerplate out of the prefixes.
     """
@@ -177,7 +179,7 @@ def _scales(sizes: np.ndarray) -> np.ndarray:
 
 
 def _profiles(measure: _Measure, levels: Broadcast, column: pa.Array) -> Columns:
-    """Each set's size, digest, bitmap and first shingles, which carry their level in six top bits."""
+    """Each set's size, digest, bitmap and first shingles, whose six top bits are their level."""
     sets = list(measure.sets(column))
     sizes = np.array([len(own) for own in sets], np.int64)
     bits = _BITS_PER_SHINGLE << _scales(sizes).astype(np.int64)

@@ -37,7 +37,7 @@ def folded(words: np.ndarray, sizes: np.ndarray, bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Level:
-    """The nodes at one height. `hidden` bounds how many elements of a set lack a bit of their own."""
+    """The nodes at one height. `hidden` bounds a set's elements that lack a bit of their own."""
 
     bitmaps: np.ndarray
     smallest: np.ndarray
