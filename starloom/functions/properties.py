@@ -1,5 +1,6 @@
 """Properties kept as JSON text: graph nodes, graph edges and request bodies."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -57,11 +58,15 @@ def to_properties(**values: ColumnOrName) -> Column:
 def patch_properties(stored: Column, changes: Column, erase: Sequence[str] = ()) -> Column:
     """Lay the JSON text `changes` over `stored`, after removing the properties in `erase`.
 
-    Other properties keep their values and their JSON types. Malformed stored text counts as empty.
+    Other properties keep their values and their JSON types, and numbers their spelling, for which
+    they pass through the parser as tagged strings. Malformed stored text counts as empty.
     """
     readable = or_default(F.when(json_object(stored).isNotNull(), stored), "{}")
-    old = F.from_json(readable, "map<string,variant>")
+    tag = uuid.uuid4().hex
+    tagged = F.regexp_replace(readable, _NEXT_NUMBER, f'$1"{tag}$2"')
+    old = F.from_json(tagged, "map<string,variant>")
     if erase:
         old = F.map_filter(old, lambda name, _: ~name.isin(*erase))
     new = F.from_json(changes, "map<string,variant>")
-    return F.to_json(F.map_zip_with(old, new, lambda _, before, after: F.coalesce(after, before)))
+    patched = F.map_zip_with(old, new, lambda _, before, after: F.coalesce(after, before))
+    return F.regexp_replace(F.to_json(patched), f'"{tag}([^"]*)"', "$1")

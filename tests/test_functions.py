@@ -79,6 +79,14 @@ def test_patching_keeps_other_properties_and_their_types(spark):
     assert [json.loads(value) for value in patched.values()] == [{"nombre": "new"}] * 2
 
 
+def test_a_patch_leaves_other_numbers_as_they_are_spelled(spark):
+    stored = '{"a":1.50,"b":1e3,"c":[-0.0,{"d":12345678901234567890.10}],"e":"1.50"}'
+    patched = read(
+        spark, lambda old: properties.patch_properties(old, F.lit('{"f":2}')), {stored: None}
+    )
+    assert patched[stored] == stored[:-1] + ',"f":2}'
+
+
 @pytest.mark.parametrize("scale", [2, 4, 6])
 def test_division_rounds_the_exact_quotient_at_every_magnitude(spark, scale):
     draw = random.Random(scale)
