@@ -32,13 +32,12 @@ def pair_rules(
     """Rules from one item to another, with the counts of `rules_of` but no least support."""
     spark = lines.sparkSession
     lines = materialize(lines.distinct())
-    baskets, items = run_together(
+    sizes, items = run_together(
         spark,
-        lambda: lines.select("basket").distinct().count(),
+        lambda: materialize(lines.groupBy("basket").agg(F.count("*").alias("size"))),
         lambda: materialize(_eligible_items(lines, min_pairs, min_confidence)),
     )
-    members = lookup(lines, items, "item", "inner")
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    baskets, members = sizes.count(), lookup(lines, items, "item", "inner")
     members = materialize(lookup(members, sizes.where("size > 1"), "basket", "inner"))
 
     large = number_within(

@@ -51,11 +51,15 @@ def upsert(
 def upsert_members(
     stored: DataFrame, incoming: DataFrame, keys: Keys, id_column: str, overwrite: Sequence[str]
 ) -> DataFrame:
-    """`upsert` for a dimension: known members keep their id and new ones get the next ids."""
-    merged = upsert(stored, incoming, keys, overwrite)
-    new_first = [F.col(id_column).isNotNull(), *key_list(keys)]
-    numbered = number_rows(merged, new_first, "_next_id", next_id(stored, id_column))
-    return numbered.withColumn(id_column, F.coalesce(id_column, "_next_id")).drop("_next_id")
+    """`upsert` for a dimension: known members keep their id and new ones get the next ids.
+
+    Only the new members are sorted to be numbered.
+    """
+    keys, start = key_list(keys), next_id(stored, id_column)
+    matched = incoming.join(stored.select(*keys, id_column), keys, "left")
+    added = number_rows(matched.where(F.col(id_column).isNull()), keys, id_column, start)
+    known = matched.where(F.col(id_column).isNotNull())
+    return upsert(stored, added.unionByName(known), keys, overwrite)
 
 
 def new_members(

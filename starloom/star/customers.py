@@ -63,7 +63,7 @@ def merge_customers(warehouse: Warehouse, accounts: DataFrame, run_date: date, r
     )
     with warehouse.transaction() as tx:
         changing = ["name", "country", "gender", "source_system"]
-        stored = tx.read("dim_customer")
+        stored, incoming = tx.read("dim_customer"), materialize(incoming)
         tx.replace(dim_customer=upsert_members(stored, incoming, "email", "customer_key", changing))
 
 

@@ -81,13 +81,20 @@ def monthly_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -
     categories = products.select("product_id", label("category").alias("category"))
     countries = customers.select("customer_id", label("country").alias("country"))
     described = lookup(lookup(sales, categories, "product_id"), countries, "customer_id")
-    return described.groupBy(
+    # Two distinct counts copy each row three times, so lines are first summed up to orders.
+    orders = described.groupBy(
         or_default(month_label("sale_date"), UNKNOWN).alias("sale_month"),
         or_default("category", UNKNOWN).alias("category"),
         or_default("country", UNKNOWN).alias("country"),
         label("channel").alias("channel"),
+        "order_id",
+        "customer_id",
     ).agg(
-        F.count("*").alias("line_count"),
+        F.count("*").alias("lines"),
+        *(F.sum(name).alias(name) for name in ("quantity", "line_total_usd")),
+    )
+    return orders.groupBy("sale_month", "category", "country", "channel").agg(
+        F.sum("lines").alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"),
         F.sum("quantity").alias("units"),

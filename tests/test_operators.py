@@ -98,6 +98,22 @@ def test_members_keep_their_ids_and_new_ones_continue(spark):
     ]
 
 
+def test_a_merge_sorts_only_its_new_members(spark, monkeypatch):
+    sorted_rows = []
+
+    def recording(rows, *arguments):
+        sorted_rows.extend(tuples(rows, "code"))
+        return ranking.number_rows(rows, *arguments)
+
+    monkeypatch.setattr(merge, "number_rows", recording)
+    stored = spark.range(1, 101).selectExpr("string(id) AS code", "id", "'old' AS name")
+    incoming = frame(spark, "code string, name string", [("7", "new"), ("x", "new")])
+    merged = merge.upsert_members(stored, incoming, "code", "id", ["name"])
+    assert "rangepartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert tuples(merged.where("name = 'new'"), "code", "id") == [("7", 7), ("x", 101)]
+    assert sorted_rows == [("x",)]
+
+
 def test_a_merge_refuses_a_key_that_comes_twice(spark):
     rows = frame(spark, "code string, name string", [("a", "A"), ("a", "B")])
     with pytest.raises(PySparkException, match="holds a key twice"):
