@@ -11,6 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
 from starloom.session import materialize
 
@@ -18,9 +19,8 @@ from starloom.session import materialize
 READY_BASKETS = 100
 READY_PRODUCTS = 10
 
-# The accepted chance that one sampled support is further off than the tolerance.
-SAMPLING_RISK = 1e-9
-SAMPLING_SLOTS = 2**32
+# The number of baskets is estimated from the least hash in each of so many slots, to about 1.6 %.
+SKETCH_SLOTS = 4096
 
 # Items are pruned as if there were only this share of the estimated number of baskets.
 PRUNING_MARGIN = 0.9
@@ -78,45 +78,90 @@ def frequent_itemsets(
     "Too few" follows from the `expected` number of baskets, by default a sketch's estimate, so the
     lines are shuffled once. Should it prove too high, they are assembled again with the true one.
     """
-    share = Fraction(str(min_support))
-    expected = _estimated_baskets(lines) if expected is None else expected
-    min_lines = math.floor(share * expected * PRUNING_MARGIN)
-    reduced = materialize(_baskets_of_common_items(lines, min_lines))
-    baskets, mixed = reduced.selectExpr("count(*)", "count_if(size(items) > 1)").first()
-    needed = max(math.ceil(share * baskets), 1)
-    if needed < min_lines:
-        return frequent_itemsets(lines, min_support, baskets)
-    sets = reduced.selectExpr("explode(items) AS item").groupBy(F.array("item")).count()
-    if mixed >= needed:
-        sets = sets.union(_larger_sets(reduced, mixed, needed))
-    frequent = sets.toDF("items", "basket_count").where(F.col("basket_count") >= needed)
-    return Itemsets(materialize(frequent), baskets)
+    return _mined(*_reduced_baskets(lines, Fraction(str(min_support)), expected))
 
 
-def sampled_itemsets(lines: DataFrame, min_support: float, tolerance: float = 0.002) -> Itemsets:
-    """`frequent_itemsets` of a sample of whole baskets, with supports within `tolerance`.
+def counted_itemsets(
+    lines: DataFrame, item_counts: DataFrame, baskets: int, min_support: float
+) -> Itemsets:
+    """`frequent_itemsets` where each item's `basket_count` and the number of baskets are known.
 
-    Hoeffding's bound fixes the sample's size (2.7 million baskets by default), so beyond one scan
-    the cost does not grow with the data. Baskets are chosen by hash, the same on every run.
+    The lines are read once, and only those of frequent items are shuffled.
     """
-    wanted = math.ceil(math.log(2 / SAMPLING_RISK) / (2 * tolerance**2))
-    estimated = _estimated_baskets(lines)
-    if estimated > wanted:
-        slot = F.pmod(F.xxhash64("basket"), SAMPLING_SLOTS)
-        lines = materialize(lines.where(slot < math.ceil(SAMPLING_SLOTS * wanted / estimated)))
-    return frequent_itemsets(lines, min_support, min(estimated, wanted))
+    needed = _needed(Fraction(str(min_support)), baskets)
+    frequent = item_counts.where(F.col("basket_count") >= needed).select("item")
+    held = lookup(lines, materialize(frequent), "item", "left_semi").groupBy("basket")
+    reduced = materialize(held.agg(F.collect_set("item").alias("items")).select("items"))
+    return _mined(reduced, baskets, reduced.where("size(items) > 1").count(), needed)
+
+
+def weighted_itemsets(lines: DataFrame, min_support: float) -> Itemsets:
+    """The sets of `frequent_itemsets`, quickly where few items are common, to try out thresholds.
+
+    Without their rare items most baskets are alike, and each kind is counted once with a weight.
+    Sets then grow an item at a time, each only within the kinds of baskets that hold it.
+    """
+    reduced, baskets, _, needed = _reduced_baskets(lines, Fraction(str(min_support)))
+    kinds = reduced.groupBy(F.sort_array("items").alias("rest")).agg(F.count("*").alias("weight"))
+    growing, levels = kinds.withColumn("items", F.slice("rest", 1, 0)), []
+    while not levels or not levels[-1].isEmpty():
+        grown = materialize(
+            growing.selectExpr("*", "posexplode(rest) AS (place, item)")
+            .groupBy(
+                F.expr("array_append(items, item) AS items"),
+                F.expr("slice(rest, place + 2, size(rest)) AS rest"),
+            )
+            .agg(F.sum("weight").alias("weight"))
+        )
+        counts = grown.groupBy("items").agg(F.sum("weight").alias("basket_count"))
+        levels.append(materialize(counts.where(F.col("basket_count") >= needed)))
+        growing = grown.join(levels[-1], "items", "left_semi")
+    return Itemsets(union_all(levels), baskets)
 
 
-def _estimated_baskets(lines: DataFrame) -> int:
-    return lines.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("basket")))).first()[0]
+def _needed(share: Fraction, baskets: int) -> int:
+    return max(math.ceil(share * baskets), 1)
 
 
-def _baskets_of_common_items(lines: DataFrame, min_lines: int) -> DataFrame:
-    """One row per basket, even an emptied one, with its `items` that are on enough lines."""
-    counts = lines.groupBy("item").count().where(F.col("count") >= min_lines)
-    common = materialize(counts.selectExpr("item", "item AS common_item"))
-    baskets = lookup(lines, common, "item").groupBy("basket")
-    return baskets.agg(F.collect_set("common_item").alias("items")).select("items")
+def _reduced_baskets(
+    lines: DataFrame, share: Fraction, expected: int | None = None
+) -> tuple[DataFrame, int, int, int]:
+    """One row per basket, even an emptied one, with its `items` that may be frequent.
+
+    Also how many baskets there are, how many keep several items, and how many make a set frequent.
+    """
+    item_lines, estimate = _count_items_and_baskets(lines)
+    min_lines = math.floor(share * (estimate if expected is None else expected) * PRUNING_MARGIN)
+    while True:
+        common = item_lines.where(F.col("lines") >= min_lines).selectExpr("item", "item AS common")
+        held = lookup(lines, materialize(common), "item").groupBy("basket")
+        reduced = materialize(held.agg(F.collect_set("common").alias("items")).select("items"))
+        baskets, mixed = reduced.selectExpr("count(*)", "count_if(size(items) > 1)").first()
+        if (needed := _needed(share, baskets)) >= min_lines:
+            return reduced, baskets, mixed, needed
+        min_lines = needed
+
+
+def _count_items_and_baskets(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Each item's number of `lines`, and an estimate of the number of baskets, from one scan."""
+    slot = f"pmod(xxhash64(basket), {SKETCH_SLOTS})"
+    uniform = "xxhash64(basket) / pow(2, 64) + 0.5"
+    counts = materialize(
+        lines.selectExpr(f"stack(2, item, -1L, 0D, NULL, {slot}, {uniform}) AS (item, slot, hash)")
+        .groupBy("item", "slot")
+        .agg(F.count("*").alias("lines"), F.min("hash").alias("least"))
+    )
+    filled, least = counts.where("slot >= 0").agg(F.count("*"), F.sum("least")).first()
+    estimate = SKETCH_SLOTS * filled / ((least or 0) + SKETCH_SLOTS - filled)
+    return counts.where("slot < 0"), round(estimate)
+
+
+def _mined(reduced: DataFrame, baskets: int, mixed: int, needed: int) -> Itemsets:
+    sets = reduced.selectExpr("explode(items) AS item").groupBy(F.array("item")).count()
+    if mixed >= needed:
+        sets = sets.union(_larger_sets(reduced, mixed, needed))
+    frequent = sets.toDF("items", "basket_count").where(F.col("basket_count") >= needed)
+    return Itemsets(materialize(frequent), baskets)
 
 
 def _larger_sets(baskets: DataFrame, mixed: int, needed: int) -> DataFrame:

@@ -16,7 +16,7 @@ from starloom.session import materialize, run_together
 from starloom.sources import requests
 from starloom.sources.landing import Landing
 from starloom.sources.staging import LandedStaging
-from starloom.star import products, sales
+from starloom.star import calendar, products, sales
 from starloom.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,8 +46,8 @@ def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
-    """The frequent product sets, estimated at a cost that does not grow with the data."""
-    found = itemsets.sampled_itemsets(_lines(Landing(spark, folder)), DEFAULT_THRESHOLDS.support)
+    """The frequent product sets, from all baskets with the alike ones counted once."""
+    found = itemsets.weighted_itemsets(_lines(Landing(spark, folder)), DEFAULT_THRESHOLDS.support)
     return found.with_support().select(
         joined_ids("items").alias("product_ids"),
         "set_size",
@@ -87,7 +87,8 @@ def cross_source_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rules over the facts of all five stores, with one SKU per article wherever it is sold."""
     staging = LandedStaging(Landing(spark, folder))
     code_map = products.map_by_name(staging, products.unified_products(staging))
-    judged = sales.judge(sales.conform(staging), code_map.select(*PRODUCT_KEY, "sku_oficial"))
+    skus = code_map.select(*PRODUCT_KEY, "sku_oficial")
+    judged = sales.judge(sales.conform(staging), skus, calendar.REPORTED_YEARS)
     lines = judged.where("reason IS NULL").select(
         F.struct(*ORDER_KEY).alias("basket"), F.col("sku_oficial").alias("item")
     )

@@ -18,9 +18,6 @@ SIDES = ("antecedent", "consequent")
 
 NAMES_LENGTH = 1000
 
-# Below this confidence a split does not even count as a candidate rule.
-CANDIDATE_CONFIDENCE = 0.01
-
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -70,7 +67,7 @@ def rules_of(itemsets: Itemsets, thresholds: Thresholds = DEFAULT_THRESHOLDS) ->
 
 def threshold_funnel(itemsets: Itemsets, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """How many candidate rules each threshold removes, and how confident they are, for tuning."""
-    candidates = rules_of(itemsets, Thresholds(thresholds.support, CANDIDATE_CONFIDENCE, lift=0))
+    candidates = rules_of(itemsets, Thresholds(thresholds.support, confidence=0, lift=0))
     outcome = (
         F.when(~is_strong(thresholds.confidence, lift=0), "low_confidence")
         .when(~is_strong(confidence=0, lift=thresholds.lift), "low_lift")

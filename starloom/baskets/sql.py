@@ -252,7 +252,6 @@ SELECT CASE WHEN NOT ({_CONFIDENT}) THEN 'low_confidence' WHEN NOT ({_LIFTED}) T
     count(*) AS rule_count, min(basket_count / triggers) AS min_confidence,
     avg(basket_count / triggers) AS avg_confidence, max(basket_count / triggers) AS max_confidence
 FROM {_splits(_lines())}
-WHERE basket_count * 100 >= triggers
 GROUP BY outcome
 """
 

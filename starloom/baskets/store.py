@@ -22,6 +22,9 @@ from starloom.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The part of the table that holds the newest version. Retired versions are appended beside it.
+ACTIVE = "active"
+
 
 def refresh_rules(
     warehouse: Warehouse,
@@ -60,29 +63,28 @@ def publish_rules(
     An empty set usually means missing data, so by default it leaves the store as it is.
     """
     with warehouse.transaction() as tx:
-        stored = tx.read("association_rules")
-        first_id = next_id(stored, "rule_id")
+        first_id = next_id(tx.read("association_rules"), "rule_id")
         numbered = with_rounded_measures(number_rows(rules, RULE_KEY, "rule_id", first_id))
         count = numbered.count()
         if count or retire_when_empty:
             stamp = F.lit(run_at.isoformat()).cast("timestamp_ntz") if run_at else tx.stamp
             active = numbered.withColumns({"run_at": stamp, "active": F.lit(True)})
-            retired = stored.withColumn("active", F.lit(False))
-            tx.replace(association_rules=retired.unionByName(active, allowMissingColumns=True))
+            retire_rules(tx)
+            tx.replace(ACTIVE, association_rules=active)
     return count
 
 
 def retire_rules(warehouse: Warehouse) -> None:
-    """Mark all stored rules inactive."""
+    """Make the active rules inactive. Earlier versions are not rewritten."""
     with warehouse.transaction() as tx:
-        if tx.folders("association_rules"):
-            retired = tx.read("association_rules").withColumn("active", F.lit(False))
-            tx.replace(association_rules=retired)
+        if tx.writes("association_rules", ACTIVE):
+            tx.append(association_rules=active_rules(tx).withColumn("active", F.lit(False)))
+            tx.truncate("association_rules", ACTIVE)
 
 
 def active_rules(warehouse: Warehouse) -> DataFrame:
     """The rules of the newest version."""
-    return warehouse.read("association_rules").where("active")
+    return warehouse.read("association_rules", ACTIVE)
 
 
 def store_statistics(warehouse: Warehouse) -> DataFrame:

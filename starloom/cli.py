@@ -18,19 +18,20 @@ from starloom.baskets.store import active_rules, refresh_rules, store_statistics
 from starloom.catalog import all_queries
 from starloom.currency import conversion, rates
 from starloom.errors import JobError, NotReadyError
-from starloom.functions.money import CRC, PRICE
+from starloom.functions.money import CRC, PRICE, USD
 from starloom.functions.text import id_list
 from starloom.functions.vocabulary import STORES
 from starloom.graph import export, upserts
 from starloom.operators.frames import one_row
 from starloom.plans import ledger, migration, parity, promotion, rebuild, refresh, reset
-from starloom.quality import checks, profiles
+from starloom.quality import checks, profiles, verification
 from starloom.session import build_session, scratch_scope
 from starloom.sources.demo import land_demo_store
 from starloom.sources.graph import Graph
 from starloom.sources.landing import BRIEF_DOCUMENTS, Landing
 from starloom.sources.staging import Staging, extract_stores, has_data
 from starloom.star import code_map
+from starloom.star.facts import verify_star
 from starloom.star.products import product_names
 from starloom.storage.schemas import TABLES
 from starloom.storage.warehouse import Warehouse
@@ -102,6 +103,13 @@ def command(name: str, *options: Option) -> Callable:
 
 
 HISTORY = switch("--history", "use the landed sales history instead of the star's facts")
+PERIOD = option(
+    "--period",
+    nargs=2,
+    type=date.fromisoformat,
+    metavar="DATE",
+    help="first and last day of the calendar; other sales are rejected (default: all sales)",
+)
 
 
 @command("init")
@@ -131,12 +139,13 @@ def _reset(call: Call) -> None:
 @command(
     "refresh",
     option("--stages", nargs="+", choices=refresh.STAGES, default=refresh.STAGES, metavar="STAGE"),
-    option("--run-id", help="stages finished under this id are not repeated (default: today)"),
+    option("--run-id", help="the run to resume (default: one that stopped, or else a new one)"),
+    PERIOD,
 )
 def _refresh(call: Call) -> object:
     """Extract all stores, rebuild the star, mine rules and set targets."""
-    run_id = call.args.run_id or date.today().isoformat()
-    return refresh.refresh(call.warehouse, call.landing, run_id, call.args.stages)
+    args = call.args
+    return refresh.refresh(call.warehouse, call.landing, args.run_id, args.stages, args.period)
 
 
 @command("extract", option("stores", nargs="+", choices=STORES))
@@ -148,18 +157,36 @@ def _extract(call: Call) -> None:
     extract_stores(call.warehouse, call.landing, *call.args.stores)
 
 
-@command("rebuild")
+@command("rebuild", PERIOD)
 def _rebuild(call: Call) -> object:
     """Rebuild the star from staging."""
-    return rebuild.rebuild_star(call.warehouse)
+    return rebuild.rebuild_star(call.warehouse, period=call.args.period)
+
+
+@command("verify")
+def _verify(call: Call) -> DataFrame:
+    """Check the stored star's keys, and show its loads, rate coverage and totals by day."""
+    verify_star(call.warehouse)
+    verification.facts_per_stamp(call.warehouse).orderBy(F.desc("loaded_at")).show(call.args.rows)
+    return verification.load_report(call.warehouse).orderBy(F.desc("period"))
+
 
+@command("dearest", option("--top", type=int, default=verification.EXAMPLES))
+def _dearest(call: Call) -> DataFrame:
+    """Show each store's dearest stored colón sales, with their amounts converted back."""
+    dearest = verification.dearest_conversions(call.warehouse, call.args.top)
+    return dearest.orderBy("rank_no", "source_system")
 
-@command("compare", option("other", help="folder for the star with the outgoing system's quirks"))
+
+@command(
+    "compare", option("other", help="folder for the star with the outgoing system's quirks"), PERIOD
+)
 def _compare(call: Call) -> DataFrame:
     """Rebuild staging as the outgoing system would, and compare that with the star."""
     other = Warehouse(call.spark, call.args.other)
     rates.store_rates(other, call.warehouse.read("staging_rates"))
-    rebuild.rebuild_star(other, Staging(call.warehouse), parity.OutgoingValuation())
+    quirks = parity.OutgoingValuation()
+    rebuild.rebuild_star(other, Staging(call.warehouse), quirks, call.args.period)
     return parity.compare_stars(call.warehouse, other).orderBy("source_system", "sale_month")
 
 
@@ -216,19 +243,20 @@ def _rates(call: Call) -> DataFrame:
     "convert",
     option("amount", type=Decimal),
     option("--currency", default=CRC),
+    option("--to", default=USD, help="the currency to convert into"),
     option("--on", type=date.fromisoformat, help="the day of the rate (default: today)"),
 )
 def _convert(call: Call) -> DataFrame:
-    """Show an amount in dollars at the rate in force on a day."""
+    """Show an amount in another currency at the rates in force on a day."""
     args = call.args
     line = one_row(call.spark).select(
-        F.lit(1).alias("quantity"),
-        F.lit(args.amount).cast(PRICE).alias("unit_price"),
+        F.lit(args.amount).cast(PRICE).alias("amount"),
         F.lit(args.currency).alias("currency"),
         F.lit(args.on or date.today()).alias("order_date"),
     )
-    converted = conversion.at_rate_in_force(line, call.warehouse.read("dim_exchange_rate"))
-    return converted.selectExpr("rate_date", "rate", "line_total_usd AS usd")
+    stored = call.warehouse.read("dim_exchange_rate")
+    converted = conversion.into_currency(line, stored, F.lit(args.to))
+    return converted.select("source_rate", "target_rate", F.col("converted_amount").alias(args.to))
 
 
 @command("convert-orders", switch("--strict", "fail if any order is rejected"))
@@ -389,7 +417,11 @@ def _stream(call: Call) -> None:
     """Start or resume a stream; without --every, stop when all landed files are done."""
     args = call.args
     read = partial(call.landing.stream, files_per_batch=args.files_per_batch)
-    STREAMS[args.name](call, read).start(call.warehouse, args.every).awaitTermination()
+    job = STREAMS[args.name](call, read)
+    if args.every:
+        job.start(call.warehouse, args.every).awaitTermination()
+    else:
+        job.catch_up(call.warehouse)
 
 
 @command("query", option("name", nargs="?"), option("--output", help="new folder for Parquet"))

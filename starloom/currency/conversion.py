@@ -1,6 +1,6 @@
 """Converting lines and orders to dollars: leniently, strictly, or at the rate in force."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.currency.rates import with_day_rate, with_rate_in_force
@@ -49,6 +49,27 @@ def at_rate_in_force(lines: DataFrame, rates: DataFrame) -> DataFrame:
     return rated.withColumn("line_total_usd", converted(line_amount(), "rate"))
 
 
+def into_currency(rows: DataFrame, rates: DataFrame, target: Column) -> DataFrame:
+    """Convert each `amount` from its `currency` to `target` at the rates in force on `order_date`.
+
+    Adds `target_currency`, the two currencies' `source_rate` and `target_rate` to dollars, and
+    `converted_amount`, which is rounded once and null without rates. A rate quoted for the pair
+    itself is preferred to going through dollars, and equal currencies need none.
+    """
+    rows = rows.withColumn("target_currency", target)
+    pairs = {
+        "source_rate": ("currency", None),
+        "target_rate": ("target_currency", None),
+        "pair_rate": ("currency", F.col("target_currency")),
+    }
+    for name, pair in pairs.items():
+        rated = with_rate_in_force(rows, rates, *pair)
+        rows = rated.withColumnRenamed("rate", name).drop("rate_date")
+    cents = converted(cents_at_rate("amount", "target_rate"), "source_rate", scale=0)
+    amount = F.coalesce(converted("amount", "pair_rate"), from_cents(cents))
+    return rows.withColumn("converted_amount", amount).drop("pair_rate")
+
+
 def strictly(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Add a `status` to each order, and `total_usd` only where nothing had to be guessed."""
     status = (
@@ -81,15 +102,16 @@ def convert_orders(
 
 def in_colones(sales: DataFrame, rates: DataFrame) -> DataFrame:
     """The dollar sales that have a rate on their `sale_date`, with price and total in colones."""
-    return (
-        with_day_rate(sales, rates, "sale_date")
-        .where("rate IS NOT NULL")
-        .withColumns(
-            {
-                f"{amount}_crc": from_cents(cents_at_rate(f"{amount}_usd", "rate"))
-                for amount in ("unit_price", "line_total")
-            }
-        )
+    return with_colones(with_day_rate(sales, rates, "sale_date").where("rate IS NOT NULL"))
+
+
+def with_colones(sales: DataFrame) -> DataFrame:
+    """Add `unit_price_crc` and `line_total_crc`: the dollar amounts times each sale's `rate`."""
+    return sales.withColumns(
+        {
+            f"{amount}_crc": from_cents(cents_at_rate(f"{amount}_usd", "rate"))
+            for amount in ("unit_price", "line_total")
+        }
     )
 
 

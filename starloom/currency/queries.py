@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.currency import conversion, rates
-from starloom.functions.money import CRC, cents_at_rate, from_cents, total
+from starloom.functions.money import CRC, USD, cents_at_rate, from_cents, total
 from starloom.functions.text import or_default, upper_key
 from starloom.functions.vocabulary import month_label
 from starloom.operators.frames import union_all
@@ -117,6 +117,20 @@ def fx_asof_conversion(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fx_pair_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order's total in dollars and in each currency that has rates, as of the order's day."""
+    landing = Landing(spark, folder)
+    stored = landing.table("exchange_rates")
+    targets = {USD, *(name for (name,) in stored.select("from_currency").distinct().collect())}
+    orders = landing.orders("currency", "order_date", "total_amount").selectExpr(
+        "order_id", "upper(trim(currency)) AS currency", "order_date", "total_amount AS amount"
+    )
+    return conversion.into_currency(orders, stored, F.explode(F.lit(sorted(targets)))).select(
+        *("order_id", "target_currency", "currency", "order_date", "amount"),
+        *("source_rate", "target_rate", "converted_amount"),
+    )
+
+
 def fx_strict_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Every order's total in dollars, or the reason why it was rejected."""
     landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)

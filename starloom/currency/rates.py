@@ -7,7 +7,7 @@ most one rate a day, so whatever is done per pair is bounded by the calendar, no
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.money import CRC, USD
@@ -44,26 +44,30 @@ def with_day_rate(rows: DataFrame, rates: DataFrame, day: str = "order_date") ->
     return rows.join(F.broadcast(daily), day, "left")
 
 
-def with_rate_in_force(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add the latest `rate` to dollars on or before `order_date`, and its `rate_date`.
+def with_rate_in_force(
+    rows: DataFrame, rates: DataFrame, source: str = "currency", target: Column | None = None
+) -> DataFrame:
+    """Add the latest `rate` on or before `order_date`, and its `rate_date`.
 
-    Gaps are filled in the rates, not searched from the sales, so this as-of join is two equi-joins
-    and the sales are never sorted by currency. Dollars have rate 1; no earlier rate gives null.
+    The pair is each row's currency in the column `source`, and `target` or else dollars. Gaps are
+    filled in the rates, not searched from the sales, so this as-of join is two equi-joins and the
+    sales are never sorted by currency. Equal currencies have rate 1; no earlier rate gives null.
     """
-    to_dollars = rates.where((F.col("to_currency") == USD) & (F.col("from_currency") != USD))
-    last_days = to_dollars.groupBy(F.col("from_currency").alias("currency")).agg(
-        F.max("rate_date").alias("last_day")
-    )
-    calendar = daily_calendar(to_dollars).selectExpr(
-        "from_currency AS currency", "calendar_date", "quoted_on AS rate_date", "rate"
+    quotes = rates.where("from_currency <> to_currency")
+    if target is None:
+        quotes, target = quotes.where(F.col("to_currency") == USD), F.lit(USD)
+    last_days = quotes.groupBy(*PAIR).agg(F.max("rate_date").alias("last_day"))
+    calendar = daily_calendar(quotes).selectExpr(
+        *PAIR, "calendar_date", "quoted_on AS rate_date", "rate"
     )
-    clamped = lookup(rows, last_days, "currency").withColumn(
+    paired = rows.withColumns({"from_currency": F.col(source), "to_currency": target})
+    clamped = lookup(paired, last_days, PAIR).withColumn(
         "calendar_date", F.expr("IF(order_date > last_day, last_day, order_date)")
     )
     return (
-        lookup(clamped, calendar, ["currency", "calendar_date"])
-        .withColumn("rate", F.when(F.col("currency") == USD, 1).otherwise(F.col("rate")))
-        .drop("last_day", "calendar_date")
+        lookup(clamped, calendar, [*PAIR, "calendar_date"])
+        .withColumn("rate", F.expr("IF(from_currency = to_currency, 1, rate)"))
+        .drop(*PAIR, "last_day", "calendar_date")
     )
 
 

@@ -159,3 +159,23 @@ SELECT CAST(row_number() OVER (ORDER BY sale_id DESC) AS int) AS rank_no, sale_i
 FROM fact_history JOIN {DAY_RATES} ON rate_date = sale_date
 QUALIFY rank_no <= 10
 """
+
+FX_PAIR_CONVERSION = f"""
+WITH asked AS (
+    SELECT order_id, target_currency, upper({trimmed("currency")}) AS currency, order_date, amount
+    FROM {ORDERS},
+        (SELECT 'USD' AS target_currency UNION SELECT from_currency FROM exchange_rates)
+), rated AS (
+    SELECT asked.*, if(currency = 'USD', 1, own.rate) AS source_rate,
+        if(target_currency = 'USD', 1, wanted.rate) AS target_rate
+    FROM asked
+    ASOF LEFT JOIN exchange_rates own
+        ON own.from_currency = currency AND own.rate_date <= order_date
+    ASOF LEFT JOIN exchange_rates wanted
+        ON wanted.from_currency = target_currency AND wanted.rate_date <= order_date
+)
+SELECT *, CAST(if(currency = target_currency, amount,
+    {quotient("CAST(amount * 100 AS decimal(20,0)) * target_rate", "source_rate", 0)} * 0.01
+) AS decimal(38,2)) AS converted_amount
+FROM rated
+"""

@@ -175,7 +175,7 @@ def apply_requests(
     and the endpoint's part of the quarantine change in one commit.
     """
     with warehouse.transaction() as tx:
-        is_first = not tx.folders("graph_nodes")
+        is_first = not tx.writes("graph_nodes")
         change = ENDPOINTS[endpoint](landed if is_first else stored_graph(tx), requests)
         writes = [partial(tx.replace, endpoint, rejected_requests=change.rejected)]
         nodes = landed.nodes if is_first and change.nodes is None else change.nodes

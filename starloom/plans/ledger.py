@@ -37,7 +37,8 @@ def load_date_range(
 
     Dimensions, facts and ledger change in one commit, so each day is loaded exactly once however
     often the job is stopped. Details that cannot be loaded are quarantined, or fail the run if
-    `strict`. `ledger_file` names a text file of further dates that are done, one to a line.
+    `strict`, as does a service code past S9999. `ledger_file` names a text file of further dates
+    that are done, one to a line.
     """
     if start > end:
         raise ValueError(f"the range starts on {start}, after its end on {end}")
@@ -60,12 +61,14 @@ def load_date_range(
         months = F.col("sale_month").between(f"{start:%Y-%m}", f"{end:%Y-%m}")
         loaded = tx.read("fact_sales").where(months)
         lines = judged.where("reason IS NULL").join(loaded, list(LINE_KEY), "left_anti")
+        lines = materialize(lines)
         accounts = _due(landing.customers(), "customer_id", "created_on", pending, headers)
         listings = _due(landing.products(), "product_id", "registered_on", pending, judged)
-        customer_keys, product_numbers, *_ = run_together(
+        accepted, customer_keys, product_numbers, *_ = run_together(
             tx.spark,
+            lines.count,
             lambda: customers.get_or_create_customers(tx, accounts, run_no),
-            lambda: _product_numbers(tx, listings, run_no),
+            lambda: _product_numbers(tx, listings, run_no, strict),
             lambda: orders.add_to_orders(tx, lines, run_no),
             lambda: channels.add_channels(tx, judged.select("channel")),
             lambda: calendar.add_days(tx, pending),
@@ -75,10 +78,11 @@ def load_date_range(
         lines = lines.withColumnsRenamed(
             {"customer_id": "store_customer_id", "product_id": "store_product_id"}
         )
-        tx.append(
-            fact_sales=facts.fact_rows(lines, tx).withColumn("run_no", F.lit(run_no)),
-            fact_rejects=failed,
-            load_ledger=pending.selectExpr("string(day) AS entry", f"{run_no} AS run_no"),
+        done = pending.selectExpr("string(day) AS entry", f"{run_no} AS run_no")
+        run_together(
+            tx.spark,
+            lambda: facts.append_facts(tx, lines, accepted, run_no),
+            lambda: tx.append(fact_rejects=failed, load_ledger=done),
         )
         tx.set_mark(RUN_MARK, {"run_no": run_no})
     log.info("run %d loaded %d days", run_no, day_count)
@@ -182,6 +186,11 @@ def _judged_details(landing: Landing, headers: DataFrame, rates: DataFrame) -> D
     ).drop("detail_id", "order_id", "known")
 
 
-def _product_numbers(tx: Transaction, listings: DataFrame, run_no: int) -> DataFrame:
-    coded = products.get_or_create_products(tx, materialize(listings), run_no, code_all=True)
+def _product_numbers(tx: Transaction, listings: DataFrame, run_no: int, strict: bool) -> DataFrame:
+    coded = products.get_or_create_products(tx, materialize(listings), run_no, lasting=True)
+    too_long = coded.where(
+        f"outcome = 'generated' AND length(code) > 1 + {products.SERVICE_DIGITS}"
+    )
+    if strict and (example := too_long.first()):
+        raise DataError(f"product {example.product_id} needs a service code past S9999")
     return facts.with_product_number(coded, tx).select("product_id", "product_number")

@@ -19,7 +19,7 @@ from starloom.storage.warehouse import Transaction, Warehouse
 log = logging.getLogger(__name__)
 
 # The `source_system` of migrated orders and facts.
-HISTORY = "HISTORY"
+LEGACY = "LEGACY"
 
 # Tables whose contents would not match the migrated ids.
 EMPTIED = ("dim_category", "dim_time", "fact_rejects", "product_map")
@@ -30,6 +30,7 @@ def migrate_history(warehouse: Warehouse, landing: Landing) -> dict[str, object]
 
     Only active customers and products move, and of accounts sharing an e-mail only the first.
     A sale moves if its customer and product do and it has a date; it is never reassigned.
+    Of products that share a code the first keeps it; the others get '#' and their id added.
     """
     history = landing.table("fact_history")
     with warehouse.transaction() as tx:
@@ -48,7 +49,7 @@ def migrate_history(warehouse: Warehouse, landing: Landing) -> dict[str, object]
         )
         lines = history.where("sale_date IS NOT NULL").select(
             F.col("sale_id").cast("string").alias("line_key"),
-            F.lit(HISTORY).alias("source_system"),
+            F.lit(LEGACY).alias("source_system"),
             F.col("order_id").alias("old_order_id"),
             F.col("customer_id").alias("customer_key"),
             F.col("product_id").alias("product_number"),
@@ -60,7 +61,7 @@ def migrate_history(warehouse: Warehouse, landing: Landing) -> dict[str, object]
             "discount_pct",
         )
         for table, key in (("dim_customer", "customer_key"), ("dim_product", "product_number")):
-            lines = lookup(lines, tx.read(table).select(key), key, "left_semi")
+            lines = lines.join(tx.read(table).select(key), key, "left_semi")
         tx.replace(fact_sales=facts.fact_rows(lookup(lines, order_ids, "old_order_id"), tx))
         report = facts.star_report(tx)
     log.info("migrated the history: %s", report)
@@ -83,7 +84,14 @@ def _products(tx: Transaction, catalogue: DataFrame) -> None:
         "source_system",
     )
     categories.add_categories(tx, active)
-    tx.replace(dim_product=categories.with_category_id(active, tx.read("dim_category")))
+    holders = active.groupBy("code").agg(F.min("product_number").alias("holder"))
+    # A code that has a '#' already is marked too, so that it cannot equal a marked one.
+    keeps_code = (F.col("product_number") == F.col("holder")) & ~F.col("code").contains("#")
+    marked = F.concat_ws("#", "code", "product_number")
+    coded = lookup(active, holders, "code").withColumn(
+        "code", F.when(keeps_code, F.col("code")).otherwise(marked)
+    )
+    tx.replace(dim_product=categories.with_category_id(coded, tx.read("dim_category")))
 
 
 def _orders(tx: Transaction, history: DataFrame) -> DataFrame:
@@ -93,7 +101,7 @@ def _orders(tx: Transaction, history: DataFrame) -> DataFrame:
     )
     numbered = number_rows(totals, ["old_order_id"], "order_id")
     orders = numbered.withColumns(
-        {"source_system": F.lit(HISTORY), "order_key": F.col("old_order_id").cast("string")}
+        {"source_system": F.lit(LEGACY), "order_key": F.col("old_order_id").cast("string")}
     )
     tx.replace(dim_order=orders, order_tracking=orders)
     return numbered.select("old_order_id", "order_id")

@@ -36,32 +36,47 @@ def promote(
         staging = staging or Staging(tx)
         run_no = (tx.mark(RUN_MARK) or {"run_no": 0})["run_no"] + 1
         run_date = run_date or tx.started_at.date()
-        lines, *_ = run_together(
+        new_lines, *_ = run_together(
             tx.spark,
             lambda: materialize(_new_lines(tx, staging, sales_before)),
             lambda: promote_rates(tx),
             lambda: products.merge_products(tx, products.all_listings(staging), run_no),
             lambda: customers.merge_customers(tx, staging.accounts, run_date, run_no),
         )
-        lines = at_day_rate(lines, tx.read("dim_exchange_rate"))
-        run_together(
+        lines = at_day_rate(new_lines, tx.read("dim_exchange_rate"))
+        accepted, *_ = run_together(
             tx.spark,
+            new_lines.count,
             lambda: _add_unlisted_products(tx, lines, run_no),
             lambda: channels.add_channels(tx, lines.select("channel")),
             lambda: calendar.add_days(tx, lines.select("order_date")),
             lambda: orders.add_to_orders(tx, lines, run_no),
         )
-        tx.append(fact_sales=_resolved(tx, lines).withColumn("run_no", F.lit(run_no)))
+        facts.append_facts(tx, _resolved(tx, lines), accepted, run_no)
         tx.set_mark(RUN_MARK, {"run_no": run_no})
     log.info("promotion %d is committed", run_no)
 
 
+def facts_within(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The stored facts of the lines' stores and ranges of keys, whatever their dates.
+
+    The condition reaches the scan, which skips the files of other stores and of older loads.
+    """
+    ranges = lines.groupBy("source_system").agg(F.min("line_key"), F.max("line_key"))
+    within = F.lit(False)
+    for store, lowest, highest in ranges.collect():
+        within |= (F.col("source_system") == store) & F.col("line_key").between(lowest, highest)
+    return warehouse.read("fact_sales").where(within)
+
+
 def _new_lines(tx: Transaction, staging: Staging, before: date | None) -> DataFrame:
     lines = sales.conform(staging).where(is_address("email"))
     lines = lines.dropna(subset=["product_key", "order_date"]).fillna(0, ["quantity", "unit_price"])
     if before:
         lines = lines.where(F.col("order_date") < before)
-    return lines.join(tx.read("fact_sales"), list(LINE_KEY), "left_anti")
+    if not tx.writes("fact_sales"):
+        return lines
+    return lines.join(facts_within(tx, staging.sales), list(LINE_KEY), "left_anti")
 
 
 def _add_unlisted_products(tx: Transaction, lines: DataFrame, run_no: int) -> None:
@@ -91,4 +106,4 @@ def _resolved(tx: Transaction, lines: DataFrame) -> DataFrame:
     )
     for resolve in (facts.with_product_number, facts.with_customer_key, facts.with_channel_id):
         coded = resolve(coded, tx)
-    return facts.fact_rows(orders.with_order_id(coded, tx.read("order_tracking")), tx)
+    return orders.with_order_id(coded, tx.read("order_tracking"))

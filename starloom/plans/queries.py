@@ -1,19 +1,21 @@
 """Queries that run a whole load plan in a scratch warehouse and read its result back."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.currency.rates import promote_rates, store_rates
 from starloom.plans import ledger, parity
-from starloom.plans.migration import migrate_history
+from starloom.plans.migration import LEGACY, migrate_history
 from starloom.plans.promotion import promote
 from starloom.plans.rebuild import Valuation, rebuild_star
 from starloom.plans.refresh import refresh, refresh_summary
+from starloom.quality import verification
 from starloom.session import run_together
 from starloom.sources.landing import Landing
 from starloom.sources.staging import LandedStaging
 from starloom.star import code_map
+from starloom.star.calendar import REPORTED_YEARS
 from starloom.star.facts import described_facts
 from starloom.star.queries import FIRST_LOAD, SECOND_LOAD
 from starloom.storage.warehouse import Warehouse
@@ -26,6 +28,9 @@ LEDGER_RANGES = (
     (date(2023, 1, 1), date(2026, 1, 31)),
 )
 
+# The stamp of the stars that the queries rebuild.
+REBUILT_AT = datetime(2026, 2, 1)
+
 
 def warehouse_full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """The facts of a star rebuilt from all five stores, read through its dimensions."""
@@ -60,20 +65,8 @@ def warehouse_parity_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_promotion_run(spark: SparkSession, folder: str) -> DataFrame:
     """The facts of a standing warehouse after promoting the earlier sales and then all of them."""
-    landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
-
-    def load_code_map() -> None:
-        code_map.seed_code_map(warehouse, landing.products())
-        code_map.replace_mapping(warehouse, landing.table("mapping_entries"))
-
-    staging, *_ = run_together(
-        spark,
-        LandedStaging(landing).with_sales_materialized,
-        load_code_map,
-        lambda: store_rates(warehouse, landing.table("exchange_rates")),
-    )
-    promote(warehouse, staging, FIRST_LOAD, sales_before=FIRST_LOAD)
-    promote(warehouse, staging, SECOND_LOAD)
+    warehouse = Warehouse.scratch(spark)
+    _promote_twice(warehouse, Landing(spark, folder))
     return described_facts(warehouse).select(
         "source_system",
         "order_key",
@@ -110,6 +103,41 @@ def legacy_star_migration(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def warehouse_changeover_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts of one star into which the older warehouse is migrated and all stores promoted."""
+    landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
+    migrate_history(warehouse, landing)
+    _promote_twice(warehouse, landing)
+    return described_facts(warehouse).selectExpr(
+        "source_system",
+        "order_key",
+        "order_id",
+        f"IF(source_system = '{LEGACY}', bigint(line_key), NULL) AS legacy_sale_id",
+        "email",
+        "IF(customer_run IS NULL, customer_key, NULL) AS legacy_customer_id",
+        "sku AS product_code",
+        "IF(product_run IS NULL, product_number, NULL) AS legacy_product_id",
+        "order_date AS sale_date",
+        "quantity",
+        "unit_price_usd",
+        "line_total_usd",
+    )
+
+
+def warehouse_load_verification(spark: SparkSession, folder: str) -> DataFrame:
+    """A rebuilt star's rate coverage, dollars, colones and load lag, by day and overall."""
+    landing = Landing(spark, folder)
+    warehouse = _rebuilt(landing, LandedStaging(landing))
+    verification.facts_per_stamp(warehouse)
+    return verification.load_report(warehouse)
+
+
+def dearest_converted_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's ten dearest colón sales in a rebuilt star, named and converted back."""
+    landing = Landing(spark, folder)
+    return verification.dearest_conversions(_rebuilt(landing, LandedStaging(landing)))
+
+
 def incremental_ledger_load(spark: SparkSession, folder: str) -> DataFrame:
     """The REST store's facts after three overlapping range loads, with the run that loaded each."""
     landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
@@ -140,7 +168,7 @@ def late_arriving_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """What a whole refresh wrote: staging, star, rules and targets."""
     warehouse = Warehouse.scratch(spark)
-    refresh(warehouse, Landing(spark, folder), run_id="first")
+    refresh(warehouse, Landing(spark, folder), period=REPORTED_YEARS)
     return refresh_summary(warehouse)
 
 
@@ -149,5 +177,23 @@ def _rebuilt(
 ) -> Warehouse:
     warehouse = Warehouse.scratch(landing.spark)
     store_rates(warehouse, landing.table("exchange_rates"))
-    rebuild_star(warehouse, staging, valuation)
+    with warehouse.transaction(REBUILT_AT) as tx:
+        rebuild_star(tx, staging, valuation, REPORTED_YEARS)
     return warehouse
+
+
+def _promote_twice(warehouse: Warehouse, landing: Landing) -> None:
+    """Load the code map and the rates, then promote the earlier sales and then all of them."""
+
+    def load_code_map() -> None:
+        code_map.seed_code_map(warehouse, landing.products())
+        code_map.replace_mapping(warehouse, landing.table("mapping_entries"))
+
+    staging, *_ = run_together(
+        landing.spark,
+        LandedStaging(landing).with_sales_materialized,
+        load_code_map,
+        lambda: store_rates(warehouse, landing.table("exchange_rates")),
+    )
+    promote(warehouse, staging, FIRST_LOAD, sales_before=FIRST_LOAD)
+    promote(warehouse, staging, SECOND_LOAD)

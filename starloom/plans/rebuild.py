@@ -37,7 +37,10 @@ class Valuation:
 
 
 def rebuild_star(
-    warehouse: Warehouse, staging: Staging | None = None, valuation: Valuation | None = None
+    warehouse: Warehouse,
+    staging: Staging | None = None,
+    valuation: Valuation | None = None,
+    period: calendar.Period | None = None,
 ) -> dict[str, object]:
     """Rebuild the dimensions, the code map, the sales fact and its rejects; return a report.
 
@@ -45,7 +48,12 @@ def rebuild_star(
     neither customers nor sales, or if the new star fails verification. Ids follow from the natural
     keys alone, so the same staging always gives the same star. Dimensions come first, so that the
     lines meet customers, products and orders in one join each.
+
+    With a `period`, the calendar is its days and other sales are rejected. Without one, the
+    calendar is the days that have sales.
     """
+    if period and period[0] > period[1]:
+        raise ValueError(f"the period starts on {period[0]}, after its end on {period[1]}")
     valuation = valuation or Valuation()
     with warehouse.transaction() as tx:
         staging = staging or Staging(tx)
@@ -57,13 +65,10 @@ def rebuild_star(
             lambda: _customers(tx, staging),
             lambda: _products(tx, staging),
             lambda: promote_rates(tx),
-            lambda: tx.replace(
-                dim_time=calendar.base_calendar(tx.spark),
-                dim_channel=channels.fixed_channels(tx.spark),
-            ),
+            lambda: tx.replace(dim_channel=channels.fixed_channels(tx.spark)),
         )
-        lines = sales.judge(sales.conform(staging, accounts), product_numbers)
-        _sales(tx, lines, staging, valuation)
+        lines = sales.judge(sales.conform(staging, accounts), product_numbers, period)
+        _sales(tx, lines, staging, valuation, period)
         report, _ = run_together(
             tx.spark, lambda: facts.star_report(tx, "fact_rejects"), lambda: facts.verify_star(tx)
         )
@@ -71,22 +76,38 @@ def rebuild_star(
     return report
 
 
-def _sales(tx: Transaction, judged: DataFrame, staging: Staging, valuation: Valuation) -> None:
-    """Write the judged lines as orders, facts and rejects."""
+def _sales(
+    tx: Transaction,
+    judged: DataFrame,
+    staging: Staging,
+    valuation: Valuation,
+    period: calendar.Period | None,
+) -> None:
+    """Write the calendar, and the judged lines as orders, facts and rejects."""
     lines = materialize(valuation.value(judged, tx.read("dim_exchange_rate")))
     accepted = lines.where("reason IS NULL").withColumn("mapped", F.lit(True))
-    order_ids, _ = run_together(
+    order_ids, *_ = run_together(
         tx.spark,
         lambda: valuation.write_orders(tx, accepted, staging),
         lambda: tx.replace(fact_rejects=lines.where("reason IS NOT NULL")),
+        lambda: _calendar(tx, accepted, period),
     )
     tx.replace(fact_sales=facts.fact_rows(with_order_id(accepted, order_ids), tx))
 
 
+def _calendar(tx: Transaction, accepted: DataFrame, period: calendar.Period | None) -> None:
+    if period:
+        tx.replace(dim_time=calendar.base_calendar(tx.spark, *period))
+    else:
+        tx.truncate("dim_time")
+        calendar.add_days(tx, accepted.select("order_date"))
+
+
 def _customers(tx: Transaction, staging: Staging) -> DataFrame:
     """Write the customers; return each store account's e-mail and `customer_key`."""
-    tx.replace(dim_customer=customers.latest_customers(staging.accounts))
-    return materialize(facts.with_customer_key(sales.account_emails(staging), tx))
+    accounts = materialize(staging.accounts)
+    tx.replace(dim_customer=customers.latest_customers(accounts))
+    return materialize(facts.with_customer_key(sales.account_emails(accounts), tx))
 
 
 def _products(tx: Transaction, staging: Staging) -> DataFrame:

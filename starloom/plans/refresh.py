@@ -2,7 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from starloom.plans.rebuild import rebuild_star
 from starloom.session import run_together, scratch_scope
 from starloom.sources.landing import Landing
 from starloom.sources.staging import extract_stores, has_data
+from starloom.star.calendar import Period
 from starloom.star.products import product_names
 from starloom.storage.warehouse import Warehouse
 from starloom.targets.planning import set_fixed_targets, warehouse_sales
@@ -28,73 +30,66 @@ DONE = "done"
 SKIPPED = "skipped"
 FAILED = "failed"
 
-Stage = Callable[[Warehouse, Landing], str]
-
-
-def _extract(store: str, warehouse: Warehouse, landing: Landing) -> str:
-    if not has_data(landing, store):
-        return SKIPPED
-    extract_stores(warehouse, landing, store)
-    return DONE
-
-
-def _rates(warehouse: Warehouse, landing: Landing) -> str:
-    store_rates(warehouse, landing.table("exchange_rates"))
-    return DONE
-
-
-def _star(warehouse: Warehouse, landing: Landing) -> str:
-    rebuild_star(warehouse)
-    return DONE
-
-
-def _rules(warehouse: Warehouse, landing: Landing) -> str:
-    refresh_rules(warehouse, basket_lines(warehouse_sales(warehouse)), product_names(warehouse))
-    return DONE
-
-
-def _targets(warehouse: Warehouse, landing: Landing) -> str:
-    set_fixed_targets(warehouse, warehouse_sales(warehouse))
-    return DONE
-
-
-# The stages of a phase do not depend on each other and run side by side.
-PHASES: tuple[dict[str, Stage], ...] = (
-    {
-        "extract-mssql": partial(_extract, MSSQL),
-        "extract-mysql": partial(_extract, MYSQL),
-        "extract-rest": partial(_extract, REST),
-        "extract-documents": partial(_extract, DOCUMENTS),
-        "extract-graph": partial(_extract, GRAPH),
-        "rates": _rates,
-    },
-    {"star": _star},
-    {"rules": _rules, "targets": _targets},
+RUN_MARK = "refresh_run"
+
+EXTRACTS = {
+    "extract-mssql": MSSQL,
+    "extract-mysql": MYSQL,
+    "extract-rest": REST,
+    "extract-documents": DOCUMENTS,
+    "extract-graph": GRAPH,
+}
+
+# The groups of a phase do not depend on each other and run side by side. The stages of one group
+# share their work and their commit.
+PHASES = (
+    (
+        ("extract-mssql", "extract-mysql", "extract-rest"),
+        ("extract-documents",),
+        ("extract-graph",),
+        ("rates",),
+    ),
+    (("star",),),
+    (("rules",), ("targets",)),
 )
-STAGES = tuple(name for phase in PHASES for name in phase)
+STAGES = tuple(name for phase in PHASES for group in phase for name in group)
 
 
 def refresh(
-    warehouse: Warehouse, landing: Landing, run_id: str, stages: Iterable[str] = STAGES
+    warehouse: Warehouse,
+    landing: Landing,
+    run_id: str | None = None,
+    stages: Iterable[str] = STAGES,
+    period: Period | None = None,
 ) -> dict[str, dict | None]:
     """Run the chosen stages that `run_id` has not finished yet; return every stage's last outcome.
 
     A stage commits its outcome together with its tables, so calling again with the same id resumes
-    exactly where the run stopped. A failure is recorded and raised, and later phases do not start.
+    exactly where the run stopped. Without an id, a run that stopped is resumed, and otherwise a new
+    one begins. Running a stage voids the outcomes of all later phases, which were built on what it
+    replaces. A failure is recorded and raised, and later phases do not start. For `period`, see
+    `rebuild_star`.
     """
     chosen = set(stages)
     if unknown := chosen - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {', '.join(STAGES)}")
+    with warehouse.transaction() as tx:
+        run_id = run_id or (tx.mark(RUN_MARK) or {"run_id": uuid.uuid4().hex})["run_id"]
+        tx.set_mark(RUN_MARK, {"run_id": run_id})
     for phase in PHASES:
-        run_together(
-            warehouse.spark,
-            *(
-                partial(_run_stage, warehouse, landing, run_id, name, stage)
-                for name, stage in phase.items()
-                if name in chosen
-            ),
+        due = (
+            [name for name in group if name in chosen and not _is_done(warehouse, run_id, name)]
+            for group in phase
         )
-    return {name: warehouse.mark(_mark_name(name)) for name in STAGES}
+        jobs = [partial(_run, warehouse, landing, run_id, period, names) for names in due if names]
+        if jobs:
+            with warehouse.transaction() as tx:
+                for later in STAGES[STAGES.index(phase[-1][-1]) + 1 :]:
+                    tx.clear_marks(_mark_name(later))
+            run_together(warehouse.spark, *jobs)
+    with warehouse.transaction() as tx:
+        tx.clear_marks(RUN_MARK)
+        return {name: tx.mark(_mark_name(name)) for name in STAGES}
 
 
 def refresh_summary(warehouse: Warehouse) -> DataFrame:
@@ -119,25 +114,46 @@ def refresh_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _run_stage(
-    warehouse: Warehouse, landing: Landing, run_id: str, name: str, stage: Stage
+def _is_done(warehouse: Warehouse, run_id: str, stage: str) -> bool:
+    last = warehouse.mark(_mark_name(stage))
+    return bool(last) and last["run_id"] == run_id and last["outcome"] != FAILED
+
+
+def _run(
+    warehouse: Warehouse, landing: Landing, run_id: str, period: Period | None, stages: list[str]
 ) -> None:
-    mark = _mark_name(name)
-    last = warehouse.mark(mark)
-    if last and last["run_id"] == run_id and last["outcome"] != FAILED:
-        log.info("%s was already %s in run %s", name, last["outcome"], run_id)
-        return
+    """Run some stages of one group, and record the outcome of each."""
     started = time.monotonic()
     try:
         with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
-            outcome = stage(tx, landing)
-            seconds = round(time.monotonic() - started, 1)
-            tx.set_mark(mark, {"run_id": run_id, "outcome": outcome, "seconds": seconds})
+            ready = [s for s in stages if s not in EXTRACTS or has_data(landing, EXTRACTS[s])]
+            _work(tx, landing, period, ready)
+            record = {"run_id": run_id, "seconds": round(time.monotonic() - started, 1)}
+            for name in stages:
+                outcome = DONE if name in ready else SKIPPED
+                tx.set_mark(_mark_name(name), record | {"outcome": outcome})
     except Exception as error:
+        record = {"run_id": run_id, "outcome": FAILED, "error": type(error).__name__}
         with warehouse.transaction() as tx:
-            tx.set_mark(mark, {"run_id": run_id, "outcome": FAILED, "error": type(error).__name__})
+            for name in stages:
+                tx.set_mark(_mark_name(name), record)
         raise
-    log.info("%s: %s in %.1f s", name, outcome, seconds)
+    log.info("%s took %.1f s", ", ".join(stages), record["seconds"])
+
+
+def _work(warehouse: Warehouse, landing: Landing, period: Period | None, stages: list[str]) -> None:
+    match stages:
+        case ["rates"]:
+            store_rates(warehouse, landing.table("exchange_rates"))
+        case ["star"]:
+            rebuild_star(warehouse, period=period)
+        case ["rules"]:
+            lines = basket_lines(warehouse_sales(warehouse))
+            refresh_rules(warehouse, lines, product_names(warehouse))
+        case ["targets"]:
+            set_fixed_targets(warehouse, warehouse_sales(warehouse))
+        case _:
+            extract_stores(warehouse, landing, *(EXTRACTS[name] for name in stages))
 
 
 def _mark_name(stage: str) -> str:

@@ -6,11 +6,9 @@ from starloom.storage.warehouse import Warehouse
 
 
 def create_tables(warehouse: Warehouse) -> None:
-    """Create every declared table that holds nothing yet, empty and readable with its schema."""
+    """Make every declared table readable with its columns; rows that are stored stay."""
     with warehouse.transaction() as tx:
-        for table in TABLES:
-            if not tx.folders(table):
-                tx.truncate(table)
+        tx.create(*TABLES)
 
 
 def reset(warehouse: Warehouse) -> None:
@@ -38,6 +36,7 @@ def forget_old_star(warehouse: Warehouse) -> None:
 def _empty(warehouse: Warehouse, tables: list[str]) -> None:
     """Empty facts before dimensions, in one commit, and make streams and refreshes start over."""
     with warehouse.transaction() as tx:
+        tx.create(*tables)
         for table in tables:
             tx.truncate(table)
         tx.clear_marks()

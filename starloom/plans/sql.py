@@ -86,7 +86,7 @@ LEFT JOIN {DAY_RATES} ON rate_date = order_date
 
 LEGACY_STAR_MIGRATION = f"""
 SELECT sale_id, customer_id, email, product_id,
-    coalesce(sku, codigo_alt, codigo_mongo, source_key) AS product_code, sale_date,
+    if(place > 1 OR code LIKE '%#%', code || '#' || product_id, code) AS product_code, sale_date,
     {channel_id(upper_key("channel"))} AS channel_id, order_number, order_total_usd, quantity,
     unit_price_usd, line_total_usd, discount_pct
 FROM (
@@ -98,8 +98,70 @@ JOIN (
     SELECT {lower_key("email")} AS email, min(customer_id) AS customer_id FROM store_customers
     WHERE active AND email LIKE '%@%' GROUP BY 1
 ) USING (customer_id)
-JOIN store_products USING (product_id)
-WHERE active AND sale_date IS NOT NULL
+JOIN (
+    SELECT product_id, coalesce(sku, codigo_alt, codigo_mongo, source_key) AS code,
+        row_number() OVER (PARTITION BY code ORDER BY product_id) AS place
+    FROM store_products WHERE active
+) USING (product_id)
+WHERE sale_date IS NOT NULL
+"""
+
+WAREHOUSE_CHANGEOVER_RUN = f"""
+SELECT 'LEGACY' AS source_system, CAST(h.order_id AS varchar) AS order_key,
+    order_number AS order_id, sale_id AS legacy_sale_id, email,
+    m.customer_id AS legacy_customer_id, product_code, m.product_id AS legacy_product_id,
+    m.sale_date, m.quantity, m.unit_price_usd, m.line_total_usd
+FROM ({LEGACY_STAR_MIGRATION}) m JOIN fact_history h USING (sale_id)
+UNION ALL
+SELECT source_system, order_key, order_id + (SELECT count(DISTINCT order_id) FROM fact_history),
+    NULL, email, customer_id, sku, product_id, order_date, quantity, unit_price_usd, line_total_usd
+FROM ({WAREHOUSE_PROMOTION_RUN})
+LEFT JOIN (
+    SELECT {lower_key("email")} AS email, min(customer_id) AS customer_id FROM store_customers
+    WHERE active GROUP BY 1
+) USING (email)
+LEFT JOIN (
+    SELECT product_id, if(code LIKE '%#%' OR product_id > min(product_id) OVER (PARTITION BY code),
+        code || '#' || product_id, code) AS sku
+    FROM (
+        SELECT product_id, coalesce(sku, codigo_alt, codigo_mongo, source_key) AS code
+        FROM store_products WHERE active
+    )
+) USING (sku)
+"""
+
+_TIMES_RATE = "CAST({} AS decimal(20,2)) * rate".format
+
+WAREHOUSE_LOAD_VERIFICATION = f"""
+SELECT coalesce(strftime(order_date, '%Y-%m-%d'), 'all') AS period, count(*) AS fact_count,
+    count(rate) AS with_rate, count(*) - count(rate) AS without_rate,
+    count(*) FILTER (WHERE fx_missing) AS unconverted_count,
+    100 * count(rate) / nullif(count(*), 0) AS with_rate_pct,
+    {total("line_total_usd")} AS total_usd,
+    sum(line_total_usd) FILTER (WHERE rate IS NOT NULL) AS rated_usd, avg(rate) AS avg_rate,
+    {money(f"sum({_TIMES_RATE('line_total_usd')})")} AS total_crc,
+    min(DATE '2026-02-01' - order_date) AS min_lag_days,
+    max(DATE '2026-02-01' - order_date) AS max_lag_days, least(count(*), 1) AS load_stamps
+FROM ({WAREHOUSE_FULL_REBUILD})
+GROUP BY ROLLUP (order_date)
+"""
+
+DEAREST_CONVERTED_SALES = f"""
+SELECT source_system,
+    row_number() OVER (
+        PARTITION BY source_system
+        ORDER BY unit_price_usd DESC, line_total_usd DESC, quantity DESC, order_key, sku
+    ) AS rank_no,
+    order_key, sku, name AS product_name, order_date, quantity, unit_price_usd, line_total_usd,
+    rate, {money(_TIMES_RATE("unit_price_usd"))} AS unit_price_crc,
+    {money(_TIMES_RATE("line_total_usd"))} AS line_total_crc
+FROM (
+    SELECT source_system, order_key, sku_oficial AS sku, order_date, quantity, {_DOLLARS}, rate
+    FROM {JUDGED_SALES} JOIN {DAY_RATES} ON rate_date = order_date
+    WHERE reason IS NULL AND currency = 'CRC'
+)
+JOIN ({DIM_PRODUCT_UNIFIED}) USING (sku)
+QUALIFY rank_no <= 10
 """
 
 INCREMENTAL_LEDGER_LOAD = f"""

@@ -11,7 +11,16 @@ from starloom.operators.frames import literals, union_all
 from starloom.operators.joins import lookup
 from starloom.operators.ranking import top_per_key
 from starloom.session import materialize
-from starloom.sources.graph import CATEGORY_TYPES, CUSTOMER, ITEM_TYPES, PRODUCT, Graph
+from starloom.sources.documents import embedded_items
+from starloom.sources.graph import (
+    CATEGORY_TYPES,
+    CUSTOMER,
+    EDGE_FIELDS,
+    ITEM_TYPES,
+    ORDER,
+    PRODUCT,
+    Graph,
+)
 from starloom.sources.landing import Landing
 
 PREVIEW_ROWS = 100
@@ -57,20 +66,48 @@ def delivery_counts(landing: Landing) -> DataFrame:
 
 
 def table_counts(landing: Landing) -> DataFrame:
-    """Per store and table in `PREVIEW_TABLES`, the rows delivered and how many are distinct."""
-    tables = ((name, landing.table(table)) for name, table in PREVIEW_TABLES.items())
-    ids = union_all(
-        rows.selectExpr("source_system", f"'{name}' AS table_name", f"{rows.columns[0]} AS id")
-        for name, rows in tables
+    """Each store's customers, products, orders and details: as delivered, and without repeats.
+
+    A document's details are its items, and the graph's are its item edges. What a store has not
+    delivered counts 0.
+    """
+
+    def entries(rows: DataFrame, store: str, name: str, *key: str) -> DataFrame:
+        identity = f"string({key[0]})" if len(key) == 1 else f"to_json(struct({', '.join(key)}))"
+        return rows.selectExpr(store, f"'{name}'", identity).toDF(
+            "source_system", "table_name", "id"
+        )
+
+    graph, documents = Graph.from_landing(landing), landing.brief_documents()
+    item_edges = graph.edges.where(F.col("edge_type").isin(*ITEM_TYPES))
+    shared = {name: landing.table(table) for name, table in PREVIEW_TABLES.items()}
+    nodes = ("customers", CUSTOMER), ("products", PRODUCT), ("orders", ORDER)
+    in_graph, in_documents = f"'{GRAPH}'", f"'{DOCUMENTS}'"
+    if landing.has_rows("doc_order_items"):
+        items = entries(landing.table("doc_order_items"), in_documents, "details", "item_key")
+    else:
+        items = entries(embedded_items(documents), in_documents, "details", "order_key", "item_no")
+    parts = [entries(rows, "source_system", name, rows.columns[0]) for name, rows in shared.items()]
+    parts += [entries(documents, in_documents, "orders", "order_key"), items]
+    parts += [entries(graph.labelled(kind), in_graph, name, "node_key") for name, kind in nodes]
+    delivered = union_all([*parts, entries(item_edges, in_graph, "details", *EDGE_FIELDS)])
+    expected = literals(landing.spark, "source_system", STORES).select(
+        "source_system", F.explode(F.lit(list(PREVIEW_TABLES))).alias("table_name")
     )
-    return ids.groupBy("source_system", "table_name").agg(
-        F.count("*").alias("delivered_rows"), F.count_distinct("id").alias("distinct_rows")
+    copies = delivered.groupBy(*delivered.columns).agg(F.count("*").alias("copies"))
+    return (
+        union_all([copies, expected])
+        .groupBy("source_system", "table_name")
+        .agg(
+            F.expr("coalesce(sum(copies), 0) AS delivered_rows"),
+            F.count("copies").alias("distinct_rows"),
+        )
     )
 
 
 def currency_profile(lines: DataFrame) -> DataFrame:
-    """Per store and currency, exactly as staged, the lines, their orders and their amount."""
-    return lines.groupBy("source_system", "currency").agg(
+    """Lines, orders and amount per store and currency as stated, which is null if none is."""
+    return lines.groupBy("source_system", F.col("stated_currency").alias("currency")).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("order_key").alias("order_count"),
         total(line_amount()).alias("amount"),

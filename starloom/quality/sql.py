@@ -228,24 +228,32 @@ FROM (
 GROUP BY source_system, currency
 """
 
-
-def _row_counts(name: str, table: str) -> str:
-    return f"""
-    SELECT source_system, '{name}' AS table_name, count(*) AS delivered_rows,
-        count(DISTINCT {table}) AS distinct_rows
-    FROM {table} GROUP BY source_system
-    """
-
-
-STORE_TABLE_COUNTS = f"""
-{_row_counts("customers", "store_customers")} UNION ALL {_row_counts("products", "store_products")}
-UNION ALL {_row_counts("orders", "store_orders")}
-UNION ALL {_row_counts("details", "store_order_details")}
+STORE_TABLE_COUNTS = """
+WITH delivered(source_system, table_name, id) AS (
+    SELECT source_system, 'customers', customer_id::varchar FROM store_customers
+    UNION ALL SELECT source_system, 'products', product_id::varchar FROM store_products
+    UNION ALL SELECT source_system, 'orders', order_id::varchar FROM store_orders
+    UNION ALL SELECT source_system, 'details', detail_id::varchar FROM store_order_details
+    UNION ALL SELECT 'MongoDB', 'orders', order_key FROM doc_orders
+    UNION ALL SELECT 'MongoDB', 'details', generate_subscripts(items, 1) || ' ' || order_key
+    FROM doc_orders
+    UNION ALL SELECT 'NEO4J', CASE node_label WHEN 'Cliente' THEN 'customers'
+        WHEN 'Producto' THEN 'products' WHEN 'Orden' THEN 'orders' END, node_key FROM graph_nodes
+    UNION ALL SELECT 'NEO4J', 'details', to_json(edge)::varchar FROM graph_edges edge
+    WHERE edge_type IN ('CONTIENE', 'CONTIENTE')
+)
+SELECT source_system, table_name, count(id) AS delivered_rows, count(DISTINCT id) AS distinct_rows
+FROM (
+    SELECT source_system, unnest(['customers', 'products', 'orders', 'details']) AS table_name
+    FROM unnest(['MSSQL_SRC', 'MySQL', 'SUPABASE', 'MongoDB', 'NEO4J']) stores(source_system)
+)
+LEFT JOIN delivered USING (source_system, table_name)
+GROUP BY source_system, table_name
 """
 
 CURRENCY_PROFILE = f"""
-SELECT source_system, currency, count(*) AS line_count, count(DISTINCT order_key) AS order_count,
-    {total(LINE_AMOUNT)} AS amount
+SELECT source_system, stated_currency AS currency, count(*) AS line_count,
+    count(DISTINCT order_key) AS order_count, {total(LINE_AMOUNT)} AS amount
 FROM {STAGED_SALES}
-GROUP BY source_system, currency
+GROUP BY source_system, stated_currency
 """

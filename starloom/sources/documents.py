@@ -54,6 +54,7 @@ def sales_lines(landing: Landing, keep_notes: bool = False) -> DataFrame:
         or_default("item.cantidad", 0).alias("quantity"),
         or_default("item.precio_unit", 0).cast(PRICE).alias("unit_price"),
         order_currency().alias("currency"),
+        F.col("moneda").alias("stated_currency"),
         *([F.col("item.descripcion").alias("product_desc")] if keep_notes else []),
     )
     return lines.distinct().withColumn("line_key", F.col("source_key"))
@@ -105,6 +106,7 @@ def _collection_lines(landing: Landing) -> DataFrame:
         or_default("cantidad", 0).alias("quantity"),
         or_default("precio_unit", 0).cast(PRICE).alias("unit_price"),
         order_currency("item_moneda").alias("currency"),
+        F.coalesce(first_filled("moneda", "item_moneda"), "moneda").alias("stated_currency"),
         F.col("name").alias("product_desc"),
     )
 

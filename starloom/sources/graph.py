@@ -104,6 +104,7 @@ def order_items(graph: Graph) -> DataFrame:
         item_quantity(props).alias("quantity"),
         item_price(props).alias("unit_price"),
         or_default(non_empty(props["moneda"]), USD).alias("currency"),
+        props["moneda"].alias("stated_currency"),
         identity.alias("item_id"),
     )
     paths = lookup(items, lookup(placed, orders, "order_key"), "order_key", "inner")

@@ -56,6 +56,7 @@ def sales_lines(details: DataFrame) -> DataFrame:
         "quantity",
         "unit_price",
         "currency",
+        F.col("currency").alias("stated_currency"),
         "order_date",
         line_amount().alias("subtotal"),
         F.when(rest_order, REST_STATUS).alias("status"),

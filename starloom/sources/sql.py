@@ -41,16 +41,18 @@ LEFT JOIN store_customers c USING (customer_id)
 WHERE d.source_system = 'SUPABASE'
 """
 
-EXTRACT_DOCUMENT_SOURCE = f"""
+_DOCUMENT_LINES = f"""
 SELECT order_key || '-' || item_no AS source_key, 'MongoDB' AS source_system, order_key,
     client_id AS customer_key, {ITEM_IDENTIFIER} AS product_key, canal AS channel,
     coalesce(item.cantidad, 0) AS quantity, coalesce(item.precio_unit, 0) AS unit_price,
     {first_filled("moneda", "'CRC'")} AS currency, CAST(fecha AS date) AS order_date,
-    item.descripcion AS product_desc
+    item.descripcion AS product_desc, moneda AS stated_currency
 FROM {DOCUMENT_ITEMS}
 """
 
-EXTRACT_GRAPH_SOURCE = f"""
+EXTRACT_DOCUMENT_SOURCE = f"SELECT * EXCLUDE (stated_currency) FROM ({_DOCUMENT_LINES})"
+
+_GRAPH_LINES = f"""
 SELECT 'NEO4J' AS source_system, placed.to_key AS order_key, placed.from_key AS customer_key,
     i.to_key AS product_key, {prop("o.props_json", "canal")} AS channel,
     coalesce(
@@ -60,6 +62,7 @@ SELECT 'NEO4J' AS source_system, placed.to_key AS order_key, placed.from_key AS
         nullif({amount_text(prop("i.props_json", "precio_unit"))}, 0),
         nullif({amount_text(prop("i.props_json", "unit_price"))}, 0), 0) AS unit_price,
     {first_filled(prop("i.props_json", "moneda"), "'USD'")} AS currency,
+    {prop("i.props_json", "moneda")} AS stated_currency,
     {date_text(prop("o.props_json", "fecha"))} AS order_date,
     (SELECT min(to_key) FROM graph_edges
      WHERE edge_type IN ('PERTENECE_A', 'Perteneciente_A') AND from_key = i.to_key) AS category_key
@@ -69,9 +72,12 @@ LEFT JOIN {nodes("Orden")} o ON o.node_key = placed.to_key
 WHERE placed.edge_type = 'REALIZO' AND i.edge_type IN ('CONTIENE', 'CONTIENTE')
 """
 
+EXTRACT_GRAPH_SOURCE = f"SELECT * EXCLUDE (stated_currency) FROM ({_GRAPH_LINES})"
+
 STAGED_SALES = f"""(
-    ({EXTRACT_RELATIONAL_SOURCES}) UNION ALL BY NAME ({EXTRACT_REST_SOURCE})
-    UNION ALL BY NAME ({EXTRACT_DOCUMENT_SOURCE}) UNION ALL BY NAME ({EXTRACT_GRAPH_SOURCE})
+    SELECT *, currency AS stated_currency
+    FROM (({EXTRACT_RELATIONAL_SOURCES}) UNION ALL BY NAME ({EXTRACT_REST_SOURCE}))
+    UNION ALL BY NAME ({_DOCUMENT_LINES}) UNION ALL BY NAME ({_GRAPH_LINES})
 )"""
 
 DOCUMENT_ORDERS_POPULATED = f"""

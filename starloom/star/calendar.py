@@ -9,9 +9,13 @@ from starloom.operators.frames import one_row
 from starloom.operators.merge import new_members
 from starloom.storage.warehouse import Warehouse
 
-# The period that a rebuilt warehouse reports on.
+# A first and a last day, both included.
+Period = tuple[date, date]
+
+# The years that the ready-made queries report on.
 FIRST_DAY = date(2024, 1, 1)
 LAST_DAY = date(2025, 12, 31)
+REPORTED_YEARS = (FIRST_DAY, LAST_DAY)
 
 
 def base_calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:

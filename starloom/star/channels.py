@@ -24,7 +24,7 @@ def missing_channels(channels: DataFrame, names: DataFrame) -> DataFrame:
 def add_channels(warehouse: Warehouse, names: DataFrame) -> None:
     """Insert new names into the stored dimension, after the fixed channels if it is empty."""
     with warehouse.transaction() as tx:
-        if not tx.folders("dim_channel"):
+        if not tx.writes("dim_channel"):
             tx.replace(dim_channel=fixed_channels(tx.spark))
         tx.append(dim_channel=missing_channels(tx.read("dim_channel"), names))
 

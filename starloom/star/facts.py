@@ -24,6 +24,10 @@ DIMENSION_KEYS = {
 }
 STAR_TABLES = (*DIMENSION_KEYS, "fact_sales")
 
+# The ids on a fact: of the dimensions that grow with the sales, and of the others.
+_GROWING_IDS = ("customer_key", "product_number", "order_id")
+_BOUNDED_IDS = ("time_id", "channel_id", "rate_id")
+
 
 def with_customer_key(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the `customer_key` of each line's e-mail."""
@@ -50,12 +54,22 @@ def fact_rows(lines: DataFrame, tx: Transaction) -> DataFrame:
     )
 
 
+def append_facts(tx: Transaction, lines: DataFrame, accepted: int, run_no: int) -> None:
+    """Append lines whose ids were looked up; raise unless that makes `accepted` whole facts."""
+    tx.append(fact_sales=fact_rows(lines, tx).withColumn("run_no", F.lit(run_no)))
+    loose = " OR ".join(f"{name} IS NULL" for name in (*_GROWING_IDS, "time_id", "channel_id"))
+    written = tx.last_write("fact_sales")
+    added, unresolved = written.selectExpr("count(*)", f"count_if({loose})").first()
+    if added != accepted or unresolved:
+        raise DataError(f"{accepted} lines became {added} facts, {unresolved} with a missing id")
+
+
 def described_facts(warehouse: Warehouse) -> DataFrame:
     """The facts with what their dimensions say: order, product code, e-mail, day, channel, rate."""
     described = {
         "dim_order": ("order_key", "total_usd AS order_total_usd"),
-        "dim_product": ("code AS sku",),
-        "dim_customer": ("email",),
+        "dim_product": ("code AS sku", "name AS product_name", "first_run AS product_run"),
+        "dim_customer": ("email", "first_run AS customer_run"),
         "dim_time": ("calendar_date AS order_date",),
         "dim_channel": ("name AS channel", "channel_type"),
         "dim_exchange_rate": ("rate",),
@@ -70,15 +84,17 @@ def described_facts(warehouse: Warehouse) -> DataFrame:
 def verify_star(warehouse: Warehouse) -> None:
     """Raise unless dimension ids and keys are unique and every id on a fact resolves.
 
-    All keys go through one aggregation, which costs far less than a join per dimension.
+    All keys go through one aggregation, which costs far less than a join per dimension. The ids of
+    the small dimensions enter it only once for each combination.
     """
-    fact_ids = [name for name, _ in DIMENSION_KEYS.values() if name != "category_id"]
-    pairs = ", ".join(f"'{name}', bigint({name})" for name in fact_ids)
-    claims = [
-        warehouse.read("fact_sales")
-        .selectExpr(f"stack({len(fact_ids)}, {pairs}) AS (key_name, id)", "0 AS members")
-        .where("id IS NOT NULL OR key_name <> 'rate_id'")
-    ]
+
+    def used(rows: DataFrame) -> DataFrame:
+        pairs = ", ".join(f"'{name}', bigint({name})" for name in rows.columns)
+        ids = rows.selectExpr(f"stack({len(rows.columns)}, {pairs}) AS (key_name, id)")
+        return ids.where("id IS NOT NULL OR key_name <> 'rate_id'").withColumn("members", F.lit(0))
+
+    sales = warehouse.read("fact_sales")
+    claims = [used(sales.select(*_GROWING_IDS)), used(sales.select(*_BOUNDED_IDS).distinct())]
     for table, (id_column, natural_key) in DIMENSION_KEYS.items():
         key = f"to_json(struct({', '.join(natural_key)}))"
         claims.append(

@@ -27,9 +27,9 @@ from starloom.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Services have no SKU and are coded S0001 to S9999.
-SERVICE_CODE_PATTERN = r"^S([0-9]{4})\z"
-LAST_SERVICE_NUMBER = 9999
+# Services have no SKU and are coded from S0001 on; the shops' own codes end at S9999.
+SERVICE_DIGITS = 4
+OPEN_SERVICE_DIGITS = 18
 
 _MATCH_KEY = ("name_key", "category_key")
 
@@ -162,27 +162,28 @@ def add_products(warehouse: Warehouse, products: DataFrame, run_no: int | None =
 
 
 def get_or_create_products(
-    warehouse: Warehouse, products: DataFrame, run_no: int | None = None, code_all: bool = False
+    warehouse: Warehouse, products: DataFrame, run_no: int | None = None, lasting: bool = False
 ) -> DataFrame:
     """Find or insert catalogue rows in the dimension; return them with `code` and `outcome`.
 
     The result is that of handling them one by one in id order, those with a SKU first: a product
     is found 'by_sku' or 'created'; without SKU it is found 'by_name' and category, or 'generated'
     under the next service code, or 'exhausted' once those have run out. Stored rows never change.
-    Exhausted products are left out, unless `code_all` inserts them under their store id.
+    Exhausted products are left out.
+
+    Loads of facts need `lasting` members. Service codes then grow longer instead of running out,
+    and a name finds its oldest member instead of its lowest code, which is the same on every run.
     """
     with warehouse.transaction() as tx:
-        stored = tx.read("dim_product").select("code", "name", "category")
+        stored = tx.read("dim_product").select("product_number", "code", "name", "category")
         products = products.withColumn("code", upper_key("sku")).select(
             "product_id", "source_system", "source_key", "code", "name", "category"
         )
         coded = materialize(_match_by_sku(products.where("code IS NOT NULL"), stored))
-        known = stored.unionByName(coded.where("outcome = 'created'").select(*stored.columns))
-        named = materialize(_match_by_name(products.where("code IS NULL").drop("code"), known))
+        known = union_all([stored, coded.where("outcome = 'created'")])
+        uncoded = products.where("code IS NULL").drop("code")
+        named = materialize(_match_by_name(uncoded, known, lasting))
         resolved = coded.unionByName(named)
-        if code_all:
-            by_id = F.concat(F.lit("id:"), "product_id")
-            resolved = resolved.withColumn("code", F.coalesce("code", by_id))
         new = resolved.where("code IS NOT NULL AND outcome NOT IN ('by_sku', 'by_name')")
         add_products(tx, new, run_no)
     exhausted = named.where("outcome = 'exhausted'").count()
@@ -215,16 +216,19 @@ def _match_by_sku(products: DataFrame, stored: DataFrame) -> DataFrame:
     return matched.withColumn("outcome", outcome).drop("creator")
 
 
-def _match_by_name(products: DataFrame, known: DataFrame) -> DataFrame:
+def _match_by_name(products: DataFrame, known: DataFrame, lasting: bool) -> DataFrame:
     keys = {
         "name_key": or_default(lower_key("name"), ""),
         "category_key": or_default(lower_key("category"), ""),
     }
     products = products.withColumns(keys)
-    found = known.withColumns(keys).groupBy(*_MATCH_KEY).agg(F.min("code").alias("code"))
+    by_age = F.struct(F.col("product_number").isNull(), "product_number", "code")
+    chosen = F.min_by("code", by_age) if lasting else F.min("code")
+    found = known.withColumns(keys).groupBy(*_MATCH_KEY).agg(chosen.alias("code"))
     wanted = products.groupBy(*_MATCH_KEY).agg(F.min("product_id").alias("creator"))
-    service_number = F.regexp_extract("code", SERVICE_CODE_PATTERN, 1).try_cast("int")
-    highest = known.where(F.col("code").rlike(SERVICE_CODE_PATTERN)).agg(F.max(service_number))
+    digits = OPEN_SERVICE_DIGITS if lasting else SERVICE_DIGITS
+    service_number = F.regexp_extract("code", rf"^S([0-9]{{{SERVICE_DIGITS},{digits}}})\z", 1)
+    highest = known.agg(F.max(F.nullif(service_number, F.lit("")).cast("bigint")))
     issued = (
         number_rows(
             absent_from(wanted, found, _MATCH_KEY),
@@ -232,7 +236,7 @@ def _match_by_name(products: DataFrame, known: DataFrame) -> DataFrame:
             "number",
             start=(highest.first()[0] or 0) + 1,
         )
-        .where(F.col("number") <= LAST_SERVICE_NUMBER)
+        .where(F.col("number") < 10**digits)
         .select(*_MATCH_KEY, "creator", F.format_string("S%04d", "number").alias("code"))
     )
     outcome = (

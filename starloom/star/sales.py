@@ -8,7 +8,7 @@ from starloom.functions.text import lower_key, or_default, upper_key
 from starloom.functions.vocabulary import DOCUMENTS, MYSQL, PRODUCT_KEY, channel_name, is_address
 from starloom.operators.joins import lookup
 from starloom.sources.staging import Staging
-from starloom.star.calendar import FIRST_DAY, LAST_DAY
+from starloom.star.calendar import REPORTED_YEARS, Period
 from starloom.star.products import mappable_products
 
 SALE_COLUMNS = (
@@ -27,9 +27,9 @@ SALE_COLUMNS = (
 COLON_STORES = (MYSQL, DOCUMENTS)
 
 
-def account_emails(staging: Staging) -> DataFrame:
+def account_emails(accounts: DataFrame) -> DataFrame:
     """Each store's `account_key` with the account's trimmed, lower-cased `email`."""
-    return staging.accounts.select(
+    return accounts.select(
         "source_system", F.col("source_key").alias("account_key"), lower_key("email").alias("email")
     )
 
@@ -39,7 +39,7 @@ def conform(staging: Staging, accounts: DataFrame | None = None) -> DataFrame:
 
     `accounts` may be `account_emails` with more columns, which the same join then adds.
     """
-    accounts = account_emails(staging) if accounts is None else accounts
+    accounts = account_emails(staging.accounts) if accounts is None else accounts
     account_key = ["source_system", "account_key"]
     more = [name for name in accounts.columns if name not in (*account_key, "email")]
     home_currency = F.when(F.col("source_system").isin(*COLON_STORES), CRC).otherwise(USD)
@@ -52,11 +52,13 @@ def conform(staging: Staging, accounts: DataFrame | None = None) -> DataFrame:
     return lookup(lines, accounts, account_key).select(*SALE_COLUMNS, "line_key", *more)
 
 
-def judge(sales: DataFrame, products: DataFrame) -> DataFrame:
+def judge(sales: DataFrame, products: DataFrame, period: Period | None) -> DataFrame:
     """Add each conformed line's product columns and the `reason` it is no fact; null for a fact.
 
-    `products` has one row per `source_system` and `product_key` that the warehouse knows.
+    `products` has one row per `source_system` and `product_key` that the warehouse knows. Without
+    a `period`, any date will do.
     """
+    in_period = F.col("order_date").between(*period) if period else F.lit(True)
     matched = lookup(sales, products.withColumn("known_product", F.lit(True)), PRODUCT_KEY)
     reason = (
         F.when(~_positive("quantity"), "bad_quantity")
@@ -64,14 +66,14 @@ def judge(sales: DataFrame, products: DataFrame) -> DataFrame:
         .when(F.col("known_product").isNull(), "unknown_product")
         .when(~is_address("email"), "unknown_customer")
         .when(F.col("order_date").isNull(), "bad_date")
-        .when(~F.col("order_date").between(FIRST_DAY, LAST_DAY), "outside_calendar")
+        .when(~in_period, "outside_calendar")
     )
     return matched.withColumn("reason", reason).drop("known_product")
 
 
-def judged_sales(staging: Staging) -> DataFrame:
+def judged_sales(staging: Staging, period: Period | None = REPORTED_YEARS) -> DataFrame:
     """All staged lines, conformed and judged. This needs no dimension to be built first."""
-    return judge(conform(staging), mappable_products(staging).select(*PRODUCT_KEY))
+    return judge(conform(staging), mappable_products(staging).select(*PRODUCT_KEY), period)
 
 
 def _positive(name: str) -> Column:

@@ -19,9 +19,10 @@ class Folder:
         """Whether the named file or folder is there; without a name, the folder itself."""
         return self._files.exists(self._child(name))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob pattern."""
-        return len(self._files.globStatus(self._child(pattern)) or ())
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the entries that match a glob pattern."""
+        entries = self._files.globStatus(self._child(pattern)) or ()
+        return entries[len(entries) - 1].getPath().getName() if len(entries) else None
 
     def matching(self, pattern: str) -> list[str]:
         """The full paths of the entries that match a glob pattern."""

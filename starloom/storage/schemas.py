@@ -7,8 +7,14 @@ stored as null.
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+# How keys fall into blocks. Stored tables depend on these numbers.
+IDS_PER_BLOCK = 2**20
+ID_BLOCKS = 4096
+TEXT_BLOCKS = 64
 
 
 @dataclass(frozen=True)
@@ -16,7 +22,8 @@ class Table:
     """A table's columns, and how its files are laid out.
 
     A table with a `change_key` is a change log: of the rows that share that key, only the one with
-    the highest `version` is current.
+    the highest `version` is current. No commit may repeat a value in one of the `unique` columns.
+    A table that streams look keys up in is partitioned into blocks of its `block_key`.
     """
 
     columns: str
@@ -24,12 +31,21 @@ class Table:
     format: str = "parquet"
     change_key: tuple[str, ...] = ()
     version: tuple[str, ...] = ("batch_id",)
+    unique: tuple[str, ...] = ()
+    block_key: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
         """The columns as a Spark schema."""
         return StructType.fromDDL(self.columns)
 
+    @property
+    def block(self) -> Column:
+        """A row's block. Ids that are close share one, as they arrive together; text is hashed."""
+        if isinstance(self.schema[self.block_key].dataType, LongType):
+            return F.expr(f"int(pmod({self.block_key} DIV {IDS_PER_BLOCK}, {ID_BLOCKS}))")
+        return F.expr(f"int(pmod(xxhash64({self.block_key}), {TEXT_BLOCKS}))")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the declared columns and types."""
         given, columns = set(rows.columns), []
@@ -69,9 +85,9 @@ FACTS = {
         customer_key bigint NOT NULL, product_number bigint NOT NULL, time_id int NOT NULL,
         channel_id int NOT NULL, rate_id bigint, quantity int NOT NULL,
         unit_price_usd decimal(18,2) NOT NULL, line_total_usd decimal(38,2) NOT NULL,
-        discount_pct decimal(5,2), fx_missing boolean, mapped boolean, store_customer_id bigint,
-        store_product_id bigint, run_no int, loaded_at timestamp_ntz NOT NULL,
-        sale_month string NOT NULL""",
+        discount_pct decimal(5,2), currency string, fx_missing boolean, mapped boolean,
+        store_customer_id bigint, store_product_id bigint, run_no int,
+        loaded_at timestamp_ntz NOT NULL, sale_month string NOT NULL""",
         partition_by="sale_month",
     ),
     "fact_rejects": Table(
@@ -102,14 +118,16 @@ DIMENSIONS = {
     ),
     "dim_product": Table(
         """product_number bigint NOT NULL, code string NOT NULL, name string, category string,
-        category_id bigint, source_system string, first_run int"""
+        category_id bigint, source_system string, first_run int""",
+        unique=("code",),
     ),
     "dim_category": Table(
         "category_id bigint NOT NULL, category_key string NOT NULL, name string NOT NULL"
     ),
     "dim_customer": Table(
         """customer_key bigint NOT NULL, email string NOT NULL, name string, gender string,
-        country string, created_on date, source_system string, first_run int"""
+        country string, created_on date, source_system string, first_run int""",
+        unique=("email",),
     ),
     "dim_time": Table(
         """time_id int NOT NULL, calendar_date date NOT NULL, calendar_year int NOT NULL,
@@ -161,7 +179,7 @@ STAGING = {
         detail_id bigint, order_key string, customer_key string, product_key string, channel string,
         quantity int, unit_price decimal(18,2), currency string, order_date date,
         subtotal decimal(38,2), status string, total_amount decimal(18,2), product_desc string,
-        category_key string, {_STAMP}"""
+        category_key string, stated_currency string, {_STAMP}"""
     ),
     "staging_nodes": Table(f"{NODE_COLUMNS}, {_STAMP}"),
     "staging_edges": Table(f"{EDGE_COLUMNS}, {_STAMP}"),
@@ -216,19 +234,24 @@ STREAMED = {
     "document_facts": Table(
         """order_key string NOT NULL, item_no int NOT NULL, customer_id bigint NOT NULL,
         product_id bigint NOT NULL, order_date date NOT NULL, quantity int NOT NULL,
-        line_total_usd decimal(38,2) NOT NULL, fx_missing boolean NOT NULL"""
+        line_total_usd decimal(38,2) NOT NULL, fx_missing boolean NOT NULL""",
+        block_key="order_key",
     ),
     "document_rejects": Table(
         """order_key string NOT NULL, item_no int NOT NULL, client_id string, producto_id string,
-        quantity int, unit_price decimal(18,2), order_date date, reason string NOT NULL"""
+        quantity int, unit_price decimal(18,2), order_date date, reason string NOT NULL""",
+        block_key="order_key",
     ),
     "assembled_orders": Table(
         """order_id bigint NOT NULL, status string NOT NULL, order_date date,
         header_total decimal(18,2), line_count bigint NOT NULL, lines_total decimal(38,2) NOT NULL,
         batch_id bigint NOT NULL""",
         change_key=("order_id",),
+        block_key="order_id",
+    ),
+    "assembled_details": Table(
+        "detail_id bigint NOT NULL, order_id bigint NOT NULL", block_key="detail_id"
     ),
-    "assembled_details": Table("detail_id bigint NOT NULL, order_id bigint NOT NULL"),
     "daily_sales": Table(
         """sale_date date NOT NULL, channel string NOT NULL, sale_count bigint NOT NULL,
         units bigint NOT NULL, total_usd decimal(38,2) NOT NULL, total_crc decimal(38,2),
@@ -240,10 +263,14 @@ STREAMED = {
         first_loaded_at timestamp_ntz, name string, country string, account_count bigint NOT NULL,
         batch_id bigint NOT NULL""",
         change_key=("email",),
+        block_key="email",
+    ),
+    "customer_accounts": Table(
+        "customer_id bigint NOT NULL, customer_key bigint NOT NULL", block_key="customer_id"
     ),
-    "customer_accounts": Table("customer_id bigint NOT NULL, customer_key bigint NOT NULL"),
     "rejected_accounts": Table(
-        "customer_id bigint NOT NULL, source_system string, email string, reason string NOT NULL"
+        "customer_id bigint NOT NULL, source_system string, email string, reason string NOT NULL",
+        block_key="customer_id",
     ),
     "requested_orders": Table(
         """order_key string NOT NULL, request_id bigint NOT NULL,
@@ -251,14 +278,21 @@ STREAMED = {
         date_defaulted boolean NOT NULL, channel string NOT NULL, currency string NOT NULL,
         total decimal(18,2) NOT NULL, batch_id bigint NOT NULL""",
         change_key=("order_key",),
+        block_key="order_key",
         version=("received_at", "request_id"),
     ),
-    "malformed_order_requests": Table(_REJECTED_REQUEST),
+    "malformed_order_requests": Table(_REJECTED_REQUEST, block_key="request_id"),
     "cart_answers": Table(
         """request_id bigint NOT NULL, cart_size int NOT NULL, status string NOT NULL,
-        antecedent_ids string, consequent_ids string, score decimal(21,12)"""
+        antecedent_ids string, consequent_ids string, score decimal(21,12)""",
+        block_key="request_id",
+    ),
+    "basket_lines": Table("basket bigint NOT NULL, item bigint NOT NULL", block_key="basket"),
+    "item_counts": Table(
+        "item bigint NOT NULL, basket_count bigint NOT NULL, batch_id bigint NOT NULL",
+        change_key=("item",),
+        block_key="item",
     ),
-    "basket_lines": Table("basket bigint NOT NULL, item bigint NOT NULL"),
 }
 
 # Tables that point at others come before them, which is the order to empty them in.

@@ -8,7 +8,7 @@ that fails or is killed changes nothing. No data is overwritten or deleted.
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.errors import ConflictError
+from starloom.errors import ConflictError, DataError
 from starloom.operators.frames import empty_frame, union_all
 from starloom.operators.ranking import last_per_key
 from starloom.session import configure, run_together, scratch_folder
@@ -24,6 +24,11 @@ from starloom.storage.files import Folder
 from starloom.storage.schemas import TABLES
 
 MARKS = "_marks"
+BLOCK = "key_block"
+COMMIT_ATTEMPTS = 20
+
+# The folder that stands for a table without rows. It holds only the columns and never changes.
+_EMPTY = "write=empty"
 
 # Orders the commits of this process. Between processes that is the job of the file system's rename.
 _commit_lock = threading.RLock()
@@ -46,8 +51,19 @@ class Warehouse:
         """A table, or one named part of it. A table that was never written is empty."""
         return self._scan(table, self.folders(table, part))
 
+    def read_blocks(self, table: str, blocks: Sequence[int]) -> DataFrame:
+        """Some blocks of a table that has a `block_key`; the files of the others are not opened."""
+        return self._scan(table, self.folders(table), F.col(BLOCK).isin(list(blocks)))
+
     def folders(self, table: str, part: str | None = None) -> list[str]:
-        """The folders that currently make up a table, for readers outside Spark."""
+        """The folders to read a table from with other tools; none if it was never created."""
+        written, empty = self.writes(table, part), f"{table}/{_EMPTY}"
+        if not written and self._files.exists(empty):
+            return [f"{self.root}/{empty}"]
+        return written
+
+    def writes(self, table: str, part: str | None = None) -> list[str]:
+        """The folders written to a table since it was last emptied, replaced or compacted."""
         entries = self._entries(_key(table, part))
         return [f"{self.root}/{folder}" for folders in entries.values() for folder in folders]
 
@@ -56,7 +72,7 @@ class Warehouse:
 
         They are safe to remove while no job is running; the library leaves that to its operator.
         """
-        written = self._files.matching("*/write=*")
+        written = self._files.matching("*/write=w*")
         state = self._latest()[1]
         tables = (folders for key, folders in state.items() if not key.startswith(MARKS))
         in_use = {f"{self.root}/{folder}" for folders in tables for folder in folders}
@@ -73,21 +89,26 @@ class Warehouse:
         return dict.fromkeys(tables, 0) | dict(named.groupBy("name").count().collect())
 
     @contextmanager
-    def transaction(self) -> Iterator["Transaction"]:
-        """Collect changes and commit them when the block ends without an error."""
-        changes = Transaction(self, self._latest()[1])
+    def transaction(self, started_at: datetime | None = None) -> Iterator["Transaction"]:
+        """Collect changes and commit them when the block ends without an error.
+
+        Loaded rows are stamped with `started_at`, by default the present time in UTC.
+        """
+        changes = Transaction(self, self._latest()[1], started_at)
         yield changes
+        changes.check_unique_columns()
         with _commit_lock:
-            while not self._try_commit(changes):
-                continue
+            if not any(self._try_commit(changes) for _ in range(COMMIT_ATTEMPTS)):
+                raise ConflictError("other jobs keep committing first; run this one again")
 
-    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+    def _scan(self, table: str, folders: list[str], only: Column | None = None) -> DataFrame:
         declared = TABLES[table]
         if not folders:
             return empty_frame(self.spark, declared.schema)
-        reader = self.spark.read.format(declared.format).schema(declared.schema)
+        columns = f"{declared.columns}, {BLOCK} int" if declared.block_key else declared.columns
+        reader = self.spark.read.format(declared.format).schema(columns)
         rows = reader.option("basePath", f"{self.root}/{table}").load(folders)
-        return rows.selectExpr(*declared.schema.names)
+        return (rows if only is None else rows.where(only)).selectExpr(*declared.schema.names)
 
     def _try_commit(self, changes: "Transaction") -> bool:
         version, state = self._latest()
@@ -101,7 +122,8 @@ class Warehouse:
 
     def _latest(self) -> tuple[int, dict]:
         with _commit_lock:
-            version = self._files.count("_commits/*.json")
+            newest = self._files.last_name("_commits/[0-9]*.json") or "0"
+            version = int(newest.removesuffix(".json"))
             text = self._files.read_text(_commit_file(version)) if version else "{}"
         return version, json.loads(text)
 
@@ -109,9 +131,9 @@ class Warehouse:
 class Transaction(Warehouse):
     """A warehouse as one job sees it: the state at its start plus its own changes."""
 
-    def __init__(self, warehouse: Warehouse, base: dict):
-        self.spark, self.root = warehouse.spark, warehouse.root
-        self.started_at = datetime.now(UTC).replace(tzinfo=None)
+    def __init__(self, warehouse: Warehouse, base: dict, started_at: datetime | None = None):
+        self.spark, self.root, self._files = warehouse.spark, warehouse.root, warehouse._files
+        self.started_at = started_at or datetime.now(UTC).replace(tzinfo=None)
         self._base = base
         self._changes: dict = {}
         self._used: set[str] = set()
@@ -122,8 +144,8 @@ class Transaction(Warehouse):
         return F.lit(self.started_at.isoformat()).cast("timestamp_ntz")
 
     @contextmanager
-    def transaction(self) -> Iterator["Transaction"]:
-        """A job called inside another one commits with its caller."""
+    def transaction(self, started_at: datetime | None = None) -> Iterator["Transaction"]:
+        """A job called inside another one commits with its caller and has its stamp."""
         yield self
 
     def replace(self, part: str | None = None, **tables: DataFrame) -> None:
@@ -137,33 +159,62 @@ class Transaction(Warehouse):
         for table, folder in self._write(tables).items():
             self._changes[table] = [*self._entries(table).get(table, []), folder]
 
+    def last_write(self, table: str) -> DataFrame:
+        """The rows that the latest `append` or `replace` put into a table, read from storage."""
+        return self._scan(table, self.writes(table)[-1:])
+
+    def create(self, *tables: str) -> None:
+        """Store the tables' columns, so that any tool can read them while they have no rows."""
+
+        def write_columns(table: str) -> None:
+            writer = empty_frame(self.spark, TABLES[table].schema).write.mode("append")
+            writer.format(TABLES[table].format).save(f"{self.root}/{table}/{_EMPTY}")
+
+        missing = (name for name in tables if not self._files.last_name(f"{name}/{_EMPTY}/part-*"))
+        run_together(self.spark, *(partial(write_columns, name) for name in missing))
+
     def truncate(self, table: str, part: str | None = None) -> None:
-        """Empty a table or one part of it, creating it if need be."""
+        """Empty a table or one part of it."""
         if table not in TABLES:
             raise KeyError(f"unknown table: {table}")
         key = _key(table, part)
         self._changes.update(dict.fromkeys(self._entries(key)) | {key: []})
 
-    def compact(self, table: str) -> None:
-        """Rewrite what appends have added to a table into one folder.
+    def compact(self, table: str, newest: int | None = None) -> None:
+        """Rewrite what appends have added to a table, or its `newest` folders, into one folder.
 
         A change log keeps only its current rows. Named parts stay as they are.
         """
         declared, appended = TABLES[table], self._entries(table).get(table, [])
-        if len(appended) > 1:
-            rows = self._scan(table, [f"{self.root}/{folder}" for folder in appended])
+        merged = appended[-newest:] if newest else appended
+        if len(merged) > 1:
+            rows = self._scan(table, [f"{self.root}/{folder}" for folder in merged])
             if declared.change_key:
                 rows = last_per_key(rows, declared.change_key, declared.version)
-            self._changes[table] = [self._write_table(table, rows.hint("rebalance"))]
+            folder = self._write_table(table, rows.hint("rebalance"))
+            self._changes[table] = [*appended[: -len(merged)], folder]
 
     def set_mark(self, name: str, value: Mapping) -> None:
         """Record progress; see `mark`."""
         self._used.add(_key(MARKS, name))
         self._changes[_key(MARKS, name)] = dict(value)
 
-    def clear_marks(self) -> None:
-        """Forget all progress, so that streams and refreshes start from the beginning."""
-        self._changes.update(dict.fromkeys(self._entries(MARKS)))
+    def clear_marks(self, name: str | None = None) -> None:
+        """Forget one mark, or else all, so that streams and refreshes start from the beginning."""
+        self._changes.update(dict.fromkeys(self._entries(_key(MARKS, name))))
+
+    def check_unique_columns(self) -> None:
+        """Refuse to commit a table in which this job has left a unique value twice."""
+        values = [
+            self.read(table).selectExpr(f"'{table}.{column}' AS place", f"{column} AS value")
+            for table, declared in TABLES.items()
+            if any(_below(self._changes, table).values())
+            for column in declared.unique
+        ]
+        if values:
+            counts = union_all(values).groupBy("place", "value").count()
+            if twice := counts.where("count > 1").first():
+                raise DataError(f"{twice.place} would hold {twice.value!r} more than once")
 
     def applied_to(self, state: dict) -> dict:
         """A committed state with this job's changes on top."""
@@ -185,10 +236,11 @@ class Transaction(Warehouse):
 
     def _write_table(self, table: str, rows: DataFrame) -> str:
         declared, folder = TABLES[table], f"{table}/write=w{uuid.uuid4().hex}"
-        rows = declared.conform(rows)
-        if declared.partition_by:
-            writer = rows.hint("rebalance", declared.partition_by).write
-            writer = writer.partitionBy(declared.partition_by)
+        rows, partition = declared.conform(rows), declared.partition_by
+        if declared.block_key:
+            rows, partition = rows.withColumn(BLOCK, declared.block), BLOCK
+        if partition:
+            writer = rows.hint("rebalance", partition).write.partitionBy(partition)
         else:
             writer = rows.write
         writer.format(declared.format).save(f"{self.root}/{folder}")

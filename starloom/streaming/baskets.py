@@ -4,30 +4,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.baskets import recommend
-from starloom.baskets.itemsets import basket_lines
-from starloom.baskets.rules import DEFAULT_THRESHOLDS, RULE_KEY, Thresholds, mine_rules
+from starloom.baskets.itemsets import basket_lines, counted_itemsets
+from starloom.baskets.rules import DEFAULT_THRESHOLDS, RULE_KEY, Thresholds, rules_of
 from starloom.baskets.store import publish_rules
-from starloom.session import materialize
+from starloom.operators.frames import union_all
+from starloom.operators.joins import absent_from
+from starloom.session import materialize, run_together
 from starloom.sources import requests
 from starloom.storage.warehouse import Transaction
-from starloom.streaming.changelog import unseen
+from starloom.streaming.changelog import (
+    append_batch,
+    current_rows,
+    record_changes,
+    stored_for,
+    unseen,
+)
 from starloom.streaming.runner import StreamJob
 
+BASKETS_MARK = "baskets"
+
 
 def rule_refresh(sales: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> StreamJob:
-    """Keep the stored baskets current, and publish a rule version whenever they have changed.
+    """Keep the stored baskets and item counts current, and publish a rule version per refresh.
 
-    Support is a share of all baskets, so each refresh mines them all; choose the trigger to suit.
+    A batch touches only its own baskets and items. Support is a share of all baskets, so a refresh
+    mines the frequent items of them all, and does so only if any has changed.
     """
 
     def apply_batch(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
-        new = materialize(unseen(tx, "basket_lines", batch.distinct(), ("basket", "item")))
-        if not new.isEmpty():
-            tx.append(basket_lines=new)
-            rules = mine_rules(tx.read("basket_lines"), thresholds)
-            publish_rules(tx, rules, retire_when_empty=True)
+        stored = materialize(stored_for(tx, "basket_lines", batch, "basket"))
+        new = materialize(absent_from(batch.distinct(), stored, ("basket", "item")))
+        if new.isEmpty():
+            return
+        parts = [current_rows(tx, "item_counts", new), new.withColumn("basket_count", F.lit(1))]
+        counts = union_all(parts).groupBy("item").agg(F.sum("basket_count").alias("basket_count"))
+        opened, *_ = run_together(
+            tx.spark,
+            absent_from(new.select("basket").distinct(), stored, "basket").count,
+            lambda: append_batch(tx, basket_lines=new),
+            lambda: record_changes(tx, "item_counts", counts, batch_id),
+        )
+        before = tx.mark(BASKETS_MARK) or {"count": 0}
+        tx.set_mark(BASKETS_MARK, {"count": before["count"] + opened, "mined": False})
+
+    def refresh(tx: Transaction) -> None:
+        baskets = tx.mark(BASKETS_MARK)
+        if baskets and not baskets["mined"]:
+            lines, counts = tx.read("basket_lines"), current_rows(tx, "item_counts")
+            itemsets = counted_itemsets(lines, counts, baskets["count"], thresholds.support)
+            publish_rules(tx, rules_of(itemsets, thresholds), retire_when_empty=True)
+            tx.set_mark(BASKETS_MARK, {**baskets, "mined": True})
 
-    return StreamJob("rule_refresh", basket_lines(sales), apply_batch)
+    return StreamJob("rule_refresh", basket_lines(sales), apply_batch, refresh=refresh)
 
 
 def cart_answers(api_requests: DataFrame, rules: DataFrame) -> StreamJob:
@@ -42,7 +70,7 @@ def cart_answers(api_requests: DataFrame, rules: DataFrame) -> StreamJob:
         carts = materialize(unseen(tx, "cart_answers", batch.distinct(), "request_id"))
         best = recommend.for_carts(carts, rules).select("request_id", *RULE_KEY, "score")
         answers = carts.withColumn("cart_size", F.size("cart")).join(best, "request_id", "left")
-        tx.append(cart_answers=answers.withColumn("status", status))
+        append_batch(tx, cart_answers=answers.withColumn("status", status))
 
     carts = requests.carts(api_requests).withColumn("top_n", F.lit(1))
     return StreamJob("cart_answers", carts, apply_batch)

@@ -7,27 +7,27 @@ What a batch needs to know is looked up in the stored tables, and what it change
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import Keys, key_list
+from starloom.operators.frames import Keys
 from starloom.operators.joins import absent_from, present_in
 from starloom.operators.ranking import last_per_key
 from starloom.storage.schemas import TABLES
 from starloom.storage.warehouse import Transaction, Warehouse
 
-# A change log is rewritten to one row per key once it has this many batches.
-COMPACT_AFTER = 50
+# So many folders of a table are merged into one, and so many of those again, and so on.
+COMPACT_AFTER = 8
 
 
 def stored_for(warehouse: Warehouse, table: str, batch: DataFrame, keys: Keys) -> DataFrame:
-    """The stored rows that have one of a batch's keys.
+    """The stored rows that have one of a batch's keys, of which the table's `block_key` is one.
 
-    The range of the first key skips most files, as ids grow with time. A batch that is small enough
-    is broadcast, so the history is scanned at most, not shuffled.
+    Only the blocks that the batch touches are read, so a late row costs one more block. A batch
+    that is small enough is broadcast, and then those blocks are not shuffled either.
     """
-    stored, leading = warehouse.read(table), key_list(keys)[0]
-    if warehouse.folders(table):
-        low, high = batch.agg(F.min(leading), F.max(leading)).first()
-        stored = stored.where(F.col(leading).between(F.lit(low), F.lit(high)))
-    return present_in(stored, batch, keys)
+    declared = TABLES[table]
+    if declared.block_key and warehouse.writes(table):
+        blocks = [block for (block,) in batch.select(declared.block).distinct().collect()]
+        return present_in(warehouse.read_blocks(table, blocks), batch, keys)
+    return present_in(warehouse.read(table), batch, keys)
 
 
 def unseen(warehouse: Warehouse, table: str, batch: DataFrame, keys: Keys) -> DataFrame:
@@ -43,13 +43,29 @@ def current_rows(warehouse: Warehouse, table: str, batch: DataFrame | None = Non
     else:
         rows = stored_for(warehouse, table, batch, declared.change_key)
     # A folder, whether of one batch or compacted, holds each key once.
-    if len(warehouse.folders(table)) > 1:
+    if len(warehouse.writes(table)) > 1:
         rows = last_per_key(rows, declared.change_key, declared.version)
     return rows
 
 
 def record_changes(tx: Transaction, table: str, rows: DataFrame, batch_id: int) -> None:
     """Upsert rows, at most one per key, by appending them, so that no other key is rewritten."""
-    tx.append(**{table: rows.withColumn("batch_id", F.lit(batch_id))})
-    if len(tx.folders(table)) >= COMPACT_AFTER:
-        tx.compact(table)
+    append_batch(tx, **{table: rows.withColumn("batch_id", F.lit(batch_id))})
+
+
+def append_batch(tx: Transaction, **tables: DataFrame) -> None:
+    """Append a batch's rows, and merge the newest folders like the carries of a counter.
+
+    Both the number of a table's folders and how often a row is rewritten grow only with the
+    logarithm of the number of batches.
+    """
+    tx.append(**tables)
+    for table in tables:
+        mark = f"batches/{table}"
+        batches = (tx.mark(mark) or {"count": 0})["count"] + 1
+        tx.set_mark(mark, {"count": batches})
+        newest = 1
+        while batches % COMPACT_AFTER == 0:
+            batches //= COMPACT_AFTER
+            newest += COMPACT_AFTER - 1
+        tx.compact(table, newest)

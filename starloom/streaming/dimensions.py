@@ -8,14 +8,15 @@ from starloom.functions.text import lower_key
 from starloom.functions.vocabulary import is_address
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
-from starloom.operators.merge import next_id
 from starloom.operators.ranking import number_rows
 from starloom.session import materialize, run_together
 from starloom.sources import rate_feed
 from starloom.storage.warehouse import Transaction
-from starloom.streaming.changelog import current_rows, record_changes, unseen
+from starloom.streaming.changelog import append_batch, current_rows, record_changes, unseen
 from starloom.streaming.runner import StreamJob
 
+KEYS_MARK = "customer_keys"
+
 
 def customer_dimension(accounts: DataFrame) -> StreamJob:
     """Get or create a customer per e-mail as accounts arrive.
@@ -38,7 +39,8 @@ def customer_dimension(accounts: DataFrame) -> StreamJob:
         run_together(
             tx.spark,
             lambda: record_changes(tx, "live_customers", customers, batch_id),
-            lambda: tx.append(
+            lambda: append_batch(
+                tx,
                 customer_accounts=lookup(accepted, keys, "email"),
                 rejected_accounts=refused.withColumn("reason", F.lit("no_address")),
             ),
@@ -77,6 +79,7 @@ def _merged(known: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _with_keys(tx: Transaction, customers: DataFrame) -> DataFrame:
     customers, is_new = materialize(customers), F.col("customer_key").isNull()
-    start = next_id(tx.read("live_customers"), "customer_key")
-    added = number_rows(customers.where(is_new), ["email"], "customer_key", start)
+    given = (tx.mark(KEYS_MARK) or {"given": 0})["given"]
+    added = number_rows(customers.where(is_new), ["email"], "customer_key", given + 1)
+    tx.set_mark(KEYS_MARK, {"given": given + added.count()})
     return customers.where(~is_new).unionByName(added)

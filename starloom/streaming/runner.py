@@ -16,13 +16,15 @@ class StreamJob:
     """A streaming DataFrame and what each of its batches does to the warehouse.
 
     The batch's number is committed with its changes. If the job stops after that commit but before
-    Spark's own, Spark delivers the batch again and it is recognised and skipped.
+    Spark's own, Spark delivers the batch again and it is recognised and skipped. Work that is too
+    dear for every batch goes into `refresh`, which runs once per trigger, or on having caught up.
     """
 
     name: str
     rows: DataFrame
     apply_batch: Callable[[Transaction, DataFrame, int], None]
     output_mode: str = "append"
+    refresh: Callable[[Transaction], None] | None = None
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Start or resume. With `every` (such as '1 minute') keep running; else stop when idle.
@@ -42,6 +44,8 @@ class StreamJob:
                 if batch_id > (tx.mark(mark) or position)["batch_id"]:
                     self.apply_batch(tx, rows, batch_id)
                     tx.set_mark(mark, {**position, "batch_id": batch_id})
+            if every:
+                self._refresh(warehouse)
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(handle)
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -51,3 +55,9 @@ class StreamJob:
     def catch_up(self, warehouse: Warehouse) -> None:
         """Process everything that has landed so far and return."""
         self.start(warehouse).awaitTermination()
+        self._refresh(warehouse)
+
+    def _refresh(self, warehouse: Warehouse) -> None:
+        if self.refresh:
+            with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
+                self.refresh(tx)

@@ -9,7 +9,7 @@ from starloom.functions.money import cents_at_rate, from_cents, line_amount, tot
 from starloom.functions.text import or_default
 from starloom.functions.vocabulary import label
 from starloom.operators.frames import union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import absent_from, lookup
 from starloom.operators.ranking import last_per_key
 from starloom.session import materialize, run_together
 from starloom.sources import requests
@@ -17,7 +17,13 @@ from starloom.sources.documents import embedded_items, order_currency, store_row
 from starloom.sources.landing import typed_details, typed_orders
 from starloom.sources.requests import REQUEST_ORDER
 from starloom.storage.warehouse import Transaction
-from starloom.streaming.changelog import current_rows, record_changes, unseen
+from starloom.streaming.changelog import (
+    append_batch,
+    current_rows,
+    record_changes,
+    stored_for,
+    unseen,
+)
 from starloom.streaming.runner import StreamJob
 
 
@@ -47,10 +53,11 @@ def document_facts(
 
     def apply_batch(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
         new = unseen(tx, "document_facts", batch.distinct(), "order_key")
-        new = unseen(tx, "document_rejects", new, "order_key")
+        new = absent_from(new, stored_for(tx, "document_rejects", batch, "order_key"), "order_key")
         resolved = lookup(lookup(new, customer_ids, "client_id"), product_ids, "producto_id")
         judged = materialize(resolved.withColumn("reason", reason))
-        tx.append(
+        append_batch(
+            tx,
             document_facts=at_day_rate(judged.where("reason IS NULL"), rates),
             document_rejects=judged.where("reason IS NOT NULL"),
         )
@@ -92,7 +99,7 @@ def order_assembly(orders: DataFrame, details: DataFrame) -> StreamJob:
         run_together(
             tx.spark,
             lambda: record_changes(tx, "assembled_orders", assembled, batch_id),
-            lambda: tx.append(assembled_details=new_lines),
+            lambda: append_batch(tx, assembled_details=new_lines),
         )
 
     return StreamJob("order_assembly", union_all([headers, lines]), apply_batch)
@@ -129,7 +136,7 @@ def order_requests(api_requests: DataFrame) -> StreamJob:
         newest = last_per_key(headers, "order_key", REQUEST_ORDER)
         record_changes(tx, "requested_orders", newest, batch_id)
         malformed = unseen(tx, "malformed_order_requests", requests.rejected(batch), "request_id")
-        tx.append(malformed_order_requests=malformed)
+        append_batch(tx, malformed_order_requests=malformed)
 
     arriving = requests.endpoint_requests(api_requests, "order")
     return StreamJob("order_requests", arriving, apply_batch)

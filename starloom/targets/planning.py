@@ -138,7 +138,7 @@ def set_scenario_targets(
     with warehouse.transaction() as tx:
         if clear_first:
             tx.truncate("sales_targets")
-        elif tx.folders("sales_targets"):
+        elif tx.writes("sales_targets"):
             taken = present_in(tx.read("sales_targets"), targets, TARGET_KEY).first()
             if taken:
                 key = {name: taken[name] for name in TARGET_KEY}

@@ -66,6 +66,8 @@ def like_a_cluster(settings: Callable[[dict[str, str]], None]) -> None:
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """Landed tables of realistic shape."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -111,14 +111,23 @@ def test_estimated_itemsets_are_close_to_the_true_ones(spark, tmp_path):
         assert true[items] >= 0.008 and abs(support - true[items]) <= 0.002
 
 
-def test_sampling_reads_fewer_baskets_and_keeps_its_tolerance(spark):
+def test_weighted_itemsets_count_every_basket_exactly(spark):
     baskets = shopping(12_000, seed=4)
-    true = subset_counts(baskets)
-    found = itemsets.sampled_itemsets(lines_of(spark, baskets), 0.1, tolerance=0.05)
-    estimated = tuples(found.with_support(), "items", "support")
-    assert found.baskets < len(baskets) / 2
-    assert [items for items, _ in estimated] == [[1]]
-    assert estimated[0][1] == pytest.approx(true[1,] / len(baskets), abs=0.05)
+    expected = [(list(items), n) for items, n in subset_counts(baskets).items() if n >= 60]
+    found = itemsets.weighted_itemsets(lines_of(spark, baskets), 0.005)
+    assert (found.baskets, tuples(found.sets)) == (len(baskets), sorted(expected))
+
+
+def test_the_funnel_counts_candidates_of_any_confidence(spark):
+    lines = lines_of(spark, [[1, 2], [1, 3], [3]] + [[1]] * 197)
+    found = rules.threshold_funnel(
+        itemsets.frequent_itemsets(lines, 0.005), rules.Thresholds(0.005)
+    )
+    assert tuples(found, "outcome", "rule_count", "min_confidence") == [
+        ("kept", 1, 1.0),
+        ("low_confidence", 2, 1 / 199),
+        ("low_lift", 1, 0.5),
+    ]
 
 
 def test_the_completion_model_beats_the_best_sellers_on_held_out_baskets(spark, tmp_path):

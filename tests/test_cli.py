@@ -28,6 +28,8 @@ def test_from_a_demo_store_to_recommendations(run):
     stages = json.loads(run("refresh"))
     assert (stages["star"]["outcome"], stages["extract-graph"]["outcome"]) == ("done", "skipped")
     assert json.loads(run("show"))["fact_sales"]["rows"] == 1400
+    assert " all|      1400|" in run("verify")
+    assert "unit_price_crc" in run("dearest --top 2")
     for question in ("", "--product 1", "--cart 1,x", "--cart 1 --contained"):
         assert "Artículo 2|" in run(f"recommend {question}")
     assert run("recommend --product 999") is None
@@ -43,6 +45,7 @@ def test_rates_are_loaded_streamed_and_used(run, odd_folder):
     assert run("stream rates", odd_folder) == ""
     assert "0.923457" in run("rates --currency EUR")
     assert "|100.00|" in run("convert 90 --currency EUR --on 2024-06-01")
+    assert "|90.00|" in run("convert 100 --currency USD --to EUR --on 2024-06-01")
     assert run("convert-orders --strict", odd_folder) is None
     assert sum(json.loads(run("convert-orders", odd_folder)).values()) == 120
 

@@ -11,6 +11,7 @@ from starloom.plans.promotion import promote
 from starloom.plans.rebuild import rebuild_star
 from starloom.sources.staging import LandedStaging
 from starloom.star import facts
+from starloom.star.calendar import REPORTED_YEARS
 from tests.support import assert_same_rows, expected_rows, tuples
 
 YEAR = date(2024, 1, 1), date(2024, 12, 31)
@@ -31,12 +32,12 @@ def test_a_stopped_refresh_resumes_without_repeating_stages(
 ):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(refresh, "set_fixed_targets", killed)
-        refresh.refresh(warehouse, landing, "monday")
+        refresh.refresh(warehouse, landing, "monday", period=REPORTED_YEARS)
     assert warehouse.mark("refresh/targets")["outcome"] == refresh.FAILED
 
     for finished in ("extract_stores", "rebuild_star", "refresh_rules"):
         monkeypatch.setattr(refresh, finished, killed)
-    outcomes = refresh.refresh(warehouse, landing, "monday")
+    outcomes = refresh.refresh(warehouse, landing, period=REPORTED_YEARS)
     assert {stage["outcome"] for stage in outcomes.values()} == {refresh.DONE}
     summary = refresh.refresh_summary(warehouse)
     assert_same_rows(summary, expected_rows(odd_folder, "end_to_end_refresh"))

@@ -17,6 +17,7 @@ ROW_BY_ROW = (
     "document_orders_populated",
     "fx_asof_conversion",
     "fx_exact_conversion",
+    "fx_pair_conversion",
     "header_total_check",
     "late_arriving_dimensions",
     "target_attainment",

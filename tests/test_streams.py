@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom import Landing
+from starloom.baskets.store import active_rules
 from starloom.plans.reset import reset
-from starloom.streaming import changelog, dimensions, sales
+from starloom.storage.schemas import IDS_PER_BLOCK
+from starloom.streaming import baskets, changelog, dimensions, sales
 from starloom.streaming.runner import StreamJob
 from tests.odd_landing import odd_tables
 from tests.support import (
@@ -19,6 +21,7 @@ from tests.support import (
     assert_same_rows,
     deliver,
     expected_rows,
+    frame,
     one_warehouse,
     run_ahead,
     tuples,
@@ -130,3 +133,40 @@ def test_totals_survive_a_failed_batch_compaction_and_a_reset(
     reset(warehouse)
     job.catch_up(warehouse)
     assert totals() == [(3, 30)]
+
+
+def test_a_batch_opens_only_its_blocks_and_folders_stay_few(spark, warehouse, monkeypatch):
+    def details(*blocks: int, offset: int = 0):
+        rows = [(block * IDS_PER_BLOCK + offset, 1) for block in blocks]
+        return frame(spark, "detail_id long, order_id long", rows).distinct()
+
+    monkeypatch.setattr(changelog, "COMPACT_AFTER", 3)
+    folders = []
+    for block in (5, 6, 1, 7, 8, 0, 9, 2, 3, 4):
+        with warehouse.transaction() as tx:
+            new = changelog.unseen(tx, "assembled_details", details(block, 5), "detail_id")
+            changelog.append_batch(tx, assembled_details=new)
+        folders.append(len(warehouse.folders("assembled_details")))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert tuples(warehouse.read("assembled_details")) == tuples(details(*range(10)))
+
+    # Every other block is corrupted on purpose, so opening one would fail.
+    for file in Path(urlparse(warehouse.root).path).rglob("part-*.parquet"):
+        if file.parent.name not in ("key_block=1", "key_block=9"):
+            file.write_bytes(b"not parquet")
+    batch = details(1, 9).union(details(9, offset=1))
+    new = changelog.unseen(warehouse, "assembled_details", batch, "detail_id")
+    assert tuples(new) == tuples(details(9, offset=1))
+
+
+def test_rules_are_mined_once_per_refresh_and_only_after_a_change(spark, tmp_path, warehouse):
+    for product in (1, 2, 1):
+        deliver(tmp_path, "fact_history", [{"order_id": 1, "product_id": product, "quantity": 1}])
+    deliver(tmp_path, "fact_history", [{"order_id": 2, "product_id": 1, "quantity": 1}])
+    job = baskets.rule_refresh(Landing(spark, str(tmp_path)).stream("fact_history", 1))
+    for _ in range(2):
+        job.catch_up(warehouse)
+        rules = tuples(
+            active_rules(warehouse), "rule_id", "antecedent_ids", "support", "confidence"
+        )
+        assert rules == [(1, "1", 0.5, 0.5), (2, "2", 0.5, 1)]

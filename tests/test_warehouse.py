@@ -11,9 +11,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starloom import session
-from starloom.errors import ConflictError
+from starloom.errors import ConflictError, DataError
 from starloom.operators.ranking import number_rows
 from starloom.plans import reset
+from starloom.storage.files import Folder
 from starloom.storage.schemas import TABLES
 from tests.support import frame, tuples
 
@@ -101,6 +102,40 @@ def test_only_the_full_reset_empties_the_rates(spark, warehouse):
     assert counts == [(1, 1), (0, 1), (0, 1), (0, 0)]
     for name, declared in TABLES.items():
         assert warehouse.read(name).schema.simpleString() == declared.schema.simpleString()
+    for name in ("fact_sales", "load_ledger", "basket_lines"):
+        plain = spark.read.parquet(*warehouse.folders(name))
+        assert plain.schema.simpleString() == TABLES[name].schema.simpleString()
+        assert plain.isEmpty()
+
+
+def test_old_commit_files_may_be_missing(spark, warehouse):
+    for entry in "abcd":
+        with warehouse.transaction() as tx:
+            tx.append(load_ledger=ledger(spark, entry))
+        if entry == "c":
+            min(local(warehouse.root).glob("_commits/0*.json")).unlink()
+    assert entries(warehouse) == list("abcd")
+
+
+def test_a_commit_that_keeps_losing_gives_up(warehouse, monkeypatch):
+    monkeypatch.setattr(Folder, "publish_text", lambda *arguments: False)
+    with pytest.raises(ConflictError, match="keep committing"), warehouse.transaction() as tx:
+        tx.set_mark("job", {"done": True})
+
+
+@pytest.mark.parametrize(
+    ("table", "columns"),
+    [
+        ("dim_product", "product_number long, code string"),
+        ("dim_customer", "customer_key long, email string"),
+    ],
+)
+def test_no_write_may_repeat_a_product_code_or_an_email(spark, warehouse, table, columns):
+    with warehouse.transaction() as tx:
+        tx.append(**{table: frame(spark, columns, [(1, "a")])})
+    with pytest.raises(DataError, match="more than once"), warehouse.transaction() as tx:
+        tx.append(**{table: frame(spark, columns, [(2, "b"), (3, "a")])})
+    assert warehouse.row_counts(table) == {table: 1}
 
 
 def test_ids_stay_dense_when_tasks_fail_half_way_and_run_again(spark, warehouse, like_a_cluster):
