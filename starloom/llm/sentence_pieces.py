@@ -37,15 +37,16 @@ def encode_pieces(
     Without dropout the ids are those that SentencePiece gives, but for one case: a literal U+2581,
     which it would turn into a space, is spelled in bytes, so that every text decodes to itself.
 
-    A null text has null ids, and an empty one has none. Rows with the same `doc_id`, null or not,
-    and the same text get the same ids.
+    A null text has null ids, and an empty one has none. Bytes that are no UTF-8 are read as U+FFFD.
+    Rows with the same `doc_id`, null or not, and the same text get the same ids.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be from 0 to 1")
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_file))
     key = F.xxhash64(F.lit(seed).cast("long"), F.col("doc_id").cast("string"))
     encode = partial(_encode, model, dropout)
-    return with_computed(docs, encode, ["text", key], "ids array<int>", _BYTES_AT_ONCE)
+    inputs = [F.make_valid_utf8("text"), key]
+    return with_computed(docs, encode, inputs, "ids array<int>", _BYTES_AT_ONCE)
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:

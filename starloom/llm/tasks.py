@@ -4,6 +4,7 @@ Task functions return plain mappings from column names to arrays. They depend on
 so a task that is run again after the loss of an executor gives the same answer.
 """
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -35,10 +36,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Keep Arrow batches small, and let a local session's Python workers import the library."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-    package = Path(starloom.__file__).parent
-    context = spark.sparkContext
-    if is_local(spark) and all(Path(file).name != package.name for file in context.listFiles):
-        context.addFile(str(package), recursive=True)
+    environment, home = spark.sparkContext.environment, str(Path(starloom.__file__).parents[1])
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if is_local(spark) and home not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, home]))
     return configure(spark)
 
 
@@ -160,6 +161,8 @@ def _arrow_schema(schema: str) -> pa.Schema:
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values: Any, kind: pa.DataType) -> pa.Array:
-        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+        if isinstance(values, pa.Array):
+            return values.cast(options=pc.CastOptions(kind, allow_invalid_utf8=True))
+        return pa.array(values, kind)
 
     return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema)

@@ -37,7 +37,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     `tokenizer_file` is a byte-level BPE tokenizer in the JSON format of `tokenizers` that splits
     words at spaces. The string of a special token in a text counts as that one token. A null text
-    is empty, and every row is counted by itself, repeated or not.
+    is empty, bytes that are no UTF-8 count as U+FFFD, and every row is counted by itself, repeated
+    or not.
     """
     counter = TokenCounter(Path(tokenizer_file).read_text(encoding="utf-8"))
     shared = docs.sparkSession.sparkContext.broadcast(counter)
@@ -96,7 +97,7 @@ class TokenCounter:
         return _Memo(self._count_piece)
 
     def _count_word(self, word: bytes) -> int:
-        plain = self._special.split(word.decode())
+        plain = self._special.split(word.decode(errors="replace"))
         count = len(plain) - 1
         for text in plain:
             if self._normalizer is not None:
