@@ -7,6 +7,7 @@ piece holds the two characters on either side, so runs are independent and can a
 """
 
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 
@@ -23,6 +24,7 @@ _INSIDE = 2**62
 _APART = 2**62 + 2**61
 
 _SHORT_RUNS = (1, 4, 8, 12, 16, 32, 2**_PLACE_BITS)
+_SYMBOLS_AT_ONCE = 2**19
 
 
 class PairTable:
@@ -71,22 +73,24 @@ def merge_symbols(
     """Merge the texts `symbols[offsets[i]:offsets[i + 1]]`, each with its own 64-bit key.
 
     A piece stands at the place of its first character in the result, and -1 at its other places.
+    Whole runs are taken a stretch at a time, so a long text needs little more memory than itself.
     """
-    symbols = np.append(symbols.astype(np.int64), 0)
-    first = table.candidates(symbols[:-1], symbols[1:])
-    first[offsets[offsets > 0] - 1] = _APART
-    bounds = np.append(0, np.flatnonzero(first == _APART) + 1)
-    starts, sizes = bounds[:-1], np.diff(bounds)
-    text_keys = mix(keys) - offsets[:-1].astype(np.uint64)
-    places = np.arange(len(first), dtype=np.uint64)
-    dice = mix(np.repeat(text_keys, np.diff(offsets)) + places)
-    merger = _Merger(table, symbols, first, dice, int(dropout * 2**32))
-    for shorter, width in zip(_SHORT_RUNS, _SHORT_RUNS[1:]):
-        these = np.flatnonzero((sizes > shorter) & (sizes <= width))
-        merger.side_by_side(starts[these], sizes[these], width)
-    for run in np.flatnonzero(sizes > _SHORT_RUNS[-1]):
-        merger.with_heap(slice(bounds[run], bounds[run + 1]))
-    return symbols[:-1]
+    merged, text_keys = symbols.copy(), mix(keys) - offsets[:-1].astype(np.uint64)
+    start = stop = 0
+    while stop < len(symbols):
+        stop = min(start + max(_SYMBOLS_AT_ONCE, 2 * (stop - start)), len(symbols))
+        stretch = np.append(symbols[start:stop].astype(np.int64), 0)
+        texts = offsets.clip(start, stop) - start
+        first = table.candidates(stretch[:-1], stretch[1:])
+        first[texts[texts > 0] - 1] = _APART
+        bounds = np.append(0, np.flatnonzero(first == _APART) + 1)
+        if stop < len(symbols):
+            bounds = bounds[:-1]
+        dice = mix(np.repeat(text_keys, np.diff(texts)) + np.arange(start, stop, dtype=np.uint64))
+        _Merger(table, stretch, first, dice, int(dropout * 2**32)).merge_runs(bounds)
+        merged[start:stop] = stretch[:-1]
+        start += bounds[-1]
+    return merged
 
 
 class _Merger:
@@ -100,7 +104,15 @@ class _Merger:
         self.after = np.arange(1, len(symbols) + 1)
         self.before = self.after - 2
 
-    def side_by_side(self, starts: np.ndarray, sizes: np.ndarray, width: int) -> None:
+    def merge_runs(self, bounds: np.ndarray) -> None:
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        for shorter, width in pairwise(_SHORT_RUNS):
+            these = np.flatnonzero((sizes > shorter) & (sizes <= width))
+            self._side_by_side(starts[these], sizes[these], width)
+        for run in np.flatnonzero(sizes > _SHORT_RUNS[-1]):
+            self._with_heap(slice(bounds[run], bounds[run + 1]))
+
+    def _side_by_side(self, starts: np.ndarray, sizes: np.ndarray, width: int) -> None:
         """Short runs: each agenda is a column of a matrix, and a step takes the best of each."""
         symbols, after, before, runs = self.symbols, self.after, self.before, len(starts)
         agenda = np.full(width * runs, _APART)
@@ -133,7 +145,7 @@ class _Merger:
             inner = np.flatnonzero(place)
             offer(run[inner], before[left[inner]], left[inner])
 
-    def with_heap(self, run: slice) -> None:
+    def _with_heap(self, run: slice) -> None:
         """A long run, such as text without spaces: its agenda is a heap."""
         symbols, dice = self.symbols[run].tolist(), self.dice[run].tolist()
         current, size = self.first[run].tolist(), len(symbols)

@@ -52,10 +52,11 @@ def test_merges_are_skipped_at_the_given_rate(model):
     assert len(ids[0]) / 40_000 == pytest.approx(1.25, abs=0.01)
 
 
-def test_the_heap_and_the_matrix_agree(model, texts, monkeypatch):
+@pytest.mark.parametrize(("setting", "value"), [("_SHORT_RUNS", (1,)), ("_SYMBOLS_AT_ONCE", 500)])
+def test_heaps_and_short_stretches_change_nothing(model, texts, monkeypatch, setting, value):
     pieces, texts = PieceModel(model), [text[:2000] for text in texts]
     side_by_side = pieces.encode(texts, np.arange(len(texts)), 0.3)
-    monkeypatch.setattr(merge_agenda, "_SHORT_RUNS", (1,))
+    monkeypatch.setattr(merge_agenda, setting, value)
     assert pieces.encode(texts, np.arange(len(texts)), 0.3) == side_by_side
 
 
