@@ -5,21 +5,17 @@ from its site: the corpus has a rate, a host's rate is shrunk towards that, and
 on the host towards the host's. How hard to shrink is estimated from how much hosts and paths really
 differ. So a borderline page follows its site, and a site with few pages follows the corpus.
 
-The text is never shuffled. Site rates are grouped sums over all documents, which combine before the
-shuffle however large a host is.
+No text but the sample's is shuffled. Site rates are grouped sums over all documents, which combine
+before the shuffle however large a host is.
 """
 
-from functools import partial
-
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.tasks import Columns, prepare, with_computed
-from starloom.llm.text_classifier import FEATURES, TextClassifier, features
-from starloom.llm.texts import list_sizes
+from starloom.llm.tasks import prepare, with_computed
+from starloom.llm.text_classifier import train_classifier
 from starloom.operators.joins import lookup
+from starloom.operators.ranking import last_per_key
 from starloom.session import materialize, materialize_result
 
 FAULTS = ("junk", "toxic")
@@ -35,13 +31,13 @@ def score_quality(
     path: Column | str = "path",
     threshold: float = 0.5,
     sample_rows: int = 20_000,
-    sample_words: int = 8_000_000,
+    max_words: int = 100_000,
 ) -> DataFrame:
     """Score every document, and keep those that are probably neither junk nor toxic.
 
     `labels` gives `quality` and `toxic`, 0 or 1, for some `doc_id`s. `host` and `path` name a
     document's site and the section within it. The classifiers are fitted on a hash-ordered sample
-    of at most `sample_rows` labelled documents with `sample_words` distinct words in all;
+    of at most `sample_rows` labelled documents and know `max_words` words at most;
     everything else covers all documents. Site rates count a label where there is one and else the
     classifier's probability, and leave out the document that is being judged.
 
@@ -63,15 +59,14 @@ def score_quality(
     )
 
     def build() -> DataFrame:
-        classifiers = _fit(rows, known, sample_rows, sample_words)
-        weigh = partial(_weigh, spark.sparkContext.broadcast(classifiers))
+        classifier = train_classifier(_sample(rows, known, sample_rows), FAULTS, max_words)
+        shared = spark.sparkContext.broadcast(classifier)
         schema = ", ".join(["has_words boolean", *(f"{fault}_evidence double" for fault in FAULTS)])
-        weighed = with_computed(rows, weigh, ["text"], schema).drop("text")
-        by_text = {f: _posterior(F.lit(float(classifiers[f].base_rate)), f) for f in FAULTS}
+        weighed = with_computed(rows, lambda texts: shared.value.weigh(texts), ["text"], schema)
+        by_text = {f: _posterior(F.lit(classifier.base_rates[f]), f) for f in FAULTS}
         counted = {f: F.coalesce(F.col(f).cast("double"), by_text[f]) for f in FAULTS}
-        judged = with_site_priors(
-            materialize(weighed.join(known, "doc_id", "left").withColumns(counted)), FAULTS
-        )
+        labelled = weighed.drop("text").join(known, "doc_id", "left").withColumns(counted)
+        judged = with_site_priors(materialize(labelled), FAULTS)
         junk, toxic = (_posterior(F.col(f"{fault}_path_prior"), fault) for fault in FAULTS)
         return judged.select(
             "doc_id",
@@ -149,31 +144,9 @@ def _posterior(prior: Column, fault: str) -> Column:
     return 1 / (1 + (1 - prior) / prior * F.exp(-F.col(f"{fault}_evidence")))
 
 
-def _fit(
-    rows: DataFrame, known: DataFrame, sample_rows: int, sample_words: int
-) -> dict[str, TextClassifier]:
-    """Only the sample's labels are broadcast, and only its features are collected."""
+def _sample(rows: DataFrame, known: DataFrame, size: int) -> DataFrame:
+    """The texts and labels of so many labelled documents. Only their labels are broadcast."""
     present = known.join(rows.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.withColumn("turn", F.xxhash64("doc_id")).orderBy("turn").limit(sample_rows)
-    texts = rows.select("doc_id", "text").join(F.broadcast(materialize(chosen)), "doc_id")
-    sample = materialize(
-        with_computed(texts, features, ["text"], FEATURES)
-        .select("turn", F.xxhash64("text").alias("text_hash"), "shape", "slots", *FAULTS)
-        .where(F.size("slots") > 0)
-    )
-    words = 0
-    for turn, size in sorted(sample.groupBy("turn").agg(F.sum(F.size("slots"))).collect()):
-        if (words := words + size) > sample_words:
-            sample = sample.where(F.col("turn") < turn)
-            break
-    table = sample.toArrow().sort_by([("turn", "ascending"), ("text_hash", "ascending")])
-    return {fault: TextClassifier.fit(table, fault) for fault in FAULTS}
-
-
-def _weigh(classifiers: Broadcast, column: pa.Array) -> Columns:
-    described = features(column)
-    has_words = list_sizes(described["slots"]) > 0
-    return {"has_words": has_words} | {
-        f"{fault}_evidence": classifier.evidence(**described) * has_words
-        for fault, classifier in classifiers.value.items()
-    }
+    chosen = materialize(present.orderBy(F.xxhash64("doc_id")).limit(size))
+    texts = rows.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return last_per_key(texts, "doc_id", [F.xxhash64("text")])

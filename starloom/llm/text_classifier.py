@@ -3,24 +3,31 @@
 The shape is its mix of characters and how much it repeats itself. A word tells as much as its rate
 among labelled documents, shrunk towards the overall rate, differs from that. The regression sees
 only word scores that were learned from other documents, so it does not trust rare words too much.
+
+Spark counts the words. Only the commonest ones, and a few numbers per labelled text, are collected.
 """
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from functools import partial
+from math import log
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starloom.llm.arrays import distinct, offsets_of, spread
-from starloom.llm.tasks import Columns, slices
+from starloom.llm.tasks import Columns, with_computed
 from starloom.llm.texts import NOT_ALPHANUMERIC, Texts, Words, list_array, list_sizes, window_hashes
+from starloom.session import materialize
 
-FEATURES = "shape array<double>, slots array<int>"
-
-_SLOT_BITS = 21
+_HASH_BITS = 31
 _TOP_WORDS = 3
-_FOLDS = 5
+_FOLDS = 4
 _WORD_PRIOR = 8.0
 _RIDGE = 1.0
 _NEWTON_STEPS = 25
@@ -40,8 +47,62 @@ _KIND_OF = np.array(
 )
 
 
-def features(column: pa.Array) -> Columns:
-    """Columns of `FEATURES`: each whole text's shape, and the hash slots of its distinct words."""
+@dataclass(frozen=True)
+class TextClassifier:
+    """By label: its rate among the labelled texts, the words' scores, the weights and the bias."""
+
+    base_rates: dict[str, float]
+    word_scores: pd.DataFrame
+    regressions: dict[str, tuple[np.ndarray, float]]
+
+    def weigh(self, column: pa.Array) -> Columns:
+        """For each text, `has_words`, and as `<label>_evidence` the log-likelihood ratios."""
+        features = _features(column)
+        shape, sizes = _matrix(features["shape"]), list_sizes(features["words"])
+        places = self.word_scores.index.get_indexer(features["words"].flatten().to_numpy())
+        evidence = dict.fromkeys(self.base_rates, np.zeros(len(column)))
+        for label, (weights, bias) in self.regressions.items():
+            scores = self.word_scores[label].to_numpy()[places]
+            odds = np.hstack([shape, _summary(scores, sizes)]) @ weights + bias
+            evidence[label] = (odds - _logit(self.base_rates[label])) * (sizes > 0)
+        return {"has_words": sizes > 0} | {f"{name}_evidence": e for name, e in evidence.items()}
+
+
+def train_classifier(sample: DataFrame, labels: Sequence[str], max_words: int) -> TextClassifier:
+    """Learn from a bounded number of rows with a `text` and boolean `labels`, which may be null.
+
+    The `max_words` commonest words get a score. For a label that lacks one of its two values,
+    nothing is evidence.
+    """
+    described = materialize(
+        with_computed(sample, _features, ["text"], "shape array<double>, words array<int>")
+        .where("size(words) > 0")
+        .select(F.xxhash64("text").alias("text_hash"), "shape", "words", *labels)
+        .withColumn("fold", F.pmod("text_hash", F.lit(_FOLDS)))
+    )
+    rates = (
+        F.expr(f"(count_if({name}) + 0.5D) / (count({name}) + 2) AS {name}") for name in labels
+    )
+    base_rates = described.agg(*rates).first().asDict()
+    word_scores = _word_scores(described, base_rates, max_words)
+    shared = sample.sparkSession.sparkContext.broadcast(word_scores)
+    schema = ", ".join(f"{label}_words array<double>" for label in labels)
+    inputs = with_computed(
+        described, partial(_out_of_fold, shared, labels), ["words", "fold"], schema
+    )
+    table = inputs.drop("words").toArrow().sort_by("text_hash")
+    shared.destroy()
+    regressions = {}
+    for label in labels:
+        known = table.filter(table[label].is_valid())
+        if len(known[label].unique()) == 2:
+            parts = [_matrix(known[name].combine_chunks()) for name in ("shape", f"{label}_words")]
+            regressions[label] = _regress(np.hstack(parts), known[label].to_numpy())
+    return TextClassifier(base_rates, word_scores[list(labels)], regressions)
+
+
+def _features(column: pa.Array) -> Columns:
+    """Each whole text's `shape`, and the hashes of its distinct `words`."""
     texts = Texts.of(column)
     words = Words.of(texts, NOT_ALPHANUMERIC)
     count, kinds = len(texts), len(_KINDS) + 1
@@ -50,13 +111,13 @@ def features(column: pa.Array) -> Columns:
     owner, place = spread(words.counts)
     hashes = words.spellings.hashes()
 
-    def distinct_runs(width: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    def distinct_runs(width: int) -> tuple[np.ndarray, np.ndarray]:
         first = np.flatnonzero(place >= width - 1) - (width - 1)
-        short = (window_hashes(hashes, width)[first] >> 64 - bits).view(np.int64)
-        found = distinct(owner[first] << bits | short)
-        return np.bincount(found >> bits, minlength=count), found & 2**bits - 1
+        short = (window_hashes(hashes, width)[first] >> 64 - _HASH_BITS).view(np.int64)
+        found = distinct(owner[first] << _HASH_BITS | short)
+        return np.bincount(found >> _HASH_BITS, minlength=count), found & 2**_HASH_BITS - 1
 
-    (vocabulary, slots), (triples, _) = distinct_runs(1, _SLOT_BITS), distinct_runs(3, 32)
+    (vocabulary, own_words), (triples, _) = distinct_runs(1), distinct_runs(3)
     some = np.maximum(words.counts, 1)
     shares = np.column_stack(
         [
@@ -66,83 +127,77 @@ def features(column: pa.Array) -> Columns:
         ]
     )
     lengths = np.log1p(np.column_stack([words.counts, texts.sizes / some]))
-    shape = np.hstack([shares, np.sqrt(shares), lengths])
     return {
-        "shape": list_array(np.arange(count + 1) * shape.shape[1], shape.ravel()),
-        "slots": list_array(offsets_of(vocabulary), slots),
+        "shape": _lists(np.hstack([shares, np.sqrt(shares), lengths])),
+        "words": list_array(offsets_of(vocabulary), own_words),
     }
 
 
-@dataclass(frozen=True)
-class TextClassifier:
-    """Weighs the evidence for one label, whose rate among the labelled texts was `base_rate`."""
-
-    base_rate: float
-    word_scores: np.ndarray | None = None
-    weights: np.ndarray | None = None
-    bias: float = 0.0
-
-    @classmethod
-    def fit(cls, sample: pa.Table, label: str) -> Self:
-        """Learn from rows of `FEATURES` with a boolean `label`, where that is not null.
-
-        `text_hash` keeps copies in one fold. Without both values of the label nothing is evidence.
-        """
-        sample = sample.filter(sample[label].is_valid())
-        labels = sample[label].to_numpy().astype(bool)
-        base_rate = (labels.sum() + 0.5) / (len(labels) + 2)
-        if labels.all() or not labels.any():
-            return cls(base_rate)
-        shape, slots = (sample[name].combine_chunks() for name in ("shape", "slots"))
-        folds = sample["text_hash"].to_numpy() % _FOLDS
-        totals = _word_counts(slots, labels)
-        inputs = []
-        for fold in range(_FOLDS):
-            own_shape, own_slots = shape.filter(folds == fold), slots.filter(folds == fold)
-            scores = _word_scores(
-                totals - _word_counts(own_slots, labels[folds == fold]), base_rate
-            )
-            inputs += [_inputs(own_shape[p], own_slots[p], scores) for p in slices(own_slots)]
-        weights, bias = _regress(np.vstack(inputs), labels[np.argsort(folds, kind="stable")])
-        return cls(base_rate, _word_scores(totals, base_rate), weights, bias - _logit(base_rate))
-
-    def evidence(self, shape: pa.Array, slots: pa.Array) -> np.ndarray:
-        """For each text, the log of how much likelier it is with the label than without."""
-        if self.weights is None:
-            return np.zeros(len(shape))
-        return _inputs(shape, slots, self.word_scores) @ self.weights + self.bias
-
-
-def _logit(rate: np.ndarray | float) -> np.ndarray:
-    return np.log(rate / (1 - rate))
-
-
-def _word_counts(slots: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """By label and slot, the number of texts with the word."""
-    counts = np.zeros((2, 2**_SLOT_BITS), np.float32)
-    for value, row in enumerate(counts):
-        np.add.at(row, slots.filter(labels == value).flatten().to_numpy(), np.float32(1))
-    return counts
-
-
-def _word_scores(counts: np.ndarray, base_rate: float) -> np.ndarray:
-    rates = (counts[1] + _WORD_PRIOR * base_rate) / (counts.sum(axis=0) + _WORD_PRIOR)
-    return (_logit(rates) - _logit(base_rate)).astype(np.float32)
-
-
-def _inputs(shape: pa.Array, slots: pa.Array, word_scores: np.ndarray) -> np.ndarray:
-    """A text's shape, the mean score of its words, and its highest few scores above 0."""
-    sizes = list_sizes(slots)
+def _word_scores(described: DataFrame, base_rates: dict[str, float], most: int) -> pd.DataFrame:
+    """By word, its score for each label, and as `<label>_<fold>` that learned without a fold.
+
+    A last row of zeros stands for all other words.
+    """
+
+    def score(label: str, among: Column) -> Column:
+        base = base_rates[label]
+        hits, misses = (F.count_if(among & (F.col(label) == value)) for value in (True, False))
+        odds = (hits + _WORD_PRIOR * base) / (misses + _WORD_PRIOR * (1 - base))
+        return (F.log(odds) - _logit(base)).cast("float")
+
+    others = {"": F.lit(True)} | {f"_{fold}": F.col("fold") != fold for fold in range(_FOLDS)}
+    scores = {
+        name + end: score(name, among) for name in base_rates for end, among in others.items()
+    }
+    commonest = (
+        described.withColumn("word", F.explode("words"))
+        .groupBy("word")
+        .agg(F.count("*").alias("texts"), *(value.alias(name) for name, value in scores.items()))
+        .where("texts > 1")
+        .orderBy(F.desc("texts"), "word")
+        .limit(most)
+    )
+    table = commonest.drop("texts").toArrow().to_pandas().set_index("word")
+    return table.reindex(np.append(table.index, np.int32(-1)), fill_value=0)
+
+
+def _out_of_fold(
+    shared: Broadcast, labels: Sequence[str], words: pa.Array, folds: pa.Array
+) -> Columns:
+    """By label, the `_summary` of each text's words as the other folds score them."""
+    sizes, table = list_sizes(words), shared.value
+    places = table.index.get_indexer(words.flatten().to_numpy())
+    fold = np.repeat(folds.to_numpy(), sizes)
+
+    def scores(label: str) -> np.ndarray:
+        return fold.choose([table[f"{label}_{k}"].to_numpy()[places] for k in range(_FOLDS)])
+
+    return {f"{label}_words": _lists(_summary(scores(label), sizes)) for label in labels}
+
+
+def _summary(scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For texts of these numbers of words: the mean score, and the highest few above 0."""
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    scores = word_scores[slots.flatten().to_numpy()]
     mean = np.bincount(owner, scores, len(sizes)) / np.maximum(sizes, 1)
     # Positive floats sort like their bits, so one sort orders by text and then by falling score.
-    ranked = np.sort((owner << 32 | ~scores.view(np.uint32))[scores > 0])
+    ranked = np.sort((owner << 32 | ~scores.astype(np.float32).view(np.uint32))[scores > 0])
     text, place = spread(np.bincount(ranked >> 32, minlength=len(sizes)))
     top = place < _TOP_WORDS
     highest = np.zeros((len(sizes), _TOP_WORDS))
     highest[text[top], place[top]] = (~ranked[top].astype(np.uint32)).view(np.float32)
-    return np.column_stack([shape.flatten().to_numpy().reshape(len(sizes), -1), mean, highest])
+    return np.column_stack([mean, highest])
+
+
+def _logit(rate: float) -> float:
+    return log(rate / (1 - rate))
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return list_array(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
 def _regress(inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:

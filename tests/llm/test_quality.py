@@ -41,7 +41,7 @@ def test_the_site_decides_where_the_text_cannot(spark):
     docs = [(n, prose(rng, 40), *sites[n % 5]) for n in range(500)]
     labels = [(n, int(sites[n % 5] not in bad), 0) for n in range(100, 500)]
     scores = score_quality(
-        frame(spark, DOCS, docs), frame(spark, LABELS, labels), sample_words=9000
+        frame(spark, DOCS, docs), frame(spark, LABELS, labels), sample_rows=250
     )
     assert column(scores, "kept")[:100] == [sites[n % 5] not in bad for n in range(100)]
 
