@@ -46,15 +46,25 @@ def mine_rules(lines: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) ->
 def rules_of(itemsets: Itemsets, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Every split of a frequent set into `antecedent` and `consequent` that meets the thresholds.
 
-    Spark's own rule generation stops at one-item consequents. Both sides of a split are frequent
-    themselves, so their counts come from two joins with the sets. Rules carry counts, not ratios.
+    Spark's own rule generation stops at one-item consequents. Confidence only falls as a consequent
+    grows, so longer ones are formed just from the items that pass alone. Both sides of a split are
+    frequent themselves, so their counts come from joins with the sets. Rules carry counts, not
+    ratios.
     """
+    confident = at_least(*_ratios()["confidence"], thresholds.confidence)
     splits = (
         itemsets.sets.where("size(items) > 1")
-        .selectExpr("*", "explode(sequence(1L, shiftleft(1L, size(items)) - 2)) AS mask")
+        .selectExpr("*", "explode(items) AS item")
+        .selectExpr("*", "array_remove(items, item) AS antecedent")
+        .join(itemsets.sets.toDF("antecedent", "antecedent_count"), "antecedent")
+        .where(confident)
+        .groupBy("items", "basket_count")
+        .agg(F.sort_array(F.collect_list("item")).alias("passing"))
+        .selectExpr("*", "explode(sequence(1L, shiftleft(1L, size(passing)) - 1)) AS mask")
+        .selectExpr("*", "filter(passing, (item, place) -> getbit(mask, place) = 1) AS consequent")
         .selectExpr(
-            "filter(items, (item, place) -> getbit(mask, place) = 1) AS antecedent",
-            "filter(items, (item, place) -> getbit(mask, place) = 0) AS consequent",
+            "array_except(items, consequent) AS antecedent",
+            "consequent",
             "basket_count",
             f"{itemsets.baskets}L AS baskets",
         )

@@ -43,15 +43,18 @@ def blocked_join(
     """Inner join for keys with many rows on both sides, where the output outgrows the input.
 
     Adaptive execution judges partitions by their input and would miss this. Each key's right rows
-    are salted into blocks of about `block_rows` and its left rows are sent to every block, so the
-    matches of one key are produced by many tasks. The rows of `right` should be distinct.
+    are salted into blocks of about `block_rows` and its left rows are spread out and then copied to
+    every block, so the matches of one key are produced by many tasks. The rows of `right` should be
+    distinct.
     """
     blocks = right.groupBy(on).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
     salted = lookup(right, blocks, on, "inner").select(
         *right.columns, F.pmod(F.xxhash64(*right.columns), "_blocks").alias("_block")
     )
-    copied = lookup(left, blocks, on, "inner").select(
-        *left.columns, F.explode(F.expr("sequence(0L, _blocks - 1)")).alias("_block")
-    )
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copied = (
+        lookup(left, blocks, on, "inner")
+        .repartition(tasks, *left.columns)
+        .select(*left.columns, F.explode(F.expr("sequence(0L, _blocks - 1)")).alias("_block"))
+    )
     return copied.repartition(tasks, on, "_block").join(salted, [on, "_block"]).drop("_block")
