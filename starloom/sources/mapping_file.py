@@ -1,13 +1,14 @@
 """The product mapping file, which gives the official SKU for each MySQL code."""
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.errors import DataError
 from starloom.session import materialize
 
-ENTRIES_SCHEMA = "array<struct<entry_id: bigint, codigo_alt: string, sku: string, nombre: string>>"
+ENTRY_COLUMNS = "entry_id bigint, codigo_alt string, sku string, nombre string"
 
 
 def read_mapping_files(spark: SparkSession, path: str) -> DataFrame:
@@ -18,26 +19,16 @@ def read_mapping_files(spark: SparkSession, path: str) -> DataFrame:
     because loading the rest would silently unmap products.
     """
     try:
-        texts = spark.read.text(path, wholetext=True)
+        files = spark.read.json(path, ENTRY_COLUMNS, multiLine=True, mode="FAILFAST")
+        entries = materialize(
+            files.selectExpr("*", "_metadata.file_path", "monotonically_increasing_id() AS read_as")
+        )
     except AnalysisException as error:
         raise DataError(f"cannot read the mapping at {path}") from error
-    files = texts.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.from_json("value", ENTRIES_SCHEMA).alias("entries"),
-    )
-    entries = materialize(
-        files.select(
-            "file_name",
-            F.col("entries").isNull().alias("malformed"),
-            F.posexplode_outer("entries").alias("place", "entry"),
-        )
-    )
-    broken = entries.where("malformed").select("file_name").first()
-    if broken:
-        raise DataError(f"mapping file {broken.file_name} is not a JSON array of entries")
-    return entries.where("place IS NOT NULL").selectExpr(
-        "coalesce(entry.entry_id, place + 1) AS entry_id",
-        "entry.codigo_alt",
-        "entry.sku",
-        "entry.nombre",
-    )
+    except (Py4JJavaError, PySparkException) as error:
+        if "MALFORMED_RECORD" not in str(error):
+            raise
+        raise DataError(f"a mapping file at {path} is not a JSON array of entries") from error
+    place = F.row_number().over(Window.partitionBy("file_path").orderBy("read_as"))
+    numbered = entries.withColumn("entry_id", F.coalesce("entry_id", place))
+    return numbered.select(*files.columns)
