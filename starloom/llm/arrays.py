@@ -66,3 +66,12 @@ def distinct(values: np.ndarray) -> np.ndarray:
     """The sorted distinct values; for many integers this is much quicker than `np.unique`."""
     values = np.sort(values)
     return values[run_offsets(values)[:-1]]
+
+
+def united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join the ranges that overlap or touch; return the starts and ends in order."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    apart = np.ones(len(starts) + 1, bool)
+    apart[1:-1] = starts[1:] > ends[:-1]
+    return starts[apart[:-1]], ends[apart[1:]]

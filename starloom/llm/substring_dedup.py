@@ -18,6 +18,7 @@ shuffle, and a frequent seed with ever different surroundings is dealt out windo
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import tasks
-from starloom.llm.arrays import GOLDEN, gathered, mix, records_of, spread
+from starloom.llm.arrays import GOLDEN, gathered, mix, records_of, united
 from starloom.llm.links import one_row_per_id
 from starloom.llm.suffix_sort import deep_shallow_sort
 from starloom.llm.tasks import Columns
@@ -103,8 +104,8 @@ class _Windows:
                 ("route", "u8"),
                 ("doc_id", "i8"),
                 ("place", "i4"),
-                ("near", "i2"),
-                ("far", "i2"),
+                ("near", "i4"),
+                ("far", "i4"),
                 ("settled", "?"),
                 ("bytes", "u1", (self.reach + self.length,)),
             ]
@@ -228,21 +229,27 @@ def _send_suffixes(
 ) -> Iterator[Columns]:
     """Send the suffixes at shared anchors to their buckets, after sorting those in hand.
 
-    A suffix whose windows all repeat among these travels on without its bytes, and to any bucket.
+    The windows that repeat among these are settled: they travel on as ranges without bytes, and to
+    any bucket. Only suffixes with other windows go to the bucket of their seed.
     """
     is_hot = np.zeros(_HOT_SLOTS, bool)
     is_hot[hot.value] = True
-    found = (part for batch in batches for part in _suffixes(batch, windows, is_hot))
-    for records in gathered(found, at_once):
-        records, repeats = _repeated_windows(windows, records)
-        settled = repeats.sum(axis=0) > records["far"] - records["near"]
-        routes = np.where(settled, _by_document(records), records["route"])
-        records["settled"], records["route"] = settled, 0
-        records["bytes"][settled] = 0
+
+    def thinned(records: np.ndarray) -> Iterator[np.ndarray]:
+        records, repeated, fresh = _sorted_windows(windows, records)
+        yield _settled(windows, records, repeated)
+        frequent = is_hot[records["route"] % _HOT_SLOTS]
+        yield records.compress(fresh.any(axis=0) & ~frequent)
+        for reach in np.flatnonzero(fresh[:, frequent].any(axis=1)):
+            yield _single_windows(windows, records.compress(fresh[reach] & frequent), reach)
+
+    found = gathered((part for batch in batches for part in _suffixes(batch, windows)), at_once)
+    for records in gathered(chain.from_iterable(map(thinned, found)), at_once):
+        routes, records["route"] = records["route"].copy(), 0
         yield tasks.packets(records, routes, buckets)
 
 
-def _suffixes(batch: pa.RecordBatch, windows: _Windows, is_hot: np.ndarray) -> Iterator[np.ndarray]:
+def _suffixes(batch: pa.RecordBatch, windows: _Windows) -> Iterator[np.ndarray]:
     """The suffixes at the `places` of a batch of documents."""
     batch = batch.filter(batch["places"].is_valid())
     texts, ids, places = Texts.of(batch["text"]), batch["doc_id"].to_numpy(), batch["places"]
@@ -252,15 +259,8 @@ def _suffixes(batch: pa.RecordBatch, windows: _Windows, is_hot: np.ndarray) -> I
     around = sliding_window_view(np.pad(texts.data, (windows.reach, windows.length)), len(columns))
     for found in _anchors(texts, windows):
         found = found.compress(wanted[found["at"]])
-        hot = is_hot[found["seed"] % _HOT_SLOTS]
-        anchor, step = spread(np.where(hot, found["far"] - found["near"] + 1, 1))
-        found, hot = found.take(anchor), hot[anchor]
-        near = found["near"] + step.astype(np.int16)
-        far = np.where(hot, near, found["far"])
+        near, far = found["near"], found["far"]
         used = (columns >= -far[:, None]) & (columns < windows.length - near[:, None])
-        content = around[found["at"]] * used
-        alone = Texts(content[hot].ravel(), np.arange(hot.sum() + 1) * len(columns))
-        found["seed"][hot] = alone.hashes()
         yield records_of(
             windows.suffix,
             len(found),
@@ -269,37 +269,70 @@ def _suffixes(batch: pa.RecordBatch, windows: _Windows, is_hot: np.ndarray) -> I
             place=found["at"] - texts.offsets[found["text"]],
             near=near,
             far=far,
-            bytes=content,
+            bytes=around[found["at"]] * used,
         )
 
 
-def _repeated_windows(windows: _Windows, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in corpus order, and by reach and suffix whether that window came before."""
+def _single_windows(windows: _Windows, records: np.ndarray, reach: int) -> np.ndarray:
+    """Narrow suffixes to their window of one reach, and route that by all of its bytes."""
+    start, content = windows.reach - reach, records["bytes"]
+    content[:, :start] = content[:, start + windows.length :] = 0
+    records["near"] = records["far"] = reach
+    records["route"] = Texts(
+        content.ravel(), np.arange(len(records) + 1) * content.shape[1]
+    ).hashes()
+    return records
+
+
+def _sorted_windows(windows: _Windows, records: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The suffixes in corpus order, and by reach and suffix the repeated and the fresh windows."""
     records = records.take(np.lexsort((records["place"], records["doc_id"])))
     near, far, content = records["near"].copy(), records["far"].copy(), records["bytes"]
     ahead, shared_ahead = deep_shallow_sort(content[:, windows.reach :])
     behind, shared_behind = deep_shallow_sort(content[:, : windows.reach][:, ::-1])
     rank_ahead, rank_behind = np.argsort(ahead), np.argsort(behind)
-    repeats = np.zeros((windows.reach + 1, len(records)), bool)
-    for reach, repeated in enumerate(repeats):
+    repeated, fresh = np.zeros((2, windows.reach + 1, len(records)), bool)
+    for reach in range(windows.reach + 1):
         held = np.flatnonzero((near <= reach) & (reach <= far))
         same_ahead = np.cumsum(shared_ahead < windows.length - reach)[rank_ahead[held]]
         same_behind = np.cumsum(shared_behind < reach)[rank_behind[held]]
-        repeated[held] = pd.Index(same_ahead * (len(records) + 1) + same_behind).duplicated()
-    return records, repeats
+        seen = pd.Index(same_ahead * (len(records) + 1) + same_behind).duplicated()
+        repeated[reach][held], fresh[reach][held] = seen, ~seen
+    return records, repeated, fresh
+
+
+def _settled(windows: _Windows, records: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """One settled record for each stretch of a document that these repeated windows cover.
+
+    The records are in corpus order. The windows of one suffix all overlap, at its anchor.
+    """
+    some = repeated.any(axis=0)
+    repeated, place = repeated[:, some], records["place"][some]
+    ids, document = np.unique(records["doc_id"][some], return_inverse=True)
+    anchor = document << 32 | place
+    first = anchor - windows.reach + repeated[::-1].argmax(axis=0)
+    starts, ends = united(first, anchor - repeated.argmax(axis=0) + windows.length)
+    last = ends - windows.length
+    stretches = records_of(
+        windows.suffix,
+        len(last),
+        doc_id=ids[last >> 32],
+        place=last & 2**32 - 1,
+        far=last - starts,
+        settled=True,
+    )
+    stretches["route"] = _by_document(stretches)
+    return stretches
 
 
 def _bucket_ranges(windows: _Windows, records: np.ndarray) -> Columns:
-    """One range for each suffix with repeated windows: they all overlap at its anchor."""
-    settled = records.compress(records["settled"])
-    records, repeats = _repeated_windows(windows, records.compress(~records["settled"]))
-    records["near"] = repeats.argmax(axis=0)
-    records["far"] = windows.reach - repeats[::-1].argmax(axis=0)
-    found = np.concatenate([settled, records.compress(repeats.any(axis=0))])
+    """The ranges that a bucket's suffixes repeat, and those that came to it settled."""
+    suffixes, repeated, _ = _sorted_windows(windows, records.compress(~records["settled"]))
+    found = np.append(records.compress(records["settled"]), _settled(windows, suffixes, repeated))
     return {
         "doc_id": found["doc_id"].copy(),
         "start": found["place"] - found["far"],
-        "end": found["place"] - found["near"] + windows.length,
+        "end": found["place"] + windows.length,
     }
 
 

@@ -6,7 +6,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-from starloom.llm.arrays import GOLDEN, mix, offsets_of, spread
+from starloom.llm.arrays import GOLDEN, mix, offsets_of, spread, united
 
 # Bytes that separate words: ASCII white space, or all of ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -99,11 +99,11 @@ class Spans:
     @classmethod
     def merging(cls, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> Self:
         """Unite the non-empty ranges that overlap or touch within a text."""
-        order = np.argsort(starts)
-        starts, ends = starts[order], np.maximum.accumulate(ends[order])
-        apart = np.ones(len(starts) + 1, bool)
-        apart[1:-1] = (starts[1:] > ends[:-1]) | (np.diff(texts.owners(starts)) > 0)
-        return cls(texts, starts[apart[:-1]], ends[apart[1:]])
+        # A gap of one after each text keeps the ranges of neighbours apart.
+        gaps = texts.owners(starts)
+        starts, ends = united(starts + gaps, ends + gaps)
+        gaps = np.searchsorted(texts.offsets + np.arange(len(texts) + 1), starts, "right") - 1
+        return cls(texts, starts - gaps, ends - gaps)
 
     @classmethod
     def of(cls, texts: Texts, lists: pa.Array) -> Self:
