@@ -71,7 +71,9 @@ def with_computed(
 
     def compute(*arrays: pa.Array) -> pa.Array:
         parts = (function(*(array[part] for array in arrays)) for part in slices(arrays[0], size))
-        return pa.concat_arrays([_batch(part, fields).to_struct_array() for part in parts])
+        computed = pa.concat_arrays([_batch(part, fields).to_struct_array() for part in parts])
+        _release_memory()
+        return computed
 
     # Spark copies a deterministic call into every later filter on its result.
     once = F.arrow_udf(compute, schema).asNondeterministic()
@@ -88,7 +90,12 @@ def map_batches(
     """Turn the stream of each partition's batches into rows of `schema`."""
     prepare(rows.sparkSession)
     fields = _arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (_batch(c, fields) for c in function(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, fields) for columns in function(batches))
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
@@ -155,6 +162,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, as an idle Python worker would otherwise keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
