@@ -40,11 +40,10 @@ BLOCK_DOCUMENTS = 512
 _BLOCK_SHINGLES = 2**19
 _BUCKET_ENTRIES = 500_000
 _MATRIX_CELLS = 2**22
-_LARGEST_FEW = 4
+_LARGEST_FEW = 16
 
 # Shingle frequencies are kept as logarithms in a table of fixed size, which bounds the broadcast.
 _SLOT_BITS = 22
-_HOT_LEVEL = 12
 
 # A neighbourhood's number ends in its scale: the smaller set of a pair has up to 2**scale shingles.
 _SCALES = 64
@@ -93,7 +92,9 @@ def jaccard_groups(
             )
         )
         entries = profiles.agg(F.sum(F.col("size") * (1 - threshold) + 1)).first()[0] or 0
-        members = materialize(_neighbourhoods(nodes, measure, int(entries)))
+        members = materialize(
+            _neighbourhoods(nodes, measure, int(entries), block_documents**2 // 2)
+        )
         candidates = _candidates(nodes, members, measure, block_documents)
         summaries = _verified(candidates, docs, measure)
         groups = with_components(nodes.select("digest", "node", "copies"), summaries)
@@ -196,17 +197,20 @@ def _profiles(measure: _Measure, levels: Broadcast, column: pa.Array) -> Columns
     }
 
 
-def _neighbourhoods(nodes: DataFrame, measure: _Measure, entries: int) -> DataFrame:
-    """Rows of `neighbourhood` and `node`, such that any two similar nodes are together in one."""
+def _neighbourhoods(nodes: DataFrame, measure: _Measure, entries: int, hot_from: int) -> DataFrame:
+    """Rows of `neighbourhood` and `node`, such that any two similar nodes are together in one.
+
+    A shingle counted `hot_from` times or more is too frequent to be gathered in one bucket.
+    """
     buckets = max(4 * tasks.shuffle_partitions(nodes.sparkSession), entries // _BUCKET_ENTRIES)
-    send = partial(_send_prefixes, measure, buckets)
+    send = partial(_send_prefixes, measure, buckets, hot_from.bit_length())
     sent = tasks.map_batches(nodes.select("node", "size", "prefix"), send, tasks.PACKETS)
     gather = partial(_shared_prefixes, measure)
     return tasks.reduce_packets(sent, _ENTRY, gather, "neighbourhood long, node long").distinct()
 
 
 def _send_prefixes(
-    measure: _Measure, buckets: int, batches: Iterator[pa.RecordBatch]
+    measure: _Measure, buckets: int, hot_level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     """An entry for each first shingle of a set and each scale that a smaller partner can have."""
     for batch in (b[part] for b in batches for part in tasks.slices(b["prefix"], 2**21)):
@@ -217,7 +221,7 @@ def _send_prefixes(
         scale, row = (highest[row] - down)[listing].astype(np.uint64), row[listing]
         shingle = prefixes.data.view(np.uint64)[prefixes.offsets[row] // 8 + place]
         key = mix(shingle) // _SCALES * _SCALES + scale
-        node, hot = batch["node"].to_numpy()[row], shingle >> 58 >= _HOT_LEVEL
+        node, hot = batch["node"].to_numpy()[row], shingle >> 58 >= hot_level
         leads = place <= (sizes - measure.least_overlap_with_larger(sizes))[row]
         leads &= scale == highest[row]
         records = records_of(
@@ -256,27 +260,21 @@ def _candidates(
     """Rows that name a node, its `home`, and an `other` home in which it may have a partner."""
     scale = F.pmod("neighbourhood", F.lit(_SCALES))
     room = F.least(F.lit(block_documents), F.ceil(_BLOCK_SHINGLES / F.pow(2, scale)))
-    crowds = members.groupBy("neighbourhood").count().where("count > 1")
-    crowd = F.struct("count", "neighbourhood", F.ceil(F.col("count") / room).alias("blocks"))
-    memberships = (
-        lookup(members, crowds, "neighbourhood", "inner")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(crowd), asc=False).alias("crowds"))
+    memberships = materialize(_memberships(members, room))
+    tiles = (
+        memberships.join(materialize(_layouts(memberships, room)), "neighbourhood")
         .join(nodes.select("node", "copies", "size", "signature"), "node")
-        .withColumn("largest", F.slice("crowds", 1, _LARGEST_FEW))
-        .select("*", F.posexplode("crowds").alias("rank", "crowd"))
-        .select("node", "copies", "size", "signature", "largest", "rank", "crowd.*")
-    )
-    tiles = memberships.select(
-        "*",
-        F.pmod(F.xxhash64("node"), "blocks").alias("block"),
-        F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"),
-    ).select(
-        *_tile("block", "other"),
-        scale.alias("scale"),
-        *("neighbourhood", "node", "copies", "size", "signature"),
-        F.expr("xxhash64(largest[0], pmod(xxhash64(node), largest[0].blocks)) AS home"),
-        F.expr("slice(largest.neighbourhood, 1, rank) AS larger"),
+        .selectExpr("*", "coalesce(get(larger, 0) = followed, false) AS follows")
+        .selectExpr(
+            "*",
+            "IF(follows, free + pmod(xxhash64(node), following), pmod(xxhash64(node), free)) block",
+            "explode(sequence(0L, IF(follows, free, free + following) - 1)) AS other",
+        )
+        .select(
+            *_tile("block", "other"),
+            scale.alias("scale"),
+            *("neighbourhood", "node", "copies", "size", "signature", "home", "larger"),
+        )
     )
     return tasks.map_groups(
         tiles,
@@ -287,6 +285,45 @@ def _candidates(
     )
 
 
+def _memberships(members: DataFrame, room: Column) -> DataFrame:
+    """Add each member's `home`, and the first few of its `larger` neighbourhoods."""
+    crowds = members.groupBy("neighbourhood").count().where("count > 1")
+    crowd = F.struct("count", "neighbourhood", F.ceil(F.col("count") / room).alias("blocks"))
+    return (
+        lookup(members, crowds, "neighbourhood", "inner")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(crowd), asc=False).alias("crowds"))
+        .selectExpr(
+            "node",
+            "xxhash64(crowds[0], pmod(xxhash64(node), crowds[0].blocks)) AS home",
+            f"slice(crowds.neighbourhood, 1, {_LARGEST_FEW}) AS largest",
+            "crowds.neighbourhood AS every",
+        )
+        .selectExpr("node", "home", "largest", "posexplode(every) AS (rank, neighbourhood)")
+        .selectExpr("node", "home", "neighbourhood", "slice(largest, 1, rank) AS larger")
+    )
+
+
+def _layouts(memberships: DataFrame, room: Column) -> DataFrame:
+    """How each neighbourhood is cut into blocks.
+
+    Most members often have the same largest neighbourhood, the `followed` one, and have met there.
+    They fill the `following` blocks, which are paired only with the `free` blocks of the others.
+    """
+    by_largest = memberships.groupBy("neighbourhood", F.get("larger", 0).alias("followed")).count()
+    most = F.max(F.when(F.col("followed").isNotNull(), F.struct("count", "followed")))
+    followers = F.coalesce(most["count"], F.lit(0))
+    return (
+        by_largest.groupBy("neighbourhood")
+        .agg(
+            most["followed"].alias("followed"),
+            F.ceil(followers / room).alias("following"),
+            F.ceil((F.sum("count") - followers) / room).alias("free"),
+        )
+        .where("free > 0")
+    )
+
+
 def _tile(own: str, other: str) -> list[Column]:
     """The pair of two blocks, and whether a row's own is the second of them."""
     return [
