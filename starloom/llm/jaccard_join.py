@@ -1,9 +1,8 @@
 """An exact Jaccard self-join of documents on word shingles, by signature trees.
 
 1. Documents with equal sets become one node.
-2. Nodes are dealt into neighbourhoods. With all shingles in one order, frequent ones last, two
-   similar sets share one of their first few shingles; those that do, and are of a similar size,
-   form a neighbourhood. A large one is cut into blocks, and each pair of blocks is a task's tile.
+2. Nodes are dealt into the neighbourhoods of `shingles`. A large one is cut into blocks, and each
+   pair of blocks is a task's tile.
 3. Each block of a tile becomes a signature tree, and the trees are walked together.
 4. The texts of the surviving candidates are fetched and their overlaps counted.
 
@@ -14,44 +13,39 @@ hashes.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import tasks
-from starloom.llm.arrays import distinct, gathered, mix, records_of, run_offsets, spread
+from starloom.llm.arrays import distinct, gathered, run_offsets, spread
 from starloom.llm.links import LINK_SUMMARY, one_row_per_id, summarise_links, with_components
-from starloom.llm.signature_tree import SignatureForest, folded, signature
+from starloom.llm.shingles import (
+    BITS_PER_SHINGLE,
+    SCALES,
+    Measure,
+    describe_sets,
+    frequency_levels,
+    neighbourhoods,
+)
+from starloom.llm.signature_tree import SignatureForest, folded
 from starloom.llm.tasks import Columns
-from starloom.llm.texts import WHITE_SPACE, Texts, Words, list_sizes, window_hashes
+from starloom.llm.texts import Texts, list_sizes
 from starloom.operators.joins import lookup
 from starloom.session import materialize, materialize_result
 
 BLOCK_DOCUMENTS = 512
 
 _BLOCK_SHINGLES = 2**19
-_BUCKET_ENTRIES = 500_000
+_MEETINGS_AT_ONCE = 500_000
 _MATRIX_CELLS = 2**22
 _LARGEST_FEW = 16
 
-# Shingle frequencies are kept as logarithms in a table of fixed size, which bounds the broadcast.
-_SLOT_BITS = 22
-
-# A neighbourhood's number ends in its scale: the smaller set of a pair has up to 2**scale shingles.
-_SCALES = 64
-_SMALLEST_SCALE = 5
-_BITS_PER_SHINGLE = 2
-
-_ENTRY = np.dtype([("node", "i8"), ("size", "i4"), ("hot", "?"), ("leads", "?"), ("key", "u8")])
-
 
 def jaccard_groups(
     docs: DataFrame,
@@ -72,12 +66,12 @@ def jaccard_groups(
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word or more, and the threshold must be in (0, 1]")
-    measure = _Measure(shingle_words, Fraction(threshold).limit_denominator(10**6))
+    measure = Measure(shingle_words, Fraction(threshold).limit_denominator(10**6))
     spark = tasks.prepare(docs.sparkSession)
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
 
     def build() -> DataFrame:
-        describe = partial(_profiles, measure, _frequency_levels(docs, measure))
+        describe = partial(describe_sets, measure, frequency_levels(docs, measure))
         schema = "size long, digest binary, signature binary, prefix binary"
         profiles = materialize(tasks.with_computed(docs, describe, ["text"], schema).drop("text"))
         linkable = F.expr("doc_id IS NOT NULL AND size > 0")
@@ -93,7 +87,7 @@ def jaccard_groups(
         )
         entries = profiles.agg(F.sum(F.col("size") * (1 - threshold) + 1)).first()[0] or 0
         members = materialize(
-            _neighbourhoods(nodes, measure, int(entries), block_documents**2 // 2)
+            neighbourhoods(nodes, measure, int(entries), block_documents**2 // 2)
         )
         candidates = _candidates(nodes, members, measure, block_documents)
         summaries = _verified(candidates, docs, measure)
@@ -118,147 +112,11 @@ def drop_near_duplicates(
     return docs.join(firsts.select("doc_id"), "doc_id", "left_semi")
 
 
-@dataclass(frozen=True)
-class _Measure:
-    """What makes two texts similar."""
-
-    words: int
-    threshold: Fraction
-
-    def sets(self, column: pa.Array) -> Iterator[np.ndarray]:
-        """The sorted distinct shingle hashes of each text."""
-        for part in tasks.slices(column):
-            words = Words.of(Texts.of(column[part]), WHITE_SPACE)
-            hashes = words.spellings.hashes()
-            shingles = window_hashes(hashes, self.words)
-            for start, stop in pairwise(words.offsets.tolist()):
-                if stop - start < self.words:
-                    yield window_hashes(hashes[start:stop], max(stop - start, 1))
-                else:
-                    own = np.sort(shingles[start : stop - self.words + 1])
-                    yield np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
-
-    def least_overlap(self, size: np.ndarray | int) -> np.ndarray | int:
-        """What a set of this size shares with any similar set, and so their least size."""
-        top, bottom = self.threshold.as_integer_ratio()
-        return -(-size * top // bottom)
-
-    def least_overlap_with_larger(self, size: np.ndarray) -> np.ndarray:
-        """What it shares with a similar set that is no smaller."""
-        top, bottom = self.threshold.as_integer_ratio()
-        return -(-size * 2 * top // (top + bottom))
-
-
-def _frequency_levels(docs: DataFrame, measure: _Measure) -> Broadcast:
-    """By hash slot, the logarithm of how often shingles recur within batches of documents.
-
-    Any order of shingles gives the same links; this one keeps boilerplate out of the prefixes.
-    """
-
-    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        sets = (own for batch in batches for own in measure.sets(batch["text"]))
-        for shingles in gathered(sets, 4 * _BUCKET_ENTRIES):
-            shingles.sort()
-            thrice = shingles[2:][shingles[2:] == shingles[:-2]]
-            slot, count = np.unique(_slots(thrice), return_counts=True)
-            yield {"slot": slot, "count": count}
-
-    counts = tasks.map_batches(docs.select("text"), recurring, "slot int, count long")
-    level = F.least(F.floor(F.log2(F.sum("count"))) + 1, F.lit(63)).cast("byte")
-    found = counts.groupBy("slot").agg(level.alias("level")).toArrow()
-    levels = np.zeros(2**_SLOT_BITS, np.uint8)
-    levels[found["slot"].to_numpy()] = found["level"].to_numpy()
-    return docs.sparkSession.sparkContext.broadcast(levels)
-
-
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> 64 - _SLOT_BITS).view(np.int64)
-
-
-def _scales(sizes: np.ndarray) -> np.ndarray:
-    return np.maximum(np.frexp(sizes - 1)[1], _SMALLEST_SCALE)
-
-
-def _profiles(measure: _Measure, levels: Broadcast, column: pa.Array) -> Columns:
-    """Each set's size, digest, bitmap and first shingles, whose six top bits are their level."""
-    sets = list(measure.sets(column))
-    sizes = np.array([len(own) for own in sets], np.int64)
-    bits = _BITS_PER_SHINGLE << _scales(sizes).astype(np.int64)
-
-    def prefix(own: np.ndarray) -> bytes:
-        ranked = np.sort(levels.value[_slots(own)].astype(np.uint64) << 58 | own >> 6)
-        return ranked[: len(own) - measure.least_overlap(len(own)) + 1].tobytes()
-
-    return {
-        "size": sizes,
-        "digest": [xxhash.xxh3_128_digest(own.tobytes()) for own in sets],
-        "signature": list(map(signature, sets, bits.tolist())),
-        "prefix": list(map(prefix, sets)),
-    }
-
-
-def _neighbourhoods(nodes: DataFrame, measure: _Measure, entries: int, hot_from: int) -> DataFrame:
-    """Rows of `neighbourhood` and `node`, such that any two similar nodes are together in one.
-
-    A shingle counted `hot_from` times or more is too frequent to be gathered in one bucket.
-    """
-    buckets = max(4 * tasks.shuffle_partitions(nodes.sparkSession), entries // _BUCKET_ENTRIES)
-    send = partial(_send_prefixes, measure, buckets, hot_from.bit_length())
-    sent = tasks.map_batches(nodes.select("node", "size", "prefix"), send, tasks.PACKETS)
-    gather = partial(_shared_prefixes, measure)
-    return tasks.reduce_packets(sent, _ENTRY, gather, "neighbourhood long, node long").distinct()
-
-
-def _send_prefixes(
-    measure: _Measure, buckets: int, hot_level: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    """An entry for each first shingle of a set and each scale that a smaller partner can have."""
-    for batch in (b[part] for b in batches for part in tasks.slices(b["prefix"], 2**21)):
-        prefixes, sizes = Texts.of(batch["prefix"]), batch["size"].to_numpy()
-        highest = _scales(sizes)
-        row, down = spread(highest - _scales(measure.least_overlap(sizes)) + 1)
-        listing, place = spread(prefixes.sizes[row] // 8)
-        scale, row = (highest[row] - down)[listing].astype(np.uint64), row[listing]
-        shingle = prefixes.data.view(np.uint64)[prefixes.offsets[row] // 8 + place]
-        key = mix(shingle) // _SCALES * _SCALES + scale
-        node, hot = batch["node"].to_numpy()[row], shingle >> 58 >= hot_level
-        leads = place <= (sizes - measure.least_overlap_with_larger(sizes))[row]
-        leads &= scale == highest[row]
-        records = records_of(
-            _ENTRY, len(row), node=node, size=sizes[row], hot=hot, leads=leads, key=key
-        )
-        yield tasks.packets(records, np.where(hot, mix(node), key), buckets)
-
-
-def _shared_prefixes(measure: _Measure, records: np.ndarray) -> Columns:
-    """Drop the entries of a bucket that can have no partner, and number the neighbourhoods.
-
-    The smaller set of a similar pair has their first common shingle among its leading ones. A
-    neighbourhood is numbered by its members, so the many shingles that the same few sets share make
-    only one. Entries of frequent shingles are spread over all buckets and pass through unjudged.
-    """
-    hot = records.compress(records["hot"])
-    records = records.compress(~records["hot"])
-    records = records.take(np.lexsort((records["size"], records["key"])))
-    key, size = records["key"], records["size"].astype(np.int64)
-    close = np.zeros(len(records) + 1, bool)
-    close[1:-1] = (key[1:] == key[:-1]) & (size[:-1] >= measure.least_overlap(size[1:]))
-    offsets = np.flatnonzero(~close)
-    starts, counts = offsets[:-1], np.diff(offsets)
-    members = np.add.reduceat(mix(records["node"]), starts)
-    number = np.repeat(members // _SCALES * _SCALES + key[starts] % _SCALES, counts)
-    keep = np.repeat((counts > 1) & np.logical_or.reduceat(records["leads"], starts), counts)
-    return {
-        "neighbourhood": np.concatenate([number[keep], hot["key"]]).view(np.int64),
-        "node": np.concatenate([records["node"][keep], hot["node"]]),
-    }
-
-
 def _candidates(
-    nodes: DataFrame, members: DataFrame, measure: _Measure, block_documents: int
+    nodes: DataFrame, members: DataFrame, measure: Measure, block_documents: int
 ) -> DataFrame:
     """Rows that name a node, its `home`, and an `other` home in which it may have a partner."""
-    scale = F.pmod("neighbourhood", F.lit(_SCALES))
+    scale = F.pmod("neighbourhood", F.lit(SCALES))
     room = F.least(F.lit(block_documents), F.ceil(_BLOCK_SHINGLES / F.pow(2, scale)))
     memberships = materialize(_memberships(members, room))
     tiles = (
@@ -333,13 +191,13 @@ def _tile(own: str, other: str) -> list[Column]:
     ]
 
 
-def _walk_trees(measure: _Measure, tiles: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
+def _walk_trees(measure: Measure, tiles: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
     """Build a tree for each side of each tile, and walk it with the other side or with itself."""
     tile_numbers, _ = spread(np.diff(offsets))
     for start, stop in pairwise(run_offsets(tiles["scale"].to_numpy())):
         batch, tile = tiles[start:stop], tile_numbers[start:stop]
         signatures = Texts.of(batch["signature"])
-        bits = _BITS_PER_SHINGLE << batch["scale"][0].as_py()
+        bits = BITS_PER_SHINGLE << batch["scale"][0].as_py()
         trees = run_offsets(tile, batch["side"].to_numpy())
         forest = SignatureForest(
             folded(signatures.data.view(np.uint64), signatures.sizes // 8, bits),
@@ -355,7 +213,7 @@ def _walk_trees(measure: _Measure, tiles: pa.RecordBatch, offsets: np.ndarray) -
             np.append(left * len(homes) + home[right], right * len(homes) + home[left])
             for left, right in forest.candidates(*roots, measure.threshold)
         )
-        for found in gathered(meetings, _BUCKET_ENTRIES):
+        for found in gathered(meetings, _MEETINGS_AT_ONCE):
             row, other = np.divmod(distinct(found), len(homes))
             own = {name: batch[name].take(row) for name in ("node", "copies", "home")}
             yield own | {"other": homes[other]}
@@ -376,7 +234,7 @@ def _tags(tile: np.ndarray, larger: pa.Array) -> np.ndarray:
     return tags
 
 
-def _verified(candidates: DataFrame, docs: DataFrame, measure: _Measure) -> DataFrame:
+def _verified(candidates: DataFrame, docs: DataFrame, measure: Measure) -> DataFrame:
     """Link summaries from the true overlaps of the candidates of each pair of homes."""
     tiles = (
         candidates.groupBy("node")
