@@ -41,7 +41,7 @@ _LONGEST_FREQUENT = 48
 _BYTES_AT_ONCE = 4 * 2**20
 _CELLS_AT_ONCE = 2**21
 _STRIPE_CELLS = 2**18
-_CELL = np.dtype([("row", "u4"), ("column", "u2"), ("count", "u4")])
+_CELL = np.dtype([("row", "u4"), ("column", "u2"), ("count", "i8")])
 
 
 @dataclass(frozen=True)
@@ -247,32 +247,43 @@ def _count_matrix(
 ) -> DataFrame:
     """Count cells of a matrix over the corpus, and pass its non-zero rows to `finish` in stripes.
 
-    Tasks add up their own cells first, and a stripe is summed as its packets stream by.
+    Tasks add up their own cells first. A stripe is then summed as its packets stream by, in two
+    steps, so that even a small matrix keeps all executors busy.
     """
     height, width = shape
     stripes = height * width // _STRIPE_CELLS + 1
+    partitions = tasks.shuffle_partitions(texts.sparkSession)
+
+    def packed(row: np.ndarray, column: np.ndarray, count: np.ndarray) -> Columns:
+        records = records_of(_CELL, len(row), row=row, column=column, count=count)
+        return tasks.packets(records, row << 32, stripes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for cells in gathered(map(cells_of, _token_stream(batches)), _CELLS_AT_ONCE):
             cells.sort()
             runs = run_offsets(cells)
-            row, column = np.divmod(cells[runs[:-1]], width)
-            records = records_of(_CELL, len(row), row=row, column=column, count=np.diff(runs))
-            yield tasks.packets(records, row << 32, stripes)
+            yield packed(*np.divmod(cells[runs[:-1]], width), np.diff(runs))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def add_up(then: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         received = (row for batch in batches for row in batch.to_pylist())
         for stripe, rows in groupby(received, itemgetter("bucket")):
             counts = np.zeros((height // stripes + 1, width), np.int64)
             for records in (np.frombuffer(row["packet"], _CELL) for row in rows):
                 counts[records["row"] // stripes, records["column"]] += records["count"]
             used = np.flatnonzero(counts.any(axis=1))
-            yield finish(used * stripes + stripe, counts[used])
+            yield then(used * stripes + stripe, counts[used])
+
+    def pass_on(rows: np.ndarray, counts: np.ndarray) -> Columns:
+        place, column = counts.nonzero()
+        return packed(rows[place], column, counts[place, column])
 
-    sent = tasks.map_batches(texts, send, tasks.PACKETS)
-    return tasks.map_batches(
-        sent.repartition("bucket").sortWithinPartitions("bucket"), add_up, schema
+    salt = F.crc32("packet") % (partitions // stripes + 1)
+    sent = tasks.map_batches(texts, send, tasks.PACKETS).repartition(partitions, "bucket", salt)
+    sums = tasks.map_batches(
+        sent.sortWithinPartitions("bucket"), partial(add_up, pass_on), tasks.PACKETS
     )
+    gathered_sums = sums.repartition("bucket").sortWithinPartitions("bucket")
+    return tasks.map_batches(gathered_sums, partial(add_up, finish), schema)
 
 
 def _classify(lexicon: Broadcast, words: pa.Array) -> Columns:
