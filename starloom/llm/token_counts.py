@@ -11,6 +11,7 @@ number of short words. The `tokenizers` package only normalises and splits text;
 
 import json
 import re
+import string
 from collections.abc import Callable
 from functools import cached_property, partial
 from heapq import heapify, heappop, heappush
@@ -74,7 +75,10 @@ def count_merged(symbols: list[str | None], ranks: dict[tuple[str, str], int]) -
 
 
 class TokenCounter:
-    """Counts the tokens of words under one tokenizer definition."""
+    """Counts the tokens of words under one tokenizer definition.
+
+    `ends_word` marks the ASCII punctuation that never shares a token with a letter before it.
+    """
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
@@ -86,6 +90,9 @@ class TokenCounter:
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
+        self.ends_word = np.zeros(256, bool)
+        for mark in set(string.punctuation) - set("".join(specials)):
+            self.ends_word[ord(mark)] = len(self._splitter.pre_tokenize_str(f"a{mark}")) == 2
 
     @cached_property
     def words(self) -> "_Memo":
@@ -154,6 +161,8 @@ def _count(counter: Broadcast, column: pa.Array) -> Columns:
     visible = (texts.data > 0x20) & (texts.data < 0x7F)
     cut = np.zeros(len(texts.data) + 1, bool)
     cut[1:-2] = (texts.data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    letter = (texts.data | 0x20) - np.uint8(ord("a")) < 26
+    cut[1:-1] |= letter[:-1] & counter.value.ends_word[texts.data[1:]]
     cut[texts.offsets] = True
     words = Texts(texts.data, np.flatnonzero(cut))
     coded = words.to_arrow().dictionary_encode()
