@@ -4,16 +4,23 @@ FP-growth finds the combinations of URL tokens that are frequent together with a
 enough support and confidence, and that say more than their own parts, become rules. An inverted
 index lists each rule under its rarest token, so a URL meets only the rules it has a chance to
 match, and URLs with equal tokens are matched once.
+
+FP-growth lists every combination of a frequent basket, and those double with each token. So the
+combinations that occur in long URLs are grown a token at a time instead, which can stop as soon as
+no rule can come of them. Together the two find every rule.
 """
 
 from collections.abc import Mapping
+from fractions import Fraction
+from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.tasks import shuffle_partitions, unused_name
-from starloom.operators.joins import lookup
+from starloom.operators.frames import union_all
+from starloom.operators.joins import absent_from, lookup
 from starloom.session import configure, materialize, materialize_result
 
 ALLOW, BLOCK = "allow", "block"
@@ -58,40 +65,35 @@ def mine_url_rules(
     `min_count` of them, reach `min_confidence`, and beat each rule with one token less by
     `min_gain`.
 
-    The combinations in a basket double with each token, so a URL proposes only those of its
-    `basket_tokens` most telling ones. Support and confidence are then counted on whole URLs.
+    A URL with over `basket_tokens` frequent tokens is long; that does not affect the result.
     """
+    if min_gain <= 0:
+        raise ValueError("a rule must gain something over its parts")
     spark = configure(examples.sparkSession)
 
     def build() -> DataFrame:
-        cases = materialize(
+        urls = materialize(
             examples.where(F.col("blocked").isNotNull())
-            .groupBy(
-                url_tokens(F.col("url")).alias("url_tokens"),
-                F.when(F.col("blocked"), BLOCK).otherwise(ALLOW).alias("outcome"),
-            )
-            .agg(F.count("*").alias("weight"))
-        )
-        total, blocked = (
-            n or 0 for n in cases.agg(F.sum("weight"), _weight_of(F.lit(BLOCK))).first()
+            .groupBy(url_tokens(F.col("url")).alias("url_tokens"))
+            .agg(F.count("*").alias("examples"), F.count_if("blocked").alias("blocked"))
         )
-        least = max(min_count, min_support * total, 1)
-        tokens = materialize(_frequent_tokens(cases, least, blocked / max(total, 1)))
-        miner = FPGrowth(
-            minSupport=min(
-                (least - 0.5) / max(total, 1), 1
-            ), numPartitions=shuffle_partitions(spark)
-        )
-        itemsets = miner.fit(materialize(_baskets(cases, tokens, basket_tokens))).freqItemsets
-        proposed = materialize(_indexed(_telling_rules(itemsets, min_confidence, min_gain), tokens))
-        right = _weight_of(F.col("verdict"))
-        return (
-            _matches(cases, proposed)
-            .groupBy("tokens", "verdict", "index_token")
-            .agg(right.alias("support"), (right / F.sum("weight")).alias("confidence"))
-            .where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
-            .withColumn("support", F.col("support") / max(total, 1))
+        total = urls.agg(F.sum("examples")).first()[0] or 0
+        least = max(min_count, ceil(Fraction(str(min_support)) * total), 1)
+        listed = urls.withColumn("token", F.explode("url_tokens"))
+        tokens = materialize(_totals(listed, "token").where(_enough_agree(least)))
+        cases = materialize(
+            _without_rare_tokens(listed, tokens).withColumn(
+                "is_long", F.size("url_tokens") > basket_tokens
+            )
         )
+        counted = _basket_counts(cases.where("NOT is_long"), least)
+        if not (long := cases.where("is_long")).isEmpty():
+            undercounted = _matches(long, _indexed(counted.select("tokens").distinct(), tokens))
+            counted = absent_from(counted, undercounted, "tokens")
+            counted = materialize(counted.unionByName(_long_url_counts(cases, tokens, least)))
+        rules = _telling_rules(counted, min_confidence, min_gain)
+        support = (F.col("hits") / max(total, 1)).alias("support")
+        return _indexed(rules.select("tokens", "verdict", support, "confidence"), tokens)
 
     return materialize_result(spark, build)
 
@@ -145,69 +147,116 @@ def _fits(rule: str) -> Column:
     return within & F.col("path").startswith(slash + path)
 
 
-def _weight_of(verdict: Column) -> Column:
-    return F.sum(F.when(F.col("outcome") == verdict, F.col("weight")).otherwise(0))
+def _totals(rows: DataFrame, key: str, *more: Column) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("examples", "blocked"))
+    return rows.groupBy(key).agg(*sums, *more)
 
 
-def _frequent_tokens(cases: DataFrame, least: float, block_rate: float) -> DataFrame:
-    """Tokens with enough `examples`, and how far their verdicts stray from the usual."""
-    examples = F.sum("weight")
-    telling = F.abs(_weight_of(F.lit(BLOCK)) - block_rate * examples) / F.sqrt(examples)
-    return (
-        cases.withColumn("token", F.explode("url_tokens"))
-        .groupBy("token")
-        .agg(examples.alias("examples"), telling.alias("telling"))
-        .where(F.col("examples") >= least)
+def _enough_agree(least: int) -> Column:
+    return F.expr("greatest(blocked, examples - blocked)") >= least
+
+
+def _by_verdict(rows: DataFrame) -> DataFrame:
+    """Each row once for each `verdict`, with the `hits` among its examples that have it."""
+    both = f"stack(2, '{BLOCK}', blocked, '{ALLOW}', examples - blocked) AS (verdict, hits)"
+    return rows.selectExpr("*", both)
+
+
+def _without_rare_tokens(listed: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The totals of the URLs that are alike in their frequent tokens."""
+    reduced = (
+        listed.join(tokens, "token", "left_semi")
+        .groupBy("url_tokens", "examples", "blocked")
+        .agg(F.sort_array(F.collect_list("token")).alias("frequent"))
     )
+    return _totals(reduced, "frequent").withColumnRenamed("frequent", "url_tokens")
 
 
-def _baskets(cases: DataFrame, tokens: DataFrame, size: int) -> DataFrame:
-    """For each example, its outcome and its most telling frequent tokens."""
-    ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)
-    return (
-        cases.withColumn("token", F.explode("url_tokens"))
-        .join(tokens, "token")
-        .groupBy("url_tokens", "outcome", "weight")
-        .agg(F.array_append(F.slice(ranked["token"], 1, size), F.col("outcome")).alias("items"))
+def _basket_counts(cases: DataFrame, least: int) -> DataFrame:
+    """By FP-growth, the `tokens` and `verdict` pairs with enough `hits`, and their `examples`."""
+    baskets = materialize(
+        _by_verdict(cases)
+        .where("hits > 0")
+        .selectExpr("array_append(url_tokens, verdict) AS items", "hits")
         # FP-growth takes no weights. A heavy case is split before it is repeated.
-        .selectExpr("items", "weight", "explode(sequence(0L, weight - 1, 10000L)) AS first")
-        .repartition("items", "first")
-        .selectExpr("items", "explode(sequence(first, least(first + 10000, weight) - 1))")
+        .selectExpr("items", "hits", "explode(sequence(0L, hits - 1, 10000L)) AS first")
+        .repartition(shuffle_partitions(cases.sparkSession), "items", "first")
+        .selectExpr("items", "explode(sequence(first, least(first + 10000, hits) - 1))")
         .select("items")
     )
-
-
-def _telling_rules(itemsets: DataFrame, min_confidence: float, min_gain: float) -> DataFrame:
-    """The `tokens` and `verdict` of confident itemsets that beat all with one token less."""
+    miner = FPGrowth(
+        minSupport=(least - 0.5) / max(baskets.count(), least),
+        numPartitions=shuffle_partitions(cases.sparkSession),
+    )
     verdicts = F.lit([ALLOW, BLOCK])
     sets = materialize(
-        itemsets.select(
+        miner.fit(baskets)
+        .freqItemsets.select(
             F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
             F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
-            "freq",
-        ).where(F.size("tokens") > 0)
-    )
-    rules = (
-        sets.where("verdict IS NOT NULL")
-        .join(sets.where("verdict IS NULL").selectExpr("tokens", "freq AS examples"), "tokens")
-        .selectExpr("tokens", "verdict", "freq / examples AS confidence")
+            F.col("freq").alias("hits"),
+        )
+        .where((F.size("tokens") > 0) & (F.col("hits") >= least))
     )
+    examples = sets.where("verdict IS NULL").selectExpr("tokens", "hits AS examples")
+    return sets.where("verdict IS NOT NULL").join(examples, "tokens")
+
+
+def _long_url_counts(cases: DataFrame, tokens: DataFrame, least: int) -> DataFrame:
+    """Like `_basket_counts`, for the sets that a long URL holds, counted over all cases.
+
+    A set is not grown if its examples all agree, and is left out if it has the same examples as
+    one of its parts: no set that holds it could gain anything.
+    """
+
+    def frequent(held: DataFrame) -> DataFrame:
+        totals = _totals(held, "tokens", F.bool_or("is_long").alias("is_long"))
+        return totals.where(F.col("is_long") & _enough_agree(least)).drop("is_long")
+
+    singles = cases.selectExpr("*", "explode(transform(url_tokens, t -> array(t))) AS tokens")
+    levels = [materialize(frequent(singles))]
+    while not (mixed := levels[-1].where("blocked BETWEEN 1 AND examples - 1")).isEmpty():
+        grown = (
+            _matches(cases, _indexed(mixed.select("tokens"), tokens))
+            .selectExpr("*", "explode(filter(url_tokens, t -> t > array_max(tokens))) AS token")
+            .withColumn("tokens", F.expr("array_append(tokens, token)"))
+        )
+        narrower = (
+            _with_parts(frequent(grown))
+            .join(mixed.selectExpr("tokens AS part", "examples AS part_examples"), "part")
+            .where("examples < part_examples")
+            .groupBy("tokens", "examples", "blocked")
+            .count()
+        )
+        levels.append(materialize(narrower.where("count = size(tokens)").drop("count")))
+    counted = _by_verdict(union_all(levels)).where(F.col("hits") >= least)
+    return counted.select("tokens", "verdict", "hits", "examples")
+
+
+def _with_parts(sets: DataFrame) -> DataFrame:
+    """Each row once for every `part`, which is its `tokens` less one."""
+    return sets.selectExpr("*", "explode(transform(tokens, t -> array_remove(tokens, t))) AS part")
+
+
+def _telling_rules(counted: DataFrame, min_confidence: float, min_gain: float) -> DataFrame:
+    """The confident rules that beat all their parts. A part that was left out cannot be beaten."""
+    rules = counted.selectExpr("tokens", "verdict", "hits", "hits / examples AS confidence")
+    parts = rules.selectExpr("tokens AS part", "verdict", "confidence AS simpler")
     return (
-        rules.where(F.col("confidence") >= min_confidence)
-        .selectExpr("*", "explode(transform(tokens, t -> array_remove(tokens, t))) AS shorter")
-        .join(rules.toDF("shorter", "verdict", "simpler"), ["shorter", "verdict"], "left")
-        .groupBy("tokens", "verdict")
-        .agg(F.min(F.expr("confidence - coalesce(simpler, 0)")).alias("gain"))
-        .where(F.col("gain") >= min_gain)
+        _with_parts(rules.where(F.col("confidence") >= min_confidence))
+        .join(parts, ["part", "verdict"], "left")
+        .groupBy(*rules.columns)
+        .agg(F.expr("max(IF(size(part) = 0, 0, coalesce(simpler, 1))) AS simpler"))
+        .where(F.col("confidence") - F.col("simpler") >= min_gain)
     )
 
 
 def _indexed(rules: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Give each rule its rarest token as `index_token`."""
+    """Give each of some distinct rows the rarest of its `tokens` as `index_token`."""
     return (
         rules.withColumn("token", F.explode("tokens"))
         .join(tokens, "token")
-        .groupBy("tokens", "verdict")
+        .groupBy(*rules.columns)
         .agg(F.min_by("token", F.struct("examples", "token")).alias("index_token"))
     )
 

@@ -1,6 +1,8 @@
 """Site rules, and rules mined from labelled URLs. All URLs are made up."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +53,42 @@ def test_support_and_confidence_are_those_of_plain_counting(examples, mined):
         assert (rule.support, rule.confidence) == (right / len(cases), right / len(met))
 
 
+def rules_by_brute_force(cases: list[tuple[list[str], bool]], least: int) -> list[tuple]:
+    counts = Counter(
+        (subset, blocked)
+        for tokens, blocked in cases
+        for size in range(1, len(tokens) + 1)
+        for subset in combinations(tokens, size)
+    )
+
+    def confidence(subset: tuple, blocked: bool) -> float:
+        return counts[subset, blocked] / max(counts[subset, True] + counts[subset, False], 1)
+
+    return sorted(
+        (list(subset), "block" if blocked else "allow", hits / len(cases), own)
+        for (subset, blocked), hits in counts.items()
+        if hits >= least
+        and (own := confidence(subset, blocked)) >= 0.8
+        and all(own - confidence(p, blocked) >= 0.02 for p in combinations(subset, len(subset) - 1))
+    )
+
+
+@pytest.mark.parametrize("basket_tokens", [0, 6, 12])
+def test_every_rule_is_found_however_many_urls_are_long(spark, basket_tokens):
+    rng, rows = random.Random(19), []
+    for _ in range(400):
+        words = [word for word in "abcdefg" if rng.random() < 0.5]
+        # Neither a nor b tells anything alone.
+        blocked = (("a" in words) != ("b" in words)) != (rng.random() < 0.15)
+        rows.append((f"https://example.net/{'/'.join(words)}", blocked))
+    labelled_urls = frame(spark, EXAMPLES, rows)
+    cases = tuples(labelled_urls.select(url_tokens(F.col("url")), "blocked"))
+    rules = mine_url_rules(labelled_urls, min_count=15, basket_tokens=basket_tokens)
+    expected = rules_by_brute_force(cases, 15)
+    assert {len(rule[0]) for rule in expected} >= {3, 4}
+    assert tuples(rules, "tokens", "verdict", "support", "confidence") == expected
+
+
 def test_the_longest_site_rule_decides_before_mined_rules(spark, mined):
     cases = [
         (None, "", "", None, "allow"),
