@@ -1,10 +1,13 @@
-"""Requests applied to the graph, and the graph's export."""
+"""Requests applied to the graph, its export and its nested orders."""
 
 import json
+from datetime import date
+from decimal import Decimal
 
 from starloom.graph import export, traversal, upserts
 from starloom.sources.graph import Graph
-from tests.support import tuples
+from starloom.storage.schemas import EDGE_COLUMNS, NODE_COLUMNS
+from tests.support import frame, tuples
 
 
 def test_replaying_all_requests_changes_nothing_and_loses_nothing(landing, warehouse):
@@ -36,3 +39,38 @@ def test_every_exported_edge_ends_in_exported_nodes(landing, warehouse):
     assert not any(row.loose_count for row in census if row.kind == "edge")
     order_dates = {json.loads(node.props_json).get("fecha") for node in graph.nodes.collect()}
     assert "2024-02-29" in order_dates
+
+
+def test_nested_orders_are_those_worked_out_by_hand(spark):
+    nodes = [
+        ("c", "Cliente", {}),
+        ("undated", "Orden", {"fecha": "soon"}),
+        ("old", "Orden", {"fecha": "2024-03-01"}),
+        ("tie-b", "Orden", {"fecha": "2024-03-02"}),
+        ("tie-a", "Orden", {"fecha": "2024-03-02T10:00:00"}),
+        ("cup", "Producto", {"nombre": "Taza"}),
+        ("pot", "Producto", {}),
+    ]
+    edges = [
+        *(("REALIZO", "c", key, {}) for key in ("undated", "old", "old", "tie-b", "tie-a", "gone")),
+        ("REALIZO", "stranger", "old", {}),
+        *[("CONTIENE", "old", "cup", {"cantidad": 2, "precio_unit": "1.50"})] * 2,
+        ("CONTIENTE", "tie-a", "pot", {"quantity": 3}),
+        ("CONTIENE", "tie-b", "gone", {"cantidad": 1}),
+        *(("PERTENECE_A", "cup", category, {}) for category in ("home", "gifts", "home", None)),
+    ]
+    graph = Graph(
+        frame(spark, NODE_COLUMNS, [(key, label, json.dumps(p)) for key, label, p in nodes]),
+        frame(spark, EDGE_COLUMNS, [(t, None, a, None, b, json.dumps(p)) for t, a, b, p in edges]),
+    )
+    found = [
+        (*order, [tuple(item.values()) for item in items])
+        for *order, items in tuples(traversal.customer_orders(graph))
+    ]
+    cups = [("cup", "Taza", category, 2, Decimal("1.50")) for category in ("gifts", "home")]
+    assert found == [
+        ("c", "old", date(2024, 3, 1), 3, cups),
+        ("c", "tie-a", date(2024, 3, 2), 1, [("pot", None, None, None, None)]),
+        ("c", "tie-b", date(2024, 3, 2), 2, []),
+        ("c", "undated", None, 4, []),
+    ]
