@@ -10,6 +10,9 @@ A node's home is its block in its largest neighbourhood. Candidates are reported
 that home", never as pairs, and each pair of homes is verified once. So a crowd of near copies is
 spread over many tasks, and no link is lost or counted twice. Shingles are compared by 64-bit
 hashes.
+
+Counting a crowd's links takes time in the square of its size. Where only the groups are wanted,
+crowds are united first, block by block, and nodes connected by then are not compared again.
 """
 
 from collections.abc import Iterator
@@ -19,7 +22,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm import tasks
@@ -36,7 +39,9 @@ from starloom.llm.shingles import (
 from starloom.llm.signature_tree import SignatureForest, folded
 from starloom.llm.tasks import Columns
 from starloom.llm.texts import Texts, list_sizes
+from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup
+from starloom.operators.ranking import top_per_key
 from starloom.session import materialize, materialize_result
 
 BLOCK_DOCUMENTS = 512
@@ -45,6 +50,7 @@ _BLOCK_SHINGLES = 2**19
 _MEETINGS_AT_ONCE = 500_000
 _MATRIX_CELLS = 2**22
 _LARGEST_FEW = 16
+_ENVOYS = 8
 
 
 def jaccard_groups(
@@ -52,12 +58,14 @@ def jaccard_groups(
     shingle_words: int = 5,
     threshold: float = 0.8,
     block_documents: int = BLOCK_DOCUMENTS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose sets of shingles have a Jaccard similarity of `threshold` or more.
 
     Words are split at ASCII white space, with A-Z in lower case. A text with fewer words than a
     shingle is one shingle. The result has a row per document: `doc_id`, `n_shingles`,
     `component_id` (the smallest id that links lead to) and `n_links` (documents linked directly).
+    Without `count_links` the last is left out, and a crowd of near copies costs about its size.
 
     A null or wordless text links with nothing. Rows that share an id are one document, that with
     the greatest text. A row without an id links with nothing and has no component.
@@ -89,15 +97,14 @@ def jaccard_groups(
         members = materialize(
             neighbourhoods(nodes, measure, int(entries), block_documents**2 // 2)
         )
-        candidates = _candidates(nodes, members, measure, block_documents)
-        summaries = _verified(candidates, docs, measure)
+        summaries = _link_summaries(nodes, members, docs, measure, block_documents, count_links)
         groups = with_components(nodes.select("digest", "node", "copies"), summaries)
         rows = profiles.select("doc_id", "size", F.when(linkable, F.col("digest")).alias("digest"))
         return lookup(rows, groups, "digest").selectExpr(
             "doc_id",
             "size AS n_shingles",
             "coalesce(component_id, doc_id) AS component_id",
-            "coalesce(n_links, 0) AS n_links",
+            *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
         )
 
     return materialize_result(spark, build)
@@ -108,21 +115,74 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id in each of the `jaccard_groups`, with its columns."""
     docs = one_row_per_id(docs, "doc_id", "text")
-    firsts = jaccard_groups(docs, shingle_words, threshold).where("doc_id = component_id")
-    return docs.join(firsts.select("doc_id"), "doc_id", "left_semi")
+    groups = jaccard_groups(docs, shingle_words, threshold, count_links=False)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+
+
+def _link_summaries(
+    nodes: DataFrame,
+    members: DataFrame,
+    docs: DataFrame,
+    measure: Measure,
+    block_documents: int,
+    count_links: bool,
+) -> DataFrame:
+    """Summaries that connect all similar nodes, and with `count_links` count every link."""
+    room = F.least(F.lit(block_documents), F.ceil(_BLOCK_SHINGLES / F.pow(2, _scale())))
+    memberships = materialize(_memberships(members, room))
+    crowded = memberships.where("blocks > 1")
+    if count_links or crowded.isEmpty():
+        return _verified(_candidates(nodes, memberships, measure, room), docs, measure)
+    united = _united(crowded, docs, measure)
+    candidates = _candidates(nodes, materialize(_having_met(memberships, united)), measure, room)
+    return _verified(candidates, docs, measure).unionByName(united, allowMissingColumns=True)
+
+
+def _scale() -> Column:
+    return F.pmod("neighbourhood", F.lit(SCALES))
+
+
+def _united(crowded: DataFrame, docs: DataFrame, measure: Measure) -> DataFrame:
+    """The `root` of each `node` that a first look at the crowds connects with another.
+
+    The blocks of a crowd form a binary tree. Each home is compared within itself, together with a
+    few envoys from its block and the two below it. Envoys may have their homes in a larger crowd,
+    and so tie the two together.
+    """
+    residents = crowded.where("size(larger) = 0").select("node", "home")
+    blocks = crowded.selectExpr("node", "neighbourhood", "pmod(xxhash64(node), blocks) AS block")
+    envoys = (
+        top_per_key(blocks, ["neighbourhood", "block"], ["node"], _ENVOYS)
+        .withColumn("block", F.expr("explode(array(block, block DIV 2))"))
+        .selectExpr("node", "xxhash64(neighbourhood, block) AS home")
+        .join(residents, "home", "left_semi")
+    )
+    visits = residents.unionByName(envoys).groupBy("node").agg(F.collect_set("home").alias("homes"))
+    tiles = (
+        materialize(visits)
+        .join(docs.withColumnRenamed("doc_id", "node"), "node")
+        .withColumn("home", F.explode("homes"))
+        .select(*_tile("home", "home"), "node", F.lit(1).alias("copies"), "text")
+    )
+    roots = connected_components(_compared(tiles, measure).select("node", "root"))
+    return roots.union(roots.selectExpr("root AS node", "root").distinct())
+
+
+def _having_met(memberships: DataFrame, united: DataFrame) -> DataFrame:
+    """Treat each united group as one more neighbourhood, in which its nodes have met already."""
+    group = F.when(F.col("root").isNotNull(), F.xxhash64("root"))
+    marked = {name: F.array_compact(F.array_prepend(name, group)) for name in ("larger", "leaders")}
+    return memberships.join(united, "node", "left").withColumns(marked).drop("root")
 
 
 def _candidates(
-    nodes: DataFrame, members: DataFrame, measure: Measure, block_documents: int
+    nodes: DataFrame, memberships: DataFrame, measure: Measure, room: Column
 ) -> DataFrame:
     """Rows that name a node, its `home`, and an `other` home in which it may have a partner."""
-    scale = F.pmod("neighbourhood", F.lit(SCALES))
-    room = F.least(F.lit(block_documents), F.ceil(_BLOCK_SHINGLES / F.pow(2, scale)))
-    memberships = materialize(_memberships(members, room))
     tiles = (
         memberships.join(materialize(_layouts(memberships, room)), "neighbourhood")
         .join(nodes.select("node", "copies", "size", "signature"), "node")
-        .selectExpr("*", "coalesce(get(larger, 0) = followed, false) AS follows")
+        .selectExpr("*", "coalesce(array_contains(leaders, followed), false) AS follows")
         .selectExpr(
             "*",
             "IF(follows, free + pmod(xxhash64(node), following), pmod(xxhash64(node), free)) block",
@@ -130,7 +190,7 @@ def _candidates(
         )
         .select(
             *_tile("block", "other"),
-            scale.alias("scale"),
+            _scale().alias("scale"),
             *("neighbourhood", "node", "copies", "size", "signature", "home", "larger"),
         )
     )
@@ -144,7 +204,10 @@ def _candidates(
 
 
 def _memberships(members: DataFrame, room: Column) -> DataFrame:
-    """Add each member's `home`, and the first few of its `larger` neighbourhoods."""
+    """Add each member's `home`, the number of `blocks`, and its first few `larger` neighbourhoods.
+
+    The largest of those is also listed in `leaders`.
+    """
     crowds = members.groupBy("neighbourhood").count().where("count > 1")
     crowd = F.struct("count", "neighbourhood", F.ceil(F.col("count") / room).alias("blocks"))
     return (
@@ -153,30 +216,38 @@ def _memberships(members: DataFrame, room: Column) -> DataFrame:
         .agg(F.sort_array(F.collect_list(crowd), asc=False).alias("crowds"))
         .selectExpr(
             "node",
-            "xxhash64(crowds[0], pmod(xxhash64(node), crowds[0].blocks)) AS home",
+            "xxhash64(crowds[0].neighbourhood, pmod(xxhash64(node), crowds[0].blocks)) AS home",
             f"slice(crowds.neighbourhood, 1, {_LARGEST_FEW}) AS largest",
-            "crowds.neighbourhood AS every",
+            "crowds",
+        )
+        .selectExpr("node", "home", "largest", "posexplode(crowds) AS (rank, crowd)")
+        .selectExpr(
+            *("node", "home", "crowd.neighbourhood", "crowd.blocks"),
+            "slice(largest, 1, rank) AS larger",
+            "slice(largest, 1, least(rank, 1)) AS leaders",
         )
-        .selectExpr("node", "home", "largest", "posexplode(every) AS (rank, neighbourhood)")
-        .selectExpr("node", "home", "neighbourhood", "slice(largest, 1, rank) AS larger")
     )
 
 
 def _layouts(memberships: DataFrame, room: Column) -> DataFrame:
     """How each neighbourhood is cut into blocks.
 
-    Most members often have the same largest neighbourhood, the `followed` one, and have met there.
+    Most members often share one of their `leaders`, the `followed` one, and have met there.
     They fill the `following` blocks, which are paired only with the `free` blocks of the others.
     """
-    by_largest = memberships.groupBy("neighbourhood", F.get("larger", 0).alias("followed")).count()
+    by_leader = (
+        memberships.selectExpr("neighbourhood", "posexplode_outer(leaders) AS (place, followed)")
+        .groupBy("neighbourhood", "followed")
+        .agg(F.count("*").alias("count"), F.expr("count_if(coalesce(place, 0) = 0) AS members"))
+    )
     most = F.max(F.when(F.col("followed").isNotNull(), F.struct("count", "followed")))
     followers = F.coalesce(most["count"], F.lit(0))
     return (
-        by_largest.groupBy("neighbourhood")
+        by_leader.groupBy("neighbourhood")
         .agg(
             most["followed"].alias("followed"),
             F.ceil(followers / room).alias("following"),
-            F.ceil((F.sum("count") - followers) / room).alias("free"),
+            F.ceil((F.sum("members") - followers) / room).alias("free"),
         )
         .where("free > 0")
     )
@@ -247,6 +318,11 @@ def _verified(candidates: DataFrame, docs: DataFrame, measure: Measure) -> DataF
         .withColumn("other", F.explode("others"))
         .select(*_tile("home", "other"), "node", "copies", "text")
     )
+    return _compared(tiles, measure)
+
+
+def _compared(tiles: DataFrame, measure: Measure) -> DataFrame:
+    """Link summaries from the texts on the two sides of each tile, or on its only one."""
 
     def verify(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
         sets, side = list(measure.sets(batch["text"])), batch["side"].to_numpy()

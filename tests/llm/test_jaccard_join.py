@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from starloom.llm import sql
+from starloom.llm import sql, tasks
 from starloom.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from starloom.llm.queries import similar_documents
 from starloom.llm.signature_tree import SignatureForest, folded, signature
@@ -59,8 +59,26 @@ def test_groups_are_those_of_brute_force(spark, width, threshold, block):
     # Sliding windows form a chain, and 17 shingles of 20 are just at 0.85.
     texts += [" ".join(f"w{n}" for n in range(start, start + 60)) for start in range(120, 0, -4)]
     texts += [" ".join(f"v{n}" for n in range(size)) for size in (23, 20, 19)]
-    found = jaccard_groups(documents(spark, texts), width, threshold, block)
-    assert tuples(found) == brute_force(texts, width, threshold)
+    docs, expected = documents(spark, texts), brute_force(texts, width, threshold)
+    assert tuples(jaccard_groups(docs, width, threshold, block)) == expected
+    uncounted = jaccard_groups(docs, width, threshold, block, count_links=False)
+    assert tuples(uncounted) == [row[:-1] for row in expected]
+
+
+def test_dropping_a_crowd_of_near_copies_costs_about_its_size(spark, monkeypatch):
+    rng, dealt, deal = random.Random(20), [], tasks.map_groups
+    text = prose(rng, 200)
+    docs = documents(spark, [edited(rng, text, 1) for _ in range(4000)])
+
+    def counting(rows, keys, *rest):
+        if "low" in keys:
+            dealt.append(rows.count())
+        return deal(rows, keys, *rest)
+
+    monkeypatch.setattr(tasks, "map_groups", counting)
+    groups = jaccard_groups(docs, block_documents=100, count_links=False)
+    assert tuples(groups, "component_id") == [(0,)] * 4000
+    assert 4000 <= sum(dealt) < 2 * 4000
 
 
 def test_a_third_of_all_rows_may_be_copies(spark):
