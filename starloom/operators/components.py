@@ -22,10 +22,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.toDF("a", "b")
         .where("a <> b")
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-        .distinct()
+        .distinct(),
+        narrow=True,
     )
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges)), narrow=True)
     return edges
 
 

@@ -76,14 +76,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, narrow: bool = False
+) -> DataFrame:
     """Write an intermediate result to shared scratch space and return a scan of it.
 
     The copy survives the loss of executors and cuts the lineage. It also tells the planner the
     true size, so a small result is broadcast and a large one is not. The scan belongs to `spark`,
     by default the session of `rows`.
+
+    Shuffle partitions are chosen for the widest table, so each would write a tiny file of a
+    `narrow` one, such as a table of ids. Its rows are dealt evenly into one file per core instead.
     """
     spark = spark or rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if narrow and cores < int(spark.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(cores)
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
     if (written := _written.get()) is not None:
@@ -109,11 +117,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+def materialize_result(
+    spark: SparkSession, build: Callable[[], DataFrame], narrow: bool = False
+) -> DataFrame:
     """Materialize what `build` returns, then free the intermediate results it wrote on the way."""
     outside = copy_context()
     with scratch_scope(spark):
-        return outside.run(materialize, build())
+        return outside.run(materialize, build(), narrow=narrow)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
