@@ -22,7 +22,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import tasks
@@ -95,7 +95,7 @@ def jaccard_groups(
         )
         entries = profiles.agg(F.sum(F.col("size") * (1 - threshold) + 1)).first()[0] or 0
         members = materialize(
-            neighbourhoods(nodes, measure, int(entries), block_documents**2 // 2)
+            neighbourhoods(nodes, measure, int(entries), block_documents**2 // 2), narrow=True
         )
         summaries = _link_summaries(nodes, members, docs, measure, block_documents, count_links)
         groups = with_components(nodes.select("digest", "node", "copies"), summaries)
@@ -107,7 +107,7 @@ def jaccard_groups(
             *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
         )
 
-    return materialize_result(spark, build)
+    return materialize_result(spark, build, narrow=True)
 
 
 def drop_near_duplicates(
@@ -129,12 +129,13 @@ def _link_summaries(
 ) -> DataFrame:
     """Summaries that connect all similar nodes, and with `count_links` count every link."""
     room = F.least(F.lit(block_documents), F.ceil(_BLOCK_SHINGLES / F.pow(2, _scale())))
-    memberships = materialize(_memberships(members, room))
+    memberships = materialize(_memberships(members, room), narrow=True)
     crowded = memberships.where("blocks > 1")
     if count_links or crowded.isEmpty():
         return _verified(_candidates(nodes, memberships, measure, room), docs, measure)
     united = _united(crowded, docs, measure)
-    candidates = _candidates(nodes, materialize(_having_met(memberships, united)), measure, room)
+    memberships = materialize(_having_met(memberships, united), narrow=True)
+    candidates = _candidates(nodes, memberships, measure, room)
     return _verified(candidates, docs, measure).unionByName(united, allowMissingColumns=True)
 
 
@@ -159,7 +160,7 @@ def _united(crowded: DataFrame, docs: DataFrame, measure: Measure) -> DataFrame:
     )
     visits = residents.unionByName(envoys).groupBy("node").agg(F.collect_set("home").alias("homes"))
     tiles = (
-        materialize(visits)
+        materialize(visits, narrow=True)
         .join(docs.withColumnRenamed("doc_id", "node"), "node")
         .withColumn("home", F.explode("homes"))
         .select(*_tile("home", "home"), "node", F.lit(1).alias("copies"), "text")
@@ -180,7 +181,7 @@ def _candidates(
 ) -> DataFrame:
     """Rows that name a node, its `home`, and an `other` home in which it may have a partner."""
     tiles = (
-        memberships.join(materialize(_layouts(memberships, room)), "neighbourhood")
+        memberships.join(materialize(_layouts(memberships, room), narrow=True), "neighbourhood")
         .join(nodes.select("node", "copies", "size", "signature"), "node")
         .selectExpr("*", "coalesce(array_contains(leaders, followed), false) AS follows")
         .selectExpr(

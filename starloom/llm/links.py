@@ -53,7 +53,7 @@ def summarise_links(batch: pa.RecordBatch, pairs: Iterable[np.ndarray]) -> Itera
 
 def with_components(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add `component_id` and `n_links`, which counts a node's own copies too, to distinct nodes."""
-    summaries = materialize(summaries)
+    summaries = materialize(summaries, narrow=True)
     roots = connected_components(summaries.select("node", "root"))
     facts = (
         summaries.select("node", "n_links")

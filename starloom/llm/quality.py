@@ -66,7 +66,7 @@ def score_quality(
         by_text = {f: _posterior(F.lit(classifier.base_rates[f]), f) for f in FAULTS}
         counted = {f: F.coalesce(F.col(f).cast("double"), by_text[f]) for f in FAULTS}
         labelled = weighed.drop("text").join(known, "doc_id", "left").withColumns(counted)
-        judged = with_site_priors(materialize(labelled), FAULTS)
+        judged = with_site_priors(materialize(labelled, narrow=True), FAULTS)
         junk, toxic = (_posterior(F.col(f"{fault}_path_prior"), fault) for fault in FAULTS)
         return judged.select(
             "doc_id",
@@ -78,7 +78,7 @@ def score_quality(
             (F.col("has_words") & (junk < threshold) & (toxic < threshold)).alias("kept"),
         )
 
-    return materialize_result(spark, build)
+    return materialize_result(spark, build, narrow=True)
 
 
 def with_site_priors(rows: DataFrame, measures: tuple[str, ...]) -> DataFrame:
@@ -91,10 +91,12 @@ def with_site_priors(rows: DataFrame, measures: tuple[str, ...]) -> DataFrame:
         rows.groupBy("host", "path").agg(
             F.count("*").cast("double").alias("path_rows"),
             *(F.sum(measure).alias(f"path_{measure}") for measure in measures),
-        )
+        ),
+        narrow=True,
     )
     sums = (F.sum(f"path_{name}").alias(f"host_{name}") for name in ("rows", *measures))
-    sites = materialize(lookup(paths, paths.groupBy("host").agg(*sums), "host").drop("host"))
+    hosts = paths.groupBy("host").agg(*sums)
+    sites = materialize(lookup(paths, hosts, "host").drop("host"), narrow=True)
     priors = {}
     for measure in measures:
         prior, strengths = _hyperparameters(sites, measure)

@@ -78,7 +78,8 @@ def train_classifier(sample: DataFrame, labels: Sequence[str], max_words: int) -
         with_computed(sample, _features, ["text"], "shape array<double>, words array<int>")
         .where("size(words) > 0")
         .select(F.xxhash64("text").alias("text_hash"), "shape", "words", *labels)
-        .withColumn("fold", F.pmod("text_hash", F.lit(_FOLDS)))
+        .withColumn("fold", F.pmod("text_hash", F.lit(_FOLDS))),
+        narrow=True,
     )
     rates = (
         F.expr(f"(count_if({name}) + 0.5D) / (count({name}) + 2) AS {name}") for name in labels
