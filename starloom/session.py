@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -86,12 +87,13 @@ def materialize(
     by default the session of `rows`.
 
     Shuffle partitions are chosen for the widest table, so each would write a tiny file of a
-    `narrow` one, such as a table of ids. Its rows are dealt evenly into one file per core instead.
+    `narrow` one, such as a table of ids. Its partitions are gathered into one file per core. Each
+    travels whole, so the rows of two attempts at a task are never mixed.
     """
     spark = spark or rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if narrow and cores < int(spark.conf.get("spark.sql.shuffle.partitions")):
-        rows = rows.repartition(cores)
+        rows = rows.repartitionById(cores, F.spark_partition_id())
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
     if (written := _written.get()) is not None:

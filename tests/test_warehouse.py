@@ -160,6 +160,17 @@ def test_a_scope_removes_only_the_scratch_folders_written_inside_it(spark):
     assert not any(local(rows.inputFiles()[0]).exists() for rows in inside)
 
 
+def test_a_narrow_result_gathers_whole_partitions_into_a_file_per_core(spark, settings):
+    cores = spark.sparkContext.defaultParallelism
+    settings({"spark.sql.shuffle.partitions": str(5 * cores)})
+    rows = spark.range(1000, numPartitions=5 * cores).selectExpr("id", "spark_partition_id() task")
+    written = session.materialize(rows, narrow=True)
+    assert tuples(written) == tuples(rows)
+    assert len(written.inputFiles()) == cores
+    assert written.select("task", "_metadata.file_path").distinct().count() == 5 * cores
+    assert tuples(session.materialize(rows.where("id < 0"), narrow=True)) == []
+
+
 def test_a_cluster_must_name_its_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
