@@ -42,6 +42,15 @@ def test_tasks_that_fail_half_way_and_run_again_change_nothing(spark, monkeypatc
     assert tuples(operator(docs)) == expected
 
 
+def test_more_partitions_than_cores_change_nothing(spark, settings, like_a_cluster):
+    rng = random.Random(21)
+    texts = [prose(rng, 150) for _ in range(20)]
+    docs = documents(spark, texts + [edited(rng, text, 1) for text in texts])
+    settings({"spark.sql.shuffle.partitions": str(2 * spark.sparkContext.defaultParallelism)})
+    found = tuples(jaccard_groups(docs), "doc_id", "component_id", "n_links")
+    assert found == [(number, number % 20, 1) for number in range(40)]
+
+
 def test_text_that_is_no_utf_8(spark):
     # The last byte is corrupted on purpose.
     docs = documents(spark, ["one two "]).selectExpr("doc_id", "text || string(x'ff') AS text")
