@@ -51,8 +51,9 @@ def embedding_groups(
     `vectors` has `vec_id`, `embedding` and `label`. The result has a row per vector: `vec_id`,
     `n_links` (vectors linked directly), `component_id` (the smallest id that links lead to) and
     `kept` (whether that is its own). No link is false. The index is fitted on at most `sample_rows`
-    vectors and probed so as to find `target_recall` of the pairs just at the threshold; closer
-    pairs are found more surely, and equal vectors always. `measure_recall` tells what was reached.
+    vectors and probed so as to find `target_recall` of the pairs just at the threshold, as judged
+    on as many other vectors; closer pairs are found more surely, and equal vectors always.
+    `measure_recall` tells what was reached.
 
     A vector links with nothing if its label is null, or it is null, empty or zero, or has a null or
     non-finite component. Only vectors of one length are compared; those of any but the commonest
@@ -141,7 +142,8 @@ def _fit(nodes: DataFrame, threshold: float, recall: float, sample_rows: int) ->
     usual = lengths.orderBy(F.desc("all"), "length").first()
     if usual is None:
         return None
-    sample = nodes.where(F.size("embedding") == usual.length).orderBy("digest").limit(sample_rows)
+    indexed = nodes.where(F.size("embedding") == usual.length)
+    sample = indexed.orderBy("digest").limit(2 * sample_rows)
     codewords = min(isqrt(usual.most // _CELL_VECTORS), sample_rows // _SAMPLE_PER_CODEWORD)
     points = _matrix(sample.select("embedding").toArrow()["embedding"].combine_chunks())
     return MultiIndex.fit(points, max(codewords, 1), threshold, recall)
@@ -212,8 +214,11 @@ def _verify(threshold: float, batch: pa.RecordBatch, offsets: np.ndarray) -> Ite
 
     def once(pairs: np.ndarray) -> np.ndarray:
         visitor, resident = pairs.T
-        visited = batch["cells"].take(resident).flatten().to_numpy().reshape(len(pairs), -1)
-        mutual = (visited == homes[visitor, None]).any(axis=1)
+        # A fine grid takes many probes, so cells are listed per resident and not per pair.
+        hosts, host = np.unique(resident, return_inverse=True)
+        visited = batch["cells"].take(hosts).flatten().to_numpy().reshape(len(hosts), -1)
+        visits = visited * len(hosts) + np.arange(len(hosts))[:, None]
+        mutual = np.isin(homes[visitor] * len(hosts) + host, visits)
         return pairs[~mutual | (nodes[visitor] < nodes[resident])]
 
     return summarise_links(batch, map(once, _close_pairs(threshold, batch, offsets)))

@@ -24,14 +24,18 @@ class MultiIndex:
 
     @classmethod
     def fit(cls, sample: np.ndarray, codewords: int, threshold: float, recall: float) -> Self:
-        """Train on a sample of unit vectors, and find how many cells it takes to reach `recall`.
+        """Train on half of some distinct unit vectors; the rest tell how many cells reach `recall`.
 
-        The hardest pairs to find are those just at the threshold. Each of some sample vectors gets
-        such a partner, and the traversal goes on until enough of them have reached each other.
+        The hardest pairs to find are those just at the threshold. Each of some held-out vectors
+        gets such a partner, and the traversal goes on until enough of them have reached each other.
+        Training vectors would meet too early, as they lie unusually close to their own codewords.
         """
         random = np.random.default_rng(0)
-        index = cls(tuple(_kmeans(half, codewords, random) for half in _halves(sample)))
-        ours, theirs = _pairs_at(threshold, sample, random)
+        training, held_out = sample[::2], sample[1::2]
+        index = cls(tuple(_kmeans(half, codewords, random) for half in _halves(training)))
+        if not len(held_out):
+            return index
+        ours, theirs = _pairs_at(threshold, held_out, random)
         our_home, their_home = index.cells(ours)[:, 0], index.cells(theirs)[:, 0]
         met = np.zeros(len(ours), bool)
         probes = 0

@@ -34,6 +34,19 @@ def test_cells_are_visited_nearest_first_and_once():
     assert (cells == np.linalg.norm(vectors[:, None] - centres, axis=2).argsort(axis=1)).all()
 
 
+def test_a_fine_grid_reaches_its_recall_on_unseen_pairs():
+    rng = np.random.default_rng(5)
+    sample, ours = (unit_vectors(rng.standard_normal((rows, 64))) for rows in (8192, 4000))
+    # Half of the sample trains, which is eight vectors per codeword.
+    index = MultiIndex.fit(sample, codewords=512, threshold=0.93, recall=0.99)
+    one, other = index.cells(ours), index.cells(turned(ours, np.full(len(ours), 0.93), rng))
+    assert ((one == other[:, :1]) | (other == one[:, :1])).any(axis=1).mean() >= 0.98
+
+
+def test_a_single_vector_needs_a_single_probe():
+    assert MultiIndex.fit(np.eye(4)[:1], codewords=1, threshold=0.93, recall=0.99).probes == 1
+
+
 def test_recall_near_the_threshold_and_no_false_link(spark):
     rng = np.random.default_rng(2)
     seeds = unit_vectors(rng.standard_normal((2000, 64)))
