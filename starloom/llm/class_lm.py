@@ -8,8 +8,8 @@ token. Both factors are smoothed by adding a half to every count.
 Every word is counted exactly, and the vocabulary stays a distributed table. Classes come from
 exchange clustering in two steps. First the commonest words are exchanged together with pools of all
 other words by spelling, which is a matrix of fixed size. Then each further frequent word is moved
-on the cluster, by its own neighbours; rare words stay with their pool. Frequent words are
-broadcast, and at most `frequent_words` can be frequent. The counts of all others are joined in.
+on the cluster, by its own neighbours; words seen under ten times stay with their pool. At most
+`frequent_words` words are broadcast. The counts and classes of all others are joined in.
 """
 
 from collections.abc import Callable, Iterator
@@ -31,6 +31,7 @@ from starloom.llm.arrays import gathered, mix, offsets_of, records_of, run_offse
 from starloom.llm.tasks import Columns
 from starloom.llm.texts import WHITE_SPACE, Texts, Words, list_array
 from starloom.llm.word_classes import best_classes, class_bigrams, exchange
+from starloom.operators.joins import lookup
 from starloom.session import materialize, materialize_result
 
 END = ""
@@ -42,6 +43,7 @@ _BYTES_AT_ONCE = 4 * 2**20
 _CELLS_AT_ONCE = 2**21
 _STRIPE_CELLS = 2**18
 _CELL = np.dtype([("row", "u4"), ("column", "u2"), ("count", "i8")])
+_CONTEXT = "word string, previous string, before int, own int, after int"
 
 
 @dataclass(frozen=True)
@@ -67,9 +69,14 @@ class _Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. `vocabulary` lists each `word` with its `count` and `word_class`."""
+    """A trained model. `vocabulary` lists each `word` with its `count` and `word_class`.
+
+    `moved` has the `word_class` of each `word` that is neither in the `lexicon` nor in the class of
+    its pool. It is None if the lexicon holds all frequent words.
+    """
 
     vocabulary: DataFrame
+    moved: DataFrame | None
     tokens: int
     distinct_tokens: int
     log_transitions: np.ndarray
@@ -83,7 +90,8 @@ def train_class_model(
     """Learn from every whole `text`; a null is empty, and a repeated row counts each time.
 
     The end token has one of the `classes` to itself. The first exchange takes `core_words` words
-    and half as many pools. A word is frequent if it makes up one token in `frequent_words` or more.
+    and half as many pools. Every word seen ten times or more gets its class from its neighbours.
+    Those that make up one token in `frequent_words` or more are broadcast, which only saves time.
     """
     if not 2 <= classes <= 1024 or not 2 <= core_words <= 8192:
         raise ValueError("use from 2 to 1,024 classes and from 2 to 8,192 core words")
@@ -100,18 +108,28 @@ def train_class_model(
     inherited = np.append(assigned[core.entries(Texts.of(words))], assigned[size:])
     lexicon = _Lexicon(words, counts, pools, inherited)
     table = class_bigrams(bigrams, assigned, classes)
-    shared = share(_exchange_others(texts, share(lexicon), size, table))
+    unmoved = share(lexicon)
+    shared = share(_exchange_others(texts, unmoved, size, table))
+    moved = _exchange_unlisted(texts, vocabulary, unmoved, table)
 
     transitions = _transition_counts(texts, shared, classes) + SMOOTHING
     vocabulary = tasks.with_computed(
         vocabulary, partial(_classify, shared), ["word"], "word_class int"
     )
+    if moved is not None:
+        changes = _changed_steps(_unlisted(texts, shared), moved, classes)
+        for step, change in changes.groupBy("step").agg(F.sum("change")).collect():
+            transitions.flat[step] += change
+        vocabulary = vocabulary.join(moved.toDF("word", "best"), "word", "left").select(
+            "word", "count", F.coalesce("best", "word_class").alias("word_class")
+        )
     tokens, distinct = np.zeros((2, classes), np.int64)
     by_class = vocabulary.groupBy("word_class").agg(F.sum("count"), F.count("*"))
     for number, *sizes in by_class.collect():
         tokens[number], distinct[number] = sizes
     return ClassModel(
         vocabulary=vocabulary,
+        moved=moved,
         tokens=int(tokens.sum()),
         distinct_tokens=int(distinct.sum()),
         log_transitions=np.log10(transitions / transitions.sum(axis=1, keepdims=True)),
@@ -132,16 +150,26 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     rows = docs.select(
         F.struct(*(docs[f"`{name}`"] for name in others), F.lit(0)).alias("own"), "text"
     )
-    score = partial(_score, model.lexicon, model.log_transitions - model.log_class_sizes)
-    schema = "n_tokens long, n_known long, by_counts double, by_classes double, rare array<string>"
+    log_steps = model.log_transitions - model.log_class_sizes
+    score = partial(_score, model.lexicon, log_steps)
+    schema = (
+        "n_tokens long, n_known long, by_counts double, by_classes double, "
+        f"rare array<struct<{_CONTEXT}>>"
+    )
     log_tokens = log10(model.tokens + SMOOTHING * (model.distinct_tokens + 1))
 
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            row, step, change = (column.to_numpy() for column in batch.columns)
+            distinct, place = np.unique(row, return_inverse=True)
+            yield {"row": distinct, "gain": np.bincount(place, change * log_steps.flat[step])}
+
     def build() -> DataFrame:
         scanned = tasks.with_computed(rows, score, ["text"], schema, _BYTES_AT_ONCE).drop("text")
         scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
         # Rare words were scored as unknown; those that the vocabulary has get the difference.
         known = (
-            scanned.select("row", F.explode("rare").alias("word"))
+            scanned.select("row", F.explode("rare.word").alias("word"))
             .join(model.vocabulary.select("word", "count"), "word")
             .groupBy("row")
             .agg(
@@ -149,7 +177,16 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
                 F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("more"),
             )
         )
-        return scanned.drop("rare").join(known, "row", "left").fillna(0, ["more_known", "more"])
+        scored = scanned.drop("rare").join(known, "row", "left").fillna(0, ["more_known", "more"])
+        if model.moved is None:
+            return scored
+        # They were also scored in the class of their pool, which some have left.
+        contexts = scanned.select("row", F.inline("rare"))
+        changes = _changed_steps(contexts, model.moved, len(log_steps), "row")
+        gained = tasks.map_batches(changes, gains, "row long, gain double")
+        return scored.join(
+            gained.groupBy("row").agg(F.sum("gain").alias("gain")), "row", "left"
+        ).withColumn("by_classes", F.expr("by_classes + coalesce(gain, 0)"))
 
     by_counts = F.col("by_counts") + F.col("more")
     scores = {
@@ -238,6 +275,91 @@ def _exchange_others(texts: DataFrame, shared: Broadcast, core: int, table: np.n
     return replace(shared.value, classes=assigned)
 
 
+def _exchange_unlisted(
+    texts: DataFrame, vocabulary: DataFrame, shared: Broadcast, table: np.ndarray
+) -> DataFrame | None:
+    """The same move for frequent words that the lexicon lacks: those that leave their pool."""
+    unlisted = F.octet_length("word") > _LONGEST_FREQUENT
+    listed_counts = shared.value.counts[1:]
+    unlisted |= F.col("count") < int(listed_counts[-1]) if len(listed_counts) else F.lit(True)
+    wanted = vocabulary.where(
+        unlisted & (F.col("count") >= _LEAST_FREQUENT) & (F.col("word") != END)
+    ).select("word")
+    if wanted.isEmpty():
+        return None
+    classes = len(table)
+
+    def move(neighbours: pa.Array) -> Columns:
+        word, seen = pc.list_parent_indices(neighbours).to_numpy(), neighbours.flatten()
+        counts = np.zeros((len(neighbours), 2 * classes), np.int64)
+        counts[word, seen.field("side").to_numpy()] = seen.field("count").to_numpy()
+        return {"word_class": best_classes(table, *np.hsplit(counts, 2))}
+
+    def build() -> DataFrame:
+        sides = F.explode(F.array("after", F.col("before") + classes)).alias("side")
+        words = (
+            lookup(_unlisted(texts, shared), materialize(wanted, narrow=True), "word", "left_semi")
+            .withColumn("after", F.expr("greatest(after, -1 - after)"))
+            .select("word", "own", sides)
+            .groupBy("word", "own", "side")
+            .count()
+            .groupBy("word", "own")
+            .agg(F.collect_list(F.struct("side", "count")).alias("neighbours"))
+        )
+        at_once = _CELLS_AT_ONCE // classes
+        best = tasks.with_computed(words, move, ["neighbours"], "word_class int", at_once)
+        return best.where("word_class <> own").select("word", "word_class")
+
+    return materialize_result(texts.sparkSession, build, narrow=True)
+
+
+def _unlisted(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """A row of `_CONTEXT` for each token of the corpus that the lexicon lacks."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        lexicon = shared.value
+        for tokens in _token_stream(batches):
+            entries = lexicon.entries(tokens)
+            yield _contexts(tokens, lexicon.classes[entries], entries >= len(lexicon.words))
+
+    return tasks.map_batches(texts, find, _CONTEXT)
+
+
+def _contexts(tokens: Texts, sequence: np.ndarray, rare: np.ndarray) -> Columns:
+    """Each `rare` token with its `own` class and those `before` and `after` it.
+
+    A step between two such tokens belongs to the second, which names the first as `previous`. The
+    first has its `after` made negative, as -1 - class.
+    """
+    at, words = np.flatnonzero(rare), tokens.to_arrow()
+    return {
+        "word": words.take(at),
+        "previous": words.take(pa.array(np.maximum(at - 1, 0), mask=~rare[at - 1])),
+        "before": sequence[at - 1],
+        "own": sequence[at],
+        "after": np.where(rare[at + 1], -1 - sequence[at + 1], sequence[at + 1]),
+    }
+
+
+def _changed_steps(contexts: DataFrame, moved: DataFrame, classes: int, *keys: str) -> DataFrame:
+    """For each step that `moved` alters, its old cell with a `change` of -1 and its new with 1."""
+    rows = lookup(contexts, moved.toDF("word", "own_now"), "word")
+    rows = lookup(rows, moved.toDF("previous", "before_now"), "previous")
+    before, own, after = map(F.col, ("before", "own", "after"))
+    before_now, own_now = F.coalesce("before_now", before), F.coalesce("own_now", own)
+    after = F.when((after >= 0) & (own_now != own), after)
+    steps = (before, own, -1), (before_now, own_now, 1), (own, after, -1), (own_now, after, 1)
+    changes = (
+        F.struct((one * classes + other).alias("step"), F.lit(change).alias("change"))
+        for one, other, change in steps
+    )
+    return (
+        rows.where("own_now IS NOT NULL OR before_now IS NOT NULL")
+        .select(*keys, F.inline(F.array(*changes)))
+        .where("step IS NOT NULL")
+    )
+
+
 def _count_matrix(
     texts: DataFrame,
     cells_of: Callable[[Texts], np.ndarray],
@@ -297,11 +419,12 @@ def _score(shared: Broadcast, log_steps: np.ndarray, column: pa.Array) -> Column
     entries = lexicon.entries(tokens)
     counts = np.append(lexicon.counts, np.zeros(lexicon.pools, np.int64))[entries]
     sequence, rare = lexicon.classes[entries], entries >= len(lexicon.words)
+    contexts = pa.record_batch(_contexts(tokens, sequence, rare)).to_struct_array()
     per_text = partial(np.add.reduceat, indices=offsets[:-1])
     return {
         "n_tokens": np.diff(offsets),
         "n_known": per_text((counts > 0).astype(np.int64)),
         "by_counts": per_text(np.log10(counts + SMOOTHING)),
         "by_classes": per_text(log_steps[np.roll(sequence, 1), sequence]),
-        "rare": list_array(offsets_of(rare)[offsets], tokens.to_arrow().filter(rare)),
+        "rare": list_array(offsets_of(rare)[offsets], contexts),
     }

@@ -68,6 +68,20 @@ def test_scores_are_those_of_plain_counting(spark, grammar):
     assert column(score_texts(documents(spark, texts), model), "score") == pytest.approx(expected)
 
 
+def test_the_broadcast_bound_changes_neither_classes_nor_scores(spark):
+    rng = random.Random(14)
+
+    def word(kind: str) -> str:
+        return f"w{kind}{rng.randrange(10) if rng.random() < 0.8 else rng.randrange(10, 30):02d}"
+
+    docs = documents(spark, [" ".join(map(word, "abcabc")) for _ in range(1500)] + [None, "rare"])
+    whole, bounded = (train_class_model(docs, 4, 30, most) for most in (2**21, 100))
+    assert len(bounded.lexicon.value.words) == 31 < len(whole.lexicon.value.words)
+    assert tuples(bounded.vocabulary) == tuples(whole.vocabulary)
+    expected = column(score_texts(docs, whole), "score")
+    assert column(score_texts(docs, bounded), "score") == pytest.approx(expected)
+
+
 def test_word_order_matters_and_odd_rows_are_scored(spark, grammar):
     texts = ["wa01 wb01 wc01", "wc01 wb01 wa01", None, "never seen " * 200_000, "RARE", "RARE"]
     docs = frame(spark, "row long, text string", enumerate(texts)).selectExpr("*", "'old' AS score")
