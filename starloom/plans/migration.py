@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.money import total
 from starloom.functions.text import upper_key
 from starloom.functions.vocabulary import channel_id, gender_by_word
-from starloom.operators.joins import lookup
+from starloom.operators.joins import growing, lookup, popular_lookup
 from starloom.operators.ranking import first_per_key, number_rows
 from starloom.plans.reset import forget_old_star
 from starloom.session import run_together
@@ -48,8 +48,7 @@ def migrate_history(warehouse: Warehouse, landing: Landing) -> dict[str, object]
             ),
         )
         lines = history.where("sale_date IS NOT NULL").select(
-            F.col("sale_id").cast("string").alias("line_key"),
-            F.lit(LEGACY).alias("source_system"),
+            "sale_id",
             F.col("order_id").alias("old_order_id"),
             F.col("customer_id").alias("customer_key"),
             F.col("product_id").alias("product_number"),
@@ -60,9 +59,12 @@ def migrate_history(warehouse: Warehouse, landing: Landing) -> dict[str, object]
             "line_total_usd",
             "discount_pct",
         )
-        for table, key in (("dim_customer", "customer_key"), ("dim_product", "product_number")):
-            lines = lines.join(tx.read(table).select(key), key, "left_semi")
-        tx.replace(fact_sales=facts.fact_rows(lookup(lines, order_ids, "old_order_id"), tx))
+        lines = popular_lookup(lines, tx.read("dim_product"), "product_number", "left_semi")
+        lines = lines.join(growing(tx.read("dim_customer")), "customer_key", "left_semi")
+        lines = lookup(lines, growing(order_ids), "old_order_id").withColumns(
+            {"line_key": F.col("sale_id").cast("string"), "source_system": F.lit(LEGACY)}
+        )
+        tx.replace(fact_sales=facts.fact_rows(lines, tx))
         report = facts.star_report(tx)
     log.info("migrated the history: %s", report)
     return report

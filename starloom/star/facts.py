@@ -8,7 +8,7 @@ from starloom.functions.money import total
 from starloom.functions.text import or_default
 from starloom.functions.vocabulary import month_label
 from starloom.operators.frames import union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import growing, lookup, popular_lookup
 from starloom.star.calendar import with_time_id
 from starloom.storage.warehouse import Transaction, Warehouse
 
@@ -31,12 +31,14 @@ _BOUNDED_IDS = ("time_id", "channel_id", "rate_id")
 
 def with_customer_key(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the `customer_key` of each line's e-mail."""
-    return lookup(lines, warehouse.read("dim_customer").select("email", "customer_key"), "email")
+    keys = warehouse.read("dim_customer").select("email", "customer_key")
+    return lookup(lines, growing(keys), "email")
 
 
 def with_product_number(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the `product_number` of each line's official `code`."""
-    return lookup(lines, warehouse.read("dim_product").select("code", "product_number"), "code")
+    numbers = warehouse.read("dim_product").select("code", "product_number")
+    return lookup(lines, growing(numbers), "code")
 
 
 def with_channel_id(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -64,20 +66,28 @@ def append_facts(tx: Transaction, lines: DataFrame, accepted: int, run_no: int)
         raise DataError(f"{accepted} lines became {added} facts, {unresolved} with a missing id")
 
 
-def described_facts(warehouse: Warehouse) -> DataFrame:
-    """The facts with what their dimensions say: order, product code, e-mail, day, channel, rate."""
+def described_facts(warehouse: Warehouse, facts: DataFrame | None = None) -> DataFrame:
+    """The facts with what their dimensions say: order, product code, e-mail, day, channel, rate.
+
+    `facts` defaults to all that are stored. The longest texts are joined last, as each is shuffled
+    with the facts by the joins after it.
+    """
     described = {
         "dim_order": ("order_key", "total_usd AS order_total_usd"),
-        "dim_product": ("code AS sku", "name AS product_name", "first_run AS product_run"),
         "dim_customer": ("email", "first_run AS customer_run"),
         "dim_time": ("calendar_date AS order_date",),
         "dim_channel": ("name AS channel", "channel_type"),
         "dim_exchange_rate": ("rate",),
     }
-    facts = warehouse.read("fact_sales")
+    facts = warehouse.read("fact_sales") if facts is None else facts
+    products = warehouse.read("dim_product").selectExpr(
+        "product_number", "code AS sku", "name AS product_name", "first_run AS product_run"
+    )
+    facts = popular_lookup(facts, products, "product_number")
     for table, columns in described.items():
         id_column = DIMENSION_KEYS[table][0]
-        facts = lookup(facts, warehouse.read(table).selectExpr(id_column, *columns), id_column)
+        members = warehouse.read(table).selectExpr(id_column, *columns)
+        facts = lookup(facts, growing(members) if id_column in _GROWING_IDS else members, id_column)
     return facts
 
 
