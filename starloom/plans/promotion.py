@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.currency.conversion import at_day_rate
 from starloom.currency.rates import promote_rates
 from starloom.functions.vocabulary import LINE_KEY, NO_CATEGORY, NO_NAME, PRODUCT_KEY, is_address
-from starloom.operators.joins import lookup
+from starloom.operators.joins import growing, lookup, popular_lookup
 from starloom.session import materialize, run_together
 from starloom.sources.staging import Staging
 from starloom.star import calendar, channels, code_map, customers, facts, orders, products, sales
@@ -36,23 +36,29 @@ def promote(
         staging = staging or Staging(tx)
         run_no = (tx.mark(RUN_MARK) or {"run_no": 0})["run_no"] + 1
         run_date = run_date or tx.started_at.date()
-        new_lines, *_ = run_together(
+
+        def customers_and_lines() -> DataFrame:
+            customers.merge_customers(tx, staging.accounts, run_date, run_no)
+            return materialize(_new_lines(tx, staging, sales_before))
+
+        lines, *_ = run_together(
             tx.spark,
-            lambda: materialize(_new_lines(tx, staging, sales_before)),
+            customers_and_lines,
             lambda: promote_rates(tx),
             lambda: products.merge_products(tx, products.all_listings(staging), run_no),
-            lambda: customers.merge_customers(tx, staging.accounts, run_date, run_no),
         )
-        lines = at_day_rate(new_lines, tx.read("dim_exchange_rate"))
-        accepted, *_ = run_together(
+        rates = tx.read("dim_exchange_rate")
+        accepted, numbers, *_ = run_together(
             tx.spark,
-            new_lines.count,
-            lambda: _add_unlisted_products(tx, lines, run_no),
+            lines.count,
+            lambda: _product_numbers(tx, lines, run_no),
             lambda: channels.add_channels(tx, lines.select("channel")),
             lambda: calendar.add_days(tx, lines.select("order_date")),
-            lambda: orders.add_to_orders(tx, lines, run_no),
+            lambda: orders.add_to_orders(tx, at_day_rate(lines, rates), run_no),
         )
-        facts.append_facts(tx, _resolved(tx, lines), accepted, run_no)
+        lines = facts.with_channel_id(popular_lookup(lines, numbers, PRODUCT_KEY), tx)
+        lines = orders.with_order_id(lines, tx.read("order_tracking"))
+        facts.append_facts(tx, at_day_rate(lines, rates), accepted, run_no)
         tx.set_mark(RUN_MARK, {"run_no": run_no})
     log.info("promotion %d is committed", run_no)
 
@@ -70,19 +76,31 @@ def facts_within(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 def _new_lines(tx: Transaction, staging: Staging, before: date | None) -> DataFrame:
-    lines = sales.conform(staging).where(is_address("email"))
-    lines = lines.dropna(subset=["product_key", "order_date"]).fillna(0, ["quantity", "unit_price"])
+    """The loadable lines that are no facts yet, with a `customer_key` in place of the e-mail."""
+    staged = staging.sales.dropna(subset=["product_key", "order_date"])
     if before:
-        lines = lines.where(F.col("order_date") < before)
-    if not tx.writes("fact_sales"):
-        return lines
-    return lines.join(facts_within(tx, staging.sales), list(LINE_KEY), "left_anti")
+        staged = staged.where(F.col("order_date") < before)
+    if tx.writes("fact_sales") and not (stored := facts_within(tx, staging.sales)).isEmpty():
+        staged = staged.join(growing(stored), list(LINE_KEY), "left_anti")
+    accounts = facts.with_customer_key(sales.account_emails(staging.accounts), tx)
+    lines = sales.conform_lines(staged, accounts).where(is_address("email"))
+    return lines.drop("email").fillna(0, ["quantity", "unit_price"])
+
+
+def _product_numbers(tx: Transaction, lines: DataFrame, run_no: int) -> DataFrame:
+    """The `product_number` of each store's product that is sold, and whether it is `mapped`."""
+    sold = materialize(lines.select(*PRODUCT_KEY).distinct())
+    _add_unlisted_products(tx, sold, run_no)
+    codes = tx.read("product_map").select(*PRODUCT_KEY, "sku_oficial", "is_default")
+    coded = lookup(sold, growing(codes), PRODUCT_KEY).selectExpr(
+        *PRODUCT_KEY, "coalesce(sku_oficial, product_key) AS code", "is_default <=> false AS mapped"
+    )
+    return materialize(facts.with_product_number(coded, tx).drop("code"))
 
 
-def _add_unlisted_products(tx: Transaction, lines: DataFrame, run_no: int) -> None:
+def _add_unlisted_products(tx: Transaction, sold: DataFrame, run_no: int) -> None:
     """File the codes that no catalogue lists under their own name, so that no sale is lost."""
-    sold = lines.select(*PRODUCT_KEY).distinct()
-    unlisted = sold.join(tx.read("product_map"), list(PRODUCT_KEY), "left_anti")
+    unlisted = sold.join(growing(tx.read("product_map")), list(PRODUCT_KEY), "left_anti")
     listings = materialize(
         unlisted.select(
             "product_key",
@@ -97,13 +115,3 @@ def _add_unlisted_products(tx: Transaction, lines: DataFrame, run_no: int) -> No
         lambda: code_map.map_to_themselves(tx, listings),
         lambda: products.add_products(tx, listings, run_no),
     )
-
-
-def _resolved(tx: Transaction, lines: DataFrame) -> DataFrame:
-    codes = tx.read("product_map").select(*PRODUCT_KEY, "sku_oficial", "is_default")
-    coded = lookup(lines, codes, PRODUCT_KEY).selectExpr(
-        "*", "coalesce(sku_oficial, product_key) AS code", "is_default <=> false AS mapped"
-    )
-    for resolve in (facts.with_product_number, facts.with_customer_key, facts.with_channel_id):
-        coded = resolve(coded, tx)
-    return orders.with_order_id(coded, tx.read("order_tracking"))

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starloom.operators import joins
+from starloom.plans.promotion import promote
+from starloom.sources.staging import LandedStaging
 from tests.support import tuples
 
 
@@ -34,3 +37,27 @@ def test_the_rows_of_popular_keys_are_joined_without_a_shuffle(spark):
     assert not exchanged(joins.lookup(popular, broadcast, "key"))
     expected = tuples(rows.join(table, "key", "left"))
     assert tuples(joins.popular_lookup(rows, table, "key")) == expected
+
+
+@pytest.fixture
+def written_shuffles(like_a_cluster, monkeypatch) -> list[set[str]]:
+    """The columns of every shuffle on the way to something that the test writes."""
+    shuffles = []
+
+    def recording(write):
+        def record(writer, *args, **kwargs):
+            shuffles.extend(exchanged(writer._df))
+            return write(writer, *args, **kwargs)
+
+        return record
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return shuffles
+
+
+def test_promoted_lines_travel_without_email_or_code(landing, warehouse, written_shuffles):
+    promote(warehouse, LandedStaging(landing))
+    assert together(written_shuffles, "line_key", "customer_key")
+    assert not together(written_shuffles, "line_key", "email")
+    assert not together(written_shuffles, "line_key", "code")
