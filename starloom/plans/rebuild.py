@@ -1,6 +1,7 @@
 """The full rebuild: a new star from everything that is staged, replacing the old in one commit."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from starloom.currency.rates import promote_rates
 from starloom.errors import NotReadyError
 from starloom.functions.money import total
 from starloom.functions.vocabulary import ORDER_KEY, PRODUCT_KEY, channel_id
+from starloom.operators.joins import by_popularity, growing, lookup
 from starloom.operators.ranking import number_rows
 from starloom.plans.reset import forget_old_star
 from starloom.session import materialize, run_together
@@ -36,11 +38,48 @@ class Valuation:
         return orders
 
 
+@dataclass(frozen=True)
+class Draft:
+    """What no valuation changes in a star: some of its `tables`, and the `accepted` lines."""
+
+    tables: dict[str, DataFrame]
+    accepted: DataFrame
+
+
+def draft_star(staging: Staging, period: calendar.Period | None = None) -> Draft:
+    """Number the customers and products, and judge every staged line against them.
+
+    A line trades each long key for an id as soon as it can; only rejects get their e-mail back.
+    """
+    (people, accounts), catalogue = run_together(
+        staging.sales.sparkSession, lambda: _customers(staging), lambda: _products(staging)
+    )
+    numbers = catalogue["product_map"].select(*PRODUCT_KEY, "product_number")
+    has_customer, is_reject = F.col("customer_key").isNotNull(), F.col("reason").isNotNull()
+    conformed = materialize(sales.conform(staging, accounts))
+    best_sellers, others = (
+        sales.judge(*sides, period, has_customer)
+        for sides in by_popularity(conformed, numbers, PRODUCT_KEY)
+    )
+    others = others.withColumn("product_key", F.when(is_reject, F.col("product_key")))
+    lines = best_sellers.unionByName(materialize(others))
+    addresses = growing(people.selectExpr("customer_key", "email AS address"))
+    rejects = lookup(lines.where(is_reject), addresses, "customer_key").withColumn(
+        "email", F.coalesce("address", "email")
+    )
+    tables = catalogue | {"dim_customer": people, "fact_rejects": rejects}
+    accepted = lines.where(~is_reject).select(
+        *sales.ORDER_COLUMNS, "customer_key", "line_key", "quantity", "product_number", "unit_price"
+    )
+    return Draft(tables, accepted)
+
+
 def rebuild_star(
     warehouse: Warehouse,
     staging: Staging | None = None,
     valuation: Valuation | None = None,
     period: calendar.Period | None = None,
+    draft: Draft | None = None,
 ) -> dict[str, object]:
     """Rebuild the dimensions, the code map, the sales fact and its rejects; return a report.
 
@@ -50,7 +89,7 @@ def rebuild_star(
     lines meet customers, products and orders in one join each.
 
     With a `period`, the calendar is its days and other sales are rejected. Without one, the
-    calendar is the days that have sales.
+    calendar is the days that have sales. Stars of the same staging and period can share a `draft`.
     """
     if period and period[0] > period[1]:
         raise ValueError(f"the period starts on {period[0]}, after its end on {period[1]}")
@@ -60,15 +99,17 @@ def rebuild_star(
         if staging.accounts.isEmpty() and staging.sales.isEmpty():
             raise NotReadyError("staging has neither customers nor sales; extract a store first")
         forget_old_star(tx)
-        accounts, product_numbers, *_ = run_together(
+        drafted, *_ = run_together(
             tx.spark,
-            lambda: _customers(tx, staging),
-            lambda: _products(tx, staging),
+            lambda: draft or draft_star(staging, period),
             lambda: promote_rates(tx),
             lambda: tx.replace(dim_channel=channels.fixed_channels(tx.spark)),
         )
-        lines = sales.judge(sales.conform(staging, accounts), product_numbers, period)
-        _sales(tx, lines, staging, valuation, period)
+        run_together(
+            tx.spark,
+            lambda: tx.replace(**drafted.tables),
+            lambda: _sales(tx, drafted.accepted, staging, valuation, period),
+        )
         report, _ = run_together(
             tx.spark, lambda: facts.star_report(tx, "fact_rejects"), lambda: facts.verify_star(tx)
         )
@@ -78,21 +119,20 @@ def rebuild_star(
 
 def _sales(
     tx: Transaction,
-    judged: DataFrame,
+    accepted: DataFrame,
     staging: Staging,
     valuation: Valuation,
     period: calendar.Period | None,
 ) -> None:
-    """Write the calendar, and the judged lines as orders, facts and rejects."""
-    lines = materialize(valuation.value(judged, tx.read("dim_exchange_rate")))
-    accepted = lines.where("reason IS NULL").withColumn("mapped", F.lit(True))
-    order_ids, *_ = run_together(
+    """Write the calendar, and the lines as orders and facts. Dollars are added after the joins."""
+    rates = tx.read("dim_exchange_rate")
+    order_ids, _ = run_together(
         tx.spark,
-        lambda: valuation.write_orders(tx, accepted, staging),
-        lambda: tx.replace(fact_rejects=lines.where("reason IS NOT NULL")),
+        lambda: valuation.write_orders(tx, valuation.value(accepted, rates), staging),
         lambda: _calendar(tx, accepted, period),
     )
-    tx.replace(fact_sales=facts.fact_rows(with_order_id(accepted, order_ids), tx))
+    lines = valuation.value(with_order_id(accepted, order_ids), rates)
+    tx.replace(fact_sales=facts.fact_rows(lines.withColumn("mapped", F.lit(True)), tx))
 
 
 def _calendar(tx: Transaction, accepted: DataFrame, period: calendar.Period | None) -> None:
@@ -103,24 +143,25 @@ def _calendar(tx: Transaction, accepted: DataFrame, period: calendar.Period | No
         calendar.add_days(tx, accepted.select("order_date"))
 
 
-def _customers(tx: Transaction, staging: Staging) -> DataFrame:
-    """Write the customers; return each store account's e-mail and `customer_key`."""
+def _customers(staging: Staging) -> tuple[DataFrame, DataFrame]:
+    """The customers, and each store account's `customer_key` or else its unusable e-mail."""
     accounts = materialize(staging.accounts)
-    tx.replace(dim_customer=customers.latest_customers(accounts))
-    return materialize(facts.with_customer_key(sales.account_emails(accounts), tx))
+    people = customers.latest_customers(accounts)
+    keys = growing(people.select("email", "customer_key"))
+    keyed = lookup(sales.account_emails(accounts), keys, "email")
+    return people, keyed.withColumn("email", F.expr("IF(customer_key IS NULL, email, NULL)"))
 
 
-def _products(tx: Transaction, staging: Staging) -> DataFrame:
-    """Write categories, products and the code map; return each store product's number."""
-    unified, _ = run_together(
-        tx.spark,
+def _products(staging: Staging) -> dict[str, DataFrame]:
+    """The categories, the products and the code map, by the names of their tables."""
+    unified, named = run_together(
+        staging.products.sparkSession,
         lambda: products.unified_products(staging),
-        lambda: tx.replace(dim_category=categories.all_categories(staging)),
+        lambda: categories.all_categories(staging),
     )
-    dimension = categories.with_category_id(unified, tx.read("dim_category"))
     code_map = materialize(products.map_by_name(staging, unified))
-    tx.replace(
-        dim_product=dimension.withColumnRenamed("sku", "code"),
-        product_map=code_map.withColumns({"activo": F.lit(True), "is_default": F.lit(False)}),
-    )
-    return code_map.select(*PRODUCT_KEY, "product_number")
+    return {
+        "dim_category": named,
+        "dim_product": categories.with_category_id(unified, named).withColumnRenamed("sku", "code"),
+        "product_map": code_map.withColumns({"activo": F.lit(True), "is_default": F.lit(False)}),
+    }

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from starloom.operators import joins
 from starloom.plans.promotion import promote
+from starloom.plans.rebuild import rebuild_star
 from starloom.sources.staging import LandedStaging
 from tests.support import tuples
 
@@ -61,3 +62,8 @@ def test_promoted_lines_travel_without_email_or_code(landing, warehouse, written
     assert together(written_shuffles, "line_key", "customer_key")
     assert not together(written_shuffles, "line_key", "email")
     assert not together(written_shuffles, "line_key", "code")
+
+
+def test_rebuilt_lines_get_their_dollars_after_the_joins(landing, warehouse, written_shuffles):
+    rebuild_star(warehouse, LandedStaging(landing))
+    assert together(written_shuffles, "line_key", "line_total_usd") == 1
