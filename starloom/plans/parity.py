@@ -11,7 +11,7 @@ from starloom.currency.conversion import at_day_rate
 from starloom.functions.money import USD, total
 from starloom.functions.text import or_default
 from starloom.functions.vocabulary import LINE_KEY, ORDER_KEY, REST, SQL_STORES, channel_id
-from starloom.operators.joins import lookup
+from starloom.operators.joins import growing, lookup
 from starloom.operators.ranking import number_rows
 from starloom.plans.rebuild import Valuation
 from starloom.session import materialize
@@ -45,8 +45,8 @@ class OutgoingValuation(Valuation):
                 "order_id", "string(total_amount) AS order_key", "total_amount AS total_usd"
             )
         )
-        matched = lines.select(*ORDER_KEY).distinct().join(totals, list(ORDER_KEY), "left")
-        return lookup(matched, numbered, "total_amount").select(
+        matched = lines.select(*ORDER_KEY).distinct().join(growing(totals), list(ORDER_KEY), "left")
+        return lookup(matched, growing(numbered), "total_amount").select(
             *ORDER_KEY, or_default("order_id", FALLBACK_ORDER_ID).alias("order_id")
         )
 
@@ -57,7 +57,7 @@ def compare_stars(current: Warehouse, outgoing: Warehouse) -> DataFrame:
     theirs = outgoing.read("fact_sales").selectExpr(
         *LINE_KEY, *(f"{name} AS old_{name}" for name in compared)
     )
-    both = current.read("fact_sales").join(theirs, list(LINE_KEY))
+    both = current.read("fact_sales").join(growing(theirs), list(LINE_KEY))
     per_order = materialize(
         both.groupBy("source_system", "sale_month", "order_id", "old_order_id").agg(
             F.count("*").alias("lines"),
@@ -70,7 +70,7 @@ def compare_stars(current: Warehouse, outgoing: Warehouse) -> DataFrame:
     is_merged = F.min("order_id") < F.max("order_id")
     sharing = per_order.groupBy("old_order_id").agg(is_merged.alias("merged"))
     return (
-        lookup(per_order, sharing, "old_order_id")
+        lookup(per_order, growing(sharing), "old_order_id")
         .groupBy("source_system", "sale_month")
         .agg(
             F.sum("lines").alias("fact_lines"),

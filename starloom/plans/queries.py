@@ -8,7 +8,7 @@ from starloom.currency.rates import promote_rates, store_rates
 from starloom.plans import ledger, parity
 from starloom.plans.migration import LEGACY, migrate_history
 from starloom.plans.promotion import promote
-from starloom.plans.rebuild import Valuation, rebuild_star
+from starloom.plans.rebuild import Draft, Valuation, draft_star, rebuild_star
 from starloom.plans.refresh import refresh, refresh_summary
 from starloom.quality import verification
 from starloom.session import run_together
@@ -55,10 +55,11 @@ def warehouse_parity_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Per store and month, how a star with the outgoing system's quirks differs from this one."""
     landing = Landing(spark, folder)
     staging = LandedStaging(landing).with_sales_materialized()
+    draft = draft_star(staging, REPORTED_YEARS)
     current, outgoing = run_together(
         spark,
-        lambda: _rebuilt(landing, staging),
-        lambda: _rebuilt(landing, staging, parity.OutgoingValuation()),
+        lambda: _rebuilt(landing, staging, draft=draft),
+        lambda: _rebuilt(landing, staging, parity.OutgoingValuation(), draft),
     )
     return parity.compare_stars(current, outgoing)
 
@@ -173,12 +174,15 @@ def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rebuilt(
-    landing: Landing, staging: LandedStaging, valuation: Valuation | None = None
+    landing: Landing,
+    staging: LandedStaging,
+    valuation: Valuation | None = None,
+    draft: Draft | None = None,
 ) -> Warehouse:
     warehouse = Warehouse.scratch(landing.spark)
     store_rates(warehouse, landing.table("exchange_rates"))
     with warehouse.transaction(REBUILT_AT) as tx:
-        rebuild_star(tx, staging, valuation, REPORTED_YEARS)
+        rebuild_star(tx, staging, valuation, REPORTED_YEARS, draft)
     return warehouse
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starloom.operators import joins
+from starloom.plans import queries
 from starloom.plans.promotion import promote
 from starloom.plans.rebuild import rebuild_star
 from starloom.sources.staging import LandedStaging
@@ -67,3 +68,12 @@ def test_promoted_lines_travel_without_email_or_code(landing, warehouse, written
 def test_rebuilt_lines_get_their_dollars_after_the_joins(landing, warehouse, written_shuffles):
     rebuild_star(warehouse, LandedStaging(landing))
     assert together(written_shuffles, "line_key", "line_total_usd") == 1
+
+
+def test_the_stars_of_a_comparison_share_their_judged_lines(spark, odd_folder, monkeypatch):
+    drafts = []
+    monkeypatch.setattr(queries, "draft_star", lambda *_: object())
+    monkeypatch.setattr(queries, "rebuild_star", lambda *arguments: drafts.append(arguments[4]))
+    queries.warehouse_parity_rebuild(spark, odd_folder)
+    first, second = drafts
+    assert first is second is not None
