@@ -9,6 +9,7 @@ from starloom.operators import joins
 from starloom.plans import queries
 from starloom.plans.promotion import promote
 from starloom.plans.rebuild import rebuild_star
+from starloom.sources import relational
 from starloom.sources.staging import LandedStaging
 from tests.support import tuples
 
@@ -77,3 +78,11 @@ def test_the_stars_of_a_comparison_share_their_judged_lines(spark, odd_folder, m
     queries.warehouse_parity_rebuild(spark, odd_folder)
     first, second = drafts
     assert first is second is not None
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_details_travel_with_one_price_and_without_their_order(landing):
+    shuffles = exchanged(relational.flatten_details(landing, ["MySQL"], keep_text=True))
+    assert together(shuffles, "detail_id", "price_text")
+    assert not together(shuffles, "detail_id", "unit_price")
+    assert not together(shuffles, "detail_id", "customer_key")
