@@ -70,9 +70,21 @@ def dearest_conversions(warehouse: Warehouse, limit: int = EXAMPLES) -> DataFram
     """Each store's converted colón sales with the highest unit price, and their amounts in colones.
 
     Those are converted back from the rounded dollars, so they may differ from what was paid.
+    Only the facts whose amounts reach those of a store's last place meet the large dimensions.
     """
-    converted = described_facts(warehouse).where(F.col("currency") == CRC).dropna(subset="rate")
-    order = [*map(F.desc, ("unit_price_usd", "line_total_usd", "quantity")), "order_key", "sku"]
+    amounts = "unit_price_usd", "line_total_usd", "quantity"
+    rates = warehouse.read("dim_exchange_rate").dropna(subset="rate")
+    in_colones = warehouse.read("fact_sales").where(F.col("currency") == CRC)
+    rated = in_colones.join(rates, "rate_id", "left_semi")
+    last_places = (
+        top_per_key(rated, "source_system", [*map(F.desc, amounts)], limit)
+        .groupBy(F.col("source_system").alias("store"))
+        .agg(F.min(F.struct(*amounts)).alias("least"))
+    )
+    reaches = F.expr("source_system <=> store") & (F.struct(*amounts) >= F.col("least"))
+    contenders = materialize(rated.join(F.broadcast(last_places), reaches, "left_semi"))
+    converted = described_facts(warehouse, contenders)
+    order = [*map(F.desc, amounts), "order_key", "sku"]
     return with_colones(top_per_key(converted, "source_system", order, limit)).select(
         *("source_system", "rank_no", "order_key", "sku", "product_name", "order_date", "quantity"),
         *("unit_price_usd", "line_total_usd", "rate", "unit_price_crc", "line_total_crc"),

@@ -1,6 +1,7 @@
 """Loads move few and narrow rows between tasks, and no growing table through the driver."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,9 +10,11 @@ from starloom.operators import joins
 from starloom.plans import queries
 from starloom.plans.promotion import promote
 from starloom.plans.rebuild import rebuild_star
+from starloom.quality import verification
 from starloom.sources import relational
 from starloom.sources.staging import LandedStaging
-from tests.support import tuples
+from starloom.star import facts
+from tests.support import frame, tuples
 
 
 def exchanged(rows, kind: str = "Exchange") -> list[set[str]]:
@@ -86,3 +89,30 @@ def test_details_travel_with_one_price_and_without_their_order(landing):
     assert together(shuffles, "detail_id", "price_text")
     assert not together(shuffles, "detail_id", "unit_price")
     assert not together(shuffles, "detail_id", "customer_key")
+
+
+def test_only_contenders_for_the_dearest_sales_are_described(spark, warehouse, monkeypatch):
+    ones = "customer_key", "product_number", "time_id", "channel_id", "rate_id", "quantity"
+    sold = spark.range(100).selectExpr(
+        *(f"1 AS {name}" for name in ones),
+        *("id AS line_key", "id AS order_id", "'MySQL' AS source_system", "'CRC' AS currency"),
+        *("id DIV 5 AS unit_price_usd", "id DIV 5 AS line_total_usd"),
+        *("'2024-01-02' AS loaded_at", "'2024-01' AS sale_month"),
+    )
+    columns = "rate_id long, rate_date date, from_currency string, to_currency string, rate int"
+    with warehouse.transaction() as tx:
+        tx.replace(
+            fact_sales=sold,
+            dim_order=sold.selectExpr("order_id", "200 - order_id AS order_key", "1 AS total_usd"),
+            dim_exchange_rate=frame(spark, columns, [(1, date(2024, 1, 1), "CRC", "USD", 500)]),
+        )
+    described = []
+
+    def counting(stored, rows):
+        described.append(rows.count())
+        return facts.described_facts(stored, rows)
+
+    monkeypatch.setattr(verification, "described_facts", counting)
+    dearest = verification.dearest_conversions(warehouse, limit=2)
+    assert tuples(dearest, "rank_no", "order_key") == [(1, "101"), (2, "102")]
+    assert described == [5]
