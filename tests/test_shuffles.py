@@ -11,6 +11,7 @@ from starloom.plans import queries
 from starloom.plans.promotion import promote
 from starloom.plans.rebuild import rebuild_star
 from starloom.quality import verification
+from starloom.session import materialize
 from starloom.sources import relational
 from starloom.sources.staging import LandedStaging
 from starloom.star import facts
@@ -116,3 +117,11 @@ def test_only_contenders_for_the_dearest_sales_are_described(spark, warehouse, m
     dearest = verification.dearest_conversions(warehouse, limit=2)
     assert tuples(dearest, "rank_no", "order_key") == [(1, "101"), (2, "102")]
     assert described == [5]
+
+
+def test_tables_and_intermediate_results_are_written_with_zstd(spark, warehouse):
+    entries = materialize(spark.range(9).selectExpr("md5(string(id)) AS entry"))
+    with warehouse.transaction() as tx:
+        tx.replace(load_ledger=entries)
+    for stored in (entries, warehouse.read("load_ledger")):
+        assert {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
