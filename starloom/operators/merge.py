@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import ColumnOrName
 from starloom.operators.frames import Keys, key_list
+from starloom.operators.joins import growing
 from starloom.operators.ranking import number_rows
 
 INSERTED = "inserted"
@@ -56,7 +57,7 @@ def upsert_members(
     Only the new members are sorted to be numbered.
     """
     keys, start = key_list(keys), next_id(stored, id_column)
-    matched = incoming.join(stored.select(*keys, id_column), keys, "left")
+    matched = incoming.join(growing(stored.select(*keys, id_column)), keys, "left")
     added = number_rows(matched.where(F.col(id_column).isNull()), keys, id_column, start)
     known = matched.where(F.col(id_column).isNotNull())
     return upsert(stored, added.unionByName(known), keys, overwrite)
@@ -70,7 +71,7 @@ def new_members(
     order: Sequence[ColumnOrName] | None = None,
 ) -> DataFrame:
     """The candidates (one per key) that a dimension lacks, numbered on from its highest id."""
-    missing = candidates.join(stored, key_list(keys), "left_anti")
+    missing = candidates.join(growing(stored), key_list(keys), "left_anti")
     return number_rows(missing, order or key_list(keys), id_column, next_id(stored, id_column))
 
 

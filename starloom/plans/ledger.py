@@ -12,7 +12,7 @@ from starloom.functions.money import CRC, USD
 from starloom.functions.text import date_text, or_default
 from starloom.functions.vocabulary import LINE_KEY, REST, UNKNOWN
 from starloom.operators.frames import one_row, union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import growing, lookup
 from starloom.session import materialize, run_together
 from starloom.sources.landing import Landing, typed_details
 from starloom.star import calendar, channels, customers, facts, orders, products
@@ -59,7 +59,7 @@ def load_date_range(
             raise DataError(f"detail {example.line_key} cannot be loaded: {example.reason}")
 
         months = F.col("sale_month").between(f"{start:%Y-%m}", f"{end:%Y-%m}")
-        loaded = tx.read("fact_sales").where(months)
+        loaded = growing(tx.read("fact_sales").where(months))
         lines = judged.where("reason IS NULL").join(loaded, list(LINE_KEY), "left_anti")
         lines = materialize(lines)
         accounts = _due(landing.customers(), "customer_id", "created_on", pending, headers)
@@ -73,7 +73,8 @@ def load_date_range(
             lambda: channels.add_channels(tx, judged.select("channel")),
             lambda: calendar.add_days(tx, pending),
         )
-        lines = lookup(lookup(lines, customer_keys, "customer_id"), product_numbers, "product_id")
+        lines = lookup(lines, growing(customer_keys), "customer_id")
+        lines = lookup(lines, growing(product_numbers), "product_id")
         lines = orders.with_order_id(facts.with_channel_id(lines, tx), tx.read("order_tracking"))
         lines = lines.withColumnsRenamed(
             {"customer_id": "store_customer_id", "product_id": "store_product_id"}
@@ -157,17 +158,18 @@ def _of_days(rows: DataFrame, day: str, pending: DataFrame) -> DataFrame:
 def _due(table: DataFrame, key: str, day: str, pending: DataFrame, users: DataFrame) -> DataFrame:
     """The members registered on a pending day, and those that its orders need ahead of time."""
     wanted = _of_days(table, day, pending).select(key).union(users.select(key))
-    return table.join(wanted.distinct(), key, "left_semi")
+    return table.join(growing(wanted.distinct()), key, "left_semi")
 
 
 def _judged_details(landing: Landing, headers: DataFrame, rates: DataFrame) -> DataFrame:
     details = landing.table("store_order_details")
-    details = typed_details(lookup(details, headers, "order_id", "left_semi"))
+    details = typed_details(lookup(details, growing(headers), "order_id", "left_semi"))
     details = details.select("detail_id", "order_id", "product_id", "quantity", "unit_price")
-    lines = lookup(details.distinct(), headers, "order_id", "inner")
+    lines = lookup(details.distinct(), growing(headers), "order_id", "inner")
     emails = landing.table("store_customers").selectExpr("customer_id", "email", "true AS known")
     keys = landing.products().selectExpr("product_id", "source_key AS product_key")
-    lines = at_day_rate(lookup(lookup(lines, emails, "customer_id"), keys, "product_id"), rates)
+    lines = lookup(lookup(lines, growing(emails), "customer_id"), growing(keys), "product_id")
+    lines = at_day_rate(lines, rates)
     reason = (
         F.when(F.col("known").isNull(), "unknown_customer")
         .when(F.col("product_key").isNull(), "unknown_product")

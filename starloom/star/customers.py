@@ -14,7 +14,7 @@ from starloom.functions.vocabulary import (
     is_address,
     store_priority,
 )
-from starloom.operators.joins import lookup
+from starloom.operators.joins import growing, lookup
 from starloom.operators.merge import new_members, upsert_members
 from starloom.operators.ranking import first_per_key, number_rows
 from starloom.session import materialize
@@ -87,4 +87,4 @@ def get_or_create_customers(warehouse: Warehouse, accounts: DataFrame, run_no: i
             dim_customer=new_members(tx.read("dim_customer"), firsts, "email", "customer_key")
         )
         keys = tx.read("dim_customer").select("email", "customer_key")
-    return lookup(keyed, keys, "email").select("customer_id", "customer_key")
+    return lookup(keyed, growing(keys), "email").select("customer_id", "customer_key")

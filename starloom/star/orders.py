@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.money import MONEY, line_amount, total
 from starloom.functions.text import ColumnOrName
 from starloom.functions.vocabulary import GRAPH, ORDER_KEY, SQL_STORES
-from starloom.operators.joins import lookup
+from starloom.operators.joins import growing, lookup
 from starloom.operators.merge import new_members, upsert
 from starloom.session import materialize, run_together
 from starloom.sources.staging import Staging
@@ -52,7 +52,7 @@ def add_to_orders(warehouse: Warehouse, lines: DataFrame, run_no: int) -> None:
     """Load the orders of newly loaded lines, adding the lines' dollars to any stored total."""
     with warehouse.transaction() as tx:
         added = lines.groupBy(*ORDER_KEY).agg(total("line_total_usd").alias("added_usd"))
-        totals = added.join(tx.read("dim_order"), list(ORDER_KEY), "left").selectExpr(
+        totals = added.join(growing(tx.read("dim_order")), list(ORDER_KEY), "left").selectExpr(
             *ORDER_KEY, "added_usd + coalesce(total_usd, 0) AS total_usd"
         )
         load_orders(tx, materialize(totals), run_no)
@@ -60,7 +60,7 @@ def add_to_orders(warehouse: Warehouse, lines: DataFrame, run_no: int) -> None:
 
 def with_order_id(rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the warehouse's `order_id` for each row's store and `order_key`."""
-    return lookup(rows, orders.select(*ORDER_KEY, "order_id"), ORDER_KEY)
+    return lookup(rows, growing(orders.select(*ORDER_KEY, "order_id")), ORDER_KEY)
 
 
 def match_within_a_cent(orders: DataFrame) -> DataFrame:
@@ -95,6 +95,6 @@ def match_within_a_cent(orders: DataFrame) -> DataFrame:
 def _correct_totals(tx: Transaction, orders: DataFrame) -> None:
     stored = tx.read("dim_order")
     before = stored.selectExpr(*ORDER_KEY, "total_usd AS stored_usd")
-    changed = orders.join(before, list(ORDER_KEY)).where("total_usd <> stored_usd")
+    changed = orders.join(growing(before), list(ORDER_KEY)).where("total_usd <> stored_usd")
     if not changed.isEmpty():
         tx.replace(dim_order=upsert(stored, changed, ORDER_KEY, ["total_usd"]))

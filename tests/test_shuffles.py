@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starloom.operators import joins
-from starloom.plans import queries
+from starloom.plans import ledger, queries
 from starloom.plans.promotion import promote
 from starloom.plans.rebuild import rebuild_star
 from starloom.quality import verification
@@ -125,3 +125,9 @@ def test_tables_and_intermediate_results_are_written_with_zstd(spark, warehouse)
         tx.replace(load_ledger=entries)
     for stored in (entries, warehouse.read("load_ledger")):
         assert {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
+
+
+def test_a_range_load_broadcasts_no_orders_customers_or_products(landing):
+    headers = materialize(landing.orders(*ledger.HEADER_COLUMNS))
+    judged = ledger._judged_details(landing, headers, landing.table("exchange_rates"))
+    assert exchanged(judged, "BroadcastExchange") == [{"order_date", "rate"}]
