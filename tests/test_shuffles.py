@@ -2,20 +2,22 @@
 
 import re
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starloom import Landing
 from starloom.operators import joins
 from starloom.plans import ledger, queries
 from starloom.plans.promotion import promote
 from starloom.plans.rebuild import rebuild_star
 from starloom.quality import verification
 from starloom.session import materialize
-from starloom.sources import relational
+from starloom.sources import documents, relational
 from starloom.sources.staging import LandedStaging
 from starloom.star import facts
-from tests.support import frame, tuples
+from tests.support import deliver, frame, tuples
 
 
 def exchanged(rows, kind: str = "Exchange") -> list[set[str]]:
@@ -131,3 +133,13 @@ def test_a_range_load_broadcasts_no_orders_customers_or_products(landing):
     headers = materialize(landing.orders(*ledger.HEADER_COLUMNS))
     judged = ledger._judged_details(landing, headers, landing.table("exchange_rates"))
     assert exchanged(judged, "BroadcastExchange") == [{"order_date", "rate"}]
+
+
+def test_documents_are_compared_nested_and_keep_their_differing_lines(spark, tmp_path):
+    a, b, c = ({"producto_id": key, "cantidad": 1, "precio_unit": Decimal(2)} for key in "abc")
+    delivered = [("x", [a, a]), ("x", [a, a]), ("y", [a, b]), ("y", [a, c]), ("z", None)]
+    deliver(tmp_path, "doc_orders", [{"order_key": key, "items": held} for key, held in delivered])
+    lines = documents.sales_lines(Landing(spark, str(tmp_path)))
+    assert together(exchanged(lines), "order_key", "client_id")
+    expected = [("x-0", "a"), ("x-1", "a"), ("y-0", "a"), ("y-1", "b"), ("y-1", "c")]
+    assert tuples(lines, "line_key", "product_key") == expected
