@@ -31,7 +31,7 @@ from starloom.llm.arrays import gathered, mix, offsets_of, records_of, run_offse
 from starloom.llm.tasks import Columns
 from starloom.llm.texts import WHITE_SPACE, Texts, Words, list_array
 from starloom.llm.word_classes import best_classes, class_bigrams, exchange
-from starloom.operators.joins import lookup
+from starloom.operators.joins import growing, lookup
 from starloom.session import materialize, materialize_result
 
 END = ""
@@ -43,7 +43,9 @@ _BYTES_AT_ONCE = 4 * 2**20
 _CELLS_AT_ONCE = 2**21
 _STRIPE_CELLS = 2**18
 _CELL = np.dtype([("row", "u4"), ("column", "u2"), ("count", "i8")])
-_CONTEXT = "word string, previous string, before int, own int, after int"
+_CLASS_BITS = 10
+_NEIGHBOURS = "word string, own int, sides binary, counts array<long>"
+_MOVES = "word string, own int, word_class int, changes array<long>"
 
 
 @dataclass(frozen=True)
@@ -71,12 +73,10 @@ class _Lexicon:
 class ClassModel:
     """A trained model. `vocabulary` lists each `word` with its `count` and `word_class`.
 
-    `moved` has the `word_class` of each `word` that is neither in the `lexicon` nor in the class of
-    its pool. It is None if the lexicon holds all frequent words.
+    Words that the `lexicon` lacks are looked up there, as they may have left their pool's class.
     """
 
     vocabulary: DataFrame
-    moved: DataFrame | None
     tokens: int
     distinct_tokens: int
     log_transitions: np.ndarray
@@ -110,17 +110,18 @@ def train_class_model(
     table = class_bigrams(bigrams, assigned, classes)
     unmoved = share(lexicon)
     shared = share(_exchange_others(texts, unmoved, size, table))
-    moved = _exchange_unlisted(texts, vocabulary, unmoved, table)
+    moves = _exchange_unlisted(texts, vocabulary, unmoved, shared, table)
 
     transitions = _transition_counts(texts, shared, classes) + SMOOTHING
     vocabulary = tasks.with_computed(
         vocabulary, partial(_classify, shared), ["word"], "word_class int"
     )
-    if moved is not None:
-        changes = _changed_steps(_unlisted(texts, shared), moved, classes)
+    if moves is not None:
+        changes = _changed_steps(texts, shared, moves, classes)
         for step, change in changes.groupBy("step").agg(F.sum("change")).collect():
             transitions.flat[step] += change
-        vocabulary = vocabulary.join(moved.toDF("word", "best"), "word", "left").select(
+        moved = growing(moves.selectExpr("word", "word_class AS best"))
+        vocabulary = vocabulary.join(moved, "word", "left").select(
             "word", "count", F.coalesce("best", "word_class").alias("word_class")
         )
     tokens, distinct = np.zeros((2, classes), np.int64)
@@ -129,7 +130,6 @@ def train_class_model(
         tokens[number], distinct[number] = sizes
     return ClassModel(
         vocabulary=vocabulary,
-        moved=moved,
         tokens=int(tokens.sum()),
         distinct_tokens=int(distinct.sum()),
         log_transitions=np.log10(transitions / transitions.sum(axis=1, keepdims=True)),
@@ -154,47 +154,33 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     score = partial(_score, model.lexicon, log_steps)
     schema = (
         "n_tokens long, n_known long, by_counts double, by_classes double, "
-        f"rare array<struct<{_CONTEXT}>>"
+        "rare array<struct<word string, context long>>"
     )
     log_tokens = log10(model.tokens + SMOOTHING * (model.distinct_tokens + 1))
 
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            row, step, change = (column.to_numpy() for column in batch.columns)
-            distinct, place = np.unique(row, return_inverse=True)
-            yield {"row": distinct, "gain": np.bincount(place, change * log_steps.flat[step])}
-
     def build() -> DataFrame:
         scanned = tasks.with_computed(rows, score, ["text"], schema, _BYTES_AT_ONCE).drop("text")
         scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
         # Rare words were scored as unknown; those that the vocabulary has get the difference.
-        known = (
-            scanned.select("row", F.explode("rare.word").alias("word"))
-            .join(model.vocabulary.select("word", "count"), "word")
-            .groupBy("row")
-            .agg(
-                F.count("*").alias("more_known"),
-                F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("more"),
-            )
+        rare = scanned.select("row", F.inline("rare"))
+        known = tasks.map_groups(
+            lookup(rare, growing(model.vocabulary), "word", "inner").drop("word"),
+            ["row"],
+            ["context"],
+            partial(_corrections, log_steps),
+            "row long, more_known long, more double, gain double",
         )
-        scored = scanned.drop("rare").join(known, "row", "left").fillna(0, ["more_known", "more"])
-        if model.moved is None:
-            return scored
-        # They were also scored in the class of their pool, which some have left.
-        contexts = scanned.select("row", F.inline("rare"))
-        changes = _changed_steps(contexts, model.moved, len(log_steps), "row")
-        gained = tasks.map_batches(changes, gains, "row long, gain double")
-        return scored.join(
-            gained.groupBy("row").agg(F.sum("gain").alias("gain")), "row", "left"
-        ).withColumn("by_classes", F.expr("by_classes + coalesce(gain, 0)"))
+        scored = scanned.drop("rare").join(known, "row", "left")
+        return scored.fillna(0, ["more_known", "more", "gain"])
 
     by_counts = F.col("by_counts") + F.col("more")
+    by_model = by_counts + F.col("by_classes") + F.col("gain")
     scores = {
         "n_tokens": F.col("n_tokens"),
         "n_known": F.col("n_known") + F.col("more_known"),
         "base_score": by_counts - F.col("n_tokens") * log_tokens,
-        "score": by_counts + F.col("by_classes"),
-        "perplexity": F.pow(10, -(by_counts + F.col("by_classes")) / F.col("n_tokens")),
+        "score": by_model,
+        "perplexity": F.pow(10, -by_model / F.col("n_tokens")),
     }
     kept = {name: F.col("own")[name] for name in others if name.lower() not in scores}
     result = materialize_result(docs.sparkSession, build)
@@ -276,9 +262,17 @@ def _exchange_others(texts: DataFrame, shared: Broadcast, core: int, table: np.n
 
 
 def _exchange_unlisted(
-    texts: DataFrame, vocabulary: DataFrame, shared: Broadcast, table: np.ndarray
+    texts: DataFrame,
+    vocabulary: DataFrame,
+    unmoved: Broadcast,
+    shared: Broadcast,
+    table: np.ndarray,
 ) -> DataFrame | None:
-    """The same move for frequent words that the lexicon lacks: those that leave their pool."""
+    """The same move for frequent words that the lexicon lacks; None if there are no such words.
+
+    A row of `_MOVES` either has a word that leaves its `own` pool's class, or the `changes` that
+    many such moves make to the transition counts, each as if its neighbours stayed.
+    """
     unlisted = F.octet_length("word") > _LONGEST_FREQUENT
     listed_counts = shared.value.counts[1:]
     unlisted |= F.col("count") < int(listed_counts[-1]) if len(listed_counts) else F.lit(True)
@@ -289,75 +283,145 @@ def _exchange_unlisted(
         return None
     classes = len(table)
 
-    def move(neighbours: pa.Array) -> Columns:
-        word, seen = pc.list_parent_indices(neighbours).to_numpy(), neighbours.flatten()
-        counts = np.zeros((len(neighbours), 2 * classes), np.int64)
-        counts[word, seen.field("side").to_numpy()] = seen.field("count").to_numpy()
-        return {"word_class": best_classes(table, *np.hsplit(counts, 2))}
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _token_stream(batches):
+            entries = shared.value.entries(tokens)
+            at = np.flatnonzero(entries >= len(shared.value.words))
+            seen = [
+                lexicon.value.classes[entries[at + shift]]
+                for lexicon in (unmoved, shared)
+                for shift in (1, -1)
+            ]
+            sides = (np.column_stack(seen) + classes * np.arange(4)).ravel()
+            words, own = tokens.to_arrow().take(at), shared.value.classes[entries[at]]
+            yield _by_word(words, own, np.arange(len(sides)) // 4, sides, None, classes)
 
     def build() -> DataFrame:
-        sides = F.explode(F.array("after", F.col("before") + classes)).alias("side")
-        words = (
-            lookup(_unlisted(texts, shared), materialize(wanted, narrow=True), "word", "left_semi")
-            .withColumn("after", F.expr("greatest(after, -1 - after)"))
-            .select("word", "own", sides)
-            .groupBy("word", "own", "side")
-            .count()
-            .groupBy("word", "own")
-            .agg(F.collect_list(F.struct("side", "count")).alias("neighbours"))
-        )
-        at_once = _CELLS_AT_ONCE // classes
-        best = tasks.with_computed(words, move, ["neighbours"], "word_class int", at_once)
-        return best.where("word_class <> own").select("word", "word_class")
+        found = tasks.map_batches(texts, find, _NEIGHBOURS).repartition("word")
+        return tasks.map_batches(found.sortWithinPartitions("word"), partial(_moves, table), _MOVES)
 
     return materialize_result(texts.sparkSession, build, narrow=True)
 
 
-def _unlisted(texts: DataFrame, shared: Broadcast) -> DataFrame:
-    """A row of `_CONTEXT` for each token of the corpus that the lexicon lacks."""
+def _by_word(
+    words: pa.Array,
+    own: np.ndarray,
+    rows: np.ndarray,
+    sides: np.ndarray,
+    counts: np.ndarray | None,
+    classes: int,
+) -> pa.RecordBatch:
+    """One row of `_NEIGHBOURS` per distinct word, adding up the `sides` seen at its `rows`.
+
+    There are four runs of `classes` sides: the class after and before the word while the listed
+    words are still in their pools, and the same once they have moved.
+    """
+    coded, width = words.dictionary_encode(), 4 * classes
+    number = coded.indices.to_numpy().astype(np.int64)
+    cells, place = np.unique(number[rows] * width + sides, return_inverse=True)
+    offsets, packed = run_offsets(cells // width), (cells % width).astype(_side_type(classes))
+    pools = np.zeros(len(coded.dictionary), np.int32)
+    pools[number] = own
+    return pa.record_batch(
+        {
+            "word": coded.dictionary,
+            "own": pools,
+            "sides": Texts(packed.view(np.uint8), offsets * packed.itemsize).to_arrow(),
+            "counts": list_array(offsets, np.bincount(place, counts).astype(np.int64)),
+        }
+    )
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        lexicon = shared.value
-        for tokens in _token_stream(batches):
-            entries = lexicon.entries(tokens)
-            yield _contexts(tokens, lexicon.classes[entries], entries >= len(lexicon.words))
 
-    return tasks.map_batches(texts, find, _CONTEXT)
+def _side_type(classes: int) -> np.dtype:
+    return np.min_scalar_type(4 * classes - 1)
 
 
-def _contexts(tokens: Texts, sequence: np.ndarray, rare: np.ndarray) -> Columns:
-    """Each `rare` token with its `own` class and those `before` and `after` it.
+def _cells(words: pa.RecordBatch, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, side and count of everything that rows of `_NEIGHBOURS` have seen."""
+    sides, counts = Texts.of(words["sides"]).data.view(_side_type(classes)), words["counts"]
+    return pc.list_parent_indices(counts).to_numpy(), sides, counts.flatten().to_numpy()
+
+
+def _whole_words(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
+    """Add up sorted rows of `_NEIGHBOURS` as they stream by, however many a word has."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        words = _by_word(rows["word"], rows["own"].to_numpy(), *_cells(rows, classes), classes)
+        unfinished = [words.take([len(words) - 1]).cast(batch.schema)]
+        if len(words) > 1:
+            yield words.slice(0, len(words) - 1)
+    yield from unfinished
+
 
-    A step between two such tokens belongs to the second, which names the first as `previous`. The
-    first has its `after` made negative, as -1 - class.
+def _moves(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Rows of `_MOVES` from sorted rows of `_NEIGHBOURS`."""
+    classes = len(table)
+    changes, at_once = np.zeros((classes, classes), np.int64), _CELLS_AT_ONCE // (4 * classes)
+    for words in _whole_words(batches, classes):
+        rows, _, counts = _cells(words, classes)
+        frequent = words.filter(np.bincount(rows, counts) >= 4 * _LEAST_FREQUENT)
+        for start in range(0, len(frequent), at_once):
+            some = frequent.slice(start, at_once)
+            rows, sides, counts = _cells(some, classes)
+            seen = np.zeros((len(some), 4 * classes), np.int64)
+            seen[rows, sides] = counts
+            *in_pools, ahead, behind = np.hsplit(seen, 4)
+            own, best = some["own"].to_numpy(), best_classes(table, *in_pools)
+            for word_class, sign in ((own, -1), (best, 1)):
+                np.add.at(changes, word_class, sign * ahead)
+                np.add.at(changes.T, word_class, sign * behind)
+            left = np.flatnonzero(best != own)
+            yield {
+                "word": some["word"].take(left),
+                "own": own[left],
+                "word_class": best[left],
+                "changes": pa.nulls(len(left)),
+            }
+    yield dict.fromkeys(("word", "own", "word_class"), [None]) | {"changes": [changes.ravel()]}
+
+
+def _changed_steps(
+    texts: DataFrame, shared: Broadcast, moves: DataFrame, classes: int
+) -> DataFrame:
+    """Rows of a `step`, which is a cell of the transition counts, and a `change` that moves make.
+
+    Only where two unlisted words are adjacent must both be looked up, in case both have moved.
     """
-    at, words = np.flatnonzero(rare), tokens.to_arrow()
-    return {
-        "word": words.take(at),
-        "previous": words.take(pa.array(np.maximum(at - 1, 0), mask=~rare[at - 1])),
-        "before": sequence[at - 1],
-        "own": sequence[at],
-        "after": np.where(rare[at + 1], -1 - sequence[at + 1], sequence[at + 1]),
-    }
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for tokens in _token_stream(batches):
+            rare, words = shared.value.entries(tokens) >= len(shared.value.words), tokens.to_arrow()
+            at = np.flatnonzero(rare[:-1] & rare[1:])
+            yield {"previous": words.take(at), "word": words.take(at + 1)}
 
-def _changed_steps(contexts: DataFrame, moved: DataFrame, classes: int, *keys: str) -> DataFrame:
-    """For each step that `moved` alters, its old cell with a `change` of -1 and its new with 1."""
-    rows = lookup(contexts, moved.toDF("word", "own_now"), "word")
-    rows = lookup(rows, moved.toDF("previous", "before_now"), "previous")
-    before, own, after = map(F.col, ("before", "own", "after"))
-    before_now, own_now = F.coalesce("before_now", before), F.coalesce("own_now", own)
-    after = F.when((after >= 0) & (own_now != own), after)
-    steps = (before, own, -1), (before_now, own_now, 1), (own, after, -1), (own_now, after, 1)
-    changes = (
-        F.struct((one * classes + other).alias("step"), F.lit(change).alias("change"))
-        for one, other, change in steps
-    )
-    return (
-        rows.where("own_now IS NOT NULL OR before_now IS NOT NULL")
-        .select(*keys, F.inline(F.array(*changes)))
-        .where("step IS NOT NULL")
-    )
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        changes = np.zeros((classes, classes), np.int64)
+        for batch in batches:
+            both_moved = (column.to_numpy() for column in batch.drop_null().columns)
+            for cell, sign in _joint_move(*both_moved):
+                np.add.at(changes, cell, sign)
+        yield {"changes": [changes.ravel()]}
+
+    moved = growing(moves.select("word", "own", "word_class"))
+    pairs = tasks.map_batches(texts, find, "previous string, word string")
+    pairs = lookup(pairs, moved.toDF("previous", "before", "before_now"), "previous")
+    pairs = lookup(pairs, moved, "word").select("before", "before_now", "own", "word_class")
+    joint = tasks.map_batches(pairs, add_up, "changes array<long>")
+    changes = joint.union(moves.select("changes"))
+    return changes.select(F.posexplode("changes").alias("step", "change"))
+
+
+def _joint_move(
+    first: np.ndarray, first_now: np.ndarray, second: np.ndarray, second_now: np.ndarray
+) -> list[tuple[tuple[np.ndarray, np.ndarray], int]]:
+    """The steps to add or take back after adjacent words each moved as if the other stayed."""
+    return [
+        ((first_now, second_now), 1),
+        ((first, second), 1),
+        ((first_now, second), -1),
+        ((first, second_now), -1),
+    ]
 
 
 def _count_matrix(
@@ -419,12 +483,42 @@ def _score(shared: Broadcast, log_steps: np.ndarray, column: pa.Array) -> Column
     entries = lexicon.entries(tokens)
     counts = np.append(lexicon.counts, np.zeros(lexicon.pools, np.int64))[entries]
     sequence, rare = lexicon.classes[entries], entries >= len(lexicon.words)
-    contexts = pa.record_batch(_contexts(tokens, sequence, rare)).to_struct_array()
+    at = np.flatnonzero(rare)
+    found = {"word": tokens.to_arrow().take(at), "context": _contexts(sequence, at, offsets)}
     per_text = partial(np.add.reduceat, indices=offsets[:-1])
     return {
         "n_tokens": np.diff(offsets),
         "n_known": per_text((counts > 0).astype(np.int64)),
         "by_counts": per_text(np.log10(counts + SMOOTHING)),
         "by_classes": per_text(log_steps[np.roll(sequence, 1), sequence]),
-        "rare": list_array(offsets_of(rare)[offsets], contexts),
+        "rare": list_array(offsets_of(rare)[offsets], pa.record_batch(found).to_struct_array()),
+    }
+
+
+def _contexts(sequence: np.ndarray, at: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """In one number, a token's place in its text and the classes before it, of it and after it."""
+    contexts = at - offsets[np.searchsorted(offsets, at, "right") - 1]
+    for shift in (-1, 0, 1):
+        contexts = contexts << _CLASS_BITS | sequence[at + shift]
+    return contexts
+
+
+def _corrections(
+    log_steps: np.ndarray, found: pa.RecordBatch, offsets: np.ndarray
+) -> Iterator[Columns]:
+    """What each text gains from the true `count` and `word_class` of its rare words, in order."""
+    row, context, count, now = (
+        found[name].to_numpy() for name in ("row", "context", "count", "word_class")
+    )
+    before, own, after = ((context >> _CLASS_BITS * shift) % 2**_CLASS_BITS for shift in (2, 1, 0))
+    gain = log_steps[before, now] - log_steps[before, own]
+    gain += log_steps[now, after] - log_steps[own, after]
+    at = np.flatnonzero((np.diff(context >> 3 * _CLASS_BITS) == 1) & (np.diff(row) == 0))
+    for cell, sign in _joint_move(own[at], now[at], own[at + 1], now[at + 1]):
+        gain[at] += sign * log_steps[cell]
+    yield {
+        "row": row[offsets[:-1]],
+        "more_known": np.diff(offsets),
+        "more": np.add.reduceat(np.log10(count / SMOOTHING + 1), offsets[:-1]),
+        "gain": np.add.reduceat(gain, offsets[:-1]),
     }

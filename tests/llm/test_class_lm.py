@@ -9,6 +9,7 @@ from math import log10
 import numpy as np
 import pytest
 
+from starloom.llm import class_lm
 from starloom.llm.class_lm import score_texts, train_class_model
 from starloom.llm.queries import language_model_scores
 from starloom.llm.word_classes import class_bigrams, exchange
@@ -82,6 +83,22 @@ def test_the_broadcast_bound_changes_neither_classes_nor_scores(spark):
     assert column(score_texts(docs, bounded), "score") == pytest.approx(expected)
 
 
+def test_words_beyond_the_broadcast_are_scored_by_one_lookup(spark, monkeypatch):
+    rng = random.Random(15)
+    docs = documents(spark, [sentence(rng) for _ in range(300)])
+    model = train_class_model(docs, classes=80, core_words=30, frequent_words=10)
+    assert len(model.lexicon.value.words) == 1
+    lookup, looked_up = class_lm.lookup, []
+
+    def recording(rows, *arguments):
+        looked_up.append(rows.columns)
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr(class_lm, "lookup", recording)
+    assert column(score_texts(docs, model), "n_known") == [7] * 300
+    assert looked_up == [["row", "word", "context"]]
+
+
 def test_word_order_matters_and_odd_rows_are_scored(spark, grammar):
     texts = ["wa01 wb01 wc01", "wc01 wb01 wa01", None, "never seen " * 200_000, "RARE", "RARE"]
     docs = frame(spark, "row long, text string", enumerate(texts)).selectExpr("*", "'old' AS score")
